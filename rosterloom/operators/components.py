@@ -1,0 +1,96 @@
+"""Connected components by alternating large-star and small-star steps.
+
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
+needs a number of rounds that grows with the logarithm of a component's size, not its diameter, and
+uses only minimum aggregations and lookups, so a hub never has to fit in one task. After each round,
+every task also collapses the edges it happens to hold, as a combiner would, which saves rounds.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rosterloom.operators.keyed import lookup
+from rosterloom.sources.scratch import materialize
+
+# Arrow batches that a task collapses together, which bounds its memory.
+_BATCHES_PER_BLOCK = 100
+
+
+def label_components(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each ``node`` with the smallest node and the size of its component.
+
+    ``shared`` holds ``(node, value)`` rows, and nodes with a common value are connected. Each is
+    tied to the value's smallest node only, so a popular value costs one edge per holder.
+    """
+    shared = materialize(shared)
+    smallest = shared.groupBy("value").agg(F.min("node").alias("parent"))
+    stars = connected_components(lookup(shared, smallest, "value").select("node", "parent"))
+    sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("size"))
+    labelled = nodes.join(stars, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
+    return lookup(labelled, sizes, "parent").select(
+        "node", F.col("parent").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Turn ``(node, parent)`` edges into one from each node to the smallest of its component.
+
+    The smallest nodes themselves get no row.
+    """
+    edges = _collapse(edges)
+    while not _are_stars(edges):
+        edges = _collapse(_small_star(_large_star(edges)))
+    return edges
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point every edge past its parent, at the parent's own smallest neighbour."""
+    grandparents = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+    moved = lookup(edges, grandparents, "parent")
+    return materialize(moved.select("node", F.coalesce("grandparent", "parent").alias("parent")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie every node and all its parents to the smallest of those parents."""
+    smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+    parents = lookup(edges, smallest, "node").select("parent", "smallest")
+    return parents.union(smallest).toDF("node", "parent")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (node, parents)").groupBy("node")
+    counts = ends.agg(F.sum("parents").alias("parents"), F.count("*").alias("edges"))
+    return counts.filter("parents > 0 AND edges > 1").isEmpty()
+
+
+def _collapse(edges: DataFrame) -> DataFrame:
+    distinct = edges.filter(F.col("node") != F.col("parent")).distinct()
+    collapsed = distinct.mapInArrow(partial(_collapse_blocks, _BATCHES_PER_BLOCK), edges.schema)
+    return materialize(collapsed.distinct())
+
+
+def _collapse_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while block := list(islice(batches, size)):
+        ends = pa.concat_arrays([batch[side] for side in ("node", "parent") for batch in block])
+        names, ids = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
+        roots = _roots(len(names), *np.split(ids, 2))
+        children = np.flatnonzero(roots != np.arange(len(names)))
+        columns = [pa.array(names[side], ends.type) for side in (children, roots[children])]
+        yield pa.record_batch(columns, schema=block[0].schema)
+
+
+def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest connected id for each id below ``count``, by hooking and pointer jumping."""
+    roots = np.arange(count)
+    while not np.array_equal(one := roots[left], other := roots[right]):
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(roots, jumped := roots[roots]):
+            roots = jumped
+    return roots

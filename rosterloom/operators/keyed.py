@@ -1,0 +1,76 @@
+"""Per-key picks and joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column
+) -> DataFrame:
+    """Each key's first row in ascending ``order``, with any further aggregates over the key.
+
+    This is an aggregation rather than a window, so every input partition sends on one row per key.
+    """
+    return _one_per_key(F.min_by, rows, keys, order, aggregates)
+
+
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column
+) -> DataFrame:
+    """Each key's last row in ascending ``order``; see ``first_per_key``."""
+    return _one_per_key(F.max_by, rows, keys, order, aggregates)
+
+
+def top_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    place: str = "place",
+) -> DataFrame:
+    """Each key's first ``count`` rows, numbered from 1 in the column ``place``.
+
+    Spark applies a literal limit of this kind in every input partition before it shuffles.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).filter(F.col(place) <= count)
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a table with at most a few rows per key.
+
+    Null matches null. The null-safe condition also gives each side a shuffle of its own. Adaptive
+    execution splits a hot partition only then, and not when it reuses the partitioning of the
+    aggregation that made ``table``.
+    """
+    table = table.withColumnRenamed(key, "_key")
+    return rows.join(table, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name, with nulls for the columns that one of them lacks."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def evaluated_once(struct: Column) -> Column:
+    """Select the fields of a costly struct as columns.
+
+    A filter on a plain projection is pushed below it with the whole expression copied in. It
+    cannot pass a generator, so the struct is computed once per row.
+    """
+    return F.inline(F.array(struct))
+
+
+def _one_per_key(
+    pick: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    aggregates: Sequence[Column],
+) -> DataFrame:
+    others = F.struct(*(f"`{name}`" for name in rows.columns if name not in keys))
+    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row"), *aggregates)
+    return picked.select("*", "_row.*").drop("_row")

@@ -1,0 +1,88 @@
+"""Row numbers, running totals and previous values over groups of any size.
+
+A plain window sends a whole group to one task. Here the rows are cut into sorted slices of even
+size, so a large group spans many tasks. Each slice is scanned on its own, and the one group that
+runs over its start is then corrected with a summary of the slices before it.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rosterloom.operators.keyed import last_per_key
+from rosterloom.sources.scratch import materialize
+
+
+class Measure(NamedTuple):
+    """A value per row, how to aggregate it, and how to merge a later and an earlier aggregate."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def total_of(value: Column) -> Measure:
+    """The sum of a number or condition over the earlier rows; 0 if there are none."""
+    return Measure(
+        value.cast("bigint"),
+        F.sum,
+        lambda later, earlier: F.zeroifnull(later) + F.zeroifnull(earlier),
+    )
+
+
+def latest_of(value: Column) -> Measure:
+    """The last non-null value among the earlier rows; null if there is none."""
+    return Measure(value, lambda column: F.last(column, ignorenulls=True), F.coalesce)
+
+
+def scan_earlier(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """Add a column for each measure, taken over the earlier rows with the same ``keys``.
+
+    ``order`` is ascending and must tell the rows of a group apart.
+    """
+    earlier = (
+        Window.partitionBy("_slice", *keys)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    sliced = materialize(
+        rows.repartitionByRange(*keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumns({name: m.aggregate(m.value).over(earlier) for name, m in measures.items()})
+    )
+    # One row per slice, so its size follows the partition count and not the data.
+    carried = F.broadcast(_carried_into_slices(sliced, keys, order, measures))
+    merged = {name: m.merge(F.col(name), F.col(f"_carry.{name}")) for name, m in measures.items()}
+    return (
+        sliced.join(carried, F.struct("_slice", *keys) == F.col("_into"), "left")
+        .withColumns(merged)
+        .drop("_slice", "_into", "_carry")
+    )
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = (), start: int = 1
+) -> DataFrame:
+    """Number the rows of each group, or of the whole table, from ``start`` without gaps."""
+    counted = scan_earlier(rows, keys, order, **{name: total_of(F.lit(1))})
+    return counted.withColumn(name, F.col(name) + start)
+
+
+def _carried_into_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """For each slice's last group, its measures so far, addressed to the following slice."""
+    inclusive = [m.merge(m.value, F.col(name)).alias(name) for name, m in measures.items()]
+    tails = last_per_key(
+        sliced.select("_slice", *keys, *order, *inclusive), ["_slice"], [*keys, *order]
+    )
+    following = F.lead("_slice").over(Window.orderBy("_slice"))
+    so_far = Window.partitionBy(*keys).orderBy("_slice")
+    carry = [m.aggregate(F.col(name)).over(so_far).alias(name) for name, m in measures.items()]
+    return tails.select(
+        F.struct(following.alias("_slice"), *keys).alias("_into"), F.struct(*carry).alias("_carry")
+    )

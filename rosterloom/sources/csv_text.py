@@ -1,0 +1,100 @@
+"""Whole CSV texts as arrays of records, and back, in built-in expressions.
+
+Spark's CSV reader applies one header to all files of a scan and cannot tell a short record from an
+overlong one or notice an unclosed quote. Batch files need all three, so their texts are split here.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rosterloom.operators.keyed import evaluated_once
+
+# Whole values that mean "no value": the spellings that spreadsheets and pandas write.
+NULL_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
+_BYTE_ORDER_MARK = r"\x{FEFF}"
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_BARE_TEXT}'
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")){_BARE_TEXT}'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Replace each file's ``csv_text`` by its ``status``, ``header`` and ``records``.
+
+    The status is ``ok``, ``unclosed_quote``, ``no_header`` or ``too_many_fields``. Cells are
+    unquoted and otherwise as written; ``cell_value`` gives their meaning.
+    """
+    text = F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", "")
+    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    table, header = F.col("_table"), F.get("_table", 0)
+    # An unclosed quote swallows the rest of the file, so only the last record can hold one.
+    status = (
+        F.when(header.isNull(), "no_header")
+        .when(~F.try_element_at("_lines", F.lit(-1)).rlike(_CLOSED_RECORD), "unclosed_quote")
+        .when(F.array_max(F.transform(table, F.size)) > F.size(header), "too_many_fields")
+        .otherwise("ok")
+    )
+    parsed = F.struct(
+        status.alias("status"),
+        header.alias("header"),
+        F.slice(table, 2, F.size(table)).alias("records"),
+    )
+    return (
+        files.withColumn("_lines", lines)
+        .withColumn("_table", F.transform("_lines", _split_record))
+        .select(*(name for name in files.columns if name != "csv_text"), evaluated_once(parsed))
+    )
+
+
+def cell_value(cell: Column) -> Column:
+    """A cell's text, or null if it is one of the null tokens."""
+    return F.when(~cell.isin(*NULL_TOKENS), cell)
+
+
+def render_file(header: Column, records: Column) -> Column:
+    """The CSV text that ``parse_files`` reads as this header and these records."""
+    lines = F.transform(F.concat(F.array(header), records), _render_record)
+    return F.concat(F.array_join(lines, "\n"), F.lit("\n"))
+
+
+def _split_record(line: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.transform(fields, _unquote)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _render_record(cells: Column) -> Column:
+    line = F.array_join(F.transform(cells, _quote), ",")
+    return F.when(line == "", '""').otherwise(line)
+
+
+def _quote(cell: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(cell.rlike(rf'[",\r\n{_BYTE_ORDER_MARK}]'), quoted).otherwise(cell)

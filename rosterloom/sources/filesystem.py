@@ -1,0 +1,38 @@
+"""Folder checks and markers on whichever file system the cluster is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path reached through Hadoop's file system layer, with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def qualified(self) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def touch(self) -> None:
+        self._system.create(self._path, False).close()
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

@@ -1,0 +1,36 @@
+"""Writing result tables and per-run reports."""
+
+import logging
+from datetime import UTC, datetime
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from rosterloom.errors import RosterError
+from rosterloom.sources.filesystem import SharedPath
+
+log = logging.getLogger(__name__)
+
+_SPARK_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary", "_started", "_committed")
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read back. An existing path is an error."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table under ``folder/name`` beside those of earlier runs, and log where it is."""
+    path = f"{folder}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    stored = write_table(rows, path)
+    log.info("Wrote %s to %s", name.replace("_", " "), path)
+    return stored
+
+
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier Spark output at ``path``, and refuses any other content."""
+    for name in SharedPath(rows.sparkSession, path).names():
+        if not name.startswith(_SPARK_FILE_PREFIXES):
+            raise RosterError(f"Will not replace {path}: {name} is not output of an earlier run.")
+    return rows.write.mode("overwrite")

@@ -1,0 +1,70 @@
+"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
+
+import re
+import tempfile
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from rosterloom.errors import RosterError
+from rosterloom.sources.filesystem import SharedPath
+from rosterloom.sources.outputs import write_table
+
+_run_folders: dict[str, str] = {}
+
+
+def scratch_path(spark: SparkSession, label: str = "table") -> str:
+    """An unused path that every executor can reach and that lasts until the application ends."""
+    root = _shared_root(spark)
+    if root not in _run_folders:
+        folder = SharedPath(spark, f"{root}/rosterloom-{uuid4().hex}")
+        folder.make_folder()
+        folder.remove_on_exit()
+        _run_folders[root] = folder.qualified()
+    return f"{_run_folders[root]}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and continue from there.
+
+    This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the Parquet
+    copy lets later steps read only the columns they need and tells the planner its true size.
+    """
+    return write_table(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of an aggregate over the stored rows."""
+    stored = materialize(rows)
+    return stored, stored.agg(aggregate).first()[0]
+
+
+class GrowingTable:
+    """A scratch table that a loop adds to. Reading it is one scan, however many steps there were."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = scratch_path(spark)
+        self._parts = 0
+        self._schema = None
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store more rows with the same columns, and return them as stored."""
+        stored = write_table(rows, f"{self._path}/{self._parts}")
+        self._parts += 1
+        self._schema = stored.schema
+        return stored
+
+    def read(self) -> DataFrame:
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(self._path, recursiveFileLookup=True)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if root := configured or spark.sparkContext.getCheckpointDir():
+        return root
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return f"file:{tempfile.gettempdir()}"
+    raise RosterError("Set spark.checkpoint.dir to a folder that all executors share.")

@@ -1,0 +1,30 @@
+"""Where a streaming query keeps its progress, and how often it runs."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """With an ``interval`` such as ``"1 minute"`` a query runs on; without, until it is caught up."""
+
+    checkpoint: str
+    interval: str | None = None
+
+    def writer(self, stream: DataFrame, output_mode: str = "append") -> DataStreamWriter:
+        writer = stream.writeStream.outputMode(output_mode)
+        writer = writer.option("checkpointLocation", self.checkpoint)
+        if self.interval:
+            return writer.trigger(processingTime=self.interval)
+        return writer.trigger(availableNow=True)
+
+    def for_each_batch(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        return self.writer(stream, output_mode).foreachBatch(handle).start()
