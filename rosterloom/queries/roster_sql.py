@@ -11,6 +11,7 @@ from rosterloom.queries.sql_terms import (
     stripped,
     utc_day,
 )
+from rosterloom.schemas import FIELDS
 
 _SITE_KEY = f"rtrim({stripped('website')}, '/')"
 _PEOPLE = f"""(
@@ -86,16 +87,17 @@ reach AS (
 SELECT row_id, min(member) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY row_id
 """
 
-QUALITY_PROFILE = f"""
-SELECT column_name, count(*) AS row_count, count(*) FILTER (v IS NULL) AS null_count,
-       count(*) FILTER ({stripped("v")} = '') AS blank_count,
-       count(*) FILTER ({stripped("v")} NOT IN ('', v)) AS padded_count,
-       count(*) FILTER (contains(v, chr(10)) OR contains(v, chr(13))) AS multi_line_count,
-       count(DISTINCT v) AS distinct_count, max(length(v)) AS max_chars
-FROM roster UNPIVOT INCLUDE NULLS (
-    v FOR column_name IN (professor, universidade, area, website, email, fit, justificativa))
-GROUP BY column_name
-"""
+QUALITY_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{field}' AS column_name, count(*) AS row_count, count(*) - count(v) AS null_count,
+           count(*) FILTER ({stripped("v")} = '') AS blank_count,
+           count(*) FILTER ({stripped("v")} NOT IN ('', v)) AS padded_count,
+           count(*) FILTER (contains(v, chr(10)) OR contains(v, chr(13))) AS multi_line_count,
+           count(DISTINCT v) AS distinct_count, max(length(v)) AS max_chars
+    FROM (SELECT {field} AS v FROM roster)
+    """
+    for field in FIELDS
+)
 
 WORKLIST = f"""
 SELECT *, if(crawlable, row_number() OVER (PARTITION BY crawlable ORDER BY row_id), NULL)

@@ -16,7 +16,7 @@ RENAMED = {"nome": "professor", "university": "universidade", "analise_llm": "ju
 
 def parse(text):
     """The status, header, padded records and number of short records of one file."""
-    reader = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), strict=True)
+    reader = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""), strict=True)
     try:
         rows = [row for row in reader if row]
     except csv.Error:
@@ -194,3 +194,8 @@ def rebuild_master(data_dir):
 def stream_ingest_files(data_dir):
     records = sorted(new_records(data_dir), key=lambda r: (r.modified_at, r.place))
     return [(*r.place, *fields_of(r)) for r in unseen(records, table(data_dir, "roster"))]
+
+
+def master_csv_round_trip(data_dir):
+    for row in table(data_dir, "roster"):
+        yield row.row_id, *(None if value in STR_NA_VALUES else value for value in fields_of(row))

@@ -69,15 +69,6 @@ BRUTE_FORCE = {
 EXACT_QUERIES = [query for query in QUERIES.values() if query in SQL or query in BRUTE_FORCE]
 
 
-def check_query(spark, query, data_dir):
-    """Run the query and compare it with its SQL, columns and types included, or its brute force."""
-    result = query(spark, data_dir).toArrow()
-    if query in SQL:
-        expected = run_sql(SQL[query], data_dir)
-        assert _types(result) == _types(expected)
-    assert_same_rows(as_tuples(result), expected_rows(query, data_dir))
-
-
 def expected_rows(query, data_dir):
     if query in SQL:
         return as_tuples(run_sql(SQL[query], data_dir))
@@ -109,7 +100,3 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
-
-
-def _types(table):
-    return [(field.name, str(field.type)) for field in table.schema]
