@@ -24,15 +24,16 @@ VOID_ELEMENTS = frozenset(
 _LINK = StructType().add("href", StringType()).add("anchor", StringType())
 _PAGE = StructType().add("text", StringType()).add("links", ArrayType(_LINK))
 
-_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_INSIDE_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+"""
+_RAW_TEXT = rf"(?=[\s/>]){_INSIDE_TAG}(?<!/)>.*?"
 _MARKUP = re.compile(
     rf"""<(?:
-        (script|style)(?=[\s/>]){_INSIDE_TAG}(?<!/)>.*?(?:</\s*+\1\s*+>|\Z)
-      | (/?)([a-z][^\s/>]*+)({_INSIDE_TAG})(?:>|\Z)
+        (?i:script{_RAW_TEXT}(?:</\s*+script\s*+>|\Z) | style{_RAW_TEXT}(?:</\s*+style\s*+>|\Z))
+      | (/?[A-Za-z][^\s/>]*+)(?:>|({_INSIDE_TAG})>?)
       | !--.*?(?:--\s*+>|\Z)
-      | [!?/][^>]*+(?:>|\Z)
+      | [!?/][^>]*+>?
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
@@ -42,29 +43,32 @@ def read_page(html: str, with_links: bool = True) -> tuple[str, list[tuple[str,
 
     An end tag closes everything opened since its start tag; without one it is ignored.
     """
-    pieces = _MARKUP.split(html)
-    runs = [unescape(pieces[0])]
-    links, open_elements, open_counts, hidden = [], [], {}, 0
-    for slash, name, attributes, run in zip(*(pieces[group::5] for group in (2, 3, 4, 5))):
-        name = name and name.lower()
-        closes = slash and open_counts.get(name)
-        if name and not slash and name not in VOID_ELEMENTS:
-            link = None
-            if with_links and name == "a" and not hidden:
-                link = [_href(attributes), len(runs), None]
-                links.append(link)
-            open_elements.append((name, link))
-            open_counts[name] = open_counts.get(name, 0) + 1
-            hidden += name in HIDDEN_ELEMENTS
-            closes = attributes[-1:] == "/" and _ATTRIBUTE.sub(" ", attributes)[-1] == "/"
-        while closes:
-            closed, link = open_elements.pop()
-            open_counts[closed] -= 1
-            hidden -= closed in HIDDEN_ELEMENTS
-            if link:
-                link[2] = len(runs)
-            closes = closed != name
-        if run and not hidden:
+    pieces = iter(_MARKUP.split(html))
+    runs = [unescape(next(pieces))]
+    # The end tags that the open elements await, and the depth of the outermost hidden one.
+    awaited, hidden_depth = [None], 0
+    links, open_links = [], []
+    for tag, attributes, run in zip(pieces, pieces, pieces):
+        if not tag or (tag := tag.lower()) in VOID_ELEMENTS:
+            pass
+        elif tag[0] != "/":
+            is_empty = attributes and attributes[-1] == "/" and _ends_with_own_slash(attributes)
+            if not is_empty:
+                awaited.append("/" + tag)
+                if tag in HIDDEN_ELEMENTS and not hidden_depth:
+                    hidden_depth = len(awaited)
+            if tag == "a" and attributes and with_links and not hidden_depth:
+                links.append([_href(attributes), len(runs), 0 if is_empty else None])
+                if not is_empty:
+                    open_links.append((len(awaited), links[-1]))
+        elif tag == awaited[-1] or tag in awaited:
+            while awaited.pop() != tag:
+                pass
+            if hidden_depth and hidden_depth > len(awaited):
+                hidden_depth = 0
+            while open_links and open_links[-1][0] > len(awaited):
+                open_links.pop()[1][2] = len(runs)
+        if run and not hidden_depth:
             runs.append(unescape(run) if "&" in run else run)
     anchors = [
         (href, "".join(runs[start:end]).strip().lower())
@@ -102,3 +106,8 @@ def _href(attributes: str) -> str | None:
         if name.lower() == "href":
             return unescape(double_quoted or single_quoted or bare)
     return None
+
+
+def _ends_with_own_slash(attributes: str) -> bool:
+    """Whether a tag's final slash closes it, and is not the end of an unquoted value."""
+    return _ATTRIBUTE.sub(" ", attributes).endswith("/")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.functions.labels import is_graded, is_high_fit
+from rosterloom.functions.labels import is_graded, is_high_fit, is_pending
 from rosterloom.functions.logs import is_answer
 from rosterloom.functions.reports import report_score
 from rosterloom.functions.text import area_tags
@@ -19,6 +19,12 @@ def home_texts(master: DataFrame, crawl: StoredCrawl, *aggregates: Column) -> Da
     return crawl.home_texts(crawlable_sites(master, F.min("row_id").alias("site"), *aggregates))
 
 
+def sources_and_candidates(master: DataFrame, crawl: StoredCrawl) -> DataFrame:
+    """Home texts with ``is_source``: true with a high-fit row, else false with a pending one."""
+    is_source = F.when(F.bool_or(is_high_fit()), True).when(F.bool_or(is_pending()), False)
+    return home_texts(master, crawl, is_source.alias("is_source"))
+
+
 def split_by(label_id: Column) -> Column:
     """``train`` or ``test`` by the id of what labels a site, and ``unlabelled`` without one."""
     held_out = label_id % HOLD_OUT_EVERY == 0

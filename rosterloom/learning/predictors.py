@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.functions.reports import MAX_SCORE
-from rosterloom.learning.vectors import feature_pipeline
-from rosterloom.sources.scratch import materialize, materialize_with
+from rosterloom.learning.vectors import fit_features
+from rosterloom.sources.scratch import materialize_with
 
 log = logging.getLogger(__name__)
 
-_MAX_ITERATIONS = 40
-# Ridge penalties on the summed loss; Spark ML takes them per training site.
+_MAX_ITERATIONS = 25
+# Ridge penalties on the summed loss. Spark ML takes them per training site and, in a regression,
+# divides them by the labels' standard deviation.
 _CLASSIFIER_PENALTY = 1.0
 _REGRESSION_PENALTY = 2.0
 
@@ -38,7 +39,7 @@ def train_high_fit(sites: DataFrame, model_path: str) -> Trained:
     estimated, _ = _fit_and_apply(
         sites,
         "is_high",
-        lambda count: LogisticRegression(
+        lambda count, _: LogisticRegression(
             regParam=_CLASSIFIER_PENALTY / count, standardization=False, maxIter=_MAX_ITERATIONS
         ),
         model_path,
@@ -59,8 +60,8 @@ def train_report_score(sites: DataFrame, model_path: str) -> Trained:
     estimated, mean = _fit_and_apply(
         sites,
         "score",
-        lambda count: LinearRegression(
-            regParam=_REGRESSION_PENALTY / count,
+        lambda count, spread: LinearRegression(
+            regParam=_REGRESSION_PENALTY * spread / count,
             standardization=False,
             solver="l-bfgs",
             maxIter=_MAX_ITERATIONS,
@@ -80,12 +81,9 @@ def train_report_score(sites: DataFrame, model_path: str) -> Trained:
     return reported(predictions, **quality.asDict())
 
 
-def apply_model(model: PipelineModel, sites: DataFrame) -> DataFrame:
-    """Replace each site's ``text`` by the model's ``estimate``: a probability or a score."""
-    output = model.transform(sites)
-    is_classifier = "probability" in output.columns
-    estimate = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
-    return output.select(*sites.drop("text").columns, estimate.alias("estimate"))
+def apply_saved_model(model_path: str, sites: DataFrame) -> DataFrame:
+    """Replace each site's ``text`` by a saved model's ``estimate``: a probability or a score."""
+    return _estimates(PipelineModel.load(model_path).transform(sites), sites)
 
 
 def reported(predictions: DataFrame, **quality: float | None) -> Trained:
@@ -94,18 +92,25 @@ def reported(predictions: DataFrame, **quality: float | None) -> Trained:
 
 
 def _fit_and_apply(
-    sites: DataFrame, target: str, estimator: Callable[[int], Estimator], model_path: str
+    sites: DataFrame, target: str, estimator: Callable[[int, float], Estimator], model_path: str
 ) -> tuple[DataFrame, float]:
     """Every site's estimate, and the mean train label, to which a model without signal falls back."""
     label = F.when(F.col("split") == "train", F.col(target).cast("double"))
     sites, (count, mean, spread) = materialize_with(
         sites, F.struct(F.count(label), F.zeroifnull(F.avg(label)), F.stddev_pop(label))
     )
-    stages = [SQLTransformer(statement=f"SELECT *, double({mean}) AS prediction FROM __THIS__")]
     if spread:
-        train = sites.select("text", label.alias("label")).dropna(subset="label")
-        features = feature_pipeline().fit(train)
-        stages = [*features.stages, estimator(count).fit(features.transform(train))]
-    model = PipelineModel(stages)
-    model.save(model_path)
-    return apply_model(model, sites), mean
+        inputs, stages = fit_features(sites)
+        train = inputs.select("features", label.alias("label")).dropna(subset="label")
+        learner = estimator(count, spread).fit(train)
+    else:
+        inputs, stages = sites, []
+        learner = SQLTransformer(statement=f"SELECT *, double({mean}) AS prediction FROM __THIS__")
+    PipelineModel([*stages, learner]).save(model_path)
+    return _estimates(learner.transform(inputs), sites), mean
+
+
+def _estimates(output: DataFrame, sites: DataFrame) -> DataFrame:
+    is_classifier = "probability" in output.columns
+    estimate = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
+    return output.select(*sites.drop("text").columns, estimate.alias("estimate"))

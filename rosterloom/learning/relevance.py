@@ -1,6 +1,6 @@
 """Ranking sites for each candidate profile with Okapi BM25."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import words
@@ -14,22 +14,25 @@ B = 0.75
 
 def rank_sites(site_texts: DataFrame, profiles: DataFrame, count: int = 100) -> DataFrame:
     """Each profile's best sites by the words that their ``content`` shares with its text."""
-    documents = site_texts.select("website", words("content").alias("words"))
-    length = F.array_size("words")
-    documents, (total, mean_length) = materialize_with(
-        documents, F.struct(F.count(length), F.avg(length))
-    )
     terms = profiles.select(
         "profile_id", F.explode(F.array_distinct(words("profile_text"))).alias("word")
     )
-    occurrences = documents.select("website", length.alias("length"), F.explode("words").alias("word"))
-    matches = materialize(
-        lookup(occurrences, terms.select("word").distinct(), "word", "left_semi")
-        .groupBy("website", "length", "word")
-        .count()
+    # The words that no profile has are counted together, under a null word, which also gives every
+    # document a row. So one pass over the texts yields both the matches and the lengths.
+    wanted = materialize(terms.select("word", F.col("word").alias("token")).distinct())
+    tokens = site_texts.dropna(subset="content").select(
+        "website", F.explode_outer(words("content")).alias("token")
+    )
+    counts = lookup(tokens, wanted, "token").groupBy("website", "word")
+    counts, (total, word_count) = materialize_with(
+        counts.agg(F.count("token").alias("count")),
+        F.struct(F.count_distinct("website"), F.sum("count")),
     )
+    mean_length = word_count / total if word_count else 1.0
+    length = F.sum("count").over(Window.partitionBy("website"))
+    matches = counts.withColumn("length", length).dropna(subset="word")
     spread, frequency = F.count("*"), F.col("count")
-    rarity = matches.groupBy("word").agg(
+    rarity = counts.groupBy("word").agg(
         F.log(1 + (total - spread + 0.5) / (spread + 0.5)).alias("rarity")
     )
     damping = K1 * (1 - B + B * F.col("length") / F.lit(mean_length))

@@ -19,8 +19,9 @@ from rosterloom.sources.outputs import write_table
 from rosterloom.sources.scratch import materialize, materialize_with
 
 SUGGESTIONS = 3
-# The model keeps each word's strongest tags; the rest of its row is taken as zero.
-_TAGS_PER_WORD = 5
+# The model is sparse: it keeps each tag's strongest words, and of those each word's strongest tags.
+_WORDS_PER_TAG = 40
+_TAGS_PER_WORD = 8
 # Added to a tag's number of sites, so that a tag seen once or twice has less say.
 _PRIOR_SITES = 3
 
@@ -42,12 +43,12 @@ class TagModel:
 
     def suggest(self, sites: DataFrame) -> DataFrame:
         """Replace each site's ``text`` by its best tags, one ``tag`` and ``place`` per row."""
-        keys = sites.drop("text").columns
-        present = sites.select(*keys, F.explode(F.array_distinct(words("text"))).alias("word"))
+        present = sites.select("site", F.explode(F.array_distinct(words("text"))).alias("word"))
         common = F.explode(F.lit(self.common_tags).cast("array<string>")).alias("tag")
-        votes = union_all([lookup(present, self.evidence, "word", "inner"), sites.select(*keys, common)])
-        totals = votes.groupBy(*keys, "tag").agg(F.sum("strength").alias("strength"))
-        return top_per_key(totals, keys, [F.desc("strength"), "tag"], SUGGESTIONS).drop("strength")
+        votes = [lookup(present, self.evidence, "word", "inner"), sites.select("site", common)]
+        totals = union_all(votes).groupBy("site", "tag").agg(F.sum("strength").alias("strength"))
+        best = top_per_key(totals, ["site"], [F.desc("strength"), "tag"], SUGGESTIONS)
+        return sites.drop("text").join(best.drop("strength"), "site")
 
 
 def train_tags(sites: DataFrame, tags: DataFrame, model_path: str) -> Trained:
@@ -61,7 +62,7 @@ def train_tags(sites: DataFrame, tags: DataFrame, model_path: str) -> Trained:
     )
     known = materialize(lookup(tags, sites.drop("text"), "website", "inner"))
     model = _fit(sites.filter(is_train), known.filter(is_train), train_count, model_path)
-    suggestions = materialize(model.suggest(sites.drop("site")))
+    suggestions = materialize(model.suggest(sites))
     quality = _hit_counts(known, suggestions, model.common_tags)
     return reported(suggestions.select("website", "place", "split", "tag"), **quality)
 
@@ -72,13 +73,13 @@ def _fit(sites: DataFrame, tags: DataFrame, site_count: int, model_path: str) ->
     usual = vectors.groupBy("word").agg((F.sum("weight") / site_count).alias("usual"))
     sums = lookup(tags, vectors, "site", "inner").groupBy("tag", "word").agg(F.sum("weight").alias("sum"))
     excess = (F.col("sum") - F.col("sites") * F.col("usual")) / F.sqrt(F.col("sites") + _PRIOR_SITES)
-    # Decimals add up exactly in any order, so equal texts get equal suggestions.
+    # Whole numbers add up exactly in any order, so equal texts get equal suggestions.
     strengths = lookup(lookup(sums, sizes, "tag"), usual, "word").select(
-        "word", "tag", excess.cast("decimal(18, 9)").alias("strength")
-    )
-    evidence = top_per_key(
-        strengths.filter(F.col("strength") > 0), ["word"], [F.desc("strength"), "tag"], _TAGS_PER_WORD
+        "word", "tag", (excess * 1e6).cast("bigint").alias("strength")
     )
+    evidence = strengths.filter(F.col("strength") > 0)
+    evidence = top_per_key(evidence, ["tag"], [F.desc("strength"), "word"], _WORDS_PER_TAG)
+    evidence = top_per_key(evidence, ["word"], [F.desc("strength"), "tag"], _TAGS_PER_WORD)
     common = sizes.orderBy(F.desc("sites"), "tag").limit(SUGGESTIONS)
     return TagModel.of(
         write_table(evidence.drop("place"), f"{model_path}/evidence"),

@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.learning.vectors import feature_pipeline, word_weights
+from rosterloom.learning.vectors import fit_features, word_weights
 from rosterloom.operators.keyed import top_per_key
 from rosterloom.sources.scratch import materialize, materialize_with
 
@@ -32,13 +32,10 @@ def cluster_topics(sites: DataFrame, topics: int = 20, seed: int = 1) -> DataFra
 
 
 def _assign(sites: DataFrame, topics: int, seed: int) -> DataFrame:
-    features = feature_pipeline().fit(sites).transform(sites)
     # Cosine distance is undefined for a site without vocabulary words, so every vector gets one
     # tiny common component.
-    padding = VectorAssembler(inputCols=["features", "padding"], outputCol="point")
-    points = materialize(
-        padding.transform(features.withColumn("padding", F.lit(1e-6))).select("site", "website", "point")
-    )
+    padded = fit_features(sites)[0].withColumn("padding", F.lit(1e-6))
+    points = VectorAssembler(inputCols=["features", "padding"], outputCol="point").transform(padded)
     k_means = KMeans(
         featuresCol="point", predictionCol="topic", k=topics, distanceMeasure="cosine", seed=seed
     )

@@ -1,12 +1,15 @@
 """TF-IDF vectors of site texts: exact ones as rows, and compact ones for Spark ML."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, RegexTokenizer
+from collections.abc import Sequence
+
+from pyspark.ml import Transformer
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Normalizer, RegexTokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import WORD, words
 from rosterloom.operators.keyed import lookup
+from rosterloom.sources.scratch import materialize
 
 # A model sees the most frequent words that occur on enough sites to generalise from. The bound on
 # the vocabulary is also the bound on what Spark ML broadcasts while it trains.
@@ -14,39 +17,58 @@ VOCABULARY_SIZE = 1 << 16
 MIN_SITES_PER_WORD = 3
 
 
-def word_weights(sites: DataFrame, site_count: int, *carried: str) -> DataFrame:
+def word_weights(sites: DataFrame, site_count: int) -> DataFrame:
     """One row per ``site`` and ``word`` with its ``weight`` in that site's unit-length vector.
 
     Words on every site weigh nothing and get no row, so neither does a site with only such words.
     """
-    counts = (
-        sites.select("site", *carried, F.explode(words("text")).alias("word"))
-        .groupBy("site", *carried, "word")
-        .count()
-    )
-    # Counting the counts keeps both uses of ``counts`` on one plan, and so on one shuffle.
-    spread = counts.groupBy("word").agg(F.count_if(F.col("count") > 0).alias("sites"))
-    rarity = spread.filter(F.col("sites") < site_count).select(
-        "word", F.log(site_count / F.col("sites")).alias("rarity")
-    )
-    raw = F.col("count") * F.col("rarity")
+    raw = F.col("raw")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("site")))
-    weighted = lookup(counts, rarity, "word", "inner")
-    return weighted.select("site", *carried, "word", (raw / length).alias("weight"))
-
-
-def feature_pipeline() -> Pipeline:
-    """Spark ML stages from ``text`` to unit-length TF-IDF ``features``."""
-    return Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=WORD, gaps=False),
-            CountVectorizer(
-                inputCol="words",
-                outputCol="counts",
-                minDF=MIN_SITES_PER_WORD,
-                vocabSize=VOCABULARY_SIZE,
-            ),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
+    return _raw_weights(sites, site_count, []).select("site", "word", (raw / length).alias("weight"))
+
+
+def site_vectors(sites: DataFrame, site_count: int, *carried: str) -> DataFrame:
+    """The same vectors with one row per site: hashed ``words`` and their ``weights``.
+
+    A word of only one site counts towards the length but is left out, as no other site has it.
+    """
+    raw = F.col("raw")
+    entry = F.when(F.col("sites") > 1, F.struct(F.xxhash64("word").alias("word"), raw))
+    packed = _raw_weights(sites, site_count, carried).groupBy("site", *carried)
+    packed = packed.agg(
+        F.collect_list(entry).alias("entries"), F.sqrt(F.sum(raw * raw)).alias("length")
     )
+    weights = F.transform("entries.raw", lambda weight: weight / F.col("length"))
+    return packed.select(
+        "site", *carried, F.col("entries.word").alias("words"), weights.alias("weights")
+    )
+
+
+def fit_features(sites: DataFrame) -> tuple[DataFrame, list[Transformer]]:
+    """Replace ``text`` by unit-length TF-IDF ``features``. Also returns the fitted stages.
+
+    The word counts are stored, so that no pass of a learner has to tokenise again.
+    """
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=WORD, gaps=False)
+    tokens = tokenizer.transform(sites).drop("text")
+    counter = CountVectorizer(
+        inputCol="words", outputCol="counts", minDF=MIN_SITES_PER_WORD, vocabSize=VOCABULARY_SIZE
+    ).fit(tokens)
+    if not counter.vocabulary:
+        # Spark ML has no vectors of length zero, so count a word that cannot occur.
+        counter = CountVectorizerModel.from_vocabulary([""], inputCol="words", outputCol="counts")
+    counts = materialize(counter.transform(tokens).drop("words"))
+    rarity = IDF(inputCol="counts", outputCol="weights").fit(counts)
+    normalizer = Normalizer(inputCol="weights", outputCol="features")
+    features = normalizer.transform(rarity.transform(counts)).drop("counts", "weights")
+    return features, [tokenizer, counter, rarity, normalizer]
+
+
+def _raw_weights(sites: DataFrame, site_count: int, carried: Sequence[str]) -> DataFrame:
+    """Each site's words with the number of ``sites`` that have them and their ``raw`` weight."""
+    occurrences = sites.select("site", *carried, F.explode(words("text")).alias("word"))
+    counts = materialize(occurrences.groupBy(occurrences.columns).count())
+    # Stored so that Spark knows its size, and spares the counts a shuffle while it is small.
+    spread = materialize(counts.groupBy("word").agg(F.count("*").alias("sites")))
+    telling = lookup(counts, spread.filter(F.col("sites") < site_count), "word", "inner")
+    return telling.withColumn("raw", F.col("count") * F.log(site_count / F.col("sites")))

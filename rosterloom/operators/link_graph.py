@@ -1,7 +1,7 @@
 """Walks over the links between stored pages and over redirects.
 
-Every iteration writes its state to a scratch table, so plans stay short and a lost executor costs
-at most the current step.
+Each walk writes its state to scratch tables as it goes, so plans stay short and a lost executor
+costs at most the current job.
 """
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from rosterloom.functions.logs import fetch_failed
 from rosterloom.functions.urls import page_url
 from rosterloom.operators.components import label_components
-from rosterloom.operators.keyed import last_per_key, lookup
+from rosterloom.operators.keyed import last_per_key, lookup, union_all
 from rosterloom.operators.pages import FETCH_ORDER, current_pages, resolved_links
 from rosterloom.sources.scratch import GrowingTable, materialize, materialize_with
 
 MAX_REDIRECTS = 30
+_MOVES_PER_JOB = 4
 
 
 def page_nodes(fetches: DataFrame) -> DataFrame:
@@ -58,34 +59,54 @@ def click_depths(sites: DataFrame, fetches: DataFrame) -> DataFrame:
 def page_rank(fetches: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every current page, scaled to a mean of 1, with its edge counts.
 
-    Whatever does not travel along an edge is spread evenly, and the values sum to the number of
-    pages. So the state is only what each linked page ``received``, plus one common ``base``.
+    An iteration moves every value one link on and spreads the rest evenly. The result is therefore
+    a weighted sum of an even start moved 0, 1, 2, ... links on. Those moves do not depend on each
+    other's totals, so several run as one job, and the weights follow from the totals afterwards.
     """
     nodes, count = materialize_with(page_nodes(fetches), F.count("*"))
     edges = materialize(page_edges(fetches, nodes))
-    received, base = nodes.select("node", F.lit(0.0).alias("received")).limit(0), 1.0
-    for _ in range(iterations if count else 0):
-        share = damping * (F.zeroifnull("received") + base) / F.size("targets")
-        sent = edges.join(received, "node", "left").select(
-            share.alias("share"), F.explode("targets").alias("node")
-        )
-        summed = sent.groupBy("node").agg(F.sum("share").alias("received"))
-        received, total = materialize_with(summed, F.sum("received"))
-        base = 1.0 - (total or 0.0) / count
-    incoming = edges.select(F.explode("targets").alias("node")).groupBy("node").count()
+    moves = _moves(edges, iterations, damping)
+    totals = dict(moves.groupBy("step").sum("value").take(iterations))
+    weights = [1.0]
+    for _ in range(iterations):
+        moved = sum(weight * totals.get(step, 0) for step, weight in enumerate(weights, 1))
+        weights.insert(0, 1 - moved / max(count, 1))
+    links = edges.select(F.explode("targets").alias("node"))
+    arrivals = union_all([moves, links]).groupBy("node")
+    received = arrivals.agg(
+        F.count_if(F.col("step").isNull()).alias("in_links"),
+        F.sum(F.col("value") * F.get(F.lit(weights), "step")).alias("received"),
+    )
     return (
-        nodes.join(incoming, "node", "left")
-        .join(edges, "node", "left")
-        .join(received, "node", "left")
+        nodes.join(received, "node", "left")
+        .join(edges.select("node", F.size("targets").alias("out_links")), "node", "left")
         .select(
             "url",
-            F.zeroifnull("count").alias("in_links"),
-            F.zeroifnull(F.array_size("targets")).cast("bigint").alias("out_links"),
-            (F.zeroifnull("received") + base).alias("authority"),
+            F.zeroifnull("in_links").alias("in_links"),
+            F.zeroifnull("out_links").cast("bigint").alias("out_links"),
+            (F.zeroifnull("received") + weights[0]).alias("authority"),
         )
     )
 
 
+def _moves(edges: DataFrame, steps: int, damping: float) -> DataFrame:
+    """The ``value`` that reaches each node at each ``step``."""
+    stored, unsaved = GrowingTable(edges.sparkSession), []
+    senders = edges.withColumn("value", F.lit(1.0))
+    share = (damping * F.col("value") / F.size("targets")).alias("share")
+    for step in range(1, steps + 1):
+        reached = (
+            senders.select(share, F.explode("targets").alias("node"))
+            .groupBy("node")
+            .agg(F.sum("share").alias("value"))
+        )
+        unsaved.append(reached.withColumn("step", F.lit(step)))
+        if step % _MOVES_PER_JOB == 0 or step == steps:
+            reached, unsaved = stored.add(union_all(unsaved)).filter(F.col("step") == step), []
+        senders = edges.join(reached, "node")
+    return stored.read()
+
+
 def research_circles(homes: DataFrame, decisions: DataFrame, fetches: DataFrame) -> DataFrame:
     """Group the sites that chains of keyword links to the same current pages connect."""
     node = F.col("website").alias("node")
@@ -112,16 +133,13 @@ def follow_redirects(
     jumps = latest.filter(F.col("to_url").isNotNull()).select(
         F.col("from_url").alias("url"), F.col("to_url").alias("final_url"), F.lit(1).alias("hops")
     )
-    jumps, longest = materialize_with(jumps, F.max("hops"))
-    reach = 1
-    while longest == reach <= max_hops:
+    for _ in range(max_hops.bit_length()):
         doubled = lookup(jumps, jumps.toDF("final_url", "further", "more"), "final_url").select(
             "url",
             F.coalesce("further", "final_url").alias("final_url"),
             (F.col("hops") + F.zeroifnull("more")).alias("hops"),
         )
-        jumps, longest = materialize_with(doubled, F.max("hops"))
-        reach *= 2
+        jumps = materialize(doubled)
     hops = F.zeroifnull("hops")
     resolved = hops <= max_hops
     outcome = F.when(hops == 0, "direct").when(resolved, "redirected").otherwise("unresolved")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.operators.duplicates import with_comparable_names
+from rosterloom.operators.keyed import lookup
 from rosterloom.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -19,26 +20,37 @@ _LONG_NAME = 48
 
 def similar_names(master: DataFrame) -> DataFrame:
     """Each pair of distinct names at edit distance 1 or 2, with their numbers of rows."""
-    counted = with_comparable_names(master).groupBy("university", "name").count()
+    counted = with_comparable_names(master).groupBy("university", "name")
     # Stored before the nulls are dropped, so that names are normalised only once.
-    names = materialize(counted).dropna()
-    length = F.length("name")
-    short, long = names.filter(length < _LONG_NAME + MAX_DISTANCE), names.filter(length >= _LONG_NAME)
-    signed = _deletion_forms(short).unionByName(_thirds(long))
-    signed = signed.select(
-        F.xxhash64("university", "form").alias("signature"), "university", "name", "count"
-    )
-    a, b = signed.alias("a"), signed.alias("b")
-    distance = F.levenshtein("a.name", "b.name", MAX_DISTANCE)
-    return (
-        a.join(b.hint("merge"), ["signature", "university"])
-        .filter((F.col("a.name") < F.col("b.name")) & (distance > 0))
-        .select("university", "a.name", "b.name", distance, "a.count", "b.count")
-        .toDF("university", "name_a", "name_b", "distance", "rows_a", "rows_b")
-        .distinct()
+    names = materialize(counted.agg(F.min("row_id").alias("id"), F.count("*").alias("rows"))).dropna()
+    pairs = _candidate_pairs(names)
+    for side in "ab":
+        pairs = lookup(pairs, names.toDF(*(f"{n}_{side}" for n in names.columns)), f"id_{side}")
+    distance = F.levenshtein("name_a", "name_b", MAX_DISTANCE)
+    both = (F.struct(F.col(f"name_{s}").alias("name"), F.col(f"rows_{s}").alias("rows")) for s in "ab")
+    ordered = F.sort_array(F.array(*both))
+    return pairs.filter((F.col("university_a") == F.col("university_b")) & (distance > 0)).select(
+        F.col("university_a").alias("university"),
+        ordered[0]["name"].alias("name_a"),
+        ordered[1]["name"].alias("name_b"),
+        distance.alias("distance"),
+        ordered[0]["rows"].alias("rows_a"),
+        ordered[1]["rows"].alias("rows_b"),
     )
 
 
+def _candidate_pairs(names: DataFrame) -> DataFrame:
+    """The ids of the names that share a form. Only two numbers per form are shuffled."""
+    short = names.filter(F.length("name") < _LONG_NAME + MAX_DISTANCE)
+    long = names.filter(F.length("name") >= _LONG_NAME)
+    forms = _deletion_forms(short).unionByName(_thirds(long))
+    signed = forms.select(F.xxhash64("university", "form"), "id")
+    # The planner cannot see how many forms a name has, and would broadcast them.
+    others = signed.toDF("signature", "id_b").hint("merge")
+    matches = signed.toDF("signature", "id_a").join(others, "signature")
+    return matches.filter(F.col("id_a") < F.col("id_b")).drop("signature").distinct()
+
+
 def _deletion_forms(names: DataFrame) -> DataFrame:
     """Each name without the characters at two places; a place past its end deletes nothing."""
     end = F.length("name") + 1

@@ -21,6 +21,9 @@ from rosterloom.operators.keyed import evaluated_once, last_per_key, lookup
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+# The most address hashes, of 8 bytes each, that are sent to every executor.
+MAX_BROADCAST_URLS = 1_000_000
+
 
 def fetch_bodies(fetches: DataFrame) -> DataFrame:
     """Each fetch with whether it is ``ok``, and its ``html`` only if so."""
@@ -58,10 +61,15 @@ def current_pages(fetches: DataFrame, with_links: bool = False) -> DataFrame:
 def look_up_pages(rows: DataFrame, fetches: DataFrame, with_links: bool = False) -> DataFrame:
     """Add to each row the parsed latest fetch of its ``url``; ``ok`` is null if there is none.
 
-    A page is parsed once, however many rows want it.
+    A page is parsed once, however many rows want it. When the rows are few, as in an incremental
+    run, the log is filtered while it is scanned, so that only their pages are shuffled.
     """
-    wanted = latest_fetches(fetches).join(rows.select("url").distinct(), "url", "left_semi")
-    return lookup(rows, parse_pages(wanted, with_links), "url")
+    if rows.count() <= MAX_BROADCAST_URLS:
+        hashes = F.broadcast(rows.select(F.xxhash64("url").alias("_hash")))
+        pages = latest_fetches(fetches.join(hashes, F.xxhash64("url") == F.col("_hash"), "left_semi"))
+    else:
+        pages = latest_fetches(fetches).join(rows.select("url").distinct(), "url", "left_semi")
+    return lookup(rows, parse_pages(pages, with_links), "url")
 
 
 def lookup_outcome(found: Column | str) -> Column:

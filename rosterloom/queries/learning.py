@@ -1,26 +1,24 @@
 """Queries that rank, compare and classify sites by their texts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rosterloom.functions.labels import is_high_fit, is_pending
 from rosterloom.learning import examples, neighbours, predictors, relevance, tagging, topics
 from rosterloom.operators.crawl import StoredCrawl, crawlable_sites
 from rosterloom.queries.workspace import Workspace
 from rosterloom.sources.dataset import Dataset
+from rosterloom.sources.scratch import materialize
 
 
 def rank_sites_for_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's hundred most promising sites by word overlap with their profile."""
     work = Workspace(spark, data_dir)
-    texts = work.crawl().site_texts(crawlable_sites(work.data.table("roster")))
+    texts = materialize(work.crawl().site_texts(crawlable_sites(work.data.table("roster"))))
     return relevance.rank_sites(texts, work.data.table("candidate_profiles"))
 
 
 def similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each high-fit site, the five pending sites with the most similar home pages."""
-    role = F.when(F.bool_or(is_high_fit()), "source").when(F.bool_or(is_pending()), "candidate")
-    sites = examples.home_texts(*_master_and_crawl(Dataset(spark, data_dir)), role.alias("role"))
+    sites = examples.sources_and_candidates(*_master_and_crawl(Dataset(spark, data_dir)))
     return neighbours.nearest_sites(sites)
 
 

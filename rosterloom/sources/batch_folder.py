@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.errors import RosterError
+from rosterloom.sources.dataset import file_stream_reader
 from rosterloom.sources.filesystem import SharedPath
 
 # File name patterns by kind of batch. Case matters.
 NAME_PATTERNS = {"legacy": "professores_data*.csv", "new": "novos_*.csv"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 64 << 20
+_OPENING_BYTES = 64 << 10
 
 
 def file_kind(file_name: str = "file_name") -> Column:
@@ -35,17 +38,21 @@ def read_folder(spark: SparkSession, folder: str, kind: str | None = None) -> Da
     if not location.is_folder():
         raise RosterError(f"No data folder at {folder}.")
     pattern = NAME_PATTERNS[kind] if kind else "*"
+    system, root = _arrow_file_system(location.qualified())
+    entries = system.get_file_info(pyarrow.fs.FileSelector(root))
+    listing = [file for file in entries if file.is_file and fnmatchcase(file.base_name, pattern)]
+    # Spark reckons with 4 MB for opening a file, which would make a task of every few batches.
+    weight = sum(file.size + _OPENING_BYTES for file in listing)
+    tasks = max(spark.sparkContext.defaultParallelism, weight // _BYTES_PER_TASK)
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return _as_files(scan).unionByName(_empty_files(spark, location.qualified(), pattern))
+    return _as_files(scan).unionByName(_empty_files(spark, listing)).coalesce(tasks)
 
 
 def watch_folder(
     spark: SparkSession, folder: str, kind: str = "new", files_per_batch: int | None = None
 ) -> DataFrame:
     """The files of one kind as a stream that delivers each file when it appears."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
     return _as_files(reader.option("pathGlobFilter", NAME_PATTERNS[kind]).load(folder))
 
 
@@ -83,14 +90,9 @@ def _as_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, location: str, pattern: str) -> DataFrame:
+def _empty_files(spark: SparkSession, listing: list[pyarrow.fs.FileInfo]) -> DataFrame:
     """Spark's scans pass over files without bytes, but those must be reported as unreadable."""
-    system, root = _arrow_file_system(location)
-    empty = [
-        file
-        for file in system.get_file_info(pyarrow.fs.FileSelector(root))
-        if file.size == 0 and fnmatchcase(file.base_name, pattern)
-    ]
+    empty = [file for file in listing if file.size == 0]
     columns = {
         "file_name": pa.array([file.base_name for file in empty], pa.string()),
         "modified_at": pa.array([file.mtime for file in empty], pa.timestamp("us", "UTC")),

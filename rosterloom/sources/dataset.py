@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from rosterloom.errors import MissingMasterError, RosterError
 from rosterloom.schemas import TABLE_SCHEMAS
@@ -31,9 +32,7 @@ class Dataset:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up each of its files once."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream_reader(self.spark, TABLE_SCHEMAS[name], files_per_batch)
         # A stream cannot start at a single file, but it can at a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
@@ -41,6 +40,12 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
 
+def file_stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would ignore any a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def collect_settings(settings: DataFrame) -> list[Row]:
     """The rows of a hand-kept settings table, which become literals in a plan."""
     rows = settings.take(MAX_SETTINGS_ROWS + 1)

@@ -10,7 +10,7 @@ from rosterloom.operators.consolidation import FILE_ORDER, with_new_row_ids
 from rosterloom.operators.facets import fit_counts, university_name
 from rosterloom.operators.keyed import first_per_key, lookup, union_all
 from rosterloom.operators.outcomes import has_result
-from rosterloom.operators.results import RESULT_ORDER, updated_rows
+from rosterloom.operators.results import RESULT_ORDER
 from rosterloom.plans.enrichment import Enrichment
 from rosterloom.plans.maintenance import merge_results
 from rosterloom.schemas import RESULT_FIELDS
