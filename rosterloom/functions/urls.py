@@ -1,4 +1,4 @@
-"""Websites as keys, and the pieces of reference resolution (RFC 3986, section 5.2)."""
+"""Websites as keys, and the pieces of link resolution (RFC 3986, section 5.2)."""
 
 from typing import NamedTuple
 

@@ -43,7 +43,9 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     if not SharedPath(spark, path).exists():
         raise MissingMasterError(path)
-    scan = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
+    # The parser's default for escaping an escape is the zero character, which it would then drop.
+    reader = spark.read.option("charToEscapeQuoteEscaping", '"')
+    scan = reader.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
     cells = {name: cell_value(F.col("`%s`" % name.replace("`", "``"))) for name in scan.columns}
     row_id = cells.pop("row_id", None)
     columns = [cells.pop(name).alias(name.lower()) for name in [*cells] if name.lower() in FIELDS]
