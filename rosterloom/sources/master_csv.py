@@ -1,6 +1,6 @@
 """The master as CSV, for exchange with spreadsheets and other tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.errors import MissingMasterError
@@ -43,10 +43,7 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     if not SharedPath(spark, path).exists():
         raise MissingMasterError(path)
-    # The parser's default for escaping an escape is the zero character, which it would then drop.
-    reader = spark.read.option("charToEscapeQuoteEscaping", '"')
-    scan = reader.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
-    cells = {name: cell_value(F.col("`%s`" % name.replace("`", "``"))) for name in scan.columns}
+    scan, cells = _scan(spark, path)
     row_id = cells.pop("row_id", None)
     columns = [cells.pop(name).alias(name.lower()) for name in [*cells] if name.lower() in FIELDS]
     if cells:
@@ -58,3 +55,15 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     position = F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("_position")
     numbered = number_rows(materialize(scan.select(position, *columns)), ["_position"], "row_id")
     return numbered.select("row_id", *numbered.drop("row_id", "_position").columns)
+
+
+def _scan(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Column]]:
+    """The records of the files, and the value under each header."""
+    # Left to its defaults, the parser drops zero characters and rewrites line ends inside values.
+    reader = spark.read.options(charToEscapeQuoteEscaping='"', lineSep="\n", multiLine=True)
+    scan = reader.csv(path, enforceSchema=False, **_DIALECT)
+    cells = {name: F.col("`" + name.replace("`", "``") + "`") for name in scan.columns}
+    if cells and spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
+        scan = scan.filter(F.concat_ws("", *cells.values()) != "\r")
+        cells = {n.removesuffix("\r"): F.regexp_replace(c, r"\r\z", "") for n, c in cells.items()}
+    return scan, {name: cell_value(cell) for name, cell in cells.items()}

@@ -71,7 +71,7 @@ def test_master_survives_a_round_trip_except_for_null_tokens(spark, tmp_path):
 
 
 def test_a_master_without_ids_is_numbered_in_file_order_and_keeps_extra_columns(spark, tmp_path):
-    text = '\N{BYTE ORDER MARK}Professor,Website,Sala.Nº\r\n"Z\r\nz",http://z,7\r\nA,NA,\r\n'
+    text = '\N{BYTE ORDER MARK}Professor,Website,Sala.Nº\r\n"Z\r\nz",http://z,"7"\r\n\r\nA,NA,\r\n'
     (tmp_path / "master.csv").write_bytes(text.encode())
     loaded = read_master_csv(spark, str(tmp_path / "master.csv"))
     assert rows_of(loaded) == [(1, "Z\r\nz", "http://z", [("Sala.Nº", "7")]), (2, "A", None, [])]
