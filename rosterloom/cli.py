@@ -10,12 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from rosterloom.errors import RosterError
+from rosterloom.functions.labels import is_pending
+from rosterloom.learning.examples import home_texts
+from rosterloom.learning.predictors import apply_saved_model
 from rosterloom.operators import facets, selections
 from rosterloom.operators.backlog import PAUSE_SECONDS
 from rosterloom.operators.scoring import Scorer
 from rosterloom.plans import batch_files, maintenance
 from rosterloom.plans.crawling import LiveCrawl
 from rosterloom.plans.enrichment import Enrichment
+from rosterloom.primitives.outputs import write_output
 from rosterloom.queries.catalog import QUERIES
 from rosterloom.queries.workspace import Workspace
 from rosterloom.session import build_session
@@ -144,6 +148,14 @@ def explore(spark: SparkSession, options: Namespace) -> None:
         selections.detail(master, chosen).drop("selection_id").show(truncate=False, vertical=True)
 
 
+def predict(spark: SparkSession, options: Namespace) -> None:
+    """Rank the pending sites with a model that predict_high_fit or predict_report_score saved."""
+    pending = Master(spark, options.master).read().filter(is_pending())
+    sites = home_texts(pending, Workspace(spark, options.data).crawl()).drop("site")
+    estimates = write_output(apply_saved_model(options.model, sites), options.reports, "estimates")
+    estimates.orderBy("estimate", ascending=False).show(options.rows, truncate=False)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a dataset, which stays unchanged."""
     function = QUERIES[options.name]
@@ -200,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     command(reopen, "master")
     command(filters, "master", "rows")
     _add_explore_options(command(explore, "master", "rows"))
+    predicting = command(predict, "master", "data", "reports", "rows")
+    predicting.add_argument("--model", required=True, help="folder of the saved model")
     _add_query_options(command(query, "data", "rows"))
     return parser
 

@@ -9,27 +9,36 @@ from rosterloom.functions.text import WHITE_SPACE, first_contained, strip
 PART_NUMBERS = {"score": 1, "strengths": 2, "gaps": 3, "verdict": 4, "label_text": 5}
 MAX_SCORE = 100
 
-# A line up to its first colon, if it starts with the number and a dot after any decoration.
-_HEADING = r"[ #*]*+{}\.[^:\n]*+:"
+# The start of a heading: a line with a colon that begins, after any decoration, with "1." to "5.".
+_HEADING_START = r"\n[ #*]*+(?=[1-5]\.[^:\n]*+:)"
 
 
-def report_part(report: Column | str, part: str) -> Column:
-    """The text from a part's first heading to the next heading; null without such a heading."""
-    own, other = _HEADING.format(PART_NUMBERS[part]), _HEADING.format("[1-5]")
-    pattern = rf"\n{own}([^\n]*+(?:\n(?!{other})[^\n]*+)*+)"
-    found = F.regexp_extract_all(F.concat(F.lit("\n"), report), F.lit(pattern), 1)
-    return strip(F.get(found, 0), also="*")
+def split_report(report: Column | str) -> Column:
+    """A report cut before each heading, so that each section starts with its number."""
+    return F.split(F.concat(F.lit("\n"), report), _HEADING_START)
+
+
+def part_text(sections: Column | str, part: str) -> Column:
+    """What follows the colon in a part's first section; null if there is no such section."""
+    first = F.get(F.filter(sections, lambda text: text.startswith(str(PART_NUMBERS[part]))), 0)
+    return strip(F.split(first, ":", 2)[1], also="*")
+
+
+def score_in(sections: Column | str) -> Column:
+    """The first number in the score part; null if there is none or it is over 100."""
+    in_range = r"\A[^0-9]*+0*(100|[0-9]{1,2})(?![0-9])"
+    return F.regexp_extract(part_text(sections, "score"), in_range, 1).try_cast("int")
 
 
 def report_score(report: Column | str) -> Column:
-    """The first number in the score part; null if there is none or it is out of range."""
-    number = F.regexp_extract(report_part(report, "score"), "[0-9]+", 0).try_cast("int")
-    return F.when(number <= MAX_SCORE, number)
+    """The score of a whole report."""
+    return score_in(split_report(report))
 
 
 def stated_grade(report: Column | str) -> Column:
     """The grade in the report's final part, where the word "Fit" may be left out."""
-    label = F.regexp_replace(F.lower(report_part(report, "label_text")), f"[{WHITE_SPACE}]+", " ")
-    return first_contained(
-        label, {grade.removeprefix("Fit ").lower(): grade for grade in GRADE_PRIORITY}
-    )
+    label = F.lower(part_text(split_report(report), "label_text"))
+    grades = {grade.removeprefix("Fit ").lower(): grade for grade in GRADE_PRIORITY}
+    # As the one element of an array, the label is computed once and not once per grade.
+    spaced = F.array(F.regexp_replace(label, f"[{WHITE_SPACE}]+", " "))
+    return F.transform(spaced, lambda text: first_contained(text, grades))[0]

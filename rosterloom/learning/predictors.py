@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.reports import MAX_SCORE
 from rosterloom.learning.vectors import fit_features
-from rosterloom.sources.scratch import materialize_with
+from rosterloom.primitives.scratch import materialize_with
 
 log = logging.getLogger(__name__)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import words
-from rosterloom.operators.keyed import lookup, top_per_key
-from rosterloom.sources.scratch import materialize, materialize_with
+from rosterloom.primitives.keyed import lookup, top_per_key
+from rosterloom.primitives.scratch import materialize, materialize_with
 
 # BM25's usual term saturation and length normalisation.
 K1 = 1.2

@@ -14,14 +14,15 @@ from rosterloom.functions.text import words
 from rosterloom.learning.examples import split_by
 from rosterloom.learning.predictors import Trained, reported
 from rosterloom.learning.vectors import word_weights
-from rosterloom.operators.keyed import lookup, top_per_key, union_all
-from rosterloom.sources.outputs import write_table
-from rosterloom.sources.scratch import materialize, materialize_with
+from rosterloom.primitives.keyed import lookup, top_per_key, union_all
+from rosterloom.primitives.outputs import write_table
+from rosterloom.primitives.scratch import materialize, materialize_with
 
 SUGGESTIONS = 3
-# The model is sparse: it keeps each tag's strongest words, and of those each word's strongest tags.
+# The model is sparse. Of the words seen more than once with a tag it keeps the strongest, and of
+# those pairs each word's strongest tags.
 _WORDS_PER_TAG = 40
-_TAGS_PER_WORD = 8
+_TAGS_PER_WORD = 4
 # Added to a tag's number of sites, so that a tag seen once or twice has less say.
 _PRIOR_SITES = 3
 
@@ -71,7 +72,12 @@ def _fit(sites: DataFrame, tags: DataFrame, site_count: int, model_path: str) ->
     vectors = materialize(word_weights(sites, site_count))
     sizes = tags.groupBy("tag").agg(F.count("*").alias("sites"))
     usual = vectors.groupBy("word").agg((F.sum("weight") / site_count).alias("usual"))
-    sums = lookup(tags, vectors, "site", "inner").groupBy("tag", "word").agg(F.sum("weight").alias("sum"))
+    sums = (
+        lookup(tags, vectors, "site", "inner")
+        .groupBy("tag", "word")
+        .agg(F.sum("weight").alias("sum"), F.count("*").alias("support"))
+        .filter(F.col("support") > 1)
+    )
     excess = (F.col("sum") - F.col("sites") * F.col("usual")) / F.sqrt(F.col("sites") + _PRIOR_SITES)
     # Whole numbers add up exactly in any order, so equal texts get equal suggestions.
     strengths = lookup(lookup(sums, sizes, "tag"), usual, "word").select(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.learning.vectors import fit_features, word_weights
-from rosterloom.operators.keyed import top_per_key
-from rosterloom.sources.scratch import materialize, materialize_with
+from rosterloom.primitives.keyed import top_per_key
+from rosterloom.primitives.scratch import materialize, materialize_with
 
 TOP_WORDS = 5
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import WORD, words
-from rosterloom.operators.keyed import lookup
-from rosterloom.sources.scratch import materialize
+from rosterloom.primitives.keyed import lookup
+from rosterloom.primitives.scratch import materialize
 
 # A model sees the most frequent words that occur on enough sites to generalise from. The bound on
 # the vocabulary is also the bound on what Spark ML broadcasts while it trains.

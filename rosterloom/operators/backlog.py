@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rosterloom.functions.labels import is_pending
 from rosterloom.functions.text import strip
 from rosterloom.functions.urls import is_crawlable
-from rosterloom.operators.keyed import union_all
-from rosterloom.operators.ordering import scan_earlier, total_of
+from rosterloom.primitives.keyed import union_all
+from rosterloom.primitives.ordering import scan_earlier, total_of
 from rosterloom.schemas import FIELDS
 
 # The pause after each analysed row that keeps a run within a small quota.

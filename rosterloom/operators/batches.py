@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import fold
+from rosterloom.operators.csv_text import cell_value
 from rosterloom.schemas import FIELDS
-from rosterloom.sources.batch_folder import file_kind
-from rosterloom.sources.csv_text import cell_value
+
+# File name patterns by kind of batch. Case matters.
+NAME_PATTERNS = {"legacy": "professores_data*.csv", "new": "novos_*.csv"}
 
 # The master field that each trimmed, lower-cased header of a legacy file feeds.
 LEGACY_HEADERS = {
@@ -22,6 +24,15 @@ LEGACY_HEADERS = {
 }
 
 
+def file_kind(file_name: str = "file_name") -> Column:
+    """``legacy``, ``new`` or ``other``, by the pattern that the whole name matches."""
+    matches = (
+        F.when(F.col(file_name).like(pattern.replace("_", r"\_").replace("*", "%")), kind)
+        for kind, pattern in NAME_PATTERNS.items()
+    )
+    return F.coalesce(*matches, F.lit("other"))
+
+
 def readable(files: DataFrame) -> DataFrame:
     """The parsed files that are not skipped."""
     return files.filter(F.col("status") == "ok")

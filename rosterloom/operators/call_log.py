@@ -16,9 +16,9 @@ from rosterloom.functions.logs import (
     quota_marker,
     utc_day,
 )
-from rosterloom.functions.reports import PART_NUMBERS, report_part, report_score
+from rosterloom.functions.reports import PART_NUMBERS, part_text, score_in, split_report
 from rosterloom.operators.backlog import PAUSE_SECONDS
-from rosterloom.operators.ordering import latest_of, scan_earlier
+from rosterloom.primitives.ordering import latest_of, scan_earlier
 
 CALL_ORDER = ("called_at", "call_id")
 
@@ -35,9 +35,9 @@ def answer_grades(calls: DataFrame) -> DataFrame:
 
 def answer_parts(calls: DataFrame) -> DataFrame:
     """The score and the four text parts of each answer."""
-    texts = (report_part("response", part).alias(part) for part in PART_NUMBERS if part != "score")
-    score = report_score("response").alias("score")
-    return calls.filter(is_answer()).select("call_id", score, *texts).distinct()
+    answers = calls.filter(is_answer()).withColumn("sections", split_report("response"))
+    texts = (part_text("sections", part).alias(part) for part in PART_NUMBERS if part != "score")
+    return answers.select("call_id", score_in("sections").alias("score"), *texts).distinct()
 
 
 def error_classes(calls: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rosterloom.functions.labels import is_hand_label
 from rosterloom.functions.text import fold
 from rosterloom.operators.batches import explode_records, readable
-from rosterloom.sources.csv_text import cell_value, render_file
+from rosterloom.operators.csv_text import cell_value, render_file
 
 LABEL_HEADER = "fit"
 REPORT_HEADER = "analise_llm"

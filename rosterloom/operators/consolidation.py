@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from rosterloom.operators.batches import legacy_records, readable
 from rosterloom.operators.duplicates import keep_first, keep_last
-from rosterloom.operators.keyed import first_per_key, lookup, union_all
-from rosterloom.operators.ordering import number_rows
+from rosterloom.primitives.keyed import first_per_key, lookup, union_all
+from rosterloom.primitives.ordering import number_rows
+from rosterloom.primitives.scratch import materialize
 from rosterloom.schemas import PERSON_FIELDS
 
 FILE_ORDER = ("file_name", "record_no")
@@ -67,7 +68,7 @@ def explain_ingest(records: DataFrame, master: DataFrame) -> DataFrame:
     A known record names the first master row with its website and the fields in which it holds
     something that this row does not.
     """
-    records = records.select(*FILE_ORDER, "website", *PERSON_FIELDS)
+    records = materialize(records.select(*FILE_ORDER, "website", *PERSON_FIELDS))
     place = F.struct(*FILE_ORDER)
     stored = F.struct("row_id", *PERSON_FIELDS)
     claims = union_all(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.text import or_empty
 from rosterloom.functions.urls import is_crawlable, page_url
-from rosterloom.operators.keyed import top_per_key
 from rosterloom.operators.link_rules import FOLLOWED_DECISIONS, CrawlRules, decide_links
 from rosterloom.operators.pages import look_up_pages, lookup_outcome
-from rosterloom.sources.scratch import materialize
+from rosterloom.primitives.keyed import top_per_key
+from rosterloom.primitives.scratch import materialize
 
 # The sections of a site's text: website and home text; anchor, target and sub-page text.
 HOME_SECTION = "--- CONTEÚDO DA HOME PAGE (%s) ---\n%s\n"

@@ -7,7 +7,7 @@ overlong one or notice an unclosed quote. Batch files need all three, so their t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.operators.keyed import evaluated_once
+from rosterloom.primitives.keyed import evaluated_once
 
 # Whole values that mean "no value": the spellings that spreadsheets and pandas write.
 NULL_TOKENS = (

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rosterloom.functions.labels import is_graded
 from rosterloom.functions.text import comparable_name, email_addresses, or_false, strip
 from rosterloom.functions.urls import is_crawlable, site_key
-from rosterloom.operators.components import label_components
-from rosterloom.operators.keyed import first_per_key, last_per_key, lookup
+from rosterloom.primitives.components import label_components
+from rosterloom.primitives.keyed import first_per_key, last_per_key, lookup
+from rosterloom.primitives.scratch import materialize
 from rosterloom.schemas import FIELDS, PERSON_FIELDS, RESULT_FIELDS
-from rosterloom.sources.scratch import materialize
 
 
 def keep_first(

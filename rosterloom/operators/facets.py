@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.labels import DISPLAY_ORDER, is_high_fit, is_pending, label_rank
 from rosterloom.functions.text import area_tags, or_empty, strip
-from rosterloom.operators.ordering import number_rows
+from rosterloom.primitives.ordering import number_rows
 
 ANY = "*"
 

@@ -7,10 +7,10 @@ from rosterloom.functions.labels import is_graded
 from rosterloom.functions.logs import fetch_failed, is_answer, is_http_error, utc_day
 from rosterloom.functions.text import or_empty
 from rosterloom.functions.urls import page_url
-from rosterloom.operators.keyed import last_per_key, lookup, union_all
-from rosterloom.operators.ordering import latest_of, scan_earlier
 from rosterloom.operators.pages import FETCH_ORDER, link_table, parse_pages
-from rosterloom.sources.scratch import materialize
+from rosterloom.primitives.keyed import last_per_key, lookup, union_all
+from rosterloom.primitives.ordering import latest_of, scan_earlier
+from rosterloom.primitives.scratch import materialize
 
 # Statuses with which a host turns the crawler away.
 REFUSAL_STATUSES = (403, 429)

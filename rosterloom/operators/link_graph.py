@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.logs import fetch_failed
 from rosterloom.functions.urls import page_url
-from rosterloom.operators.components import label_components
-from rosterloom.operators.keyed import last_per_key, lookup, union_all
 from rosterloom.operators.pages import FETCH_ORDER, current_pages, resolved_links
-from rosterloom.sources.scratch import GrowingTable, materialize, materialize_with
+from rosterloom.primitives.components import label_components
+from rosterloom.primitives.keyed import last_per_key, lookup, union_all
+from rosterloom.primitives.scratch import GrowingTable, materialize, materialize_with
 
 MAX_REDIRECTS = 30
 _MOVES_PER_JOB = 4

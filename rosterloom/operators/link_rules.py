@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import contains_any, ends_with_any
-from rosterloom.operators.keyed import lookup
 from rosterloom.operators.pages import resolved_links
+from rosterloom.primitives.keyed import lookup
 
 FOLLOWED_DECISIONS = ("keyword", "short_page")
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.operators.duplicates import with_comparable_names
-from rosterloom.operators.keyed import lookup
-from rosterloom.sources.scratch import materialize
+from rosterloom.primitives.keyed import lookup
+from rosterloom.primitives.scratch import materialize
 
 MAX_DISTANCE = 2
 _LONG_NAME = 48

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rosterloom.functions.labels import label_rank
 from rosterloom.functions.urls import is_crawlable
 from rosterloom.operators.backlog import PAUSE_SECONDS
-from rosterloom.operators.keyed import lookup
-from rosterloom.operators.ordering import scan_earlier, total_of
+from rosterloom.primitives.keyed import lookup
+from rosterloom.primitives.ordering import scan_earlier, total_of
 
 # Statuses after which a paced run pauses, and all statuses that give a row a label and a report.
 PACED_STATUSES = ("ok", "error", "all_failed", "too_short")

@@ -17,7 +17,7 @@ from rosterloom.functions.urls import (
     split_address,
     without_dot_segments,
 )
-from rosterloom.operators.keyed import evaluated_once, last_per_key, lookup
+from rosterloom.primitives.keyed import evaluated_once, last_per_key, lookup
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.labels import is_pending
 from rosterloom.functions.logs import utc_day
-from rosterloom.operators.keyed import last_per_key, lookup, union_all
-from rosterloom.operators.ordering import latest_of, scan_earlier, total_of
+from rosterloom.primitives.keyed import last_per_key, lookup, union_all
+from rosterloom.primitives.ordering import latest_of, scan_earlier, total_of
 from rosterloom.schemas import RESULT_FIELDS
 
 RESULT_ORDER = ("saved_at", "result_id")

@@ -10,7 +10,7 @@ from rosterloom.functions.labels import ERROR_LABEL, NO_CONTENT_LABEL, grade_of
 from rosterloom.functions.logs import is_answer, is_other_error, is_quota_error
 from rosterloom.functions.text import or_empty
 from rosterloom.operators.call_log import CALL_ORDER
-from rosterloom.operators.keyed import last_per_key
+from rosterloom.primitives.keyed import last_per_key
 
 MIN_CONTENT_CHARS = 50
 PROMPT_CONTENT_CHARS = 8_000

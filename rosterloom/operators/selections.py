@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.labels import is_high_fit, is_pending
 from rosterloom.functions.text import contains_any, strip
-from rosterloom.operators.keyed import first_per_key, union_all
-from rosterloom.operators.ordering import number_rows
+from rosterloom.primitives.keyed import first_per_key, union_all
+from rosterloom.primitives.ordering import number_rows
 from rosterloom.schemas import DISPLAY_FIELDS
 
 

@@ -8,7 +8,7 @@ from rosterloom.functions.reports import report_score, stated_grade
 from rosterloom.functions.text import email_addresses
 from rosterloom.functions.urls import is_crawlable
 from rosterloom.operators.facets import university_name
-from rosterloom.operators.keyed import first_per_key, top_per_key
+from rosterloom.primitives.keyed import evaluated_once, first_per_key, top_per_key
 
 
 def top_matches(master: DataFrame, count: int = 10) -> DataFrame:
@@ -39,10 +39,10 @@ def contacts(master: DataFrame) -> DataFrame:
 
 def label_conflicts(master: DataFrame) -> DataFrame:
     """The graded rows whose own report concludes with a different grade."""
-    stated = F.explode(F.array(stated_grade("justificativa")))
+    stated = evaluated_once(F.struct(stated_grade("justificativa").alias("stated_fit")))
     return (
         master.filter(is_graded())
-        .withColumn("stated_fit", stated)
+        .select("*", stated)
         .filter(F.col("stated_fit") != F.col("fit"))
         .withColumn("score", report_score("justificativa"))
         .select("row_id", "website", "fit", "stated_fit", "score")

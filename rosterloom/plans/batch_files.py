@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from rosterloom.operators import cleaning, consolidation
 from rosterloom.operators.batches import audit_files, new_records
 from rosterloom.operators.consolidation import FILE_ORDER
-from rosterloom.operators.keyed import union_all
-from rosterloom.operators.ordering import number_rows
+from rosterloom.operators.csv_text import parse_files
+from rosterloom.primitives.keyed import union_all
+from rosterloom.primitives.ordering import number_rows
+from rosterloom.primitives.outputs import write_output
+from rosterloom.primitives.scratch import materialize, materialize_with
 from rosterloom.sources.batch_folder import read_folder, write_files
-from rosterloom.sources.csv_text import parse_files
 from rosterloom.sources.keyed_table import Master
 from rosterloom.sources.master_csv import write_master_csv
-from rosterloom.sources.outputs import write_report
-from rosterloom.sources.scratch import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def clean(spark: SparkSession, folder: str, reports: str) -> DataFrame:
     cleaned, removed = materialize_with(cleaning.clean_files(legacy.files), F.sum("labels_removed"))
     if removed:
         write_files(cleaning.changed_texts(cleaned), folder)
-    write_report(cleaning.cleaning_counts(cleaned), reports, "labels_removed")
+    write_output(cleaning.cleaning_counts(cleaned), reports, "labels_removed")
     log.info("Cleared %d hand-entered labels", removed or 0)
     return cleaned
 
@@ -85,7 +85,7 @@ def migrate(
     write_master_csv(kept.orderBy(*FILE_ORDER), master_csv)
     if master is not None:
         master.replace(number_rows(kept, FILE_ORDER, "row_id"))
-    write_report(consolidation.migration_counts(legacy.files, kept), reports, "migration_counts")
+    write_output(consolidation.migration_counts(legacy.files, kept), reports, "migration_counts")
     log.info("Read %d rows, removed %d duplicates, kept %d", legacy.records, legacy.records - count, count)
     return kept
 
@@ -113,4 +113,4 @@ def rebuild(master: Master, folder: str, reports: str) -> None:
 
 def _report_unreadable(files: DataFrame, reports: str) -> None:
     unreadable = files.filter(F.col("status") != "ok")
-    write_report(unreadable.select("file_name", F.col("status").alias("reason")), reports, "unreadable_files")
+    write_output(unreadable.select("file_name", F.col("status").alias("reason")), reports, "unreadable_files")

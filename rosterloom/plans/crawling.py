@@ -12,9 +12,9 @@ from rosterloom.functions.urls import page_url
 from rosterloom.operators.crawl import StoredCrawl, crawlable_sites, diagnose_extraction
 from rosterloom.operators.link_rules import CrawlRules
 from rosterloom.operators.scoring import Profile, prompts_per_profile
+from rosterloom.primitives.outputs import write_output
+from rosterloom.primitives.scratch import materialize, materialize_with
 from rosterloom.sources.append_log import AppendLog
-from rosterloom.sources.outputs import write_report
-from rosterloom.sources.scratch import materialize, materialize_with
 from rosterloom.sources.web import Fetcher
 
 log = logging.getLogger(__name__)
@@ -22,13 +22,13 @@ log = logging.getLogger(__name__)
 
 def store_site_texts(master: DataFrame, crawl: StoredCrawl, outputs: str) -> DataFrame:
     """Write the text of every crawlable website."""
-    return write_report(crawl.site_texts(crawlable_sites(master)), outputs, "site_texts")
+    return write_output(crawl.site_texts(crawlable_sites(master)), outputs, "site_texts")
 
 
 def store_fetch_list(master: DataFrame, crawl: StoredCrawl, outputs: str) -> DataFrame:
     """Write the addresses that the stored crawl lacks, for the next fetch."""
     homes = crawl.parsed_homes(crawlable_sites(master))
-    return write_report(crawl.frontier(homes), outputs, "fetch_list")
+    return write_output(crawl.frontier(homes), outputs, "fetch_list")
 
 
 def store_requests(
@@ -37,7 +37,7 @@ def store_requests(
     """Write the prompts that are ready for the pending sites. Returns those held back as well."""
     texts = materialize(crawl.site_texts(crawlable_sites(master.filter(is_pending()))))
     prompts, ready = prompts_per_profile(texts, profiles), F.col("status") == "ready"
-    return write_report(prompts.filter(ready), outputs, "requests").union(prompts.filter(~ready))
+    return write_output(prompts.filter(ready), outputs, "requests").union(prompts.filter(~ready))
 
 
 def audit_extraction(master: DataFrame, crawl: StoredCrawl) -> DataFrame:

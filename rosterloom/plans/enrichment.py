@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from rosterloom.errors import RosterError
 from rosterloom.functions.labels import is_pending
 from rosterloom.operators.crawl import StoredCrawl, crawlable_sites
-from rosterloom.operators.keyed import lookup, union_all
-from rosterloom.operators.ordering import number_rows
 from rosterloom.operators.outcomes import apply_verdicts, has_result
 from rosterloom.operators.scoring import Profile, Scorer, has_enough_content, held_back_verdicts
 from rosterloom.plans import batch_files, maintenance
 from rosterloom.plans.crawling import LiveCrawl
+from rosterloom.primitives.keyed import lookup, union_all
+from rosterloom.primitives.ordering import number_rows
+from rosterloom.primitives.scratch import GrowingTable, materialize, materialize_with
 from rosterloom.sources.keyed_table import Master
-from rosterloom.sources.scratch import GrowingTable, materialize, materialize_with
 
 log = logging.getLogger(__name__)
 

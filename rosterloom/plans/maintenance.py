@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from rosterloom.functions.labels import is_hand_label
 from rosterloom.operators.cleaning import clear_hand_labels, without_results
 from rosterloom.operators.results import updated_rows
+from rosterloom.primitives.outputs import replacing_writer
 from rosterloom.sources.keyed_table import Master
-from rosterloom.sources.outputs import replacing_writer
 
 log = logging.getLogger(__name__)
 

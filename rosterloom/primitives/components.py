@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.operators.keyed import lookup
-from rosterloom.sources.scratch import materialize
+from rosterloom.primitives.keyed import lookup
+from rosterloom.primitives.scratch import materialize
 
 # Arrow batches that a task collapses together, which bounds its memory.
 _BATCHES_PER_BLOCK = 100

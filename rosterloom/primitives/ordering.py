@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterloom.operators.keyed import last_per_key
-from rosterloom.sources.scratch import materialize
+from rosterloom.primitives.keyed import last_per_key
+from rosterloom.primitives.scratch import materialize
 
 
 class Measure(NamedTuple):

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from rosterloom.errors import RosterError
-from rosterloom.sources.filesystem import SharedPath
+from rosterloom.primitives.filesystem import SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -20,12 +20,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a table under ``folder/name`` beside those of earlier runs, and log where it is."""
+def new_output_path(folder: str, name: str) -> str:
+    """A dated path under ``folder/name``, beside those of earlier runs. It is logged for the user."""
     path = f"{folder}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    stored = write_table(rows, path)
-    log.info("Wrote %s to %s", name.replace("_", " "), path)
-    return stored
+    log.info("Writing %s to %s", name.replace("_", " "), path)
+    return path
+
+
+def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write this run's table or report to a ``new_output_path`` and return it as read back."""
+    return write_table(rows, new_output_path(folder, name))
 
 
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:

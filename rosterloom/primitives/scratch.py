@@ -1,6 +1,5 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import re
 import tempfile
 from typing import Any
 from uuid import uuid4
@@ -8,8 +7,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rosterloom.errors import RosterError
-from rosterloom.sources.filesystem import SharedPath
-from rosterloom.sources.outputs import write_table
+from rosterloom.primitives.filesystem import SharedPath
+from rosterloom.primitives.outputs import write_table
 
 _run_folders: dict[str, str] = {}
 
@@ -65,6 +64,6 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if root := configured or spark.sparkContext.getCheckpointDir():
         return root
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if spark.sparkContext.master.startswith("local"):
         return f"file:{tempfile.gettempdir()}"
     raise RosterError("Set spark.checkpoint.dir to a folder that all executors share.")

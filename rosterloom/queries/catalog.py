@@ -5,17 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rosterloom.queries import (
-    crawl,
-    enrichment,
-    explore,
-    files,
-    learning,
-    roster,
-    scoring,
-    streams,
-    web,
-)
+from rosterloom.queries import crawl, enrichment, explore, files, learning, roster, scoring, streams, web
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

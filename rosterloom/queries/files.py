@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.labels import is_pending
 from rosterloom.operators import batches, cleaning, consolidation
+from rosterloom.operators.csv_text import parse_files
 from rosterloom.plans import batch_files
+from rosterloom.primitives.scratch import materialize
 from rosterloom.queries.workspace import Workspace
 from rosterloom.schemas import FIELDS
-from rosterloom.sources.batch_folder import file_kind, read_folder
-from rosterloom.sources.csv_text import parse_files
+from rosterloom.sources.batch_folder import read_folder
 from rosterloom.sources.dataset import Dataset
 from rosterloom.sources.keyed_table import Master
 from rosterloom.sources.master_csv import read_master_csv, write_master_csv
-from rosterloom.sources.scratch import materialize
 
 
 def read_batch_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def ingest_new_files(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def ingest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingest would do with each new record, and how known ones differ from the master."""
-    records = materialize(batches.new_records(_parsed(spark, data_dir, "new")).drop("justificativa", "extras"))
+    records = batches.new_records(_parsed(spark, data_dir, "new"))
     return consolidation.explain_ingest(records, Dataset(spark, data_dir).table("roster"))
 
 
@@ -99,4 +99,4 @@ def row_origin() -> list[Column]:
 
 
 def _parsed(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return parse_files(Dataset(spark, data_dir).table("batch_files").filter(file_kind().isin(*kinds)))
+    return parse_files(Dataset(spark, data_dir).table("batch_files").filter(batches.file_kind().isin(*kinds)))

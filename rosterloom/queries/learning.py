@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.learning import examples, neighbours, predictors, relevance, tagging, topics
 from rosterloom.operators.crawl import StoredCrawl, crawlable_sites
+from rosterloom.primitives.outputs import new_output_path
+from rosterloom.primitives.scratch import materialize
 from rosterloom.queries.workspace import Workspace
 from rosterloom.sources.dataset import Dataset
-from rosterloom.sources.scratch import materialize
 
 
 def rank_sites_for_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +32,14 @@ def predict_high_fit(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Train and save a model of which sites are a high fit; returns each site's probability."""
     work = Workspace(spark, data_dir, work_dir)
     sites = examples.graded_sites(*_master_and_crawl(work.data))
-    return predictors.train_high_fit(sites, work.path("high_fit_model")).predictions
+    return predictors.train_high_fit(sites, new_output_path(work.folder, "high_fit_model")).predictions
 
 
 def predict_report_score(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train and save a model of the reports' 0-100 score; returns each site's estimate."""
     work = Workspace(spark, data_dir, work_dir)
     sites = examples.scored_sites(*_master_and_crawl(work.data), work.data.table("model_calls"))
-    return predictors.train_report_score(sites, work.path("score_model")).predictions
+    return predictors.train_report_score(sites, new_output_path(work.folder, "score_model")).predictions
 
 
 def suggest_area_tags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def suggest_area_tags(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = Workspace(spark, data_dir, work_dir)
     master, crawl = _master_and_crawl(work.data)
     sites, tags = examples.home_texts(master, crawl), examples.site_tags(master)
-    return tagging.train_tags(sites, tags, work.path("tag_model")).predictions
+    return tagging.train_tags(sites, tags, new_output_path(work.folder, "tag_model")).predictions
 
 
 def _master_and_crawl(data: Dataset) -> tuple[DataFrame, StoredCrawl]:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.operators import call_log
 from rosterloom.plans import crawling
+from rosterloom.primitives.outputs import write_output
 from rosterloom.queries.workspace import Workspace
 from rosterloom.sources.dataset import Dataset
-from rosterloom.sources.outputs import write_report
 
 
 def build_prompts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def score_with_fallback(spark: SparkSession, data_dir: str, work_dir: str | None
     work = Workspace(spark, data_dir, work_dir)
     scorer = work.scorer()
     requests = scorer.calls.select("website").distinct()
-    return write_report(scorer.score(requests), work.folder, "verdicts")
+    return write_output(scorer.score(requests), work.folder, "verdicts")
 
 
 def parse_labels(spark: SparkSession, data_dir: str) -> DataFrame:

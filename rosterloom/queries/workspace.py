@@ -4,12 +4,13 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from rosterloom.operators.batches import file_kind
 from rosterloom.operators.crawl import StoredCrawl
 from rosterloom.operators.scoring import Profile, RecordedScorer
-from rosterloom.sources.batch_folder import file_kind, write_files
+from rosterloom.primitives.scratch import scratch_path
+from rosterloom.sources.batch_folder import write_files
 from rosterloom.sources.dataset import Dataset, collect_settings
 from rosterloom.sources.keyed_table import KeyedTable, Master
-from rosterloom.sources.scratch import scratch_path
 
 
 class Workspace:

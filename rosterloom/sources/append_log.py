@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterloom.primitives.filesystem import SharedPath
 from rosterloom.schemas import TABLE_SCHEMAS
-from rosterloom.sources.filesystem import SharedPath
 
 
 @dataclass(frozen=True)

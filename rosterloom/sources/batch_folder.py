@@ -8,30 +8,19 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.errors import RosterError
+from rosterloom.operators.batches import NAME_PATTERNS
+from rosterloom.primitives.filesystem import SharedPath
 from rosterloom.sources.dataset import file_stream_reader
-from rosterloom.sources.filesystem import SharedPath
-
-# File name patterns by kind of batch. Case matters.
-NAME_PATTERNS = {"legacy": "professores_data*.csv", "new": "novos_*.csv"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_TASK = 64 << 20
 _OPENING_BYTES = 64 << 10
 
 
-def file_kind(file_name: str = "file_name") -> Column:
-    """``legacy``, ``new`` or ``other``, by the pattern that the whole name matches."""
-    matches = (
-        F.when(F.col(file_name).like(pattern.replace("_", r"\_").replace("*", "%")), kind)
-        for kind, pattern in NAME_PATTERNS.items()
-    )
-    return F.coalesce(*matches, F.lit("other"))
-
-
 def read_folder(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
     """The files of one kind, or all of them, in a single scan. No match gives no rows."""
     location = SharedPath(spark, folder)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from rosterloom.errors import MissingMasterError, RosterError
+from rosterloom.primitives.filesystem import SharedPath
 from rosterloom.schemas import TABLE_SCHEMAS
-from rosterloom.sources.filesystem import SharedPath
 
 MAX_SETTINGS_ROWS = 1000
 

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.errors import MissingMasterError, RosterError
-from rosterloom.operators.keyed import last_per_key, union_all
+from rosterloom.primitives.filesystem import SharedPath
+from rosterloom.primitives.keyed import last_per_key, union_all
 from rosterloom.schemas import MANAGED_COLUMNS
-from rosterloom.sources.filesystem import SharedPath
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_VERSION = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})")
+# A version holds all rows, all rows changed since the last snapshot, or those of one update.
+_SNAPSHOT, _FOLDED, _CHANGES = "snapshot", "folded", "changes"
+_VERSION = re.compile(rf"(\d+)-({_SNAPSHOT}|{_FOLDED}|{_CHANGES})")
+# The share of a snapshot's rows that must have changed before it is worth rewriting.
+_REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
@@ -20,8 +23,9 @@ class KeyedTable:
 
     A version counts once its marker file exists, and none is ever modified. So a write that stops
     midway leaves the previous state readable, and a job can read the table while it writes the
-    next state. An update costs only its changed rows until ``max_change_sets`` have piled up and
-    are folded into a new snapshot. There must be one writer at a time.
+    next state. An update writes only its changed rows. Once ``max_change_sets`` have piled up they
+    are folded into one, or into a new snapshot if they are a sizeable part of the table. There must
+    be one writer at a time.
 
     ``seed`` stands for the table's rows until the first write.
     """
@@ -50,44 +54,41 @@ class KeyedTable:
             raise self._missing()
 
     def versions(self) -> list[str]:
-        """The latest finished snapshot and the finished change sets after it, oldest first."""
-        current = []
+        """The finished versions that make up the table now, starting with a snapshot."""
+        current, wanted = [], (_SNAPSHOT, _FOLDED, _CHANGES)
         for name in reversed(self._all_versions()):
-            if self._marker(name).exists():
+            if name.endswith(wanted) and self._marker(name).exists():
                 current.insert(0, name)
                 if name.endswith(_SNAPSHOT):
                     break
+                if name.endswith(_FOLDED):
+                    wanted = _SNAPSHOT
         return current
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not show in the result."""
-        parts = [self.spark.read.parquet(f"{self.path}/{name}") for name in self.versions()]
-        if not parts:
+        if not (parts := self._parts()):
             self.require()
             return self._seed
         snapshot, *change_sets = parts
-        if not change_sets:
-            return snapshot
-        numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(change_sets))
-        changes = last_per_key(union_all(numbered), self._keys, ["_version"]).drop("_version")
-        return self._overlay(snapshot, changes)
+        return self._overlay(snapshot, self._latest(change_sets)) if change_sets else snapshot
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        previous = self.versions()
-        self._publish(rows, _SNAPSHOT)
-        # Readers may still be on the state just replaced. What this object wrote before that
-        # state is unreachable, and would otherwise pile up under a long-running stream.
-        for name in [name for name in self._written if previous and name < previous[0]]:
-            SharedPath(self.spark, f"{self.path}/{name}").remove()
-            self._written.remove(name)
+        self._supersede(rows, _SNAPSHOT)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, which are unique by key, in place of any stored rows with their keys."""
-        if 0 < len(self.versions()) <= self._max_change_sets:
+        if not (versions := self.versions()):
+            self.rewrite(rows)
+        elif len(versions) <= self._max_change_sets:
             self._publish(rows, _CHANGES)
         else:
-            self.rewrite(rows)
+            snapshot, *change_sets = self._parts()
+            if union_all(change_sets).count() < _REWRITE_SHARE * snapshot.count():
+                self._supersede(self._latest([*change_sets, rows]), _FOLDED)
+            else:
+                self.rewrite(rows)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Upsert ``rows`` and store the outcome as one snapshot."""
@@ -96,6 +97,13 @@ class KeyedTable:
     def _missing(self) -> RosterError:
         return RosterError(f"No table at {self.path}.")
 
+    def _parts(self) -> list[DataFrame]:
+        return [self.spark.read.parquet(f"{self.path}/{name}") for name in self.versions()]
+
+    def _latest(self, change_sets: list[DataFrame]) -> DataFrame:
+        numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(change_sets))
+        return last_per_key(union_all(numbered), self._keys, ["_version"]).drop("_version")
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return union_all([rows.join(changes.select(self._keys), self._keys, "left_anti"), changes])
 
@@ -105,6 +113,15 @@ class KeyedTable:
     def _marker(self, version: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{version}/_FINISHED")
 
+    def _supersede(self, rows: DataFrame, kind: str) -> None:
+        # Readers may still be on the state being replaced. What this object wrote before that state
+        # is unreachable, and would otherwise pile up under a long-running stream.
+        unreachable = self._written.difference(self.versions())
+        self._publish(rows, kind)
+        for name in unreachable:
+            SharedPath(self.spark, f"{self.path}/{name}").remove()
+        self._written -= unreachable
+
     def _publish(self, rows: DataFrame, kind: str) -> None:
         last = max((int(_VERSION.match(name)[1]) for name in self._all_versions()), default=0)
         name = f"{last + 1:010d}-{kind}"

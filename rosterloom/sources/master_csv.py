@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.errors import MissingMasterError
-from rosterloom.operators.ordering import number_rows
+from rosterloom.operators.csv_text import cell_value
+from rosterloom.primitives.filesystem import SharedPath
+from rosterloom.primitives.ordering import number_rows
+from rosterloom.primitives.outputs import replacing_writer
+from rosterloom.primitives.scratch import materialize
 from rosterloom.schemas import FIELDS
-from rosterloom.sources.csv_text import cell_value
 from rosterloom.sources.dataset import collect_settings
-from rosterloom.sources.filesystem import SharedPath
-from rosterloom.sources.outputs import replacing_writer
-from rosterloom.sources.scratch import materialize
 
 # Spark's defaults would trim values and escape quotes with a backslash.
 _DIALECT = {

@@ -9,18 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterloom.functions.logs import (
-    fetch_failed,
-    is_answer,
-    is_other_error,
-    is_quota_error,
-    utc_hour,
-)
+from rosterloom.functions.logs import fetch_failed, is_answer, is_other_error, is_quota_error, utc_hour
 from rosterloom.functions.urls import page_url
-from rosterloom.operators.keyed import last_per_key
 from rosterloom.operators.pages import FETCH_ORDER, fetch_bodies
+from rosterloom.primitives.keyed import last_per_key
+from rosterloom.primitives.scratch import materialize
 from rosterloom.sources.keyed_table import KeyedTable
-from rosterloom.sources.scratch import materialize
 from rosterloom.streaming.schedule import Schedule
 
 TRACE_SCHEMA = "call_id bigint, fetch_id bigint, website string, delay_ms bigint"

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterloom.functions.labels import is_pending
-from rosterloom.operators.batches import new_records
+from rosterloom.operators.batches import file_kind, new_records
 from rosterloom.operators.consolidation import FILE_ORDER, with_new_row_ids
+from rosterloom.operators.csv_text import parse_files
 from rosterloom.operators.facets import fit_counts, university_name
-from rosterloom.operators.keyed import first_per_key, lookup, union_all
 from rosterloom.operators.outcomes import has_result
 from rosterloom.operators.results import RESULT_ORDER
 from rosterloom.plans.enrichment import Enrichment
 from rosterloom.plans.maintenance import merge_results
+from rosterloom.primitives.keyed import first_per_key, lookup, union_all
+from rosterloom.primitives.scratch import materialize, materialize_with
 from rosterloom.schemas import RESULT_FIELDS
-from rosterloom.sources.batch_folder import file_kind
-from rosterloom.sources.csv_text import parse_files
 from rosterloom.sources.keyed_table import KeyedTable, Master, with_managed_columns
-from rosterloom.sources.scratch import materialize, materialize_with
 from rosterloom.streaming.schedule import Schedule
 
 ARRIVAL_ORDER = ("arrived_at", *FILE_ORDER)

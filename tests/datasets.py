@@ -28,7 +28,10 @@ _NAMES = [
     *("José Sá", "Jose\N{COMBINING ACUTE ACCENT} Sá", "Jose Sa", 'Bo "B", Jr', "🔬 Bo", "NA"),
     *(_LONG_NAME[:-1], _LONG_NAME, _LONG_NAME + "co", "X" + _LONG_NAME + "c", _LONG_NAME + "celos"),
 ]
-_UNIVERSITIES = [None, "", "\t", "North", "North ", "north", "*", "Süd, Ost", "🎓", "\N{HALFWIDTH WHITE CIRCLE}"]
+_UNIVERSITIES = [
+    *(None, "", "\t", "North", "North ", "north", "*", "Süd, Ost"),
+    *("🎓", "\N{HALFWIDTH WHITE CIRCLE}"),
+]
 _AREAS = [None, "", ",", "ML", "ml,", "HTML, ML,ML", " AI ;ML,\xa0Graphs", "*", "C++, 50%", "a\\E."]
 _LABELS = [
     *("Fit Muito Alto", "Fit Alto", "Fit Baixo", "Fit Muito Baixo") * 2,
@@ -62,6 +65,9 @@ _NOISE = [
     *("<script>if (a<b) x='</p>'</script>", "<!-- <a href=/lab>Lab</a> -->", "a < b &lt;c&gt;"),
     *("<p>one  two\tthree\N{LINE SEPARATOR}four<br/>", "<a name=x>no href</a>", "<b> </b><i>\t</i>"),
 ]
+_HOME_LENGTHS = [0, 300, 600, 1000, 5000, 5001, 16000]
+_SUB_PAGE_LENGTHS = [200, 201, 900, 13000]
+_FETCH_ENDINGS = [(200, None)] * 14 + [(None, None), (600, None), (200, ""), (403, None), (599, None)]
 _HEADERS = {
     "professor": ["nome", "Professor", " PROFESSOR"],
     "universidade": ["university", "Universidade"],
@@ -155,7 +161,8 @@ class _OddTables:
             writer.writerow([person[field] for field in fields][: self.pick([2, 99, 99, 99])])
         whole = text.getvalue()
         broken = ["", "\N{BYTE ORDER MARK}\r\n", whole + '"open,\n', whole + "," * 10, whole.rstrip("\r\n")]
-        name = self.pick(["professores_data%d.csv", "novos_%d é+%%20.csv"] * 5 + ["Novos_%d.csv", "novosX%d.csv"])
+        near_misses = ["Novos_%d.csv", "novosX%d.csv"]
+        name = self.pick(["professores_data%d.csv", "novos_%d é+%%20.csv"] * 5 + near_misses)
         csv_text = self.pick([whole] * 12 + ["\N{BYTE ORDER MARK}" + whole] * 3 + broken)
         return {"file_name": name % number, "modified_at": self.moment(), "csv_text": csv_text}
 
@@ -175,10 +182,10 @@ class _OddTables:
         urls += [self.skewed(urls) for _ in range(120)]
         entries, bodies = [], {}
         for url in urls:
-            page = self.page([0, 300, 600, 1000, 5000, 5001, 16000] if url in self.homes else [200, 201, 900, 13000])
+            page = self.page(_HOME_LENGTHS if url in self.homes else _SUB_PAGE_LENGTHS)
             before = bodies.get(url, page)
             bodies[url] = None if url == "http://t.io" else self.pick([page, before, f"{before}<hr>"])
-            status, error = self.pick([(200, None)] * 14 + [(None, None), (600, None), (200, ""), (403, None), (599, None)])
+            status, error = self.pick(_FETCH_ENDINGS)
             entries.append(
                 {
                     "url": url,

@@ -14,7 +14,9 @@ from tests.datasets import at
 from tests.helpers import frame, rows_of, table_frame
 
 FILES = {
-    "professores_data1.csv": 'nome, FIT ,analise_llm,website,x\r\nA,High,r1,http://a,N/A\r\nB,,"r\n2",http://b\r\n',
+    "professores_data1.csv": (
+        'nome, FIT ,analise_llm,website,x\r\nA,High,r1,http://a,N/A\r\nB,,"r\n2",http://b\r\n'
+    ),
     "professores_data2.csv": "Website,Professor,fit,analise_llm\r\nhttp://a/,A2,,orphan\r\n",
     "professores_data3.csv": "nome\nNo Label\n",
     "professores_data4.csv": "fit\nHigh,too many\n",

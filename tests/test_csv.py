@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterloom.errors import MissingMasterError, RosterError
+from rosterloom.operators.csv_text import NULL_TOKENS, parse_files, render_file
 from rosterloom.schemas import FIELDS
-from rosterloom.sources.csv_text import NULL_TOKENS, parse_files, render_file
 from rosterloom.sources.master_csv import read_master_csv, write_master_csv
 from tests.brute_force import files
 from tests.helpers import frame, rows_of, table_frame

@@ -59,12 +59,13 @@ def test_terms_are_literal(spark):
 
 
 def test_report_parts_match_a_line_by_line_reading(spark):
-    pieces = [*"\n\n\n\r :*#x\xa0", "1.", "2.", "3.", "5.", "6.", "\n1. S:", "\n**4. V:** ", "7", "100"]
+    pieces = [*"\n\n\n\r :*#x\xa0", "1.", "2.", "3.", "5.", "6.", "\n1. S:", "\n**4. V:** ", "7", "0", "100"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(3000)]
     texts.append("2. Long:" + "\nline" * 100_000)
-    parts = (reports.report_part(VALUE, part) for part in list(reports.PART_NUMBERS)[1:])
-    found = evaluate(spark, F.struct(reports.report_score(VALUE), *parts), texts)
+    sections = reports.split_report(VALUE)
+    parts = (reports.part_text(sections, part) for part in list(reports.PART_NUMBERS)[1:])
+    found = evaluate(spark, F.struct(reports.score_in(sections), *parts), texts)
     assert [tuple(row.values()) for row in found] == [scoring.report_parts(t) for t in texts]
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rosterloom.learning import examples, neighbours, predictors, tagging
 from rosterloom.operators.crawl import StoredCrawl
+from rosterloom.primitives.scratch import materialize
 from rosterloom.queries.catalog import QUERIES
 from rosterloom.sources.dataset import Dataset
-from rosterloom.sources.scratch import materialize
 from tests import bounds
 from tests.datasets import at, write_dataset
 from tests.expected import assert_same_rows

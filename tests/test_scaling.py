@@ -7,11 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rosterloom.operators import components, link_rules, pages
-from rosterloom.operators.keyed import lookup, top_per_key
+from rosterloom.operators import link_rules, pages
 from rosterloom.operators.misspellings import similar_names
-from rosterloom.operators.ordering import latest_of, scan_earlier, total_of
 from rosterloom.operators.selections import Selection, listing
+from rosterloom.primitives import components
+from rosterloom.primitives.keyed import lookup, top_per_key
+from rosterloom.primitives.ordering import latest_of, scan_earlier, total_of
 from rosterloom.queries import crawl, roster, web
 from rosterloom.sources.dataset import Dataset
 from tests.brute_force import common

@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rosterloom.errors import MissingMasterError, RosterError
+from rosterloom.primitives.scratch import materialize, scratch_path
 from rosterloom.sources.keyed_table import KeyedTable, Master
-from rosterloom.sources.scratch import materialize, scratch_path
 from tests.helpers import frame, rows_of
 
 SCHEMA = "key int, value string"
@@ -25,6 +25,18 @@ def test_upserts_read_the_same_before_and_after_they_are_folded(spark, tmp_path)
         assert len(table.versions()) == step % 3 + 1
 
 
+def test_small_updates_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=2)
+    expected = dict.fromkeys(range(100), "old")
+    table.replace(frame(spark, SCHEMA, expected.items()))
+    for step in range(6):
+        changes = {0: str(step), 98 + step: "new"}
+        table.upsert(frame(spark, SCHEMA, changes.items()))
+        expected |= changes
+    assert dict(rows_of(table.read())) == expected
+    assert table.versions() == ["0000000001-snapshot", "0000000006-folded", "0000000007-changes"]
+
+
 def test_a_write_that_stops_midway_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(frame(spark, SCHEMA, [(1, "old"), (2, "old")]))
