@@ -126,8 +126,13 @@ def reset(spark: SparkSession, options: Namespace) -> None:
 
 
 def reopen(spark: SparkSession, options: Namespace) -> None:
-    """Make the master rows with hand-entered labels pending."""
-    maintenance.reopen_hand_labelled(Master(spark, options.master))
+    """Make the rows with hand-entered labels pending, or those whose home page has changed."""
+    master = Master(spark, options.master)
+    if options.changed_in:
+        logs = map(Dataset(spark, options.changed_in).table, ("page_fetches", "model_calls"))
+        maintenance.reopen_outdated(master, *logs, options.reports)
+    else:
+        maintenance.reopen_hand_labelled(master)
 
 
 def filters(spark: SparkSession, options: Namespace) -> None:
@@ -209,7 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     command(export, "master", "csv")
     _add_enrich_options(command(enrich, "master", "data", "reports"))
     command(reset, "master").add_argument("--backup", required=True, help="folder for the backup")
-    command(reopen, "master")
+    reopening = command(reopen, "master", "reports")
+    reopening.add_argument("--changed-in", help="dataset whose logs show which pages have changed")
     command(filters, "master", "rows")
     _add_explore_options(command(explore, "master", "rows"))
     predicting = command(predict, "master", "data", "reports", "rows")

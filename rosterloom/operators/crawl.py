@@ -15,6 +15,7 @@ from rosterloom.primitives.scratch import materialize
 # The sections of a site's text: website and home text; anchor, target and sub-page text.
 HOME_SECTION = "--- CONTEÚDO DA HOME PAGE (%s) ---\n%s\n"
 SUB_PAGE_SECTION = "\n--- CONTEÚDO EXTRA (%s) ---\nLink: %s\n%s"
+SECTION_SEPARATOR = "\n"
 
 VERY_SHORT_CONTENT_BELOW = 200
 PREVIEW_CHARS = 500
@@ -90,10 +91,8 @@ class StoredCrawl:
         homes = self.parsed_homes(sites, keep_text=True)
         section = F.format_string(SUB_PAGE_SECTION, F.upper("anchor"), "target", "text")
         sections = F.sort_array(F.collect_list(F.struct("slot", section.alias("section"))))
-        extras = self.sub_pages(homes).groupBy("website")
-        extras = extras.agg(
-            F.array_join(sections["section"], "\n").alias("extra"), F.count("*").alias("sub_pages")
-        )
+        extra = F.array_join(sections["section"], SECTION_SEPARATOR).alias("extra")
+        extras = self.sub_pages(homes).groupBy("website").agg(extra, F.count("*").alias("sub_pages"))
         whole = F.concat(F.format_string(HOME_SECTION, "website", "text"), or_empty("extra"))
         limit = F.when(F.col("size_class") == "long", self.rules.long_page_content_chars)
         content = F.when(F.col("ok"), F.left(whole, limit.otherwise(self.rules.content_chars)))
@@ -103,6 +102,20 @@ class StoredCrawl:
             F.zeroifnull("sub_pages").cast("int").alias("sub_pages"),
         )
 
+    def section_coverage(self, homes: DataFrame, read_chars: int) -> DataFrame:
+        """Each sub-page's ``section_chars``, and how many lie in the first ``read_chars`` of the text."""
+        blank, text_chars = F.lit(""), F.col("text_chars")
+        home_chars = F.length(F.format_string(HOME_SECTION, "website", blank)) + text_chars
+        chars = F.length(F.format_string(SUB_PAGE_SECTION, F.upper("anchor"), "target", blank)) + text_chars
+        earlier = Window.partitionBy("website").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+        start = F.col("home_chars") + F.zeroifnull(F.sum(chars + len(SECTION_SEPARATOR)).over(earlier))
+        read = F.greatest(F.least(chars, read_chars - start), F.lit(0))
+        return (
+            self.sub_pages(homes)
+            .join(homes.select("website", home_chars.alias("home_chars")), "website")
+            .withColumns({"section_chars": chars, "chars_read": read})
+        )
+
     def requests(self, homes: DataFrame) -> DataFrame:
         """The queued links up to the one that fills the budget, numbered by ``position``."""
         in_order = Window.partitionBy("website").orderBy("link_no")

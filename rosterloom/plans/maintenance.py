@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from rosterloom.functions.labels import is_hand_label
 from rosterloom.operators.cleaning import clear_hand_labels, without_results
+from rosterloom.operators.fetch_log import stale_reports
 from rosterloom.operators.results import updated_rows
-from rosterloom.primitives.outputs import replacing_writer
+from rosterloom.primitives.outputs import replacing_writer, write_output
 from rosterloom.sources.keyed_table import Master
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,20 @@ def reopen_hand_labelled(master: Master) -> int:
     return cleared
 
 
+def reopen_outdated(master: Master, fetches: DataFrame, calls: DataFrame, reports: str) -> DataFrame:
+    """Make only those graded rows pending whose home page changed after it was scored.
+
+    Their labels and reports are written to ``reports`` first, and returned.
+    """
+    rows = master.read()
+    outdated = rows.join(stale_reports(rows, fetches, calls), "row_id", "left_semi")
+    backup = write_output(outdated, reports, "reopened_rows")
+    if count := backup.count():
+        master.upsert(without_results(backup))
+    log.info("Reopened %d rows with outdated reports", count)
+    return backup
+
+
 def merge_results(master: Master, results: DataFrame) -> None:
     """Store each row's latest result, unless the row has been given a newer one or reset since."""
     master.upsert(updated_rows(master.read(), results))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.operators import pages
 from rosterloom.operators.crawl import StoredCrawl, crawlable_sites
+from rosterloom.operators.scoring import PROMPT_CONTENT_CHARS
 from rosterloom.plans import crawling
 from rosterloom.queries.workspace import Workspace
 from rosterloom.sources.dataset import Dataset
@@ -70,6 +71,13 @@ def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawling.audit_extraction(work.data.table("roster"), work.crawl())
 
 
+def prompt_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each followed sub-page fits in the prompt, exposing pages fetched in vain."""
+    crawl, homes = _crawl_and_homes(spark, data_dir)
+    sections = crawl.section_coverage(homes, PROMPT_CONTENT_CHARS)
+    return sections.select("website", "slot", "target", "section_chars", "chars_read")
+
+
 def _crawl_and_homes(spark: SparkSession, data_dir: str) -> tuple[StoredCrawl, DataFrame]:
     work = Workspace(spark, data_dir)
     crawl = work.crawl()

@@ -73,6 +73,14 @@ def clear_stale_master_labels(spark: SparkSession, data_dir: str, work_dir: str
     return cleared.join(master.read().select("row_id", *RESULT_FIELDS), "row_id")
 
 
+def reset_stale_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Reopen only the graded rows whose home page has changed; shows the grade that each one lost."""
+    work = Workspace(spark, data_dir, work_dir)
+    master, logs = work.master(), map(work.data.table, ("page_fetches", "model_calls"))
+    lost = maintenance.reopen_outdated(master, *logs, work.folder).selectExpr("row_id", "fit AS lost_fit")
+    return master.read().select("row_id", *RESULT_FIELDS).join(lost, "row_id", "left")
+
+
 def merge_saved_results(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge each row's latest saved label and report into the master."""
     work = Workspace(spark, data_dir, work_dir)

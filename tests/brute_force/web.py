@@ -156,12 +156,12 @@ def visit(data_dir, website):
             SimpleNamespace(number=number, target=target, anchor=anchor, decision=decision)
         )
     request_rounds(data_dir, site)
-    sections = [
-        "\n--- CONTEÚDO EXTRA (%s) ---\nLink: %s\n%s" % (link.anchor.upper(), link.target, link.text)
+    site.sections = [
+        f"\n--- CONTEÚDO EXTRA ({link.anchor.upper()}) ---\nLink: {link.target}\n{link.text}"
         for link in site.kept
     ]
-    content = "--- CONTEÚDO DA HOME PAGE (%s) ---\n%s\n%s" % (website, site.text, "\n".join(sections))
-    site.content = content[: 15000 if site.size == "long" else 25000]
+    site.uncut = f"--- CONTEÚDO DA HOME PAGE ({website}) ---\n{site.text}\n" + "\n".join(site.sections)
+    site.content = site.uncut[: 15000 if site.size == "long" else 25000]
     return site
 
 
@@ -219,6 +219,14 @@ def crawl_sites(data_dir):
     return [(site.website, site.content, len(site.kept)) for site in sites(data_dir)]
 
 
+def prompt_coverage(data_dir):
+    for site in sites(data_dir):
+        for slot, link in enumerate(site.kept, 1):
+            section = site.sections[slot - 1]
+            read = site.uncut[:8000][site.uncut.index(section) :][: len(section)]
+            yield site.website, slot, link.target, len(section), len(read)
+
+
 def crawl_in_rounds(data_dir):
     return [(site.website, *request) for site in sites(data_dir) for request in site.requests]
 
@@ -280,6 +288,13 @@ def stale_reports(data_dir):
                 yield row.row_id, row.website, scored[row.website], *ids
 
 
+def reset_stale_reports(data_dir):
+    stale = {row[0] for row in stale_reports(data_dir)}
+    for row in table(data_dir, "roster"):
+        after = (None, None, row.fit) if row.row_id in stale else (row.fit, row.justificativa, None)
+        yield row.row_id, *after
+
+
 def neighbours(data_dir):
     graph = {url: set() for url in pages(data_dir)}
     for url, _, target, _, _ in resolve_links(data_dir):

@@ -66,7 +66,6 @@ BRUTE_FORCE = {
     for module in (slow_files, slow_scoring, slow_web)
     if hasattr(module, name)
 }
-EXACT_QUERIES = [query for query in QUERIES.values() if query in SQL or query in BRUTE_FORCE]
 
 
 def expected_rows(query, data_dir):

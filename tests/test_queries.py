@@ -1,40 +1,50 @@
-"""Every query against its SQL, its brute-force version or its error bounds."""
+"""Every query against its SQL, its brute-force version or its error bounds, on three datasets."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rosterloom.queries.catalog import QUERIES
 from tests import bounds
 from tests.expected import BRUTE_FORCE, SQL, as_tuples, assert_same_rows, run_sql
-from tests.helpers import LIKE_A_CLUSTER, plan_of, settings
+from tests.helpers import LIKE_A_CLUSTER, plan_of
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    result = query(spark, data_dir)
-    table = result.toArrow()
-    assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
-    if query in SQL:
-        expected = run_sql(SQL[query], data_dir)
-        assert (table.schema.names, table.schema.types) == (expected.schema.names, expected.schema.types)
-        assert_same_rows(as_tuples(table), as_tuples(expected))
-    elif query in BRUTE_FORCE:
-        assert_same_rows(as_tuples(table), list(BRUTE_FORCE[query](data_dir)))
-    else:
-        getattr(bounds, name)(as_tuples(table), data_dir)
-    return table.num_rows
+@pytest.fixture(scope="module")
+def datasets(spark, data_dir, odd_dir, empty_dir):
+    """Each dataset with its session. The odd rows run unmerged, unbroadcast and far from UTC."""
+    spread_out = spark.newSession()
+    for key, value in {**LIKE_A_CLUSTER, "spark.sql.session.timeZone": "Asia/Kathmandu"}.items():
+        spread_out.conf.set(key, value)
+    return {"sample": (spark, data_dir), "odd": (spread_out, odd_dir), "empty": (spark, empty_dir)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_dataset(spark, data_dir, name):
-    assert check(spark, name, data_dir) > 0
+@pytest.fixture(scope="module")
+def runs(request, datasets):
+    """Starts the selected queries a few at a time, since one alone leaves most cores idle."""
 
+    def run(name, dataset):
+        result = QUERIES[name](*datasets[dataset])
+        return result.toArrow(), plan_of(result)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_skewed_rows_spread_over_partitions(spark, odd_dir, name):
-    with settings(spark, {**LIKE_A_CLUSTER, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert check(spark, name, odd_dir) > 0
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
+def test_query(runs, datasets, name, dataset):
+    table, plan = runs[name, dataset].result()
+    query, rows, data_dir = QUERIES[name], as_tuples(table), datasets[dataset][1]
+    assert rows or dataset == "empty"
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    if query in SQL:
+        expected = run_sql(SQL[query], data_dir)
+        assert (table.schema.names, table.schema.types) == (expected.schema.names, expected.schema.types)
+        assert_same_rows(rows, as_tuples(expected))
+    elif query in BRUTE_FORCE:
+        assert_same_rows(rows, list(BRUTE_FORCE[query](data_dir)))
+    else:
+        getattr(bounds, name)(rows, data_dir)
