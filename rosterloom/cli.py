@@ -30,7 +30,7 @@ from rosterloom.sources.keyed_table import Master
 from rosterloom.sources.master_csv import read_master_csv, write_master_csv
 from rosterloom.sources.model_service import LiveScorer
 from rosterloom.streaming.master_updates import ingest_files
-from rosterloom.streaming.schedule import Schedule
+from rosterloom.streaming.options import StreamOptions
 
 log = logging.getLogger("rosterloom")
 
@@ -82,7 +82,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Ingest new files as they arrive."""
     files, master = watch_folder(spark, options.batches), Master(spark, options.master)
-    ingest_files(files, master, Schedule(options.checkpoint, options.interval)).awaitTermination()
+    ingest_files(files, master, StreamOptions(options.checkpoint, options.interval)).awaitTermination()
 
 
 def rebuild(spark: SparkSession, options: Namespace) -> None:

@@ -9,4 +9,4 @@ class MissingMasterError(RosterError):
     """The master table, or the file to load it from, does not exist."""
 
     def __init__(self, path: str):
-        super().__init__(f"No master table at {path}. Migrate or import one first.")
+        super().__init__(f"No master table at {path}. Migrate or load one first.")

@@ -40,12 +40,12 @@ def or_false(condition: Column) -> Column:
 
 def contains_any(text: Column, terms: Iterable[str]) -> Column:
     """Whether any of the literal terms occurs in the text, even inside a word."""
-    return text.rlike(_any_of(terms))
+    return _any([text.contains(term) for term in terms])
 
 
 def ends_with_any(text: Column, endings: Iterable[str]) -> Column:
     """Whether the text ends with any of the literal endings."""
-    return F.reverse(text).rlike(r"\A" + _any_of(ending[::-1] for ending in endings))
+    return _any([text.endswith(ending) for ending in endings])
 
 
 def first_contained(text: Column, values_by_term: dict[str, str]) -> Column:
@@ -81,6 +81,9 @@ def _composed(names: pd.Series) -> pd.Series:
     return names.str.normalize("NFC")
 
 
-def _any_of(terms: Iterable[str]) -> str:
-    quoted = (r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E" for term in terms)
-    return "(?:" + ("|".join(quoted) or "(?!)") + ")"
+def _any(conditions: list[Column]) -> Column:
+    """The conditions joined by OR as a balanced tree, so that a long list stays shallow."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any(conditions[:middle]) | _any(conditions[middle:])

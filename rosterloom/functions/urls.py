@@ -43,7 +43,7 @@ def is_crawlable(website: str = "website") -> Column:
 
 def site_key(website: Column | str = "website") -> Column:
     """A website without padding and trailing slashes, under which spellings count as one."""
-    return F.rtrim(strip(website), F.lit("/"))
+    return F.regexp_replace(strip(website), r"/++\z", "")
 
 
 def page_url(address: Column | str) -> Column:

@@ -14,15 +14,16 @@ from rosterloom.operators.duplicates import keep_first, keep_last
 from rosterloom.primitives.keyed import first_per_key, lookup, union_all
 from rosterloom.primitives.ordering import number_rows
 from rosterloom.primitives.scratch import materialize
-from rosterloom.schemas import PERSON_FIELDS
+from rosterloom.schemas import FIELDS, PERSON_FIELDS
 
 FILE_ORDER = ("file_name", "record_no")
 TOTAL_ROW = "*"
 
 
-def migrated_records(legacy_files: DataFrame) -> DataFrame:
-    """The last record per site key of the parsed legacy files."""
-    return keep_last(legacy_records(legacy_files), FILE_ORDER).drop("site_key", "copies")
+def migrated_records(legacy_files: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The last record per site key of the parsed legacy files, with the given fields."""
+    records = legacy_records(legacy_files).select(*FILE_ORDER, *fields)
+    return keep_last(records, FILE_ORDER).select(records.columns)
 
 
 def migration_counts(legacy_files: DataFrame, kept: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from rosterloom.primitives.keyed import lookup
 FOLLOWED_DECISIONS = ("keyword", "short_page")
 
 # A block list up to this long is compiled into the plan; a longer one is joined.
-MAX_INLINE_SUFFIXES = 200
+MAX_INLINE_SUFFIXES = 64
 
 
 @dataclass(frozen=True)

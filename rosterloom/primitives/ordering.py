@@ -6,8 +6,10 @@ runs over its start is then corrected with a summary of the slices before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from itertools import pairwise
+from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ class Measure(NamedTuple):
 
     value: Column
     aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    merge_columns: Callable[[Column, Column], Column]
+    merge_values: Callable[[Any, Any], Any]
 
 
 def total_of(value: Column) -> Measure:
@@ -29,12 +32,18 @@ def total_of(value: Column) -> Measure:
         value.cast("bigint"),
         F.sum,
         lambda later, earlier: F.zeroifnull(later) + F.zeroifnull(earlier),
+        lambda later, earlier: later + earlier,
     )
 
 
 def latest_of(value: Column) -> Measure:
     """The last non-null value among the earlier rows; null if there is none."""
-    return Measure(value, lambda column: F.last(column, ignorenulls=True), F.coalesce)
+    return Measure(
+        value,
+        lambda column: F.last(column, ignorenulls=True),
+        F.coalesce,
+        lambda later, earlier: earlier if later is None else later,
+    )
 
 
 def scan_earlier(
@@ -44,21 +53,18 @@ def scan_earlier(
 
     ``order`` is ascending and must tell the rows of a group apart.
     """
-    earlier = (
-        Window.partitionBy("_slice", *keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     sliced = materialize(
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
         .withColumns({name: m.aggregate(m.value).over(earlier) for name, m in measures.items()})
     )
-    # One row per slice, so its size follows the partition count and not the data.
-    carried = F.broadcast(_carried_into_slices(sliced, keys, order, measures))
-    merged = {name: m.merge(F.col(name), F.col(f"_carry.{name}")) for name, m in measures.items()}
+    group = F.struct("_slice", *keys)
+    carried = rows.sparkSession.createDataFrame(_carried_into_slices(sliced, keys, order, measures))
+    carried = F.broadcast(carried.select(group.alias("_into"), F.struct(*measures).alias("_carry")))
+    merged = {name: m.merge_columns(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
     return (
-        sliced.join(carried, F.struct("_slice", *keys) == F.col("_into"), "left")
+        sliced.join(carried, group == F.col("_into"), "left")
         .withColumns(merged)
         .drop("_slice", "_into", "_carry")
     )
@@ -74,15 +80,17 @@ def number_rows(
 
 def _carried_into_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    """For each slice's last group, its measures so far, addressed to the following slice."""
-    inclusive = [m.merge(m.value, F.col(name)).alias(name) for name, m in measures.items()]
-    tails = last_per_key(
-        sliced.select("_slice", *keys, *order, *inclusive), ["_slice"], [*keys, *order]
-    )
-    following = F.lead("_slice").over(Window.orderBy("_slice"))
-    so_far = Window.partitionBy(*keys).orderBy("_slice")
-    carry = [m.aggregate(F.col(name)).over(so_far).alias(name) for name, m in measures.items()]
-    return tails.select(
-        F.struct(following.alias("_slice"), *keys).alias("_into"), F.struct(*carry).alias("_carry")
-    )
+) -> pa.Table:
+    """For each slice, the group with which the previous slice ends and its measures up to there.
+
+    This is one row per slice, so its size follows the number of partitions and not the data.
+    """
+    inclusive = [m.merge_columns(m.value, F.col(name)).alias(name) for name, m in measures.items()]
+    last_rows = last_per_key(sliced.select("_slice", *keys, *order, *inclusive), ["_slice"], [*keys, *order])
+    table = last_rows.drop(*order).toArrow().sort_by("_slice")
+    ends = table.to_pylist()
+    for before, end in pairwise(ends):
+        if all(before[key] == end[key] for key in keys):
+            end.update({name: m.merge_values(end[name], before[name]) for name, m in measures.items()})
+    carried = [{**before, "_slice": end["_slice"]} for before, end in pairwise(ends)]
+    return pa.Table.from_pylist(carried, table.schema)

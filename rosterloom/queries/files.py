@@ -43,7 +43,7 @@ def migrate_legacy_files(spark: SparkSession, data_dir: str, work_dir: str | Non
 def migration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that a migration would read, keep and remove, per file and in total."""
     files = materialize(_parsed(spark, data_dir, "legacy"))
-    return consolidation.migration_counts(files, consolidation.migrated_records(files))
+    return consolidation.migration_counts(files, consolidation.migrated_records(files, ["website"]))
 
 
 def clean_legacy_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

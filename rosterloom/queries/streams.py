@@ -10,7 +10,7 @@ from rosterloom.plans.enrichment import Enrichment
 from rosterloom.queries.workspace import Workspace
 from rosterloom.schemas import FIELDS, RESULT_FIELDS
 from rosterloom.streaming import log_monitors, master_updates
-from rosterloom.streaming.schedule import Schedule
+from rosterloom.streaming.options import StreamOptions
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None
     work = Workspace(spark, data_dir, work_dir)
     master = work.master()
     files = work.data.stream("batch_files")
-    master_updates.ingest_files(files, master, _schedule(work)).awaitTermination()
+    master_updates.ingest_files(files, master, _options(work)).awaitTermination()
     added = master.read().filter(F.col("arrived_at").isNotNull())
     return added.select("file_name", "record_no", *FIELDS)
 
@@ -28,7 +28,7 @@ def stream_enrich_rows(spark: SparkSession, data_dir: str, work_dir: str | None
     work = Workspace(spark, data_dir, work_dir)
     results = work.keyed_table("results", "row_id")
     rows, enrichment = work.data.stream("roster"), Enrichment(work.crawl(), work.scorer())
-    master_updates.enrich_rows(rows, enrichment, results, _schedule(work)).awaitTermination()
+    master_updates.enrich_rows(rows, enrichment, results, _options(work)).awaitTermination()
     return results.read().select("row_id", "website", "status", *RESULT_FIELDS)
 
 
@@ -37,7 +37,7 @@ def stream_merge_results(spark: SparkSession, data_dir: str, work_dir: str | Non
     work = Workspace(spark, data_dir, work_dir)
     master = work.master()
     results = work.data.stream("saved_results")
-    master_updates.upsert_results(results, master, _schedule(work)).awaitTermination()
+    master_updates.upsert_results(results, master, _options(work)).awaitTermination()
     return master.read().select("row_id", *RESULT_FIELDS, "result_id", "saved_at")
 
 
@@ -46,7 +46,7 @@ def stream_fit_metrics(spark: SparkSession, data_dir: str, work_dir: str | None
     work = Workspace(spark, data_dir, work_dir)
     counts = work.keyed_table("fit_counts", "university")
     results, master = work.data.stream("saved_results"), work.master()
-    master_updates.publish_fit_counts(results, master, counts, _schedule(work)).awaitTermination()
+    master_updates.publish_fit_counts(results, master, counts, _options(work)).awaitTermination()
     return counts.read()
 
 
@@ -55,7 +55,7 @@ def stream_page_store(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = Workspace(spark, data_dir, work_dir)
     store = work.keyed_table("pages", "url")
     fetches = work.data.stream("page_fetches")
-    log_monitors.maintain_page_store(fetches, store, _schedule(work)).awaitTermination()
+    log_monitors.maintain_page_store(fetches, store, _options(work)).awaitTermination()
     return store.read().select("url", "fetch_id", "fetched_at", "ok", "html", "last_ok_at")
 
 
@@ -64,7 +64,7 @@ def stream_quota_monitor(spark: SparkSession, data_dir: str, work_dir: str | Non
     work = Workspace(spark, data_dir, work_dir)
     hours = work.keyed_table("hourly_calls", "model_name", "hour_start")
     calls = work.data.stream("model_calls")
-    log_monitors.monitor_quota(calls, hours, _schedule(work)).awaitTermination()
+    log_monitors.monitor_quota(calls, hours, _options(work)).awaitTermination()
     return hours.read()
 
 
@@ -73,9 +73,9 @@ def stream_fetch_to_answer(spark: SparkSession, data_dir: str, work_dir: str | N
     work = Workspace(spark, data_dir, work_dir)
     fetches, calls = work.data.stream("page_fetches"), work.data.stream("model_calls")
     traces = work.path("traces")
-    log_monitors.trace_answers(fetches, calls, traces, _schedule(work)).awaitTermination()
+    log_monitors.trace_answers(fetches, calls, traces, _options(work)).awaitTermination()
     return spark.read.schema(log_monitors.TRACE_SCHEMA).parquet(traces)
 
 
-def _schedule(work: Workspace) -> Schedule:
-    return Schedule(work.path("checkpoint"))
+def _options(work: Workspace) -> StreamOptions:
+    return StreamOptions(work.path("checkpoint"))

@@ -15,12 +15,12 @@ from rosterloom.operators.pages import FETCH_ORDER, fetch_bodies
 from rosterloom.primitives.keyed import last_per_key
 from rosterloom.primitives.scratch import materialize
 from rosterloom.sources.keyed_table import KeyedTable
-from rosterloom.streaming.schedule import Schedule
+from rosterloom.streaming.options import StreamOptions
 
 TRACE_SCHEMA = "call_id bigint, fetch_id bigint, website string, delay_ms bigint"
 
 
-def maintain_page_store(fetches: DataFrame, store: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def maintain_page_store(fetches: DataFrame, store: KeyedTable, options: StreamOptions) -> StreamingQuery:
     """Keep each address's latest fetch, and the time of its last success, in a table keyed by url."""
 
     def upsert(batch: DataFrame, _: int) -> None:
@@ -32,11 +32,11 @@ def maintain_page_store(fetches: DataFrame, store: KeyedTable, schedule: Schedul
         store.upsert(pages)
 
     entries = fetch_bodies(fetches).withColumn("last_ok_at", F.when(F.col("ok"), F.col("fetched_at")))
-    return schedule.for_each_batch(entries, upsert)
+    return options.for_each_batch(entries, upsert)
 
 
 def monitor_quota(
-    calls: DataFrame, hours: KeyedTable, schedule: Schedule, max_delay: str | None = None
+    calls: DataFrame, hours: KeyedTable, options: StreamOptions, max_delay: str | None = None
 ) -> StreamingQuery:
     """Count calls, errors and tokens in a table keyed by ``model_name`` and ``hour_start``."""
     tokens = F.zeroifnull("prompt_tokens").cast("bigint") + F.zeroifnull("output_tokens")
@@ -59,11 +59,11 @@ def monitor_quota(
         )
         .withColumn("hour_start", F.col("hour_start.start"))
     )
-    return schedule.for_each_batch(counts, lambda batch, _: hours.upsert(materialize(batch)), "update")
+    return options.for_each_batch(counts, lambda batch, _: hours.upsert(materialize(batch)), "update")
 
 
 def trace_answers(
-    fetches: DataFrame, calls: DataFrame, path: str, schedule: Schedule, max_delay: str | None = None
+    fetches: DataFrame, calls: DataFrame, path: str, options: StreamOptions, max_delay: str | None = None
 ) -> StreamingQuery:
     """Append each pair of an answer and a good fetch of its page in the hour before to ``path``.
 
@@ -82,7 +82,7 @@ def trace_answers(
     )
     delay_ms = F.floor((F.unix_micros(called_at) - F.unix_micros(fetched_at)) / 1000)
     traces = pairs.select("call_id", "fetch_id", "website", delay_ms.alias("delay_ms"))
-    return schedule.writer(traces).start(path, format="parquet")
+    return options.writer(traces).start(path, format="parquet")
 
 
 def _once(log: DataFrame, id_column: str, time_column: str, max_delay: str | None) -> DataFrame:

@@ -17,12 +17,12 @@ from rosterloom.primitives.keyed import first_per_key, lookup, union_all
 from rosterloom.primitives.scratch import materialize, materialize_with
 from rosterloom.schemas import RESULT_FIELDS
 from rosterloom.sources.keyed_table import KeyedTable, Master, with_managed_columns
-from rosterloom.streaming.schedule import Schedule
+from rosterloom.streaming.options import StreamOptions
 
 ARRIVAL_ORDER = ("arrived_at", *FILE_ORDER)
 
 
-def ingest_files(files: DataFrame, master: Master, schedule: Schedule) -> StreamingQuery:
+def ingest_files(files: DataFrame, master: Master, options: StreamOptions) -> StreamingQuery:
     """Add the unseen websites of each arriving new batch file to the master.
 
     The record that arrived first wins even if its file is delivered late: it then takes over the
@@ -39,17 +39,17 @@ def ingest_files(files: DataFrame, master: Master, schedule: Schedule) -> Stream
 
     master.require()
     records = new_records(parse_files(files.filter(file_kind() == "new")))
-    return schedule.for_each_batch(records.withColumnRenamed("modified_at", "arrived_at"), add)
+    return options.for_each_batch(records.withColumnRenamed("modified_at", "arrived_at"), add)
 
 
-def upsert_results(results: DataFrame, master: Master, schedule: Schedule) -> StreamingQuery:
+def upsert_results(results: DataFrame, master: Master, options: StreamOptions) -> StreamingQuery:
     """Merge each batch of saved results into the master. A late result never replaces a newer."""
     master.require()
-    return schedule.for_each_batch(results, lambda batch, _: merge_results(master, batch))
+    return options.for_each_batch(results, lambda batch, _: merge_results(master, batch))
 
 
 def publish_fit_counts(
-    results: DataFrame, master: Master, counts: KeyedTable, schedule: Schedule
+    results: DataFrame, master: Master, counts: KeyedTable, options: StreamOptions
 ) -> StreamingQuery:
     """Merge each batch of results into ``master`` and publish its counts per institution.
 
@@ -62,11 +62,11 @@ def publish_fit_counts(
         counts.replace(master.read().groupBy(university_name()).agg(*fit_counts()))
 
     master.require()
-    return schedule.for_each_batch(results, publish)
+    return options.for_each_batch(results, publish)
 
 
 def enrich_rows(
-    rows: DataFrame, enrichment: Enrichment, results: KeyedTable, schedule: Schedule
+    rows: DataFrame, enrichment: Enrichment, results: KeyedTable, options: StreamOptions
 ) -> StreamingQuery:
     """Crawl and score arriving pending rows, and add their results to a table keyed by row id.
 
@@ -85,15 +85,16 @@ def enrich_rows(
             pending = pending.join(saved, "row_id", "left_anti")
         save(enrichment.handle(materialize(pending), save).filter(has_result()))
 
-    return schedule.for_each_batch(with_managed_columns(rows).filter(is_pending()), enrich)
+    return options.for_each_batch(with_managed_columns(rows).filter(is_pending()), enrich)
 
 
 def _winning_records(records: DataFrame, master: DataFrame) -> DataFrame:
     """The records to store, with the ``row_id`` and any result of the row that they take over."""
     result_columns = (*RESULT_FIELDS, *RESULT_ORDER)
-    firsts = with_managed_columns(first_per_key(records, ["website"], ARRIVAL_ORDER))
+    firsts = with_managed_columns(materialize(first_per_key(records, ["website"], ARRIVAL_ORDER)))
+    affected = lookup(master, firsts.select("website"), "website", "left_semi")
     # A row that no stream added has no arrival time, which puts it ahead of every record.
-    holders = master.groupBy("website").agg(
+    holders = affected.groupBy("website").agg(
         F.min(F.struct(*ARRIVAL_ORDER, "row_id", *result_columns)).alias("_holder")
     )
     holder = F.col("_holder")

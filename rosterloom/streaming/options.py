@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 @dataclass(frozen=True)
-class Schedule:
+class StreamOptions:
     """With an ``interval`` such as ``"1 minute"`` a query runs on; without, until it is caught up."""
 
     checkpoint: str
