@@ -15,6 +15,7 @@ from rosterloom.learning.examples import home_texts
 from rosterloom.learning.predictors import apply_saved_model
 from rosterloom.operators import facets, selections
 from rosterloom.operators.backlog import PAUSE_SECONDS
+from rosterloom.operators.crawl import crawlable_sites
 from rosterloom.operators.scoring import Scorer
 from rosterloom.plans import batch_files, maintenance
 from rosterloom.plans.crawling import LiveCrawl
@@ -104,13 +105,17 @@ def export(spark: SparkSession, options: Namespace) -> None:
     write_master_csv(Master(spark, options.master).read().orderBy("row_id"), options.csv)
 
 
+def fetch(spark: SparkSession, options: Namespace) -> None:
+    """Fetch every website's home page and chosen links from the web into a fetch log."""
+    sites = crawlable_sites(Master(spark, options.master).read())
+    fetched = _live_crawl(spark, options).fetch(sites)
+    fetched.groupBy("http_status").count().orderBy("http_status").show()
+
+
 def enrich(spark: SparkSession, options: Namespace) -> None:
     """Crawl and score the pending rows. Run it again to continue after a stop."""
     work, master = Workspace(spark, options.data), Master(spark, options.master)
-    crawl = work.crawl()
-    if options.fetch_log:
-        fetch_log = AppendLog(spark, options.fetch_log, "page_fetches")
-        crawl = LiveCrawl(fetch_log, blocked_domains=crawl.blocked_domains)
+    crawl = _live_crawl(spark, options) if options.fetch_log else work.crawl()
     enrichment = Enrichment(crawl, _scorer(work, options), work.main_profile())
     if options.recover:
         maintenance.merge_results(master, work.data.table("saved_results"))
@@ -172,6 +177,11 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show(options.rows, 60)
 
 
+def _live_crawl(spark: SparkSession, options: Namespace) -> LiveCrawl:
+    blocked = Dataset(spark, options.data).table("blocked_domains")
+    return LiveCrawl(AppendLog(spark, options.fetch_log, "page_fetches"), blocked_domains=blocked)
+
+
 def _scorer(work: Workspace, options: Namespace) -> Scorer:
     if options.replay:
         return work.scorer()
@@ -212,6 +222,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--from-csv", help="a master CSV file, or a folder of them")
     source.add_argument("--from-data", help="a dataset folder")
     command(export, "master", "csv")
+    fetching = command(fetch, "master", "data")
+    fetching.add_argument("--fetch-log", required=True, help="folder that the fetches are appended to")
     _add_enrich_options(command(enrich, "master", "data", "reports"))
     command(reset, "master").add_argument("--backup", required=True, help="folder for the backup")
     reopening = command(reopen, "master", "reports")

@@ -10,6 +10,7 @@ from rosterloom.primitives.filesystem import SharedPath
 from rosterloom.schemas import TABLE_SCHEMAS
 
 MAX_SETTINGS_ROWS = 1000
+BYTES_PER_BATCH = 256 << 30
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,17 @@ class Dataset:
 
 
 def file_stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of arriving files. Spark's default would ignore any a week older than the newest."""
+    """A reader of arriving files that commits a large backlog in portions and skips no late file."""
+    # By default Spark ignores any file that is a week older than the newest one.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def collect_settings(settings: DataFrame) -> list[Row]:
-    """The rows of a hand-kept settings table, which become literals in a plan."""
+    """The rows of a short hand-kept list, which become literals in a plan. A long one is an error."""
     rows = settings.take(MAX_SETTINGS_ROWS + 1)
     if len(rows) > MAX_SETTINGS_ROWS:
-        raise RosterError(f"Over {MAX_SETTINGS_ROWS} settings rows; run them in several parts.")
+        raise RosterError(f"Over {MAX_SETTINGS_ROWS} values of {settings.columns[0]}; handle them in parts.")
     return rows

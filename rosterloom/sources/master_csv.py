@@ -30,7 +30,7 @@ def write_master_csv(rows: DataFrame, path: str) -> None:
     columns = [F.col("row_id")] if "row_id" in rows.columns else []
     columns += [F.col(name).alias(name.capitalize()) for name in FIELDS if name in rows.columns]
     if "extras" in rows.columns:
-        headers = collect_settings(rows.select(F.explode(F.map_keys("extras"))).distinct())
+        headers = collect_settings(rows.select(F.explode(F.map_keys("extras")).alias("header")).distinct())
         columns += [F.col("extras")[header].alias(header) for (header,) in sorted(headers)]
     replacing_writer(rows.select(columns), path).csv(path, **_DIALECT)
 

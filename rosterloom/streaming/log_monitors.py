@@ -1,8 +1,8 @@
 """Streams over the logs of page fetches and model calls.
 
 Log rows can come weeks late and twice. By default nothing is dropped for being late, so the ids
-seen stay in Spark's state store; use its RocksDB provider for a large log. Where a bound on
-lateness is known, ``max_delay`` (such as ``"60 days"``) lets Spark forget older state.
+seen stay in Spark's state store, which the library's session keeps on disk in RocksDB. Where a bound
+on lateness is known, ``max_delay`` (such as ``"60 days"``) lets Spark forget older state.
 """
 
 from pyspark.sql import DataFrame
@@ -73,11 +73,12 @@ def trace_answers(
     fetched_at, called_at, hour = F.col("fetched_at"), F.col("called_at"), F.expr("INTERVAL 1 HOUR")
     good = fetches.filter(~fetch_failed()).select("fetch_id", "fetched_at", "url")
     answers = calls.filter(is_answer()).select("call_id", "called_at", "website")
-    reachable_hours = F.explode(F.array(utc_hour(fetched_at), utc_hour(fetched_at + hour)))
-    pairs = _once(answers, "call_id", "called_at", max_delay).join(
-        _once(good, "fetch_id", "fetched_at", max_delay).withColumn("hour", reachable_hours),
+    hours_in_reach = F.explode(F.array(utc_hour(called_at - hour), utc_hour(called_at)))
+    answers = _once(answers, "call_id", "called_at", max_delay).withColumn("hour", hours_in_reach)
+    pairs = answers.join(
+        _once(good, "fetch_id", "fetched_at", max_delay),
         (page_url("website") == F.col("url"))
-        & (utc_hour(called_at) == F.col("hour"))
+        & (utc_hour(fetched_at) == F.col("hour"))
         & called_at.between(fetched_at, fetched_at + hour),
     )
     delay_ms = F.floor((F.unix_micros(called_at) - F.unix_micros(fetched_at)) / 1000)

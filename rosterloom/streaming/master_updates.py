@@ -25,6 +25,8 @@ ARRIVAL_ORDER = ("arrived_at", *FILE_ORDER)
 def ingest_files(files: DataFrame, master: Master, options: StreamOptions) -> StreamingQuery:
     """Add the unseen websites of each arriving new batch file to the master.
 
+    ``files`` comes from ``watch_folder`` or from a streamed ``batch_files`` table.
+
     The record that arrived first wins even if its file is delivered late: it then takes over the
     row that this stream added for the website. Other master rows never change.
     """
