@@ -44,15 +44,16 @@ _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 def parse_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``csv_text`` by its ``status``, ``header`` and ``records``.
 
-    The status is ``ok``, ``unclosed_quote``, ``no_header`` or ``too_many_fields``. Cells are
-    unquoted and otherwise as written; ``cell_value`` gives their meaning.
+    The status is ``ok``, ``not_utf8``, ``no_header``, ``unclosed_quote`` or ``too_many_fields``.
+    Cells are unquoted and otherwise as written; ``cell_value`` gives their meaning.
     """
     text = F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", "")
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     table, header = F.col("_table"), F.get("_table", 0)
     # An unclosed quote swallows the rest of the file, so only the last record can hold one.
     status = (
-        F.when(header.isNull(), "no_header")
+        F.when(~F.is_valid_utf8("csv_text"), "not_utf8")
+        .when(header.isNull(), "no_header")
         .when(~F.try_element_at("_lines", F.lit(-1)).rlike(_CLOSED_RECORD), "unclosed_quote")
         .when(F.array_max(F.transform(table, F.size)) > F.size(header), "too_many_fields")
         .otherwise("ok")

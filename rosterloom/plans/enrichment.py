@@ -45,13 +45,14 @@ class Enrichment:
         A quota error defers its own website. With ``stop_at_quota`` it ends the run instead, and
         only the rows before the first one it affects get their results.
         """
+
+        def save(finished: DataFrame) -> None:
+            master.upsert(finished.drop("status"))
+
         pending = materialize(master.read().filter(is_pending()))
-        handled, saved = materialize_with(
-            self.handle(pending, lambda rows: master.upsert(rows.drop("status")), stop_at_quota),
-            F.count_if(has_result()),
-        )
+        handled, saved = materialize_with(self.handle(pending, save, stop_at_quota), F.count_if(has_result()))
         if saved:
-            master.rewrite(handled.filter(has_result()).drop("status"))
+            save(handled.filter(has_result()))
         log.info("Stored results for %d rows", saved)
         return handled
 

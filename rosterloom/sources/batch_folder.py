@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from rosterloom.errors import RosterError
 from rosterloom.operators.batches import NAME_PATTERNS
@@ -19,10 +20,11 @@ from rosterloom.sources.dataset import file_stream_reader
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_TASK = 64 << 20
 _OPENING_BYTES = 64 << 10
+_STAGED = ".unfinished"
 
 
 def read_folder(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    """The files of one kind, or all of them, in a single scan. No match gives no rows."""
+    """The files of one kind, or all of them, without those in subfolders. No match gives no rows."""
     location = SharedPath(spark, folder)
     if not location.is_folder():
         raise RosterError(f"No data folder at {folder}.")
@@ -34,7 +36,10 @@ def read_folder(spark: SparkSession, folder: str, kind: str | None = None) -> Da
     weight = sum(file.size + _OPENING_BYTES for file in listing)
     tasks = max(spark.sparkContext.defaultParallelism, weight // _BYTES_PER_TASK)
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return _as_files(scan).unionByName(_empty_files(spark, listing)).coalesce(tasks)
+    files = _as_files(scan.filter(~F.col("_metadata.file_name").contains(":")))
+    if unscanned := list(filter(_escapes_scan, listing)):
+        files = files.unionByName(_read_in_tasks(spark, location.qualified(), unscanned))
+    return files.coalesce(tasks)
 
 
 def watch_folder(
@@ -61,7 +66,7 @@ def write_files(files: DataFrame, folder: str) -> None:
             for name, text in zip(*batch.to_pydict().values()):
                 if "/" in name or name in ("", ".", ".."):
                     raise ValueError(f"Not a plain file name: {name!r}")
-                staged = f"{root}/.{uuid4().hex}.tmp"
+                staged = f"{root}/.{uuid4().hex}{_STAGED}"
                 with system.open_output_stream(staged) as stream:
                     stream.write(text.encode())
                 system.move(staged, f"{root}/{name}")
@@ -79,14 +84,28 @@ def _as_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, listing: list[pyarrow.fs.FileInfo]) -> DataFrame:
-    """Spark's scans pass over files without bytes, but those must be reported as unreadable."""
-    empty = [file for file in listing if file.size == 0]
+def _escapes_scan(file: pyarrow.fs.FileInfo) -> bool:
+    """Spark's scans pass over empty and hidden files, and cannot open a name with a colon."""
+    name = file.base_name
+    return (file.size == 0 or name.startswith(("_", ".")) or ":" in name) and not name.endswith(_STAGED)
+
+
+def _read_in_tasks(spark: SparkSession, location: str, files: list[pyarrow.fs.FileInfo]) -> DataFrame:
+    @F.arrow_udf(BinaryType())
+    def content(names: pa.Array) -> pa.Array:
+        system, root = _arrow_file_system(location)
+        contents = []
+        for name in names.to_pylist():
+            with system.open_input_file(f"{root}/{name}") as stream:
+                contents.append(stream.read())
+        return pa.array(contents, pa.binary())
+
     columns = {
-        "file_name": pa.array([file.base_name for file in empty], pa.string()),
-        "modified_at": pa.array([file.mtime for file in empty], pa.timestamp("us", "UTC")),
+        "file_name": [file.base_name for file in files],
+        "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
     }
-    return spark.createDataFrame(pa.table(columns)).withColumn("csv_text", F.lit(""))
+    listed = spark.createDataFrame(pa.table(columns))
+    return listed.withColumn("csv_text", content("file_name").cast("string"))
 
 
 def _arrow_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:

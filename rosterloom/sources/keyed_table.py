@@ -80,7 +80,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, which are unique by key, in place of any stored rows with their keys."""
         if not (versions := self.versions()):
-            self.rewrite(rows)
+            self._rewrite(rows)
         elif len(versions) <= self._max_change_sets:
             self._publish(rows, _CHANGES)
         else:
@@ -88,9 +88,9 @@ class KeyedTable:
             if union_all(change_sets).count() < _REWRITE_SHARE * snapshot.count():
                 self._supersede(self._latest([*change_sets, rows]), _FOLDED)
             else:
-                self.rewrite(rows)
+                self._rewrite(rows)
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def _rewrite(self, rows: DataFrame) -> None:
         """Upsert ``rows`` and store the outcome as one snapshot."""
         self.replace(self._overlay(self.read(), rows) if self.exists() else rows)
 
@@ -101,6 +101,8 @@ class KeyedTable:
         return [self.spark.read.parquet(f"{self.path}/{name}") for name in self.versions()]
 
     def _latest(self, change_sets: list[DataFrame]) -> DataFrame:
+        if len(change_sets) == 1:
+            return change_sets[0]
         numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(change_sets))
         return last_per_key(union_all(numbered), self._keys, ["_version"]).drop("_version")
 

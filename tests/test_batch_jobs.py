@@ -7,7 +7,7 @@ from rosterloom.errors import MissingMasterError
 from rosterloom.operators import duplicates, facets
 from rosterloom.operators.selections import Selection, listing
 from rosterloom.plans import batch_files, maintenance
-from rosterloom.sources.batch_folder import write_files
+from rosterloom.sources.batch_folder import read_folder, write_files
 from rosterloom.sources.keyed_table import Master
 from rosterloom.sources.master_csv import read_master_csv
 from tests.datasets import at
@@ -59,6 +59,24 @@ def test_cleaning_rewrites_only_the_file_that_loses_a_label(spark, tmp_path, fol
     assert stamps(folder) == after
 
 
+def test_cleaning_leaves_a_file_in_another_encoding_intact(spark, tmp_path):
+    latin = "nome,fit\nJosé,High\n".encode("latin-1")
+    (tmp_path / "professores_data.csv").write_bytes(latin)
+    batch_files.clean(spark, str(tmp_path), str(tmp_path))
+    assert (tmp_path / "professores_data.csv").read_bytes() == latin
+    assert report(spark, tmp_path, "unreadable_files") == [("professores_data.csv", "not_utf8")]
+
+
+def test_every_file_name_is_read_once_and_subfolders_are_not(spark, tmp_path):
+    names = ["_a.csv", ".b.csv", "novos_10:30.csv", "c d%20+é[1]{x}*.csv", "e.csv.gz"]
+    files = [*zip(names, names), ("empty.csv", "")]
+    write_files(frame(spark, "file_name string, csv_text string", files), str(tmp_path))
+    (tmp_path / "backup").mkdir()
+    (tmp_path / "backup" / "novos_old.csv").write_text("website")
+    assert rows_of(read_folder(spark, str(tmp_path)), "file_name", "csv_text") == sorted(files)
+    assert rows_of(read_folder(spark, str(tmp_path), "new"), "csv_text") == [("novos_10:30.csv",)]
+
+
 def test_migration_writes_seven_columns_and_reports_every_file(spark, tmp_path, folder, master):
     batch_files.migrate(spark, str(folder), str(tmp_path / "csv"), str(tmp_path), master)
     headers = {part.read_text().splitlines()[0] for part in (tmp_path / "csv").glob("part-*")}
