@@ -6,6 +6,7 @@ batches. The pattern never backtracks, and no input is an error.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from html import unescape
 
@@ -44,9 +45,9 @@ def read_page(html: str, with_links: bool = True) -> tuple[str, list[tuple[str,
     An end tag closes everything opened since its start tag; without one it is ignored.
     """
     pieces = iter(_MARKUP.split(html))
-    runs = [unescape(next(pieces))]
-    # The end tags that the open elements await, and the depth of the outermost hidden one.
-    awaited, hidden_depth = [None], 0
+    runs = [_decode_entities(next(pieces))]
+    # The end tags that open elements await, in order and counted, and the depth at which hiding began.
+    awaited, awaited_counts, hidden_depth = [], defaultdict(int), 0
     links, open_links = [], []
     for tag, attributes, run in zip(pieces, pieces, pieces):
         if not tag or (tag := tag.lower()) in VOID_ELEMENTS:
@@ -54,22 +55,24 @@ def read_page(html: str, with_links: bool = True) -> tuple[str, list[tuple[str,
         elif tag[0] != "/":
             is_empty = attributes and attributes[-1] == "/" and _ends_with_own_slash(attributes)
             if not is_empty:
-                awaited.append("/" + tag)
+                awaited.append(end_tag := "/" + tag)
+                awaited_counts[end_tag] += 1
                 if tag in HIDDEN_ELEMENTS and not hidden_depth:
                     hidden_depth = len(awaited)
             if tag == "a" and attributes and with_links and not hidden_depth:
                 links.append([_href(attributes), len(runs), 0 if is_empty else None])
                 if not is_empty:
                     open_links.append((len(awaited), links[-1]))
-        elif tag == awaited[-1] or tag in awaited:
-            while awaited.pop() != tag:
-                pass
+        elif awaited_counts[tag]:
+            while (end_tag := awaited.pop()) != tag:
+                awaited_counts[end_tag] -= 1
+            awaited_counts[tag] -= 1
             if hidden_depth and hidden_depth > len(awaited):
                 hidden_depth = 0
             while open_links and open_links[-1][0] > len(awaited):
                 open_links.pop()[1][2] = len(runs)
         if run and not hidden_depth:
-            runs.append(unescape(run) if "&" in run else run)
+            runs.append(_decode_entities(run) if "&" in run else run)
     anchors = [
         (href, "".join(runs[start:end]).strip().lower())
         for href, start, end in links
@@ -97,14 +100,23 @@ def text_and_links(html: pa.Array) -> pa.Array:
 
 def _per_distinct_page(html: pa.Array, read: Callable, result_type: DataType) -> pa.Array:
     pages = html.fill_null("").dictionary_encode()
-    results = [read(page) for page in pages.dictionary.to_pylist()]
+    bodies = pages.dictionary.cast(pa.large_binary()).to_pylist()
+    results = [read(body.decode(errors="replace")) for body in bodies]
     return pa.array(results, to_arrow_type(result_type)).take(pages.indices)
 
 
+def _decode_entities(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits, which is no character anyway.
+        return unescape(re.sub("&#[0-9]{100,}", "&#xFFFD", text))
+
+
 def _href(attributes: str) -> str | None:
     for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(attributes)):
         if name.lower() == "href":
-            return unescape(double_quoted or single_quoted or bare)
+            return _decode_entities(double_quoted or single_quoted or bare)
     return None
 
 

@@ -111,11 +111,15 @@ class _Lane:
 
     def _call(self, model: str, prompt: str) -> tuple[Reply, str | None]:
         try:
-            reply = self.complete(model, prompt)
+            answer = self.complete(model, prompt)
+            reply = Reply(*answer) if isinstance(answer, tuple) else Reply(answer)
         except Exception as error:
-            return Reply(None), str(error)
-        if isinstance(reply, str | None):
-            return Reply(reply), None
-        if isinstance(reply, tuple):
-            return Reply(*reply), None
-        return Reply(None, f"unreadable {type(reply).__name__}"), None
+            return Reply(None), _storable(str(error))
+        if not isinstance(reply.text, str | None):
+            return Reply(None, f"unreadable {type(reply.text).__name__}"), None
+        return reply._replace(text=_storable(reply.text), finish_reason=_storable(reply.finish_reason)), None
+
+
+def _storable(value: object) -> str | None:
+    """The value as text without the half characters that a truncated answer can end in."""
+    return None if value is None else str(value).encode(errors="replace").decode()

@@ -103,6 +103,18 @@ def test_lanes_share_one_rate_limit(spark, tmp_path):
     assert all(third - first >= 0.8 for first, third in zip(starts, starts[2:]))
 
 
+def test_nothing_that_a_scorer_returns_fails_the_run(spark, tmp_path):
+    answers = {"a": "Fit Alto \ud83d", "b": {"not": "text"}, "c": (None, 7)}
+    models = frame(spark, "model_name string, fallback_rank int", [("m", 1)])
+    scorer = LiveScorer(lambda _, prompt: answers[prompt], models, str(tmp_path), pause_seconds=0)
+    requests = frame(spark, "position int, website string, prompt string", zip(range(3), "abc", "abc"))
+    assert rows_of(scorer.score(requests), "website", "justificativa") == [
+        ("a", "Fit Alto ?"),
+        ("b", "Erro na análise: unreadable dict"),
+        ("c", "Erro na análise: 7"),
+    ]
+
+
 def test_a_run_needs_a_scorer_and_a_master(spark, tmp_path):
     rig = Rig(spark, tmp_path, "a")
     with pytest.raises(RosterError, match="scorer"):

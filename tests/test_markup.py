@@ -38,6 +38,7 @@ def test_pages_read_as_a_tree_built_by_the_standard_parser(html):
         ("a</nav>b<!-- c -->d", "a b d"),
         ("<script>'</p><nav>'</script>a", "a"),
         ("&amp;lt;", "&lt;"),
+        pytest.param(f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}", id="endless entity"),
         ("", ""),
     ],
 )
@@ -55,7 +56,9 @@ def test_white_space_breaks_at_line_ends_and_double_spaces_only():
     assert normalize_white_space(text) == "a b\nc\nd\te\xa0f\ng\nh \xa0 i"
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a x="', "<!--", "<script>", "<script ", "<p>", "="])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a x="', "<!--", "<script>", "<script ", "<p>", "=", "<p></x>", "<p><b><i></b>"]
+)
 def test_endless_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     read_page(piece * 200_000)
@@ -97,3 +100,8 @@ def test_decoding_and_parsing_a_table(spark):
     rows = [(1, "<p>Olá".encode("cp1252"), None), (2, None, "text/html")]
     pages = parse_pages(decode_pages(frame(spark, "n int, body binary, content_type string", rows)))
     assert rows_of(pages, "n", "charset", "text") == [(1, "cp1252", "Olá"), (2, None, "")]
+
+
+def test_a_stored_page_with_invalid_bytes_still_parses(spark):
+    pages = frame(spark, "body binary", [(b"<p>a\xffb",)]).selectExpr("CAST(body AS string) AS html")
+    assert rows_of(parse_pages(pages), "text") == [("a\N{REPLACEMENT CHARACTER}b",)]
