@@ -15,7 +15,8 @@ from rosterloom.primitives.keyed import lookup
 from rosterloom.primitives.scratch import materialize
 
 MAX_DISTANCE = 2
-_LONG_NAME = 48
+# Longer than any real name. Thirds are cheaper, but all names that share one would be compared.
+LONG_NAME_CHARS = 96
 
 
 def similar_names(master: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def similar_names(master: DataFrame) -> DataFrame:
 
 def _candidate_pairs(names: DataFrame) -> DataFrame:
     """The ids of the names that share a form. Only two numbers per form are shuffled."""
-    short = names.filter(F.length("name") < _LONG_NAME + MAX_DISTANCE)
-    long = names.filter(F.length("name") >= _LONG_NAME)
+    short = names.filter(F.length("name") < LONG_NAME_CHARS + MAX_DISTANCE)
+    long = names.filter(F.length("name") >= LONG_NAME_CHARS)
     forms = _deletion_forms(short).unionByName(_thirds(long))
     signed = forms.select(F.xxhash64("university", "form"), "id")
     # The planner cannot see how many forms a name has, and would broadcast them.

@@ -14,7 +14,7 @@ def host_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated fetch time percentiles per host, to judge the timeout by."""
+    """Estimated fetch time percentiles per host, for setting the timeout."""
     return fetch_log.latency_percentiles(Dataset(spark, data_dir).table("page_fetches"))
 
 

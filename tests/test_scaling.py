@@ -7,8 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rosterloom.operators import link_rules, pages
-from rosterloom.operators.misspellings import similar_names
+from rosterloom.operators import link_rules, misspellings, pages
 from rosterloom.operators.selections import Selection, listing
 from rosterloom.primitives import components
 from rosterloom.primitives.keyed import lookup, top_per_key
@@ -87,7 +86,8 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def test_no_misspelling_is_missed_at_any_name_length(spark):
+def test_no_misspelling_is_missed_at_any_name_length(spark, monkeypatch):
+    monkeypatch.setattr(misspellings, "LONG_NAME_CHARS", 48)
     chance = random.Random(0)
 
     def misspelt(name):
@@ -105,7 +105,7 @@ def test_no_misspelling_is_missed_at_any_name_length(spark):
         for a, b in itertools.combinations(sorted(rows), 2)
         if a[0] == b[0] and (distance := edit_distance(a[1], b[1])) <= 2
     ]
-    assert rows_of(similar_names(table_frame(spark, "roster", records))) == expected
+    assert rows_of(misspellings.similar_names(table_frame(spark, "roster", records))) == expected
 
 
 def test_the_crawl_is_the_same_when_nothing_is_small_enough_to_send_around(spark, odd_dir, monkeypatch):
