@@ -44,7 +44,9 @@ def _candidate_pairs(names: DataFrame) -> DataFrame:
     """The ids of the names that share a form. Only two numbers per form are shuffled."""
     short = names.filter(F.length("name") < LONG_NAME_CHARS + MAX_DISTANCE)
     long = names.filter(F.length("name") >= LONG_NAME_CHARS)
-    forms = _deletion_forms(short).unionByName(_thirds(long))
+    # A name has some hundred forms, so tasks sized by the bytes of the names would be far too large.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forms = _deletion_forms(short.repartition(tasks, "id")).unionByName(_thirds(long))
     signed = forms.select(F.xxhash64("university", "form"), "id")
     # The planner cannot see how many forms a name has, and would broadcast them.
     others = signed.toDF("signature", "id_b").hint("merge")
