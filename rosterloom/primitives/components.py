@@ -80,13 +80,13 @@ def _collapse_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     while block := list(islice(batches, size)):
         ends = pa.concat_arrays([batch[side] for side in ("node", "parent") for batch in block])
         names, ids = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
-        roots = _roots(len(names), *np.split(ids, 2))
+        roots = smallest_connected(len(names), *np.split(ids, 2))
         children = np.flatnonzero(roots != np.arange(len(names)))
         columns = [pa.array(names[side], ends.type) for side in (children, roots[children])]
         yield pa.record_batch(columns, schema=block[0].schema)
 
 
-def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest connected id for each id below ``count``, by hooking and pointer jumping."""
     roots = np.arange(count)
     while not np.array_equal(one := roots[left], other := roots[right]):

@@ -39,15 +39,16 @@ def top_per_key(
     return rows.withColumn(place, number).filter(F.col(place) <= count)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table with at most a few rows per key.
 
     Null matches null. The null-safe condition also gives each side a shuffle of its own. Adaptive
     execution splits a hot partition only then, and not when it reuses the partitioning of the
     aggregation that made ``table``.
     """
-    table = table.withColumnRenamed(key, "_key")
-    return rows.join(table, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+    renamed = {name: f"_key_{name}" for name in ([key] if isinstance(key, str) else key)}
+    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -1,6 +1,9 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -11,17 +14,27 @@ from rosterloom.primitives.filesystem import SharedPath
 from rosterloom.primitives.outputs import write_table
 
 _run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """An unused path that every executor can reach and that lasts until the application ends."""
-    root = _shared_root(spark)
-    if root not in _run_folders:
-        folder = SharedPath(spark, f"{root}/rosterloom-{uuid4().hex}")
-        folder.make_folder()
-        folder.remove_on_exit()
-        _run_folders[root] = folder.qualified()
-    return f"{_run_folders[root]}/{label}-{uuid4().hex}"
+    """An unused path that every executor can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the block when the block ends."""
+    folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        SharedPath(spark, folder).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,6 +52,13 @@ def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any
     return stored, stored.agg(aggregate).first()[0]
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``steps``, and remove the scratch tables that they needed."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return write_table(steps(), path)
+
+
 class GrowingTable:
     """A scratch table that a loop adds to. Reading it is one scan, however many steps there were."""
 
@@ -60,10 +80,20 @@ class GrowingTable:
         return reader.parquet(self._path, recursiveFileLookup=True)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    if root not in _run_folders:
+        folder = SharedPath(spark, f"{root}/rosterloom-{uuid4().hex}")
+        folder.make_folder()
+        folder.remove_on_exit()
+        _run_folders[root] = folder.qualified()
+    return _run_folders[root]
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if root := configured or spark.sparkContext.getCheckpointDir():
         return root
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return f"file:{tempfile.gettempdir()}"
     raise RosterError("Set spark.checkpoint.dir to a folder that all executors share.")
