@@ -7,7 +7,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 BLOCK_BYTES = 1 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -25,9 +24,17 @@ class Words(NamedTuple):
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash for every word, the same in every task."""
-    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+    """A 64-bit hash for every word, the same in every task: a sum over its scrambled 8-byte parts."""
+    data, bounds = split_bytes(words)
+    part_bounds = bounds_of((np.diff(bounds) + 7) // 8)
+    owners, numbers = locate(part_bounds)
+    starts = bounds[owners] + 8 * numbers
+    left = (bounds[owners + 1] - starts).view(np.uint64)
+    octets = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    parts = octets[starts] & ~np.uint64(0) >> 64 - 8 * np.minimum(left, 8)
+    for salt in (_ODD_MULTIPLIER, left, numbers.view(np.uint64), left):
+        parts = chain_hashes(parts, salt)
+    return segment_sums(parts.view(np.int64), part_bounds).view(np.uint64)
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
