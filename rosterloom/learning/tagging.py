@@ -1,55 +1,64 @@
 """Suggesting research tags from the words of a home page.
 
-The model is two tables, so it grows with the vocabulary and the tags and is never collected. A word
-speaks for a tag by how much heavier it is on that tag's sites than on all train sites, which is
-Rocchio's classifier with centred class means.
+A word speaks for a tag by how much heavier it is on that tag's sites than on all train sites, which is
+Rocchio's classifier with centred class means. The model is a table with one hashed vector per tag. It
+keeps all evidence, and blocks of sites are multiplied with blocks of tags, so no task grows with either.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import words
 from rosterloom.learning.examples import split_by
 from rosterloom.learning.predictors import Trained, reported
-from rosterloom.learning.vectors import word_weights
+from rosterloom.learning.vectors import HASHED_FEATURES, dot_products, word_weights
 from rosterloom.primitives.keyed import lookup, top_per_key, union_all
 from rosterloom.primitives.outputs import write_table
 from rosterloom.primitives.scratch import materialize, materialize_with
+from rosterloom.primitives.settings import shuffle_partitions
 
 SUGGESTIONS = 3
-# The model is sparse. Of the words seen more than once with a tag it keeps the strongest, and of
-# those pairs each word's strongest tags.
-_WORDS_PER_TAG = 40
-_TAGS_PER_WORD = 4
 # Added to a tag's number of sites, so that a tag seen once or twice has less say.
 _PRIOR_SITES = 3
+_SITES_PER_BLOCK, _TAGS_PER_BLOCK = 1024, 256
+# A site with more tags than this has them dealt to several tasks.
+_TAGS_PER_PART = 64
 
 
 @dataclass(frozen=True)
 class TagModel:
-    """``evidence`` per word and tag, and the most common tags for texts that give no evidence."""
+    """Per ``tag``, its number of ``sites`` and their summed vector. The null tag stands for all sites."""
 
-    evidence: DataFrame
-    common_tags: list[str]
+    vectors: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TagModel":
-        return cls.of(*(spark.read.parquet(f"{path}/{name}") for name in ("evidence", "common")))
+        return cls(spark.read.parquet(f"{path}/vectors"))
 
-    @classmethod
-    def of(cls, evidence: DataFrame, common: DataFrame) -> "TagModel":
-        return cls(evidence, [row.tag for row in common.take(SUGGESTIONS)])
+    def common_tags(self) -> list[str]:
+        """The tags on most sites, which are what a text without evidence gets."""
+        tags = self.vectors.dropna(subset="tag").select("tag", "sites")
+        return [row.tag for row in tags.orderBy(F.desc("sites"), "tag").take(SUGGESTIONS)]
 
     def suggest(self, sites: DataFrame) -> DataFrame:
         """Replace each site's ``text`` by its best tags, one ``tag`` and ``place`` per row."""
-        present = sites.select("site", F.explode(F.array_distinct(words("text"))).alias("word"))
-        common = F.explode(F.lit(self.common_tags).cast("array<string>")).alias("tag")
-        votes = [lookup(present, self.evidence, "word", "inner"), sites.select("site", common)]
-        totals = union_all(votes).groupBy("site", "tag").agg(F.sum("strength").alias("strength"))
-        best = top_per_key(totals, ["site"], [F.desc("strength"), "tag"], SUGGESTIONS)
-        return sites.drop("text").join(best.drop("strength"), "site")
+        site_blocks = sites.count() // _SITES_PER_BLOCK + 1
+        tag_blocks = self.vectors.count() // _TAGS_PER_BLOCK + 1
+        present = sites.select("site", F.array_distinct(F.transform(words("text"), _feature)).alias("words"))
+        present = present.withColumn("weights", F.array_repeat(F.lit(1.0), F.size("words")))
+        blocks = (
+            union_all([present, self.vectors])
+            .withColumn("site_block", _own_or_every_block("site", site_blocks))
+            .withColumn("tag_block", _own_or_every_block("tag", tag_blocks))
+            .groupBy("site_block", "tag_block")
+        )
+        scores = blocks.applyInArrow(_best_in_block, "site bigint, tag string, sites bigint, score double")
+        best = top_per_key(scores, ["site"], [F.desc("score"), F.desc("sites"), "tag"], SUGGESTIONS)
+        return sites.drop("text").join(best.drop("sites", "score"), "site")
 
 
 def train_tags(sites: DataFrame, tags: DataFrame, model_path: str) -> Trained:
@@ -64,33 +73,55 @@ def train_tags(sites: DataFrame, tags: DataFrame, model_path: str) -> Trained:
     known = materialize(lookup(tags, sites.drop("text"), "website", "inner"))
     model = _fit(sites.filter(is_train), known.filter(is_train), train_count, model_path)
     suggestions = materialize(model.suggest(sites))
-    quality = _hit_counts(known, suggestions, model.common_tags)
+    quality = _hit_counts(known, suggestions, model.common_tags())
     return reported(suggestions.select("website", "place", "split", "tag"), **quality)
 
 
 def _fit(sites: DataFrame, tags: DataFrame, site_count: int, model_path: str) -> TagModel:
-    vectors = materialize(word_weights(sites, site_count))
-    sizes = tags.groupBy("tag").agg(F.count("*").alias("sites"))
-    usual = vectors.groupBy("word").agg((F.sum("weight") / site_count).alias("usual"))
+    # Whole numbers add up exactly in any order, so equal texts get equal suggestions.
+    entry = F.struct(_feature(F.col("word")).alias("word"), F.rint(F.col("weight") * 1e6).alias("weight"))
+    vectors = word_weights(sites, site_count).groupBy("site").agg(F.collect_list(entry).alias("entries"))
+    tags = union_all([tags.select("site", "tag"), sites.select("site")])
+    parts = tags.groupBy("site").agg(F.ceil(F.count("*") / _TAGS_PER_PART).alias("parts"))
+    dealt = lookup(tags, parts, "site").groupBy("site", F.pmod(F.hash("tag"), "parts").alias("part"))
     sums = (
-        lookup(tags, vectors, "site", "inner")
+        lookup(dealt.agg(F.collect_list(F.struct("tag")).alias("tags")), vectors, "site", "inner")
+        .repartition(shuffle_partitions(sites.sparkSession), "site", "part")
+        .select(F.inline("tags"), "entries")
+        .select("tag", F.inline("entries"))
         .groupBy("tag", "word")
-        .agg(F.sum("weight").alias("sum"), F.count("*").alias("support"))
-        .filter(F.col("support") > 1)
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("tag")
+        .agg(F.collect_list(F.struct("word", "weight")).alias("entries"))
     )
-    excess = (F.col("sum") - F.col("sites") * F.col("usual")) / F.sqrt(F.col("sites") + _PRIOR_SITES)
-    # Whole numbers add up exactly in any order, so equal texts get equal suggestions.
-    strengths = lookup(lookup(sums, sizes, "tag"), usual, "word").select(
-        "word", "tag", (excess * 1e6).cast("bigint").alias("strength")
-    )
-    evidence = strengths.filter(F.col("strength") > 0)
-    evidence = top_per_key(evidence, ["tag"], [F.desc("strength"), "word"], _WORDS_PER_TAG)
-    evidence = top_per_key(evidence, ["word"], [F.desc("strength"), "tag"], _TAGS_PER_WORD)
-    common = sizes.orderBy(F.desc("sites"), "tag").limit(SUGGESTIONS)
-    return TagModel.of(
-        write_table(evidence.drop("place"), f"{model_path}/evidence"),
-        write_table(common, f"{model_path}/common"),
+    model = lookup(tags.groupBy("tag").count(), sums, "tag").selectExpr(
+        "tag", "count AS sites", "entries.word AS words", "entries.weight AS weights"
     )
+    return TagModel(write_table(model, f"{model_path}/vectors"))
+
+
+def _feature(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(HASHED_FEATURES))
+
+
+def _own_or_every_block(key: str, blocks: int) -> Column:
+    own = F.when(F.col(key).isNotNull(), F.array(F.pmod(F.hash(key), F.lit(blocks))))
+    return F.explode(own.otherwise(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+
+def _best_in_block(block: pa.Table) -> pa.Table:
+    """Each site's best tags of one block. Ties go to the more common tag."""
+    is_site, is_tag = (np.asarray(block[name].is_valid()) for name in ("site", "tag"))
+    sites, everyone = block.filter(is_site), block.filter(~is_site & ~is_tag)
+    tags = block.filter(is_tag).sort_by([("sites", "descending"), ("tag", "ascending")])
+    usual = dot_products(sites, everyone).sum(axis=1) / max(everyone["sites"].to_numpy().sum(), 1)
+    sizes = tags["sites"].to_numpy()
+    scores = (dot_products(sites, tags) - np.outer(usual, sizes)) / np.sqrt(sizes + _PRIOR_SITES)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :SUGGESTIONS]
+    chosen = tags.select(["tag", "sites"]).take(best.ravel())
+    columns = [sites["site"].to_numpy().repeat(best.shape[1]), *chosen.columns]
+    columns.append(np.take_along_axis(scores, best, axis=1).ravel())
+    return pa.table(columns, ["site", "tag", "sites", "score"])
 
 
 def _hit_counts(known: DataFrame, suggestions: DataFrame, common_tags: list[str]) -> dict[str, int]:

@@ -1,25 +1,25 @@
-"""Research topics: spherical k-means over home page vectors, named by their heaviest words."""
+"""Research topics: spherical k-means over home page vectors, named by their heaviest words.
+
+The centres are a table with one row per word, so no word is left out and nothing is collected.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.learning.vectors import fit_features, word_weights
-from rosterloom.primitives.keyed import top_per_key
+from rosterloom.learning.vectors import word_weights
+from rosterloom.primitives.keyed import lookup, top_per_key
 from rosterloom.primitives.scratch import materialize, materialize_with
 
 TOP_WORDS = 5
+# Iteration ends when the summed cosine between sites and their centres grows by less than this share.
+_TOLERANCE = 0.01
 
 
 def cluster_topics(sites: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
     """Each website's ``topic`` and that topic's ``top_words``. Sites with zero vectors get none."""
-    sites, count = materialize_with(sites, F.count("*"))
-    assigned = _assign(sites, topics, seed) if count > 1 else sites.withColumn("topic", F.lit(0))
-    vectors = materialize(word_weights(sites, count))
-    members = materialize(
-        assigned.select("site", "website", "topic").join(vectors.select("site").distinct(), "site")
-    )
+    sites, count = materialize_with(sites.withColumn("draw", F.xxhash64("text", F.lit(seed))), F.count("*"))
+    vectors = materialize(word_weights(sites, count).join(sites.select("site", "draw"), "site"))
+    members = _k_means(vectors, topics)
     totals = vectors.join(members, "site").groupBy("topic", "word").agg(F.sum("weight").alias("sum"))
     heaviest = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     names = (
@@ -28,15 +28,38 @@ def cluster_topics(sites: DataFrame, topics: int = 20, seed: int = 1) -> DataFra
         .agg(F.array_join(heaviest, " ").alias("top_words"))
     )
     # One row per topic.
-    return members.join(F.broadcast(names), "topic").select("website", "topic", "top_words")
+    named = members.join(F.broadcast(names), "topic")
+    return sites.join(named, "site").select("website", "topic", "top_words")
 
 
-def _assign(sites: DataFrame, topics: int, seed: int) -> DataFrame:
-    # Cosine distance is undefined for a site without vocabulary words, so every vector gets one
-    # tiny common component.
-    padded = fit_features(sites)[0].withColumn("padding", F.lit(1e-6))
-    points = VectorAssembler(inputCols=["features", "padding"], outputCol="point").transform(padded)
-    k_means = KMeans(
-        featuresCol="point", predictionCol="topic", k=topics, distanceMeasure="cosine", seed=seed
-    )
-    return k_means.fit(points).transform(points)
+def _k_means(vectors: DataFrame, topics: int) -> DataFrame:
+    """Each ``site`` with its ``topic``, starting from randomly drawn sites with different texts."""
+    seeds = [site for _, site in vectors.groupBy("draw").min("site").orderBy("draw").take(topics)]
+    topic = F.array_position(F.lit(seeds).cast("array<bigint>"), F.col("site")) - 1
+    assigned, cohesion = vectors.filter(F.col("site").isin(seeds)).withColumn("topic", topic), 0.0
+    members = None
+    while True:
+        centres, lengths = _summed_vectors(assigned, topics)
+        if members is not None and sum(lengths) <= (1 + _TOLERANCE) * cohesion:
+            return members
+        members, cohesion = materialize(_nearest(vectors, centres, lengths)), sum(lengths)
+        assigned = vectors.join(members, "site")
+
+
+def _summed_vectors(assigned: DataFrame, topics: int) -> tuple[DataFrame, list[float]]:
+    """Per word its ``sums`` over each topic's sites, and the length of each topic's summed vector."""
+    sums = ", ".join(f"sum(IF(topic = {topic}, weight, 0))" for topic in range(topics))
+    lengths = ", ".join(f"sqrt(zeroifnull(sum(pow(sums[{topic}], 2))))" for topic in range(topics))
+    centres = assigned.groupBy("word").agg(F.expr(f"array({sums})").alias("sums"))
+    return materialize_with(centres, F.expr(f"array({lengths})"))
+
+
+def _nearest(vectors: DataFrame, centres: DataFrame, lengths: list[float]) -> DataFrame:
+    """Each site's closest topic. One that shares no word with any centre is placed by its text's hash."""
+    # Whole numbers add up exactly in any order, so equal texts get equal topics.
+    scales = [1e12 / length if length else 0.0 for length in lengths]
+    cosines = ", ".join(f"sum(bigint(weight * sums[{n}] * scales[{n}]))" for n in range(len(scales)))
+    scored = lookup(vectors, centres, "word").withColumn("scales", F.lit(scales))
+    scored = scored.groupBy("site", "draw").agg(F.expr(f"array({cosines})").alias("cosines"))
+    closest = F.array_position("cosines", F.array_max("cosines")) - 1
+    return scored.select("site", F.coalesce(closest, F.pmod("draw", len(scales))).cast("int").alias("topic"))

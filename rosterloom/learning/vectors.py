@@ -1,9 +1,12 @@
-"""TF-IDF vectors of site texts: exact ones as rows, and compact ones for Spark ML."""
+"""TF-IDF vectors of site texts: exact ones as rows, and hashed ones for Spark ML."""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Transformer
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Normalizer, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +14,10 @@ from rosterloom.functions.text import WORD, words
 from rosterloom.primitives.keyed import lookup
 from rosterloom.primitives.scratch import materialize
 
-# A model sees the most frequent words that occur on enough sites to generalise from. The bound on
-# the vocabulary is also the bound on what Spark ML broadcasts while it trains.
-VOCABULARY_SIZE = 1 << 16
-MIN_SITES_PER_WORD = 3
+# Every word is hashed to one of this many features, which bounds what Spark ML broadcasts.
+HASHED_FEATURES = 1 << 18
+# Columns of the dense matrices in one multiplication, which bounds a task's memory.
+_WORDS_PER_PRODUCT = 4096
 
 
 def word_weights(sites: DataFrame, site_count: int) -> DataFrame:
@@ -51,12 +54,7 @@ def fit_features(sites: DataFrame) -> tuple[DataFrame, list[Transformer]]:
     """
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=WORD, gaps=False)
     tokens = tokenizer.transform(sites).drop("text")
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", minDF=MIN_SITES_PER_WORD, vocabSize=VOCABULARY_SIZE
-    ).fit(tokens)
-    if not counter.vocabulary:
-        # Spark ML has no vectors of length zero, so count a word that cannot occur.
-        counter = CountVectorizerModel.from_vocabulary([""], inputCol="words", outputCol="counts")
+    counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_FEATURES)
     counts = materialize(counter.transform(tokens).drop("words"))
     rarity = IDF(inputCol="counts", outputCol="weights").fit(counts)
     normalizer = Normalizer(inputCol="weights", outputCol="features")
@@ -64,6 +62,26 @@ def fit_features(sites: DataFrame) -> tuple[DataFrame, list[Transformer]]:
     return features, [tokenizer, counter, rarity, normalizer]
 
 
+def dot_products(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """Inside a task, the product of each left with each right vector of ``words`` and ``weights``."""
+    shared = np.intersect1d(*(pc.list_flatten(side["words"]).to_numpy() for side in (left, right)))
+    products = np.zeros((len(left), len(right)))
+    for start in range(0, len(shared), _WORDS_PER_PRODUCT):
+        vocabulary = shared[start : start + _WORDS_PER_PRODUCT]
+        products += _dense(vocabulary, left) @ _dense(vocabulary, right).T
+    return products
+
+
+def _dense(vocabulary: np.ndarray, vectors: pa.Table) -> np.ndarray:
+    """The vectors as matrix rows, with one column per word of the vocabulary."""
+    columns = pc.index_in(pc.list_flatten(vectors["words"]), pa.array(vocabulary))
+    rows = pc.list_parent_indices(vectors["words"]).filter(columns.is_valid())
+    weights = pc.list_flatten(vectors["weights"]).filter(columns.is_valid())
+    matrix = np.zeros((len(vectors), len(vocabulary)))
+    matrix[rows.to_numpy(), columns.drop_null().to_numpy()] = weights.to_numpy()
+    return matrix
+
+
 def _raw_weights(sites: DataFrame, site_count: int, carried: Sequence[str]) -> DataFrame:
     """Each site's words with the number of ``sites`` that have them and their ``raw`` weight."""
     occurrences = sites.select("site", *carried, F.explode(words("text")).alias("word"))

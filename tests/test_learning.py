@@ -13,7 +13,7 @@ from rosterloom.sources.dataset import Dataset
 from tests import bounds
 from tests.datasets import at, write_dataset
 from tests.expected import assert_same_rows
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
 
 
 @pytest.fixture
@@ -49,6 +49,36 @@ def test_the_search_adds_passes_when_its_blocks_are_too_small(data_dir, inputs,
     assert "8 passes" in caplog.text
 
 
+def test_the_search_widens_instead_of_falling_short(data_dir, inputs):
+    sites = examples.sources_and_candidates(*inputs)
+    found = neighbours.nearest_sites(sites, min_quality=0.999, block_size=5, max_passes=4)
+    assert bounds.similar_sites(rows_of(found), data_dir) >= 0.999
+
+
+def test_topics_rest_on_words_that_only_two_sites_share(spark, tmp_path):
+    def text(group, member):
+        return " ".join(f"g{group}a{min(member, other)}b{max(member, other)}" for other in range(20))
+
+    fetch = {"fetched_at": at()}
+    data_dir = write_dataset(
+        tmp_path,
+        roster=[{"row_id": n, "website": f"http://{n}"} for n in range(400)],
+        page_fetches=[
+            fetch | {"fetch_id": n, "url": f"http://{n}", "html": text(*divmod(n, 20))} for n in range(400)
+        ],
+    )
+    topics = rows_of(QUERIES["cluster_research_topics"](spark, data_dir))
+    assert bounds.cluster_research_topics(topics, data_dir) >= 1.6
+
+
+def test_a_word_seen_once_with_a_tag_is_evidence(spark, tmp_path):
+    texts = [" ".join(f"w{n}x{k}" for k in range(100)) for n in range(1, 5)] + ["w4x99"]
+    sites = frame(spark, "website string, site bigint, text string", zip("abcde", range(1, 6), texts))
+    tags = frame(spark, "website string, tag string", zip("abcd", "ABCD"))
+    suggested = tagging.train_tags(sites, tags, str(tmp_path)).predictions
+    assert rows_of(suggested.filter("place = 1"), "website", "tag") == list(zip("abcde", "ABCDD"))
+
+
 @pytest.mark.parametrize(
     "name",
     ["similar_sites", "cluster_research_topics", "predict_high_fit", "suggest_area_tags"],
