@@ -7,7 +7,7 @@ from rosterloom.functions.labels import is_pending
 from rosterloom.functions.text import strip
 from rosterloom.functions.urls import is_crawlable
 from rosterloom.primitives.keyed import union_all
-from rosterloom.primitives.ordering import scan_earlier, total_of
+from rosterloom.primitives.ordering import number_rows
 from rosterloom.schemas import FIELDS
 
 # The pause after each analysed row that keeps a run within a small quota.
@@ -19,9 +19,8 @@ def worklist(master: DataFrame) -> DataFrame:
     pending = master.filter(is_pending()).select(
         "row_id", "website", "fit", is_crawlable().alias("crawlable")
     )
-    queued = scan_earlier(pending, [], ["row_id"], ahead=total_of(F.col("crawlable")))
-    position = F.when(F.col("crawlable"), F.col("ahead") + 1)
-    return queued.withColumn("queue_position", position).drop("ahead")
+    queued = number_rows(pending.withColumn("skipped", ~F.col("crawlable")), ["skipped", "row_id"], "place")
+    return queued.select(*pending.columns, F.when(F.col("crawlable"), F.col("place")).alias("queue_position"))
 
 
 def backlog_summary(master: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:

@@ -1,5 +1,10 @@
 """Folder checks and markers on whichever file system the cluster is configured for."""
 
+import re
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +12,8 @@ class SharedPath:
     """A path reached through Hadoop's file system layer, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -21,6 +27,11 @@ class SharedPath:
         entries = self._system.listStatus(self._path) if self.exists() else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_names(self, pattern: str) -> list[str]:
+        """The names of the files in this folder that match a glob. The others stay in the JVM."""
+        entries = self._system.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        return [entry.getPath().getName() for entry in entries if entry.isFile()]
+
     def qualified(self) -> str:
         """The path with its scheme, so that it means the same on every machine."""
         return self._system.makeQualified(self._path).toString()
@@ -36,3 +47,39 @@ class SharedPath:
 
     def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._path)
+
+
+class TaskFolder:
+    """A folder as Python code in a task reaches it, for the files that Spark cannot read or write.
+
+    ``location`` comes from ``SharedPath.qualified``. Hadoop's layer is out of reach there, so this
+    goes through PyArrow with the credentials of the executor's environment.
+    """
+
+    def __init__(self, location: str):
+        if location.startswith("file:"):
+            self._system, self._root = pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
+        else:
+            uri = quote(re.sub("^s3[an]:", "s3:", location), safe=":/@")
+            self._system, self._root = pyarrow.fs.FileSystem.from_uri(uri)
+
+    def has(self, name: str) -> bool:
+        return self._system.get_file_info(f"{self._root}/{name}").is_file
+
+    def names(self, subfolder: str) -> list[str]:
+        selector = pyarrow.fs.FileSelector(f"{self._root}/{subfolder}")
+        return [entry.base_name for entry in self._system.get_file_info(selector)]
+
+    def read(self, name: str) -> bytes:
+        with self._system.open_input_file(f"{self._root}/{name}") as stream:
+            return stream.read()
+
+    def write(self, name: str, content: bytes, staging: str) -> None:
+        """Write in the subfolder ``staging`` and move into place, so that no reader sees a part.
+
+        The job makes that subfolder beforehand, so this fails on a disk that it does not share.
+        """
+        staged = f"{self._root}/{staging}/{uuid4().hex}"
+        with self._system.open_output_stream(staged) as stream:
+            stream.write(content)
+        self._system.move(staged, f"{self._root}/{name}")

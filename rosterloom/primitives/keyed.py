@@ -51,6 +51,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_cells: int) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others, without shuffling ``rows``.
+
+    This is a Bloom filter of at most ``max_cells`` 64-bit cells, which bounds what is broadcast. It
+    passes under 1% of the other rows at four keys per cell, and more of them as it fills up.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(max(max_cells, 1)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(`{key}`, {seed}) & 63)" for seed in range(3)))
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(cells), may_match, "left_semi")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls for the columns that one of them lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

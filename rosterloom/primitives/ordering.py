@@ -5,6 +5,7 @@ size, so a large group spans many tasks. Each slice is scanned on its own, and t
 runs over its start is then corrected with a summary of the slices before it.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 from typing import Any, NamedTuple
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.primitives.keyed import last_per_key
 from rosterloom.primitives.scratch import materialize
+from rosterloom.primitives.settings import shuffle_partitions
 
 
 class Measure(NamedTuple):
@@ -57,6 +59,7 @@ def scan_earlier(
     sliced = materialize(
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .withColumns({name: m.aggregate(m.value).over(earlier) for name, m in measures.items()})
     )
     group = F.struct("_slice", *keys)
@@ -73,9 +76,24 @@ def scan_earlier(
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = (), start: int = 1
 ) -> DataFrame:
-    """Number the rows of each group, or of the whole table, from ``start`` without gaps."""
-    counted = scan_earlier(rows, keys, order, **{name: total_of(F.lit(1))})
-    return counted.withColumn(name, F.col(name) + start)
+    """Number the rows of each group, or of the whole table, from ``start`` without gaps.
+
+    A whole table is numbered within its sorted slices, so its rows are shuffled only once.
+    """
+    if keys:
+        counted = scan_earlier(rows, keys, order, **{name: total_of(F.lit(1))})
+        return counted.withColumn(name, F.col(name) + start)
+    sliced = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    slices = sorted(sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect())
+    shifts = [0] * (slices[-1][0] + 1 if slices else 1)
+    for number, first_id, size in slices:
+        shifts[number], start = start - first_id, start + size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]
+    return sliced.withColumn(name, F.col(name) + shift).drop("_slice")
 
 
 def _carried_into_slices(

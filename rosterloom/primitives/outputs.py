@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from rosterloom.errors import RosterError
 from rosterloom.primitives.filesystem import SharedPath
@@ -32,6 +33,16 @@ def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return write_table(rows, new_output_path(folder, name))
 
 
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows, at least one, in place of the table at ``path``, and return them as read back.
+
+    They form one partition, which Spark swaps for the old one only once it is completely written.
+    """
+    writer = rows.withColumn("table_generation", F.lit("latest")).write.partitionBy("table_generation")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/table_generation=latest")
+
+
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier Spark output at ``path``, and refuses any other content."""
     for name in SharedPath(rows.sparkSession, path).names():

@@ -1,8 +1,13 @@
 """Small tables for tests, and ways to look at results and plans."""
 
+import threading
+from collections import defaultdict
 from contextlib import contextmanager
+from unittest import mock
+from uuid import uuid4
 
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,3 +61,38 @@ def evaluate(spark, expression, values):
 def plan_of(result):
     """The physical plan, which is the final one once the result has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_tables():
+    """Lists, by thread, the DataFrames that are written as Parquet inside the block."""
+    written, write = defaultdict(list), DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        written[threading.get_ident()].append(writer._df)
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield written
+
+
+def exchanged_types(result):
+    """The columns, with their nested fields, that each exchange in a plan carries."""
+    plan = result._jdf.queryExecution().executedPlan()
+    pending = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    for node in pending:
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if "Exchange" in node.nodeName():
+            yield node.schema().catalogString()
+
+
+def count_jobs(spark, work):
+    """The number of Spark jobs that ``work`` starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
