@@ -1,4 +1,8 @@
-"""Decoding page bytes whose declared character set may be missing, wrong or only partly right."""
+"""Decoding page bytes whose declared character set may be missing, wrong or only partly right.
+
+Unicode encodings are recognised from the bytes. Any other character set but Windows-1252 must be
+declared: no language is guessed, so undeclared Cyrillic or Shift JIS is read as Windows-1252.
+"""
 
 import codecs
 import re
@@ -10,19 +14,29 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 _DECODED = StructType([StructField(name, StringType()) for name in ("html", "charset", "evidence")])
 
+# The UTF-32 marks come first, because one of them begins like a UTF-16 mark.
 _BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF32_LE: "utf-32-le",
+    codecs.BOM_UTF32_BE: "utf-32-be",
     codecs.BOM_UTF8: "utf-8",
     codecs.BOM_UTF16_LE: "utf-16-le",
     codecs.BOM_UTF16_BE: "utf-16-be",
 }
+# How two ASCII characters, with which markup begins, look in the wide encodings.
+_WIDE_OPENINGS = {
+    rb"(?:[\t-~]\0\0\0){2}": "utf-32-le",
+    rb"(?:\0\0\0[\t-~]){2}": "utf-32-be",
+    rb"(?:[\t-~]\0){2}": "utf-16-le",
+    rb"(?:\0[\t-~]){2}": "utf-16-be",
+}
 _HEADER_CHARSET = re.compile(rb"""charset\s*+=\s*+["']?([\w.:-]++)""", re.IGNORECASE)
 _META_CHARSET = re.compile(rb"<meta\s[^<>]*?" + _HEADER_CHARSET.pattern, re.IGNORECASE)
 _NON_ASCII_RUN = re.compile(rb"([\x80-\xff]+)")
 
 # What servers and editors declare by default. For these, the bytes are better evidence.
 _DEFAULT_CHARSETS = ("utf-8", "ascii", "iso8859-1", "cp1252")
-# Windows-1252 text can look like UTF-8 by chance, but only in a small share of its accented runs.
-_MIN_UTF8_SHARE = 0.1
+# The last letter of a word and closing punctuation, which in Windows-1252 are valid UTF-8 by chance.
+_WORD_ENDING = re.compile("[A-Za-z][ÉÊÍÓÔÚß][…’“”–—»\xa0]")
 
 
 def decode_body(body: bytes, content_type: str | None = None) -> tuple[str, str, str]:
@@ -42,6 +56,9 @@ def decode_body(body: bytes, content_type: str | None = None) -> tuple[str, str,
         charset = declaration and _credible_charset(declaration[1].decode(), body)
         if charset and (text := _decode_or_none(body, charset)) is not None:
             return text, charset, evidence
+    for opening, charset in _WIDE_OPENINGS.items():
+        if re.match(opening, body):
+            return body.decode(charset, "replace"), charset, "bytes"
     if as_utf8 is not None:
         return as_utf8, "utf-8", "bytes"
     return *_decode_western(body), "fallback"
@@ -67,12 +84,12 @@ def _credible_charset(label: str, body: bytes) -> str | None:
 def _decode_western(body: bytes) -> tuple[str, str]:
     """Windows-1252, or, where UTF-8 text was pasted into it, each accented run as what it is."""
     pieces = _NON_ASCII_RUN.split(body)
-    texts = [_decode_or_none(piece, "utf-8") for piece in pieces]
-    accented = texts[1::2]
-    if sum(text is not None for text in accented) < _MIN_UTF8_SHARE * len(accented):
-        return body.decode("cp1252", "replace"), "cp1252"
-    mixed = (text or piece.decode("cp1252", "replace") for text, piece in zip(texts, pieces))
-    return "".join(mixed), "utf-8+cp1252"
+    texts, charset = [piece.decode("cp1252", "replace") for piece in pieces], "cp1252"
+    for at in range(1, len(pieces), 2):
+        as_utf8 = _decode_or_none(pieces[at], "utf-8")
+        if as_utf8 and not _WORD_ENDING.fullmatch(texts[at - 1][-1:] + texts[at]):
+            texts[at], charset = as_utf8, "utf-8+cp1252"
+    return "".join(texts), charset
 
 
 def _decode_or_none(data: bytes, charset: str) -> str | None:

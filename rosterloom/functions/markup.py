@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable
 from html import unescape
+from itertools import accumulate, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-_LINK = StructType().add("href", StringType()).add("anchor", StringType())
-_PAGE = StructType().add("text", StringType()).add("links", ArrayType(_LINK))
+_LINK = StructType().add("href", "string").add("anchor", "string").add("at", "integer").add("size", "integer")
+_PAGE = StructType().add("text", "string").add("links", ArrayType(_LINK)).add("shared_text", "binary")
 
 _INSIDE_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+"""
 _RAW_TEXT = rf"(?=[\s/>]){_INSIDE_TAG}(?<!/)>.*?"
@@ -39,10 +40,12 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
-def read_page(html: str, with_links: bool = True) -> tuple[str, list[tuple[str, str]]]:
-    """A page's normalised text, and the href and anchor text of each visible link.
+def read_page(html: str, with_links: bool = True) -> tuple[str, list[tuple], bytes]:
+    """A page's normalised text, its visible links, and the text that nested links share.
 
-    An end tag closes everything opened since its start tag; without one it is ignored.
+    An end tag closes everything opened since its start tag; without one it is ignored. Unclosed
+    links thus nest, and their anchors together grow with the square of the page. A link that holds
+    other links therefore has no anchor of its own, but a place and size in the shared text.
     """
     pieces = iter(_MARKUP.split(html))
     runs = [_decode_entities(next(pieces))]
@@ -73,12 +76,10 @@ def read_page(html: str, with_links: bool = True) -> tuple[str, list[tuple[str,
                 open_links.pop()[1][2] = len(runs)
         if run and not hidden_depth:
             runs.append(_decode_entities(run) if "&" in run else run)
-    anchors = [
-        (href, "".join(runs[start:end]).strip().lower())
-        for href, start, end in links
-        if href is not None
-    ]
-    return normalize_white_space(" ".join(filter(None, runs))), anchors
+    for _, link in open_links:
+        link[2] = len(runs)
+    links = [link for link in links if link[0] is not None]
+    return normalize_white_space(" ".join(filter(None, runs))), *_with_anchors(links, runs)
 
 
 def normalize_white_space(text: str) -> str:
@@ -94,10 +95,22 @@ def visible_text(html: pa.Array) -> pa.Array:
 
 @F.arrow_udf(_PAGE)
 def text_and_links(html: pa.Array) -> pa.Array:
-    """The ``text`` and ``links`` of each page; a null page is empty."""
+    """The ``text``, ``links`` and ``shared_text`` of each page; a null page is empty."""
     return _per_distinct_page(html, read_page, _PAGE)
 
 
+def _with_anchors(links: list[list], runs: list[str]) -> tuple[list[tuple], bytes]:
+    """Turn each link's href, first run and end run into a row, and add the shared text if needed."""
+    rows, places = [], None
+    for (href, start, end), following in zip_longest(links, links[1:]):
+        if following and following[1] < end:
+            places = places or [0, *accumulate(len(run.encode()) for run in runs)]
+            rows.append((href, None, places[start], places[end] - places[start]))
+        else:
+            rows.append((href, "".join(runs[start:end]).strip().lower(), None, None))
+    return rows, "".join(runs).encode() if places else b""
+
+
 def _per_distinct_page(html: pa.Array, read: Callable, result_type: DataType) -> pa.Array:
     pages = html.fill_null("").dictionary_encode()
     bodies = pages.dictionary.cast(pa.large_binary()).to_pylist()

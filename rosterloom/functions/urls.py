@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterloom.functions.text import strip
+from rosterloom.functions.text import fold, strip
 
 _COMPONENTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*+:)?(//[^/?#]*+)?([^?#]*+)([^#]*+)(.*+)"
 
@@ -51,6 +51,11 @@ def page_url(address: Column | str) -> Column:
     return F.substring_index(address, "#", 1)
 
 
+def loose_form(address: Column | str) -> Column:
+    """An address without fragment, padding, case, web scheme and trailing slashes."""
+    return F.regexp_replace(fold(page_url(address)), r"\Ahttps?://|/++\z", "")
+
+
 def split_address(address: Column | str) -> Column:
     """The five components of an address, after dropping the characters that browsers ignore."""
     cleaned = F.regexp_replace(address, r"\A[\x00-\x20]++|[\t\r\n]", "")
@@ -59,9 +64,8 @@ def split_address(address: Column | str) -> Column:
 
 def resolve(base: Address, link: Address) -> Address:
     """The address that ``link`` means on the page ``base``; its path may still hold dots."""
-    own_scheme = (link.scheme != "") & (F.lower(link.scheme) != F.lower(base.scheme))
+    own_scheme, own_path = _has_own_scheme(base, link), has_own_path(base, link)
     own_authority = own_scheme | (link.authority != "")
-    own_path = own_authority | (link.path != "")
     folder = F.when((base.path == "") & (base.authority != ""), "/").otherwise(
         F.regexp_extract(base.path, r"(?s)\A.*/", 0)
     )
@@ -79,6 +83,11 @@ def resolve(base: Address, link: Address) -> Address:
     )
 
 
+def has_own_path(base: Address, link: Address) -> Column:
+    """Whether a link gives a path. If not, it inherits that of ``base`` exactly, dots included."""
+    return _has_own_scheme(base, link) | (link.authority != "") | (link.path != "")
+
+
 def without_dot_segments(path: Column) -> Column:
     """An absolute path with its ``.`` and ``..`` segments applied."""
 
@@ -97,3 +106,7 @@ def without_dot_segments(path: Column) -> Column:
 def is_valid_authority(authority: Column) -> Column:
     """Whether any square brackets in an authority enclose an IPv6 address."""
     return authority.rlike(_VALID_AUTHORITY)
+
+
+def _has_own_scheme(base: Address, link: Address) -> Column:
+    return (link.scheme != "") & (F.lower(link.scheme) != F.lower(base.scheme))

@@ -1,6 +1,7 @@
 """The one-hop crawl as joins against a log of fetched pages."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from rosterloom.functions.text import or_empty
 from rosterloom.functions.urls import is_crawlable, page_url
 from rosterloom.operators.link_rules import FOLLOWED_DECISIONS, CrawlRules, decide_links
 from rosterloom.operators.pages import look_up_pages, lookup_outcome
-from rosterloom.primitives.keyed import top_per_key
+from rosterloom.primitives.keyed import top_per_key, union_all
 from rosterloom.primitives.scratch import materialize
 
 # The sections of a site's text: website and home text; anchor, target and sub-page text.
@@ -41,6 +42,13 @@ class StoredCrawl:
     blocked_domains: DataFrame | None = None
     rules: CrawlRules = CrawlRules()
 
+    # Each wave of an enrichment run scans the log again, so waves are large.
+    wave_rows: ClassVar[int] = 100_000
+
+    def for_one_run(self) -> "StoredCrawl":
+        """A stored crawl is the same for every run."""
+        return self
+
     def home_pages(self, sites: DataFrame, with_links: bool = False) -> DataFrame:
         """Add each site's ``outcome`` and, if that is ``ok``, its text, size class and budget."""
         homes = look_up_pages(sites.withColumn("url", page_url("website")), self.fetches, with_links)
@@ -72,7 +80,7 @@ class StoredCrawl:
         decided = self.link_decisions(homes.filter(F.col("link_budget") > 0))
         followable = decided.filter(F.col("decision").isin(*FOLLOWED_DECISIONS))
         firsts = top_per_key(followable, ["website", "target"], ["link_no"], 1)
-        return materialize(firsts.drop("decision", "place").withColumn("url", page_url("target")))
+        return materialize(firsts.drop("href", "decision", "place").withColumn("url", page_url("target")))
 
     def probe(self, queue: DataFrame) -> DataFrame:
         """Add each queued link's page and ``outcome``: missing, failed, thin or kept."""
@@ -149,6 +157,38 @@ class StoredCrawl:
             rows = rows.withColumn("asked", asked + rounds * size)
         return rows
 
+    def keyword_yield(self, homes: DataFrame) -> DataFrame:
+        """Per keyword, the links that contain it, how many were requested and what those led to."""
+        keywords, outcome = F.lit(list(self.rules.keywords)), F.col("outcome")
+        searched = F.concat_ws("\n", "anchor", F.lower("href"))
+        contained = F.filter(keywords, lambda keyword: searched.contains(keyword))
+        links = (
+            self.link_decisions(homes)
+            .filter(F.col("decision") == "keyword")
+            .select("website", "link_no", contained.alias("keywords"))
+            .join(self.requests(homes), ["website", "link_no"], "left")
+            .select(F.explode("keywords").alias("keyword"), F.size("keywords").alias("keywords"), outcome)
+        )
+        every_keyword = homes.sparkSession.range(1).select(F.explode(keywords).alias("keyword"))
+        outcomes = ("kept", "thin", "failed", "missing")
+        return (
+            union_all([links, every_keyword])
+            .groupBy("keyword")
+            .agg(
+                F.count("keywords").alias("matched_links"),
+                F.count(outcome).alias("requested_links"),
+                *(F.count_if(outcome == name).alias(f"{name}_links") for name in outcomes),
+                F.count_if((outcome == "kept") & (F.col("keywords") == 1)).alias("sole_kept_links"),
+                F.try_divide(F.count_if(outcome == "kept"), F.count(outcome)).alias("yield_rate"),
+            )
+        )
+
+    def first_needs(self, sites: DataFrame, order: str) -> DataFrame:
+        """Each ``url`` that the sites' crawl asks for, with the least ``order`` among those that do."""
+        homes = self.parsed_homes(sites)
+        needs = homes.select("website", "url").union(self.requests(homes).select("website", "url"))
+        return needs.join(sites, "website").groupBy("url").agg(F.min(order).alias(order))
+
     def frontier(self, homes: DataFrame) -> DataFrame:
         """The web addresses that were never fetched and could change a site's text."""
         columns = ("website", "url", "outcome")

@@ -7,7 +7,7 @@ from rosterloom.functions.labels import is_graded
 from rosterloom.functions.logs import fetch_failed, is_answer, is_http_error, utc_day
 from rosterloom.functions.text import or_empty
 from rosterloom.functions.urls import page_url
-from rosterloom.operators.pages import FETCH_ORDER, link_table, parse_pages
+from rosterloom.operators.pages import FETCH_ORDER, link_table, parse_pages, roughly_matching
 from rosterloom.primitives.keyed import last_per_key, lookup, union_all
 from rosterloom.primitives.ordering import latest_of, scan_earlier
 from rosterloom.primitives.scratch import materialize
@@ -116,7 +116,7 @@ def page_changes(fetches: DataFrame) -> DataFrame:
     """
     good = fetches.filter(~fetch_failed())
     spans = good.groupBy("url").agg((F.min("fetch_id") < F.max("fetch_id")).alias("refetched"))
-    repeated = lookup(good, spans.filter("refetched").select("url"), "url", "left_semi")
+    repeated = roughly_matching(good, spans.filter("refetched"), "url")
     bodies = repeated.select("url", *FETCH_ORDER, "html", F.sha2(or_empty("html"), 256).alias("body"))
     versions = parse_pages(bodies).withColumn("text", F.sha2("text", 256)).distinct()
     before = latest_of(F.struct("fetch_id", "body", "text", "text_chars"))
@@ -150,9 +150,8 @@ def stale_reports(master: DataFrame, fetches: DataFrame, calls: DataFrame) -> Da
     suspects = materialize(_refetched_since(scorings, fetches.filter(~fetch_failed())))
     sides = ("scored", "current")
     needed = suspects.select(F.explode(F.array(*(f"{s}_fetch_id" for s in sides))).alias("fetch_id"))
-    bodies = fetches.select("fetch_id", "html").dropDuplicates(["fetch_id"])
-    pages = parse_pages(bodies.join(needed.distinct(), "fetch_id", "left_semi"))
-    digests = materialize(pages.select("fetch_id", F.sha2("text", 256).alias("digest")))
+    pages = parse_pages(roughly_matching(fetches.select("fetch_id", "html"), needed, "fetch_id"))
+    digests = materialize(pages.select("fetch_id", F.sha2("text", 256).alias("digest")).distinct())
     for side in sides:
         key = f"{side}_fetch_id"
         suspects = lookup(suspects, digests.toDF(key, side), key)

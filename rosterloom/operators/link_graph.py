@@ -7,27 +7,25 @@ costs at most the current job.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.functions.logs import fetch_failed
 from rosterloom.functions.urls import page_url
-from rosterloom.operators.pages import FETCH_ORDER, current_pages, resolved_links
+from rosterloom.operators.pages import LINK_COLUMNS, current_pages, latest_outcomes, resolved_links
 from rosterloom.primitives.components import label_components
 from rosterloom.primitives.keyed import last_per_key, lookup, union_all
 from rosterloom.primitives.scratch import GrowingTable, materialize, materialize_with
 
 MAX_REDIRECTS = 30
 _MOVES_PER_JOB = 4
+_FIRST_LEVELS, _MOST_LEVELS = 3, 12
 
 
 def page_nodes(fetches: DataFrame) -> DataFrame:
     """The ``url`` of each current page and its ``node``, the id of its fetch. Reads no bodies."""
-    outcomes = fetches.select("url", *FETCH_ORDER, fetch_failed().alias("failed"))
-    latest = last_per_key(outcomes, ["url"], FETCH_ORDER)
-    return latest.filter(~F.col("failed")).select("url", F.col("fetch_id").alias("node"))
+    return latest_outcomes(fetches).filter("ok").select("url", F.col("fetch_id").alias("node"))
 
 
 def page_edges(fetches: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each ``node`` that links to other current pages, with the distinct ``targets`` among them."""
-    pages = current_pages(fetches, with_links=True).select("url", "fetch_id", "links")
+    pages = current_pages(fetches, with_links=True).select("url", "fetch_id", *LINK_COLUMNS)
     links = resolved_links(pages).select("fetch_id", page_url("target").alias("url"))
     return (
         lookup(links, nodes, "url", "inner")
@@ -39,21 +37,40 @@ def page_edges(fetches: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def click_depths(sites: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Every page reachable from a home page, with its ``depth`` and its ``nearest_home``."""
+    """Every page reachable from a home page, with its ``depth`` and its ``nearest_home``.
+
+    Each step walks several levels over one shuffle of the pages not yet reached, and stores those that
+    are still left. The long tail of a deep site therefore never reads the bulk of the graph again.
+    """
     nodes = materialize(page_nodes(fetches))
-    edges = materialize(page_edges(fetches, nodes))
-    homes = nodes.join(sites.select(page_url("website").alias("url")).distinct(), "url")
-    level = homes.select("node", F.col("url").alias("nearest_home"), F.lit(0).alias("depth"))
-    reached = GrowingTable(level.sparkSession)
-    while not (frontier := reached.add(level)).isEmpty():
-        level = (
-            frontier.join(edges, "node")
-            .withColumn("node", F.explode("targets"))
-            .groupBy("node")
-            .agg(F.min("nearest_home").alias("nearest_home"), (F.min("depth") + 1).alias("depth"))
-            .join(reached.read(), "node", "left_anti")
-        )
-    return nodes.join(reached.read(), "node").select("url", "depth", "nearest_home")
+    unreached = materialize(nodes.join(page_edges(fetches, nodes), "node", "left"))
+    homes = nodes.join(sites.select(page_url("website").alias("url")), "url", "left_semi")
+    arrivals = homes.select("node", F.struct(F.lit(0).alias("depth"), "url").alias("route"))
+    reached, depth, levels = GrowingTable(nodes.sparkSession), -1, _FIRST_LEVELS
+    while True:
+        pages, depth = reached.add(_walk(unreached, arrivals, levels)), depth + levels
+        frontier = pages.filter(F.col("route.depth") == depth)
+        if not frontier.count():
+            break
+        unreached = pages.filter(F.col("route").isNull()).drop("route")
+        arrivals, levels = _one_click_on(frontier), min(2 * levels, _MOST_LEVELS)
+    found = reached.read().filter(F.col("route").isNotNull())
+    return found.select("url", "route.depth", F.col("route.url").alias("nearest_home"))
+
+
+def _walk(pages: DataFrame, arrivals: DataFrame, levels: int) -> DataFrame:
+    """Add the best ``route`` to those pages that ``arrivals`` lead to within so many levels."""
+    edges, found = pages.select("node", "targets"), [arrivals]
+    for _ in range(levels - 1):
+        found.append(_one_click_on(edges.join(found[-1].hint("shuffle_hash"), "node")))
+    best = union_all(found).groupBy("node").agg(F.min("route").alias("route"))
+    return pages.join(best, "node", "left")
+
+
+def _one_click_on(pages: DataFrame) -> DataFrame:
+    route = F.col("route").withField("depth", F.col("route.depth") + 1)
+    targets = pages.select(F.explode("targets").alias("node"), route.alias("route"))
+    return targets.dropna(subset="node").groupBy("node").agg(F.min("route").alias("route"))
 
 
 def page_rank(fetches: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -78,7 +78,9 @@ def decide_links(homes: DataFrame, blocked: DataFrame | None, rules: CrawlRules)
 
     ``blocked`` holds further host endings to avoid in its column ``suffix``.
     """
-    pages = homes.select("website", "size_class", "link_budget", "links")
+    # No link of a long page is followed, so its nested anchors need not be built.
+    shared_text = F.when(F.col("size_class") != "long", F.col("shared_text")).alias("shared_text")
+    pages = homes.select("website", "size_class", "link_budget", "links", shared_text)
     links = _flag_blocked_hosts(resolved_links(pages, base="website"), blocked, rules)
     size_class, target, href, anchor = map(F.col, ("size_class", "target", "href", "anchor"))
     promising = contains_any(anchor, rules.keywords) | contains_any(F.lower(href), rules.keywords)
@@ -95,7 +97,7 @@ def decide_links(homes: DataFrame, blocked: DataFrame | None, rules: CrawlRules)
         .otherwise("irrelevant")
     )
     return links.select(
-        "website", "link_budget", "link_no", "target", "anchor", decision.alias("decision")
+        "website", "link_budget", "link_no", "href", "target", "anchor", decision.alias("decision")
     )
 
 

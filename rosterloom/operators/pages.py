@@ -1,7 +1,8 @@
 """From the fetch log to current pages, their text and their links.
 
-The log is by far the largest table. Its bodies are reduced to one per address in each input
-partition, shuffled once, and parsed only after everything that is not needed has been dropped.
+The log is by far the largest table. A job that needs every current page shuffles the bodies once,
+reduced to one per address in each input partition. A job that needs some pages shuffles no body: it
+chooses the fetches from narrow columns and parses them where they are scanned.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,19 +11,25 @@ from pyspark.sql import functions as F
 from rosterloom.functions.charsets import decoded_page
 from rosterloom.functions.logs import fetch_failed
 from rosterloom.functions.markup import text_and_links, visible_text
+from rosterloom.functions.text import fold
 from rosterloom.functions.urls import (
     Address,
+    has_own_path,
     is_valid_authority,
     resolve,
     split_address,
     without_dot_segments,
 )
-from rosterloom.primitives.keyed import evaluated_once, last_per_key, lookup
+from rosterloom.primitives.keyed import evaluated_once, last_per_key, lookup, prefilter
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
-# The most address hashes, of 8 bytes each, that are sent to every executor.
-MAX_BROADCAST_URLS = 1_000_000
+# The columns in which a parsed page holds its links.
+LINK_COLUMNS = ("links", "shared_text")
+
+# The filter of wanted pages that every executor gets has a cell of 8 bytes for at most this many.
+# More pages share cells, which lets some unwanted ones through to the parser.
+MAX_BROADCAST_URLS = 4_000_000
 
 
 def fetch_bodies(fetches: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def decode_pages(responses: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame, with_links: bool = False) -> DataFrame:
-    """Replace ``html`` by ``text``, ``text_chars`` and, if asked for, ``links``."""
+    """Replace ``html`` by ``text``, ``text_chars`` and, if asked for, the ``LINK_COLUMNS``."""
     if with_links:
         content = evaluated_once(text_and_links("html"))
     else:
@@ -58,18 +65,26 @@ def current_pages(fetches: DataFrame, with_links: bool = False) -> DataFrame:
     return parse_pages(latest_fetches(fetches).filter("ok").drop("ok"), with_links)
 
 
+def latest_outcomes(fetches: DataFrame) -> DataFrame:
+    """Each ``url`` with the ``fetch_id`` of its latest fetch and whether that is ``ok``. Reads no body."""
+    return last_per_key(fetch_bodies(fetches).drop("html"), ["url"], FETCH_ORDER).drop("fetched_at")
+
+
+def roughly_matching(fetches: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The fetches whose ``key`` is in ``wanted`` and a few others, filtered as they are scanned."""
+    return prefilter(fetches, wanted, key, MAX_BROADCAST_URLS)
+
+
 def look_up_pages(rows: DataFrame, fetches: DataFrame, with_links: bool = False) -> DataFrame:
-    """Add to each row the parsed latest fetch of its ``url``; ``ok`` is null if there is none.
+    """Add to each row the latest fetch of its ``url``, parsed if it is ``ok``, which is null without one.
 
-    A page is parsed once, however many rows want it. When the rows are few, as in an incremental
-    run, the log is filtered while it is scanned, so that only their pages are shuffled.
+    A page is parsed once, however many rows want it.
     """
-    if rows.count() <= MAX_BROADCAST_URLS:
-        hashes = F.broadcast(rows.select(F.xxhash64("url").alias("_hash")))
-        pages = latest_fetches(fetches.join(hashes, F.xxhash64("url") == F.col("_hash"), "left_semi"))
-    else:
-        pages = latest_fetches(fetches).join(rows.select("url").distinct(), "url", "left_semi")
-    return lookup(rows, parse_pages(pages, with_links), "url")
+    found = lookup(rows, latest_outcomes(fetches), "url")
+    bodies = roughly_matching(fetches.select("fetch_id", "html"), found.filter("ok"), "fetch_id")
+    pages = parse_pages(bodies, with_links).withColumnRenamed("fetch_id", "_page").dropDuplicates(["_page"])
+    wanting = found.withColumn("_page", F.when(F.col("ok"), F.col("fetch_id")))
+    return lookup(wanting, pages, "_page").drop("_page")
 
 
 def lookup_outcome(found: Column | str) -> Column:
@@ -79,9 +94,11 @@ def lookup_outcome(found: Column | str) -> Column:
 
 def explode_links(pages: DataFrame) -> DataFrame:
     """One row per link in place of ``links``: ``link_no``, from 1, ``href`` and ``anchor``."""
-    others = [name for name in pages.columns if name != "links"]
-    links = pages.select(*others, F.posexplode("links").alias("_index", "_link"))
-    return links.select(*others, (F.col("_index") + 1).alias("link_no"), "_link.*")
+    others = [name for name in pages.columns if name not in LINK_COLUMNS]
+    links = pages.select("*", F.posexplode("links").alias("_index", "_link"))
+    shared = F.substring("shared_text", F.col("_link.at") + 1, F.col("_link.size")).cast("string")
+    anchor = F.coalesce("_link.anchor", fold(shared)).alias("anchor")
+    return links.select(*others, (F.col("_index") + 1).alias("link_no"), "_link.href", anchor)
 
 
 def resolved_links(pages: DataFrame, base: str = "url") -> DataFrame:
@@ -90,7 +107,7 @@ def resolved_links(pages: DataFrame, base: str = "url") -> DataFrame:
     All three are null for a link that cannot be resolved.
     """
     links = explode_links(pages.withColumn("_base", split_address(base)))
-    joined = resolve(Address.of("_base"), Address.of("_href"))
+    page, link, merged = Address.of("_base"), Address.of("_href"), Address.of("_target").path
     target = Address.of("_target")._replace(path=F.col("_path"))
     has_parameters = F.lower(target.scheme).isin("http:", "https:") & target.path.contains(";")
     path = F.when(has_parameters, F.regexp_replace(target.path, r";[^/]*+\z", ""))
@@ -101,8 +118,8 @@ def resolved_links(pages: DataFrame, base: str = "url") -> DataFrame:
     )
     return (
         links.withColumn("_href", split_address("href"))
-        .withColumn("_target", F.array(*joined))
-        .withColumn("_path", without_dot_segments(Address.of("_target").path))
+        .withColumn("_target", F.array(*resolve(page, link)))
+        .withColumn("_path", F.when(has_own_path(page, link), without_dot_segments(merged)).otherwise(merged))
         .select(*links.columns, evaluated_once(F.when(is_valid_authority(target.authority), parts)))
         .drop("_base")
     )
@@ -110,5 +127,5 @@ def resolved_links(pages: DataFrame, base: str = "url") -> DataFrame:
 
 def link_table(fetches: DataFrame) -> DataFrame:
     """The links of all current pages that resolve."""
-    pages = current_pages(fetches, with_links=True).select("url", "links")
+    pages = current_pages(fetches, with_links=True).select("url", *LINK_COLUMNS)
     return resolved_links(pages).filter(F.col("target").isNotNull())

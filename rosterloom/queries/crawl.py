@@ -19,7 +19,7 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link outside menus and footers, in document order, with its anchor text."""
     current = pages.current_pages(Dataset(spark, data_dir).table("page_fetches"), with_links=True)
-    return pages.explode_links(current.select("url", "links"))
+    return pages.explode_links(current.select("url", *pages.LINK_COLUMNS))
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,12 @@ def prompt_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.select("website", "slot", "target", "section_chars", "chars_read")
 
 
+def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link keyword, the links that the crawl followed and how many led to a kept page."""
+    crawl, homes = _crawl_and_homes(spark, data_dir)
+    return crawl.keyword_yield(homes)
+
+
 def _crawl_and_homes(spark: SparkSession, data_dir: str) -> tuple[StoredCrawl, DataFrame]:
     work = Workspace(spark, data_dir)
     crawl = work.crawl()

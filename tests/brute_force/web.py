@@ -153,7 +153,7 @@ def visit(data_dir, website):
         decision = decide(website, site.size, href, anchor, parts, blocked)
         target = parts and parts[0]
         site.links.append(
-            SimpleNamespace(number=number, target=target, anchor=anchor, decision=decision)
+            SimpleNamespace(number=number, href=href, target=target, anchor=anchor, decision=decision)
         )
     request_rounds(data_dir, site)
     site.sections = [
@@ -231,6 +231,21 @@ def crawl_in_rounds(data_dir):
     return [(site.website, *request) for site in sites(data_dir) for request in site.requests]
 
 
+def keyword_yield(data_dir):
+    tallies = {word: Counter() for word in "research publication project lab group pesquisa projeto".split()}
+    for site in sites(data_dir):
+        outcomes = {number: outcome for number, _, _, outcome in site.requests}
+        for link in (link for link in site.links if link.decision == "keyword"):
+            found = [word for word in tallies if word in link.anchor or word in link.href.lower()]
+            outcome = outcomes.get(link.number)
+            for word in found:
+                tallies[word].update({"all": 1, outcome: 1, "sole": outcome == "kept" and len(found) == 1})
+    for word, tally in tallies.items():
+        split = [tally[outcome] for outcome in ("kept", "thin", "failed", "missing")]
+        rate = tally["kept"] / sum(split) if sum(split) else None
+        yield word, tally["all"], sum(split), *split, int(tally["sole"]), rate
+
+
 def extraction_audit(data_dir):
     rows = Counter(row.website for row in table(data_dir, "roster"))
     for website, content, _ in crawl_sites(data_dir):

@@ -5,11 +5,14 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rosterloom.functions.charsets import decode_body
 from rosterloom.functions.markup import normalize_white_space, read_page
 from rosterloom.operators.pages import decode_pages, parse_pages
+from rosterloom.queries import crawl
 from tests.brute_force import web
+from tests.datasets import at, write_dataset
 from tests.helpers import frame, rows_of
 
 PIECES = [
@@ -21,12 +24,20 @@ PIECES = [
 ]
 
 
+def text_and_anchors(html):
+    text, links, shared = read_page(html)
+    return text, [
+        (href, shared[start : start + size].decode().strip().lower() if anchor is None else anchor)
+        for href, anchor, start, size in links
+    ]
+
+
 @settings(max_examples=2000, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_pages_read_as_a_tree_built_by_the_standard_parser(html):
     text, links = web.read_page(html)
-    assert read_page(html) == (text, links)
-    assert read_page(html, with_links=False) == (text, [])
+    assert text_and_anchors(html) == (text, links)
+    assert read_page(html, with_links=False) == (text, [], b"")
 
 
 @pytest.mark.parametrize(
@@ -48,7 +59,27 @@ def test_visible_text(html, text):
 
 def test_anchor_text_joins_its_runs_and_skips_hidden_ones():
     html = '<li><a href=" x">My<b>Lab</b><nav>menu</nav> </li>after'
-    assert read_page(html)[1] == [(" x", "mylab")]
+    assert text_and_anchors(html)[1] == [(" x", "mylab")]
+
+
+def test_a_page_of_unclosed_links_fails_no_job(spark, tmp_path):
+    def dataset(name, links):
+        page = {"fetch_id": 1, "url": "http://a/", "fetched_at": at(), "html": "<a href=x>Wörd " * links}
+        row = {"row_id": 1, "website": "http://a/"}
+        return write_dataset(tmp_path / name, page_fetches=[page], roster=[row])
+
+    hostile = dataset("hostile", 30_000)
+    assert rows_of(crawl.resolve_links(spark, hostile), "target") == [("http://a/x",)] * 30_000
+    assert rows_of(crawl.link_decisions(spark, hostile), "decision") == [("long_page",)] * 30_000
+    assert rows_of(crawl.crawl_sites(spark, hostile), F.length("content")) == [(15_000,)]
+    anchors = rows_of(crawl.page_links(spark, dataset("nested", 2000)), "link_no", "anchor")
+    assert anchors == [(n + 1, " ".join(["wörd"] * (2000 - n))) for n in range(2000)]
+
+
+def test_a_link_without_a_path_keeps_the_dots_of_its_page(spark, tmp_path):
+    page = {"fetch_id": 1, "url": "http://a/b/../c", "fetched_at": at(), "html": "<a href=?q></a><a href=d>"}
+    links = crawl.resolve_links(spark, write_dataset(tmp_path, page_fetches=[page]))
+    assert rows_of(links, "target") == [("http://a/b/../c?q",), ("http://a/d",)]
 
 
 def test_white_space_breaks_at_line_ends_and_double_spaces_only():
@@ -72,6 +103,10 @@ def test_endless_broken_markup_takes_linear_time(piece):
         ("ação 研", "utf-8", "text/html; charset=koi8-r", "bytes"),
         ("ação 研", "utf-8-sig", "text/html; charset=latin-1", "bom"),
         ("ação 研", "utf-16", "text/html; charset=utf-8", "bom"),
+        ("ação 研", "utf-32", None, "bom"),
+        *(("<p>ação 研", f"utf-{bits}-{order}", None, "bytes") for bits in (16, 32) for order in ("le", "be")),
+        ("<p>plain", "utf-16-le", "text/html; charset=utf-8", "bytes"),
+        ("“JOSÉ” e ação", "cp1252", None, "fallback"),
         ("plain", "utf-16-le", "text/html; charset=UTF-16LE", "header"),
         ("“ação”", "cp1252", "text/html; charset=utf-8", "fallback"),
         ("“ação”", "cp1252", "text/html; charset=ISO-8859-1", "fallback"),
@@ -89,6 +124,7 @@ def test_bytes_decode_to_the_text_they_were_made_from(text, charset, content_typ
 
 def test_mixed_character_sets_are_decoded_run_by_run():
     assert decode_body("ação ".encode() + "ação".encode("cp1252"))[:2] == ("ação ação", "utf-8+cp1252")
+    assert decode_body("ação ".encode("cp1252") * 50 + "研".encode())[0] == "ação " * 50 + "研"
 
 
 @given(st.binary(), st.sampled_from([None, "charset=utf-7", "charset=utf-16", "charset=gb18030"]))
