@@ -3,8 +3,9 @@
 Two such names have a common form once at most two characters are deleted from each. Joining on
 those forms is exact, and only near-identical names meet, however common a first or last name is.
 
-The number of forms grows with the square of a name's length, so unusually long names are matched
-by thirds instead: two edits leave one third of a name intact, at most two places from where it was.
+The number of forms grows with the square of a name's length, so unusually long names are first
+grouped by thirds: two edits leave one third of a name intact, at most two places from where it was.
+A few names that share a third are compared directly, and more are split by their forms after all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from rosterloom.operators.duplicates import with_comparable_names
 from rosterloom.primitives.keyed import lookup
 from rosterloom.primitives.scratch import materialize
+from rosterloom.primitives.settings import shuffle_partitions
 
 MAX_DISTANCE = 2
-# Longer than any real name. Thirds are cheaper, but all names that share one would be compared.
+# Longer than any real name.
 LONG_NAME_CHARS = 96
+MAX_NAMES_PER_THIRD = 16
 
 
 def similar_names(master: DataFrame) -> DataFrame:
@@ -42,18 +45,27 @@ def similar_names(master: DataFrame) -> DataFrame:
 
 def _candidate_pairs(names: DataFrame) -> DataFrame:
     """The ids of the names that share a form. Only two numbers per form are shuffled."""
-    short = names.filter(F.length("name") < LONG_NAME_CHARS + MAX_DISTANCE)
     long = names.filter(F.length("name") >= LONG_NAME_CHARS)
+    thirds = _signatures(_thirds(long))
+    thirds = materialize(lookup(thirds, thirds.groupBy("signature").count(), "signature"))
+    is_crowded = F.col("count") > MAX_NAMES_PER_THIRD
+    is_short = F.length("name") < LONG_NAME_CHARS + MAX_DISTANCE
+    crowded = long.filter(~is_short).join(thirds.filter(is_crowded), "id", "left_semi")
     # A name has some hundred forms, so tasks sized by the bytes of the names would be far too large.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forms = _deletion_forms(short.repartition(tasks, "id")).unionByName(_thirds(long))
-    signed = forms.select(F.xxhash64("university", "form"), "id")
+    tasks = shuffle_partitions(names.sparkSession)
+    spread = names.filter(is_short).unionByName(crowded).repartition(tasks, "id")
+    signed = _signatures(_deletion_forms(spread)).unionByName(thirds.filter(~is_crowded).drop("count"))
     # The planner cannot see how many forms a name has, and would broadcast them.
     others = signed.toDF("signature", "id_b").hint("merge")
     matches = signed.toDF("signature", "id_a").join(others, "signature")
     return matches.filter(F.col("id_a") < F.col("id_b")).drop("signature").distinct()
 
 
+def _signatures(forms: DataFrame) -> DataFrame:
+    """Each name's distinct forms, hashed. A repetitive name yields the same form in many ways."""
+    return forms.select(F.xxhash64("university", "form").alias("signature"), "id").distinct()
+
+
 def _deletion_forms(names: DataFrame) -> DataFrame:
     """Each name without the characters at two places; a place past its end deletes nothing."""
     end = F.length("name") + 1
