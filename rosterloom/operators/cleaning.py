@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.labels import is_hand_label
 from rosterloom.functions.text import fold
-from rosterloom.operators.batches import explode_records, readable
+from rosterloom.operators.batches import explode_records
 from rosterloom.operators.csv_text import cell_value, render_file
 
 LABEL_HEADER = "fit"
@@ -16,7 +16,7 @@ REPORT_HEADER = "analise_llm"
 
 
 def clean_files(files: DataFrame) -> DataFrame:
-    """The readable legacy files with cleaned ``records``, and counts of what changed in each."""
+    """Parsed legacy files with cleaned ``records``, and counts of what changed in each."""
 
     def count_records(condition) -> Column:
         return F.size(F.filter("records", condition)).cast("bigint")
@@ -36,7 +36,7 @@ def clean_files(files: DataFrame) -> DataFrame:
 
         return F.transform(cells, cleaned_cell)
 
-    counted = _locate_columns(readable(files)).withColumns(
+    counted = _locate_columns(files).withColumns(
         {
             "label_header": F.get("header", "label_at"),
             "labels_before": count_records(lambda cells: _label(cells).isNotNull()),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.operators import cleaning, consolidation
-from rosterloom.operators.batches import audit_files, new_records
+from rosterloom.operators.batches import audit_files, new_records, readable
 from rosterloom.operators.consolidation import FILE_ORDER
 from rosterloom.operators.csv_text import parse_files
 from rosterloom.primitives.keyed import union_all
@@ -36,17 +36,7 @@ class Batches:
 
 def read_batches(spark: SparkSession, folder: str, reports: str, kind: str | None = None) -> Batches:
     """Parse the folder's files of one kind, or all of them, and report the unreadable ones."""
-    ok = F.col("status") == "ok"
-    records = F.zeroifnull(F.sum(F.when(ok, F.size("records"))))
-    files, counts = materialize_with(
-        parse_files(read_folder(spark, folder, kind)), F.struct(F.count("*"), F.count_if(ok), records)
-    )
-    batches = Batches(files, *counts)
-    log.info("Found %d %s files in %s", batches.files_found, kind or "batch", folder)
-    if skipped := batches.files_found - batches.files_readable:
-        log.warning("Skipping %d unreadable files", skipped)
-        _report_unreadable(files, reports)
-    return batches
+    return _stored(parse_files(read_folder(spark, folder, kind)), folder, reports)
 
 
 def audit(files: DataFrame, reports: str) -> DataFrame:
@@ -56,13 +46,17 @@ def audit(files: DataFrame, reports: str) -> DataFrame:
     return audited
 
 
-def clean(spark: SparkSession, folder: str, reports: str) -> DataFrame:
+def clean(spark: SparkSession, folder: str, reports: str, keep_records: bool = False) -> DataFrame:
     """Clear hand-entered labels from the legacy files, rewriting only the files that lose one.
 
-    Returns the cleaned files with their counts.
+    Returns the cleaned files with their counts. Those that did not change come without their
+    ``records``, which are then never stored, unless ``keep_records`` is set.
     """
-    legacy = read_batches(spark, folder, reports, "legacy")
-    cleaned, removed = materialize_with(cleaning.clean_files(legacy.files), F.sum("labels_removed"))
+    files = cleaning.clean_files(parse_files(read_folder(spark, folder, "legacy")))
+    if not keep_records:
+        files = files.withColumn("records", F.when(F.col("labels_removed") > 0, F.col("records")))
+    cleaned = readable(_stored(files, folder, reports).files)
+    removed = cleaned.agg(F.sum("labels_removed")).first()[0]
     if removed:
         write_files(cleaning.changed_texts(cleaned), folder)
     write_output(cleaning.cleaning_counts(cleaned), reports, "labels_removed")
@@ -104,13 +98,26 @@ def ingest(master: Master, folder: str, reports: str) -> int:
 
 def rebuild(master: Master, folder: str, reports: str) -> None:
     """Replace the master by what cleaning, migrating and ingesting the folder gives, in one write."""
-    migrated = materialize(consolidation.migrated_records(clean(master.spark, folder, reports)))
+    cleaned = clean(master.spark, folder, reports, keep_records=True)
+    migrated = materialize(consolidation.migrated_records(cleaned))
     new = read_batches(master.spark, folder, reports, "new")
     added = consolidation.unseen_records(new_records(new.files), migrated)
     steps = (rows.withColumn("step", F.lit(step)) for step, rows in enumerate((migrated, added)))
     master.replace(number_rows(union_all(steps), ["step", *FILE_ORDER], "row_id").drop("step"))
 
 
+def _stored(parsed: DataFrame, folder: str, reports: str) -> Batches:
+    ok = F.col("status") == "ok"
+    records = F.zeroifnull(F.sum(F.when(ok, F.array_size("records"))))
+    files, counts = materialize_with(parsed, F.struct(F.count("*"), F.count_if(ok), records))
+    batches = Batches(files, *counts)
+    log.info("Found %d files to read in %s", batches.files_found, folder)
+    if skipped := batches.files_found - batches.files_readable:
+        log.warning("Skipping %d unreadable files", skipped)
+        _report_unreadable(files, reports)
+    return batches
+
+
 def _report_unreadable(files: DataFrame, reports: str) -> None:
     unreadable = files.filter(F.col("status") != "ok")
     write_output(unreadable.select("file_name", F.col("status").alias("reason")), reports, "unreadable_files")

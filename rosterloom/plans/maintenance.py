@@ -8,7 +8,7 @@ from rosterloom.functions.labels import is_hand_label
 from rosterloom.operators.cleaning import clear_hand_labels, without_results
 from rosterloom.operators.fetch_log import stale_reports
 from rosterloom.operators.results import updated_rows
-from rosterloom.primitives.outputs import replacing_writer, write_output
+from rosterloom.primitives.outputs import replace_table, write_output
 from rosterloom.sources.keyed_table import Master
 
 log = logging.getLogger(__name__)
@@ -17,12 +17,11 @@ log = logging.getLogger(__name__)
 def reset(master: Master, backup_path: str) -> DataFrame:
     """Back up the master in place of any older backup, then make every row pending.
 
-    The new master is made from the stored backup, so it cannot exist without a complete one.
-    Returns the backup.
+    The older backup stays until the new one is complete. The new master is made from the stored
+    backup, so it cannot exist without one. Returns the backup; an empty master needs none.
     """
     rows = master.read()
-    replacing_writer(rows, backup_path).parquet(backup_path)
-    backup = master.spark.read.schema(rows.schema).parquet(backup_path)
+    backup = rows if rows.isEmpty() else replace_table(rows, backup_path)
     master.replace(without_results(backup))
     log.info("Reset %d rows; the backup is at %s", backup.count(), backup_path)
     return backup

@@ -58,7 +58,8 @@ def clean_legacy_files(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels and reports that cleaning would clear in each legacy file."""
-    return cleaning.cleaning_counts(cleaning.clean_files(_parsed(spark, data_dir, "legacy")))
+    files = batches.readable(_parsed(spark, data_dir, "legacy"))
+    return cleaning.cleaning_counts(cleaning.clean_files(files))
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

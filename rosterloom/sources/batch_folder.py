@@ -1,79 +1,79 @@
 """A folder of CSV batch files as a table of ``file_name``, ``modified_at`` and ``csv_text``."""
 
-import re
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from rosterloom.errors import RosterError
 from rosterloom.operators.batches import NAME_PATTERNS
-from rosterloom.primitives.filesystem import SharedPath
+from rosterloom.primitives.filesystem import SharedPath, TaskFolder
+from rosterloom.primitives.keyed import union_all
 from rosterloom.sources.dataset import file_stream_reader
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_TASK = 64 << 20
 _OPENING_BYTES = 64 << 10
-_STAGED = ".unfinished"
+_HIDDEN = ("_", ".")
 
 
 def read_folder(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    """The files of one kind, or all of them, without those in subfolders. No match gives no rows."""
+    """The files of one kind, or all of them, without those in subfolders. No match gives no rows.
+
+    Spark's scan passes over empty and hidden files, and cannot open a name with a colon. Those are
+    found from the scan's own listing and added, without their time.
+    """
     location = SharedPath(spark, folder)
     if not location.is_folder():
         raise RosterError(f"No data folder at {folder}.")
-    pattern = NAME_PATTERNS[kind] if kind else "*"
-    system, root = _arrow_file_system(location.qualified())
-    entries = system.get_file_info(pyarrow.fs.FileSelector(root))
-    listing = [file for file in entries if file.is_file and fnmatchcase(file.base_name, pattern)]
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=NAME_PATTERNS[kind] if kind else "*")
+    scanned = _as_files(scan.filter(~_has_colon()))
+    listing, weight = _listing(scan)
+    hidden = [] if kind else location.file_names(f"[{''.join(_HIDDEN)}]*")
+    hidden = spark.range(1, numPartitions=1).select(F.explode(F.lit(hidden).cast("array<string>")))
+    others = listing.join(scanned, "file_name", "left_anti").union(hidden)
+    files = union_all([scanned, _read_in_tasks(others, location.qualified())])
     # Spark reckons with 4 MB for opening a file, which would make a task of every few batches.
-    weight = sum(file.size + _OPENING_BYTES for file in listing)
-    tasks = max(spark.sparkContext.defaultParallelism, weight // _BYTES_PER_TASK)
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    files = _as_files(scan.filter(~F.col("_metadata.file_name").contains(":")))
-    if unscanned := list(filter(_escapes_scan, listing)):
-        files = files.unionByName(_read_in_tasks(spark, location.qualified(), unscanned))
-    return files.coalesce(tasks)
+    return files.coalesce(max(spark.sparkContext.defaultParallelism, weight // _BYTES_PER_TASK))
 
 
 def watch_folder(
     spark: SparkSession, folder: str, kind: str = "new", files_per_batch: int | None = None
 ) -> DataFrame:
     """The files of one kind as a stream that delivers each file when it appears."""
-    reader = file_stream_reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
-    return _as_files(reader.option("pathGlobFilter", NAME_PATTERNS[kind]).load(folder))
+    reader = file_stream_reader(spark, _BINARY_FILE, files_per_batch)
+    scan = reader.load(folder, "binaryFile", pathGlobFilter=NAME_PATTERNS[kind])
+    others = _read_in_tasks(_as_files(scan.filter(_has_colon())), SharedPath(spark, folder).qualified())
+    return _as_files(scan.filter(~_has_colon())).unionByName(others)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``csv_text`` under its ``file_name``, from the executors.
 
-    A file is written under a hidden name and then moved into place. So readers see the old or the
-    new text but never a part, and a repeated task does no harm.
+    Readers see a file's old or new text but never a part, and a repeated task does no harm.
     """
-    target = SharedPath(files.sparkSession, folder)
-    target.make_folder()
-    location = target.qualified()
+    spark, staging = files.sparkSession, f".unfinished-{uuid4().hex}"
+    location = SharedPath(spark, folder).qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _arrow_file_system(location)
+        target = TaskFolder(location)
         for batch in batches:
             for name, text in zip(*batch.to_pydict().values()):
                 if "/" in name or name in ("", ".", ".."):
                     raise ValueError(f"Not a plain file name: {name!r}")
-                staged = f"{root}/.{uuid4().hex}{_STAGED}"
-                with system.open_output_stream(staged) as stream:
-                    stream.write(text.encode())
-                system.move(staged, f"{root}/{name}")
+                target.write(name, text.encode(), staging)
             yield batch.select(["file_name"])
 
-    written = files.select("file_name", "csv_text").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    staged = SharedPath(spark, f"{folder}/{staging}")
+    staged.make_folder()
+    try:
+        written = files.select("file_name", "csv_text").mapInArrow(write, "file_name string")
+        written.write.format("noop").mode("append").save()
+    finally:
+        staged.remove()
 
 
 def _as_files(scan: DataFrame) -> DataFrame:
@@ -84,31 +84,29 @@ def _as_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def _escapes_scan(file: pyarrow.fs.FileInfo) -> bool:
-    """Spark's scans pass over empty and hidden files, and cannot open a name with a colon."""
-    name = file.base_name
-    return (file.size == 0 or name.startswith(("_", ".")) or ":" in name) and not name.endswith(_STAGED)
+def _has_colon() -> Column:
+    return F.col("_metadata.file_name").contains(":")
+
+
+def _listing(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The names that a scan has listed, as a table made in the JVM, and the cost of reading them."""
+    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
+    wrapped = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(wrapped, encoder).toDF(), spark)
+    name = F.url_decode(F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B")))
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return uris.select(name.alias("file_name")), size + len(paths) * _OPENING_BYTES
 
 
-def _read_in_tasks(spark: SparkSession, location: str, files: list[pyarrow.fs.FileInfo]) -> DataFrame:
+def _read_in_tasks(files: DataFrame, location: str) -> DataFrame:
+    """Add the ``csv_text`` of files that the scan left out. Those with a plain name are empty."""
+
     @F.arrow_udf(BinaryType())
     def content(names: pa.Array) -> pa.Array:
-        system, root = _arrow_file_system(location)
-        contents = []
-        for name in names.to_pylist():
-            with system.open_input_file(f"{root}/{name}") as stream:
-                contents.append(stream.read())
-        return pa.array(contents, pa.binary())
-
-    columns = {
-        "file_name": [file.base_name for file in files],
-        "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-    }
-    listed = spark.createDataFrame(pa.table(columns))
-    return listed.withColumn("csv_text", content("file_name").cast("string"))
-
-
-def _arrow_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if location.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
+        def read(name: str) -> bytes:
+            return TaskFolder(location).read(name) if ":" in name or name.startswith(_HIDDEN) else b""
+
+        return pa.array(map(read, names.to_pylist()), pa.binary())
+
+    return files.withColumn("csv_text", content("file_name").cast("string"))

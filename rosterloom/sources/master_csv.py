@@ -10,7 +10,6 @@ from rosterloom.primitives.ordering import number_rows
 from rosterloom.primitives.outputs import replacing_writer
 from rosterloom.primitives.scratch import materialize
 from rosterloom.schemas import FIELDS
-from rosterloom.sources.dataset import collect_settings
 
 # Spark's defaults would trim values and escape quotes with a backslash.
 _DIALECT = {
@@ -30,7 +29,7 @@ def write_master_csv(rows: DataFrame, path: str) -> None:
     columns = [F.col("row_id")] if "row_id" in rows.columns else []
     columns += [F.col(name).alias(name.capitalize()) for name in FIELDS if name in rows.columns]
     if "extras" in rows.columns:
-        headers = collect_settings(rows.select(F.explode(F.map_keys("extras")).alias("header")).distinct())
+        headers = rows.select(F.explode(F.map_keys("extras"))).distinct().collect()
         columns += [F.col("extras")[header].alias(header) for (header,) in sorted(headers)]
     replacing_writer(rows.select(columns), path).csv(path, **_DIALECT)
 

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rosterloom.errors import MissingMasterError
 from rosterloom.operators import duplicates, facets
@@ -9,9 +10,9 @@ from rosterloom.operators.selections import Selection, listing
 from rosterloom.plans import batch_files, maintenance
 from rosterloom.sources.batch_folder import read_folder, write_files
 from rosterloom.sources.keyed_table import Master
-from rosterloom.sources.master_csv import read_master_csv
+from rosterloom.sources.master_csv import read_master_csv, write_master_csv
 from tests.datasets import at
-from tests.helpers import frame, rows_of, table_frame
+from tests.helpers import frame, rows_of, table_frame, written_tables
 
 FILES = {
     "professores_data1.csv": (
@@ -133,6 +134,30 @@ def test_reset_keeps_one_backup_and_voids_older_results(spark, tmp_path, master)
     assert rows_of(master.read(), "fit", "justificativa") == [(None, None)]
 
 
+def test_a_failed_reset_keeps_the_older_backup(spark, tmp_path, master):
+    backup = str(tmp_path / "backup")
+    master.replace(table_frame(spark, "roster", [{"row_id": 1, "fit": "Fit Alto"}]))
+    failing = master.read().withColumn("email", F.raise_error("disk full").cast("string"))
+    maintenance.reset(master, backup)
+    with pytest.raises(PySparkException, match="disk full"):
+        maintenance.reset(Master(spark, str(tmp_path / "other"), seed=failing), backup)
+    assert rows_of(spark.read.parquet(backup), "fit") == [("Fit Alto",)]
+
+
+def test_any_number_of_extra_headers_is_exported(spark, tmp_path):
+    rows = spark.range(1001).selectExpr("id AS row_id", "map(concat('H', id), 'v') AS extras")
+    write_master_csv(rows.coalesce(1), str(tmp_path))
+    header, *records = next(tmp_path.glob("part-*")).read_text().splitlines()
+    assert len(header.split(",")) == 1002 and [record.count("v") for record in records] == [1] * 1001
+
+
+def test_cleaning_stores_the_records_once_and_only_those_that_change(spark, tmp_path, folder):
+    with written_tables() as written:
+        cleaned = batch_files.clean(spark, str(folder), str(tmp_path))
+    assert sum("records" in table.columns for tables in written.values() for table in tables) == 1
+    assert rows_of(cleaned.dropna(subset="records"), "file_name") == [("professores_data1.csv",)]
+
+
 def test_reopening_writes_nothing_without_a_hand_label(spark, master):
     master.replace(table_frame(spark, "roster", [{"row_id": 1, "justificativa": "orphan"}]))
     versions = master.versions()
