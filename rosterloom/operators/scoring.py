@@ -41,11 +41,14 @@ class Profile:
 class Scorer(Protocol):
     """Whatever answers prompts for an enrichment run."""
 
-    sites_per_wave: int | None
-    """How many sites to score between two saves of the master; None for all at once."""
+    def paid_verdicts(self, sites: DataFrame) -> DataFrame | None:
+        """The ``answered_verdicts`` from this scorer's earlier runs, if it keeps a log of its own."""
 
-    def score(self, requests: DataFrame) -> DataFrame:
-        """The ``fallback_verdicts`` for requests with a ``website``, ``prompt`` and ``position``."""
+    def score(self, requests: DataFrame, stop_at_quota: bool = False) -> DataFrame:
+        """The ``fallback_verdicts`` for requests with a ``website``, ``prompt`` and ``position``.
+
+        With ``stop_at_quota``, those after the first that meets a quota error may be left out.
+        """
 
 
 @dataclass(frozen=True)
@@ -54,9 +57,11 @@ class RecordedScorer:
 
     calls: DataFrame
     models: DataFrame
-    sites_per_wave: int | None = None
 
-    def score(self, requests: DataFrame) -> DataFrame:
+    def paid_verdicts(self, sites: DataFrame) -> None:
+        return None
+
+    def score(self, requests: DataFrame, stop_at_quota: bool = False) -> DataFrame:
         verdicts = fallback_verdicts(self.calls, self.models)
         return verdicts.join(requests.select("website"), "website", "left_semi")
 
@@ -92,6 +97,19 @@ def held_back_verdicts(site_texts: DataFrame) -> DataFrame:
     return held_back.withColumn("verdict", verdict).select("website", "verdict.*")
 
 
+def latest_answers(calls: DataFrame) -> DataFrame:
+    """Per website, the ``called_at``, ``call_id`` and ``response`` of its latest answer by any model."""
+    answers = calls.filter(is_answer()).select("website", *CALL_ORDER, "response")
+    return last_per_key(answers, ["website"], CALL_ORDER)
+
+
+def answered_verdicts(sites: DataFrame, calls: DataFrame) -> DataFrame:
+    """The verdicts of the sites that have an answer from after their ``saved_at``, if they have one."""
+    answered = sites.join(latest_answers(calls), "website").filter("saved_at IS NULL OR saved_at < called_at")
+    verdict = _verdict("ok", grade_of("response"), F.col("response"))
+    return answered.withColumn("verdict", verdict).select("website", "verdict.*")
+
+
 def fallback_verdicts(calls: DataFrame, models: DataFrame) -> DataFrame:
     """Per website, the outcome of trying the models' latest replies in fallback order.
 

@@ -12,6 +12,9 @@ from rosterloom.primitives.keyed import first_per_key, union_all
 from rosterloom.primitives.ordering import number_rows
 from rosterloom.schemas import DISPLAY_FIELDS
 
+# The filters that are compiled into one scan of the master.
+SELECTIONS_PER_SCAN = 200
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -98,7 +101,11 @@ def _passing_rows(master: DataFrame, selections: Sequence[Selection]) -> DataFra
 
 
 def _tag_rows(master: DataFrame, conditions: dict[int, Column]) -> DataFrame:
-    """Each row once per condition it meets, in one scan and without a join."""
+    """Each row once per condition it meets, without a join. A long list is handled in parts."""
+    if len(conditions) > SELECTIONS_PER_SCAN:
+        entries, size = list(conditions.items()), SELECTIONS_PER_SCAN
+        parts = (dict(entries[first : first + size]) for first in range(0, len(entries), size))
+        return union_all(_tag_rows(master, part) for part in parts)
     if len(conditions) == 1:
         master = master.filter(*conditions.values())
     ids = F.array(*(F.when(condition, number) for number, condition in conditions.items()))

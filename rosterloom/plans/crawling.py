@@ -1,8 +1,9 @@
 """Jobs that crawl, from the stored log or the live web, and store what scoring needs."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import count
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from rosterloom.functions.labels import is_pending
 from rosterloom.functions.urls import page_url
 from rosterloom.operators.crawl import StoredCrawl, crawlable_sites, diagnose_extraction
 from rosterloom.operators.link_rules import CrawlRules
+from rosterloom.operators.pages import latest_outcomes
 from rosterloom.operators.scoring import Profile, prompts_per_profile
 from rosterloom.primitives.outputs import write_output
-from rosterloom.primitives.scratch import materialize, materialize_with
+from rosterloom.primitives.scratch import materialize, materialize_with, scratch_scope
 from rosterloom.sources.append_log import AppendLog
-from rosterloom.sources.web import Fetcher
+from rosterloom.sources.web import Fetcher, RecordedFetcher
 
 log = logging.getLogger(__name__)
 
@@ -57,41 +59,57 @@ def audit_extraction(master: DataFrame, crawl: StoredCrawl) -> DataFrame:
 class LiveCrawl:
     """Crawls the web, appending every request to ``fetch_log``.
 
-    After the home pages, each round asks for as many links as a site still lacks. From round
-    ``exact_rounds`` on that number doubles, so that one page with hundreds of dead links costs a
-    few extra requests instead of hundreds of rounds. No address is requested twice in a crawl.
+    After the home pages, each round asks for exactly as many links as a site still lacks. A page
+    whose latest logged fetch succeeded is reused unless ``refresh`` is set. Any other address is
+    requested, but only once in a run, which begins after the log entry ``run_start``.
     """
 
     fetch_log: AppendLog
-    fetcher: Fetcher = field(default_factory=Fetcher)
+    fetcher: Fetcher | RecordedFetcher = field(default_factory=Fetcher)
     blocked_domains: DataFrame | None = None
     rules: CrawlRules = CrawlRules()
-    exact_rounds: int = 2
+    refresh: bool = False
+    run_start: int | None = None
+
+    # Few rows are crawled ahead of scoring, as their requests are in vain if the quota runs out.
+    wave_rows: ClassVar[int] = 250
+
+    def for_one_run(self) -> "LiveCrawl":
+        """This crawl, with all further calls counting as one run."""
+        return self if self.run_start is not None else replace(self, run_start=self.fetch_log.last_id())
 
     def site_texts(self, sites: DataFrame) -> DataFrame:
-        """Fetch the sites afresh and assemble their texts."""
-        return self._over(self.fetch(sites)).site_texts(sites)
+        """Fetch what the log lacks for the sites, and assemble their texts."""
+        self.fetch(sites)
+        return self.stored().site_texts(sites)
 
     def fetch(self, sites: DataFrame) -> DataFrame:
-        """Fetch the pages that the sites' texts need. Returns this crawl's log entries."""
-        start = self.fetch_log.last_id()
-        homes = self._over(self._request(sites.select(page_url("website").alias("url"))))
+        """Fetch the pages that the sites' texts need. Returns this run's log entries."""
+        run = self.for_one_run()
+        with scratch_scope(sites.sparkSession):
+            run._fetch_in_rounds(sites)
+        return self.fetch_log.since(run.run_start)
+
+    def stored(self) -> StoredCrawl:
+        """A crawl over the pages that the log holds now."""
+        return StoredCrawl(self.fetch_log.read(), self.blocked_domains, self.rules)
+
+    def _fetch_in_rounds(self, sites: DataFrame) -> None:
+        self._request(sites.select(page_url("website").alias("url")))
+        homes = self.stored()
         queue = homes.link_queue(homes.parsed_homes(sites))
-        position = F.row_number().over(Window.partitionBy("website").orderBy("link_no"))
+        due = F.row_number().over(Window.partitionBy("website").orderBy("link_no")) <= F.col("link_budget")
         for round_no in count(1):
-            due = position <= F.col("link_budget") * 2 ** max(0, round_no - self.exact_rounds)
             queue, links = materialize_with(queue.withColumn("due", due), F.count_if("due"))
             if not links:
-                break
+                return
             log.info("Fetch round %d follows %d links", round_no, links)
-            wanted = queue.filter("due").select("url").distinct()
-            self._request(wanted.join(self.fetch_log.since(start), "url", "left_anti"))
-            queue = self._still_queued(queue, self.fetch_log.since(start))
-        return self.fetch_log.since(start)
+            self._request(queue.filter("due"))
+            queue = self._still_queued(queue)
 
-    def _still_queued(self, queue: DataFrame, fetched: DataFrame) -> DataFrame:
+    def _still_queued(self, queue: DataFrame) -> DataFrame:
         """The links not yet due, for sites whose budget the due ones did not fill."""
-        probed = self._over(fetched).probe(queue.filter("due"))
+        probed = self.stored().probe(queue.filter("due"))
         kept = probed.filter(F.col("outcome") == "kept").groupBy("website").count()
         return (
             queue.filter(~F.col("due"))
@@ -101,8 +119,8 @@ class LiveCrawl:
             .drop("count")
         )
 
-    def _request(self, urls: DataFrame) -> DataFrame:
-        return self.fetch_log.append(self.fetcher.fetch(urls))
-
-    def _over(self, fetches: DataFrame) -> StoredCrawl:
-        return StoredCrawl(fetches, self.blocked_domains, self.rules)
+    def _request(self, wanted: DataFrame) -> None:
+        is_settled = (F.col("fetch_id") > self.run_start) | (F.col("ok") & F.lit(not self.refresh))
+        settled = latest_outcomes(self.fetch_log.read()).filter(is_settled)
+        urls = wanted.select("url").distinct().join(settled, "url", "left_anti")
+        self.fetch_log.append(self.fetcher.fetch(urls))

@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from rosterloom.errors import RosterError
 from rosterloom.functions.labels import is_pending
+from rosterloom.functions.urls import is_crawlable
 from rosterloom.operators.crawl import StoredCrawl, crawlable_sites
 from rosterloom.operators.outcomes import apply_verdicts, has_result
 from rosterloom.operators.scoring import Profile, Scorer, has_enough_content, held_back_verdicts
 from rosterloom.plans import batch_files, maintenance
 from rosterloom.plans.crawling import LiveCrawl
-from rosterloom.primitives.keyed import lookup, union_all
-from rosterloom.primitives.ordering import number_rows
-from rosterloom.primitives.scratch import GrowingTable, materialize, materialize_with
+from rosterloom.primitives.keyed import union_all
+from rosterloom.primitives.ordering import scan_earlier, total_of
+from rosterloom.primitives.scratch import GrowingTable, materialize
+from rosterloom.schemas import RESULT_FIELDS
 from rosterloom.sources.keyed_table import Master
 
 log = logging.getLogger(__name__)
 
+_VERDICT = ("website", "status", *RESULT_FIELDS)
+
 
 @dataclass(frozen=True)
 class Enrichment:
@@ -29,32 +33,28 @@ class Enrichment:
     A website is crawled and scored once, however many pending rows have it. Every run takes its
     work from the master as it stands, so running again continues where a stopped run left off and
     retries what failed. Each run returns the rows that were pending, with their ``status``.
+
+    Rows are crawled, scored and saved in waves, in row order. A wave has ``wave_rows`` crawlable rows,
+    by default as many as suit the crawl, or a quarter of those before it if that is more.
     """
 
     crawl: StoredCrawl | LiveCrawl
     scorer: Scorer
     profile: Profile = Profile()
+    wave_rows: int | None = None
 
     def __post_init__(self):
         if self.scorer is None:
             raise RosterError("No scorer is configured, so there is nothing to grade sites with.")
 
     def run(self, master: Master, stop_at_quota: bool = False) -> DataFrame:
-        """Handle the pending rows, saving after each of the scorer's waves, and merge the master.
+        """Handle the pending rows, and merge each wave's results into the master.
 
         A quota error defers its own website. With ``stop_at_quota`` it ends the run instead, and
         only the rows before the first one it affects get their results.
         """
-
-        def save(finished: DataFrame) -> None:
-            master.upsert(finished.drop("status"))
-
         pending = materialize(master.read().filter(is_pending()))
-        handled, saved = materialize_with(self.handle(pending, save, stop_at_quota), F.count_if(has_result()))
-        if saved:
-            save(handled.filter(has_result()))
-        log.info("Stored results for %d rows", saved)
-        return handled
+        return self.handle(pending, lambda finished: master.upsert(finished.drop("status")), stop_at_quota)
 
     def ingest_and_run(
         self, master: Master, folder: str, reports: str, stop_at_quota: bool = False
@@ -73,45 +73,52 @@ class Enrichment:
     ) -> DataFrame:
         """The pending rows with their statuses and results.
 
-        ``save`` receives the finished rows of each wave that another wave follows.
+        ``save`` receives the rows of each wave that got a result. A site that the scorer answered
+        after its rows were last saved or reset is neither crawled nor paid for again.
         """
-        sites = crawlable_sites(pending, F.min("row_id").alias("position"))
-        texts = materialize(self.crawl.site_texts(sites))
-        verdicts, stop_row = GrowingTable(pending.sparkSession), None
-        for wave, is_last in self._waves(texts):
-            latest = verdicts.add(self._verdicts(wave))
-            if stop_at_quota and (stop_row := _first_deferred_row(wave, latest)) is not None:
+        verdicts, handled = GrowingTable(pending.sparkSession), GrowingTable(pending.sparkSession)
+        paid = self.scorer.paid_verdicts(crawlable_sites(pending, F.max("saved_at").alias("saved_at")))
+        known = None if paid is None else verdicts.add(paid.select(*_VERDICT))
+        crawl = self.crawl.for_one_run()
+        for wave, later in _waves(pending, self.wave_rows or crawl.wave_rows):
+            sites = crawlable_sites(wave, F.min("row_id").alias("position"))
+            if known is not None:
+                sites = materialize(sites.join(known, "website", "left_anti"))
+            latest = verdicts.add(self._verdicts(materialize(crawl.site_texts(sites)), stop_at_quota))
+            known, stop_row = verdicts.read(), _first_deferred_row(sites, latest) if stop_at_quota else None
+            finished = handled.add(apply_verdicts(wave, known, stop_row)).filter(has_result())
+            if count := finished.count():
+                save(finished)
+            log.info("Stored results for %d rows", count)
+            if stop_row is not None:
                 log.warning("Quota ran out at row %d; the rest stays pending", stop_row)
+                handled.add(later.withColumn("status", F.lit("not_reached")))
                 break
-            if not is_last:
-                save(_finished_rows(pending, wave, latest, first_rows_only=stop_at_quota))
-        return apply_verdicts(pending, verdicts.read(), stop_row)
-
-    def _waves(self, texts: DataFrame) -> Iterator[tuple[DataFrame, bool]]:
-        """The sites in order of their first rows, in the scorer's portions, and which is last."""
-        size = self.scorer.sites_per_wave
-        if size is None or (count := texts.count()) <= size:
-            yield texts, True
-            return
-        numbered = materialize(number_rows(texts, ["position"], "turn", start=0))
-        for start in range(0, count, size):
-            yield numbered.filter(F.col("turn").between(start, start + size - 1)), start + size >= count
-
-    def _verdicts(self, wave: DataFrame) -> DataFrame:
-        requests = wave.filter(has_enough_content()).withColumn("prompt", self.profile.prompt())
-        return union_all([self.scorer.score(requests), held_back_verdicts(wave)])
-
-
-def _first_deferred_row(wave: DataFrame, verdicts: DataFrame) -> int | None:
-    deferred = wave.join(verdicts.filter(F.col("status") == "deferred"), "website")
+        return handled.read()
+
+    def _verdicts(self, texts: DataFrame, stop_at_quota: bool) -> DataFrame:
+        requests = texts.filter(has_enough_content()).withColumn("prompt", self.profile.prompt())
+        scored = self.scorer.score(requests, stop_at_quota)
+        return union_all([scored, held_back_verdicts(texts)]).select(*_VERDICT)
+
+
+def _waves(pending: DataFrame, size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each wave's rows, and the rows after it. They are stored in order, so a wave reads only its own."""
+    if (count := pending.filter(is_crawlable()).count()) <= size:
+        yield pending, pending.limit(0)
+        return
+    queue = materialize(scan_earlier(pending, [], ["row_id"], _ahead=total_of(is_crawlable())))
+    ahead, start = F.col("_ahead"), 0
+    while start <= count:
+        end = start + max(size, start // 4)
+        if end == count:
+            # The last wave also takes the rows that follow the last crawlable one.
+            end += 1
+        rest = queue.filter(ahead >= start)
+        yield rest.filter(ahead < end).drop("_ahead"), rest.filter(ahead >= end).drop("_ahead")
+        start = end
+
+
+def _first_deferred_row(sites: DataFrame, verdicts: DataFrame) -> int | None:
+    deferred = sites.join(verdicts.filter(F.col("status") == "deferred"), "website")
     return deferred.agg(F.min("position")).first()[0]
-
-
-def _finished_rows(
-    pending: DataFrame, wave: DataFrame, verdicts: DataFrame, first_rows_only: bool
-) -> DataFrame:
-    """The wave's rows with results. A site's later rows wait if a stop may yet come before them."""
-    rows = lookup(pending, wave.select("website", "position"), "website", "inner")
-    if first_rows_only:
-        rows = rows.filter(F.col("row_id") == F.col("position"))
-    return apply_verdicts(rows.drop("position"), verdicts).filter(has_result())

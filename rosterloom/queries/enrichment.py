@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterloom.functions.text import or_false
+from rosterloom.operators.backlog import worklist
+from rosterloom.operators.crawl import crawlable_sites
 from rosterloom.operators.outcomes import grade_movement, with_waiting_time
+from rosterloom.operators.pages import latest_outcomes, lookup_outcome
 from rosterloom.plans import maintenance
+from rosterloom.plans.crawling import LiveCrawl
 from rosterloom.plans.enrichment import Enrichment
 from rosterloom.queries.files import row_origin
 from rosterloom.queries.workspace import Workspace
 from rosterloom.schemas import RESULT_FIELDS
+from rosterloom.sources.append_log import AppendLog
 from rosterloom.sources.keyed_table import Master
+from rosterloom.sources.web import RecordedFetcher
 
 
 def enrich_master(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -28,6 +35,25 @@ def enrich_until_quota(spark: SparkSession, data_dir: str, work_dir: str | None
     return with_waiting_time(handled.select("row_id", "status", *RESULT_FIELDS))
 
 
+def crawl_until_quota(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Fetch pages into a store only as far as a quota-limited run gets; returns what it requested."""
+    work = Workspace(spark, data_dir, work_dir)
+    web, master = work.data.table("page_fetches"), work.master()
+    store = AppendLog(spark, work.path("fetches"), "page_fetches")
+    crawl = LiveCrawl(store, RecordedFetcher(web), work.data.table("blocked_domains")).for_one_run()
+    queue, position = worklist(master.read()), F.col("queue_position")
+    handled = Enrichment(crawl, work.scorer()).run(master, stop_at_quota=True)
+    stop = queue.join(handled.filter("status = 'quota_stop'"), "row_id").agg(F.min(position)).first()[0]
+
+    sites = crawlable_sites(queue, F.min(position).alias("queue_position"))
+    needs = crawl.stored().first_needs(sites, "queue_position")
+    requested = store.since(crawl.run_start).select("url").join(needs, "url", "left")
+    ahead = or_false(position > F.lit(stop)).alias("ahead")
+    return requested.join(latest_outcomes(web), "url", "left").select(
+        "url", position, "fetch_id", lookup_outcome("ok").alias("outcome"), ahead
+    )
+
+
 def resume_enrichment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Recover the results of stopped runs, then handle only what is unfinished or failed."""
     work = Workspace(spark, data_dir, work_dir)

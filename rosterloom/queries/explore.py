@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.operators import facets, selections, shortlists
 from rosterloom.operators.selections import Selection
-from rosterloom.sources.dataset import Dataset, collect_settings
+from rosterloom.sources.dataset import Dataset
 
 
 def explore_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,4 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _master_and_selections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Selection]]:
     data = Dataset(spark, data_dir)
     master = data.master()
-    return master, [Selection(*row) for row in collect_settings(data.table("filter_selections"))]
+    return master, [Selection(*row) for row in data.table("filter_selections").collect()]

@@ -9,7 +9,7 @@ from rosterloom.operators.crawl import StoredCrawl
 from rosterloom.operators.scoring import Profile, RecordedScorer
 from rosterloom.primitives.scratch import scratch_path
 from rosterloom.sources.batch_folder import write_files
-from rosterloom.sources.dataset import Dataset, collect_settings
+from rosterloom.sources.dataset import Dataset
 from rosterloom.sources.keyed_table import KeyedTable, Master
 
 
@@ -51,7 +51,7 @@ class Workspace:
 
     def profiles(self) -> list[Profile]:
         """The candidates, lowest id first."""
-        return [Profile(*row) for row in sorted(collect_settings(self.data.table("candidate_profiles")))]
+        return [Profile(*row) for row in sorted(self.data.table("candidate_profiles").collect())]
 
     def main_profile(self) -> Profile:
         """The candidate whom the master's labels concern: the one with the lowest id."""

@@ -1,6 +1,8 @@
 """Logs that live fetching and live scoring add to."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,10 @@ from rosterloom.schemas import TABLE_SCHEMAS
 
 @dataclass(frozen=True)
 class AppendLog:
-    """A folder of Parquet files with the columns of ``table``, the first of which is its id."""
+    """A folder of Parquet files with the columns of ``table``, the first of which is its id.
+
+    A run that ends abruptly may leave entries in a subfolder, and some of them twice.
+    """
 
     spark: SparkSession
     path: str
@@ -19,7 +24,7 @@ class AppendLog:
 
     def read(self) -> DataFrame:
         SharedPath(self.spark, self.path).make_folder()
-        return self.spark.read.schema(TABLE_SCHEMAS[self.table]).parquet(self.path)
+        return self.spark.read.schema(TABLE_SCHEMAS[self.table]).parquet(self.path, recursiveFileLookup=True)
 
     def last_id(self) -> int:
         entries = self.read()
@@ -40,3 +45,16 @@ class AppendLog:
         new_id = (F.monotonically_increasing_id() + last_id + 1).alias(id_column)
         entries.select(new_id, *columns).write.mode("append").parquet(self.path)
         return self.since(last_id)
+
+    def append_journalled(self, produce: Callable[[str, int], DataFrame]) -> DataFrame:
+        """``append`` entries that are too costly to lose with a task or with the whole job.
+
+        ``produce`` gets a new subfolder and the first free id. Its tasks write each entry there at
+        once, which makes it part of the log, and also return it. The many small files are removed
+        when the returned entries have been stored together.
+        """
+        last_id, journal = self.last_id(), SharedPath(self.spark, f"{self.path}/journal-{uuid4().hex}")
+        journal.make_folder()
+        produce(journal.qualified(), last_id + 1).write.mode("append").parquet(self.path)
+        journal.remove()
+        return self.since(last_id)

@@ -4,24 +4,26 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from numbers import Integral
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rosterloom.errors import RosterError
 from rosterloom.functions.logs import QUOTA_MARKERS
 from rosterloom.operators.backlog import PAUSE_SECONDS
-from rosterloom.operators.scoring import fallback_verdicts
+from rosterloom.operators.scoring import answered_verdicts, fallback_verdicts
+from rosterloom.primitives.filesystem import SharedPath, TaskFolder
+from rosterloom.primitives.ordering import number_rows
 from rosterloom.sources.append_log import AppendLog
-from rosterloom.sources.dataset import collect_settings
 
-_CALLS = (
-    "website string, model_name string, called_at timestamp, latency_ms int, response string, "
-    "finish_reason string, prompt_tokens int, output_tokens int, error_text string"
-)
+# Subfolders of a journal that readers of the log pass over.
+_STAGING, _STOPS = "_staging", "_stops"
 
 
 class Reply(NamedTuple):
@@ -41,9 +43,9 @@ class LiveScorer:
     """Sends prompts to the ``models`` in fallback order and appends every call to ``call_log``.
 
     ``lanes`` tasks call the service at once. They share one rate limit: together they start one
-    site per ``pause_seconds`` at most. A lane that meets a quota error makes no further call.
-    An enrichment run saves after every wave of ``sites_per_lane`` sites per lane, so by default a
-    stop or a lost executor costs only the calls that were under way.
+    site per ``pause_seconds`` at most. A lane commits a site's calls to the log before it goes on, so
+    a lost task or job costs only the calls under way. A repeated task reads them back, and a later
+    run finds the answers with ``paid_verdicts``. ``call_log`` must be a folder that executors share.
     """
 
     def __init__(
@@ -53,61 +55,51 @@ class LiveScorer:
         call_log: str,
         pause_seconds: float = PAUSE_SECONDS,
         lanes: int = 1,
-        sites_per_lane: int = 1,
     ):
         if not callable(complete):
             raise RosterError("A scorer needs a function of a model name and a prompt.")
-        ranked = sorted(collect_settings(models.select("fallback_rank", "model_name")))
-        self.sites_per_wave = lanes * sites_per_lane
+        ranked = sorted(models.select("fallback_rank", "model_name").collect())
         self.log = AppendLog(models.sparkSession, call_log, "model_calls")
         self._models = models
-        self._lane = _Lane(complete, [name for _, name in ranked], pause_seconds, lanes)
+        self._service = _Service(complete, [name for _, name in ranked], pause_seconds, lanes)
         self._run_id = time.time_ns() // 1000
 
-    def score(self, requests: DataFrame) -> DataFrame:
-        calls = (
-            requests.select("position", "website", "prompt")
-            .repartition(self._lane.lanes)
-            .sortWithinPartitions("position")
-            .mapInPandas(self._lane.work, _CALLS)
-            .withColumn("run_id", F.lit(self._run_id))
-        )
-        return fallback_verdicts(self.log.append(calls), self._models)
+    def paid_verdicts(self, sites: DataFrame) -> DataFrame:
+        return answered_verdicts(sites, self.log.read())
+
+    def score(self, requests: DataFrame, stop_at_quota: bool = False) -> DataFrame:
+        lanes, schema = self._service.lanes, self.log.read().schema
+        queue = number_rows(requests.select("position", "website", "prompt"), ["position"], "turn", start=0)
+        queue = queue.repartitionById(lanes, (F.col("turn") % lanes).cast("int")).sortWithinPartitions("turn")
+
+        def call(journal: str, first_id: int) -> DataFrame:
+            for name in (_STAGING, _STOPS):
+                SharedPath(queue.sparkSession, f"{journal}/{name}").make_folder()
+            ids = self._run_id, first_id
+            lane = _Lane(self._service, journal, to_arrow_schema(schema), *ids, stop_at_quota)
+            return queue.mapInArrow(lane.work, schema)
+
+        return fallback_verdicts(self.log.append_journalled(call), self._models)
 
 
 @dataclass(frozen=True)
-class _Lane:
-    """The part of a live scorer that runs inside a task."""
+class _Service:
+    """The models, and the pace at which they may be called."""
 
     complete: Complete
     models: Sequence[str]
     pause_seconds: float
     lanes: int
 
-    def work(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        time.sleep(self.pause_seconds * TaskContext.get().partitionId())
-        out_of_quota = False
-        for batch in batches:
-            calls = []
-            for website, prompt in zip(batch["website"], batch["prompt"]):
-                if not out_of_quota:
-                    out_of_quota = self._score_site(website, prompt, calls)
-            if calls:
-                yield pd.DataFrame(calls)
-
-    def _score_site(self, website: str, prompt: str, calls: list[tuple]) -> bool:
-        """Try each model once, adding to ``calls``. Returns whether the quota ran out."""
+    def try_models(self, prompt: str) -> Iterator[dict]:
+        """Call each model once until one replies or the quota runs out."""
         for model in self.models:
-            called_at, started = datetime.now(UTC), time.monotonic()
+            call, started = {"model_name": model, "called_at": datetime.now(UTC)}, time.monotonic()
             reply, error_text = self._call(model, prompt)
-            latency_ms = round(1000 * (time.monotonic() - started))
-            calls.append((website, model, called_at, latency_ms, *reply, error_text))
-            if error_text is None:
-                break
-            if any(marker in error_text.lower() for marker in QUOTA_MARKERS):
-                return True
-        time.sleep(self.pause_seconds * self.lanes)
-        return False
+            call |= {"latency_ms": round(1000 * (time.monotonic() - started)), "error_text": error_text}
+            yield call | dict(zip(("response", *Reply._fields[1:]), reply))
+            if error_text is None or _is_out_of_quota(call):
+                return
 
     def _call(self, model: str, prompt: str) -> tuple[Reply, str | None]:
         try:
@@ -117,7 +109,60 @@ class _Lane:
             return Reply(None), _storable(str(error))
         if not isinstance(reply.text, str | None):
             return Reply(None, f"unreadable {type(reply.text).__name__}"), None
-        return reply._replace(text=_storable(reply.text), finish_reason=_storable(reply.finish_reason)), None
+        counts = map(_token_count, (reply.prompt_tokens, reply.output_tokens))
+        return Reply(_storable(reply.text), _storable(reply.finish_reason), *counts), None
+
+
+@dataclass(frozen=True)
+class _Lane:
+    """One task's share of a wave. Sites have a ``turn`` in the wave, which names their journal files.
+
+    With ``stop_at_quota``, a quota error leaves a marker at which every lane gives up all later turns.
+    """
+
+    service: _Service
+    journal: str
+    schema: pa.Schema
+    run_id: int
+    first_id: int
+    stop_at_quota: bool
+
+    def work(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        journal = TaskFolder(self.journal)
+        time.sleep(self.service.pause_seconds * TaskContext.get().partitionId())
+        for request in (request for batch in batches for request in batch.to_pylist()):
+            name = f"{request['turn']}.parquet"
+            if journal.has(name):
+                calls = pq.read_table(pa.BufferReader(journal.read(name)))
+            elif any(int(turn) <= request["turn"] for turn in journal.names(_STOPS)):
+                return
+            else:
+                calls = self._score_site(journal, name, request)
+            yield from calls.to_batches()
+
+    def _score_site(self, journal: TaskFolder, name: str, request: dict) -> pa.Table:
+        first_id = self.first_id + request["turn"] * len(self.service.models)
+        calls = [
+            call | {"call_id": call_id, "run_id": self.run_id, "website": request["website"]}
+            for call_id, call in enumerate(self.service.try_models(request["prompt"]), first_id)
+        ]
+        table, file = pa.Table.from_pylist(calls, self.schema), pa.BufferOutputStream()
+        pq.write_table(table, file)
+        journal.write(name, file.getvalue(), _STAGING)
+        if self.stop_at_quota and any(map(_is_out_of_quota, calls)):
+            journal.write(f"{_STOPS}/{request['turn']}", b"", _STAGING)
+        else:
+            time.sleep(self.service.pause_seconds * self.service.lanes)
+        return table
+
+
+def _is_out_of_quota(call: dict) -> bool:
+    return any(marker in (call["error_text"] or "").lower() for marker in QUOTA_MARKERS)
+
+
+def _token_count(value: object) -> int | None:
+    """A count that fits the log's 32-bit columns; anything else is unknown."""
+    return int(value) if isinstance(value, Integral) and 0 <= value < 1 << 31 else None
 
 
 def _storable(value: object) -> str | None:

@@ -3,12 +3,12 @@
 import string
 import time
 import urllib.request
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -17,15 +17,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.operators.pages import decode_pages
+from rosterloom.operators.pages import FETCH_ORDER, decode_pages, roughly_matching
+from rosterloom.primitives.keyed import last_per_key
 
 _RESPONSES = (
     "url string, host string, fetched_at timestamp, http_status int, content_type string, "
     "body binary, error_text string, elapsed_ms int"
 )
 _HOST = r"(?i)\A\s*+https?://(?:[^/?#]*@)?(\[[^\]]*+\]|[^/?#:\s]++)"
-# Pages that a task holds in memory before it hands them to Spark.
-_PAGES_PER_CHUNK = 256
+# A task hands its pages to Spark as soon as their bodies reach this many bytes.
+FLUSH_BYTES = 32 << 20
+DEFAULT_HEADERS = {"User-Agent": "rosterloom"}
 
 
 class Response(NamedTuple):
@@ -45,14 +47,13 @@ class HttpTransport:
     It knows no other scheme, so a link on a crawled page cannot make it read a local file.
     """
 
-    headers: Mapping[str, str] = field(default_factory=lambda: {"User-Agent": "rosterloom"})
+    headers: Mapping[str, str] = field(default_factory=dict)
     timeout_seconds: float = 10
     max_redirects: int = 30
-    max_body_bytes: int = 64 << 20
 
     def __call__(self, url: str) -> Response:
         address = quote(url.lstrip(), safe=string.punctuation)
-        request = urllib.request.Request(address, headers=dict(self.headers))
+        request = urllib.request.Request(address, headers={**DEFAULT_HEADERS, **self.headers})
         try:
             answer = self._opener().open(request, timeout=self.timeout_seconds)
         except HTTPError as refusal:
@@ -60,10 +61,7 @@ class HttpTransport:
                 raise
             answer = refusal
         with answer:
-            body = answer.read(self.max_body_bytes + 1)
-        if len(body) > self.max_body_bytes:
-            raise OSError(f"body exceeds {self.max_body_bytes} bytes")
-        return Response(answer.status, answer.headers.get("Content-Type"), body)
+            return Response(answer.status, answer.headers.get("Content-Type"), answer.read())
 
     def _opener(self) -> urllib.request.OpenerDirector:
         redirects = urllib.request.HTTPRedirectHandler()
@@ -112,25 +110,54 @@ class Fetcher:
         )
 
 
+@dataclass(frozen=True)
+class RecordedFetcher:
+    """Answers each request with the latest fetch of its address in an earlier log, to replay a run."""
+
+    fetches: DataFrame
+
+    def fetch(self, urls: DataFrame) -> DataFrame:
+        """As ``Fetcher.fetch``. An address that the log lacks gives a failure."""
+        recorded = last_per_key(roughly_matching(self.fetches, urls, "url"), ["url"], FETCH_ORDER)
+        error_text = F.when(F.col("fetch_id").isNull(), "never recorded").otherwise(F.col("error_text"))
+        replies = urls.select("url").distinct().join(recorded, "url", "left")
+        return replies.withColumns({"error_text": error_text, "fetched_at": F.now()}).drop("fetch_id")
+
+
 def _fetch_partition(
     transport: Transport, threads: int, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
-    def fetch_lane(addresses: list[tuple[str, str | None]]) -> list[tuple]:
-        return [(url, host, *_request(transport, url)) for url, host in addresses]
-
+    for batch in batches:
+        lanes = deque(deque(zip(lane["url"], lane["host"])) for _, lane in batch.groupby("lane"))
+        rows, size = [], 0
+        for row in _work_through(lanes, partial(_request, transport), threads):
+            rows.append(row)
+            if (size := size + len(row["body"] or b"")) >= FLUSH_BYTES:
+                yield pd.DataFrame(rows)
+                rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows)
+
+
+def _work_through(lanes: deque[deque], request: Callable[..., dict], threads: int) -> Iterator[dict]:
+    """Each request's outcome as it arrives. A lane has at most one under way, and none is queued."""
     with ThreadPoolExecutor(threads) as pool:
-        for batch in batches:
-            for start in range(0, len(batch), _PAGES_PER_CHUNK):
-                lanes = {}
-                for url, host, lane in batch[start : start + _PAGES_PER_CHUNK].to_numpy():
-                    lanes.setdefault(lane, []).append((url, host))
-                yield pd.DataFrame(chain.from_iterable(pool.map(fetch_lane, lanes.values())))
-
-
-def _request(transport: Transport, url: str) -> tuple:
-    fetched_at, started = datetime.now(UTC), time.monotonic()
+        under_way = {}
+        while lanes or under_way:
+            while lanes and len(under_way) < threads:
+                lane = lanes.popleft()
+                under_way[pool.submit(request, *lane.popleft())] = lane
+            for finished in wait(under_way, return_when=FIRST_COMPLETED).done:
+                if lane := under_way.pop(finished):
+                    lanes.append(lane)
+                yield finished.result()
+
+
+def _request(transport: Transport, url: str, host: str | None) -> dict:
+    row, started = {"url": url, "host": host, "fetched_at": datetime.now(UTC)}, time.monotonic()
     try:
         outcome = (*transport(url), None)
     except Exception as error:
         outcome = (None, None, None, str(error) or type(error).__name__)
-    return fetched_at, *outcome, round(1000 * (time.monotonic() - started))
+    row |= zip(("http_status", "content_type", "body", "error_text"), outcome)
+    return row | {"elapsed_ms": round(1000 * (time.monotonic() - started))}

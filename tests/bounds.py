@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from tests.brute_force import scoring, web
-from tests.brute_force.common import GRADES, grouped, pending, table
+from tests.brute_force.common import GRADES, crawlable, failed, grouped, page_url, pending, table
 
 
 def word_counts(text):
@@ -89,6 +89,23 @@ def approx_top_link_hosts(rows, data_dir):
     return len(rows)
 
 
+def crawl_until_quota(rows, data_dir):
+    statuses = {row[0]: row[1] for row in scoring.enrich_until_quota(data_dir)}
+    queue = [row for row in table(data_dir, "roster") if pending(row.fit) and crawlable(row.website)]
+    stop = sum(statuses[row.row_id] != "not_reached" for row in queue)
+    needed = {}
+    for position, row in enumerate(queue, 1):
+        targets = [request[1] for request in web.visit(data_dir, row.website).requests]
+        for url in map(page_url, [row.website, *targets]):
+            fetch = web.latest_fetches(data_dir).get(url)
+            outcome = "missing" if fetch is None else "failed" if failed(fetch) else "ok"
+            needed.setdefault(url, (url, position, fetch and fetch.fetch_id, outcome, position > stop))
+    limits = (stop, stop + max(250, stop / 4))
+    due, allowed = ({row for row in needed.values() if row[1] <= limit} for limit in limits)
+    assert len(set(rows)) == len(rows) and due <= set(rows) <= allowed
+    return len(rows) - len(due)
+
+
 def rank_sites_for_profiles(rows, data_dir):
     documents = {site: word_counts(text) for site, text, _ in web.crawl_sites(data_dir) if text}
     spread = Counter(word for words in documents.values() for word in words)

@@ -1,5 +1,6 @@
 """A made-up web and a made-up model. Both note each request in a file, so tests can count them."""
 
+import os
 import re
 import sys
 import time
@@ -46,6 +47,8 @@ class FakeWeb(Journal):
 class FakeModel(Journal):
     """Answers "Fit Alto" unless ``failures`` has an error, or None for no text, under "site model"."""
 
+    CRASH = "the worker dies"
+
     failures: dict
 
     def __call__(self, model, prompt):
@@ -53,6 +56,8 @@ class FakeModel(Journal):
         self.note(site, model)
         if f"{site} {model}" not in self.failures:
             return Reply(f"{site}: Fit Alto", "STOP", len(prompt), 3)
+        if self.failures[f"{site} {model}"] == self.CRASH:
+            os._exit(1)
         if error := self.failures[f"{site} {model}"]:
             raise RuntimeError(error)
         return Reply(None, "SAFETY")

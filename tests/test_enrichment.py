@@ -1,16 +1,19 @@
 """Enrichment with a live scorer: fallback, pacing, quota stops and restarts. Sites are made up."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from rosterloom.errors import MissingMasterError, RosterError
 from rosterloom.operators.crawl import StoredCrawl
 from rosterloom.operators.scoring import Profile, prompts_per_profile
+from rosterloom.plans import maintenance
 from rosterloom.plans.enrichment import Enrichment
 from rosterloom.sources.keyed_table import Master
 from rosterloom.sources.model_service import LiveScorer
 from tests.datasets import at
 from tests.fakes import FakeModel
-from tests.helpers import frame, rows_of, table_frame
+from tests.helpers import LIKE_A_CLUSTER, count_jobs, frame, rows_of, settings, table_frame
 
 
 class Rig:
@@ -27,11 +30,11 @@ class Rig:
         rows = [(n, f"http://{site}") for n, site in enumerate(sites)]
         self.master.replace(frame(spark, "row_id bigint, website string", rows))
 
-    def enrichment(self, failures=(), **pacing):
+    def enrichment(self, failures=(), wave_rows=None, **pacing):
         self.model = FakeModel(self.folder / "journal", dict(failures))
         models = frame(self.spark, "model_name string, fallback_rank int", [("m2", 2), ("m1", 1)])
-        pacing = {"pause_seconds": 0, "sites_per_lane": 100, **pacing}
-        return Enrichment(self.crawl, LiveScorer(self.model, models, str(self.folder / "calls"), **pacing))
+        scorer = LiveScorer(self.model, models, str(self.folder / "calls"), **{"pause_seconds": 0, **pacing})
+        return Enrichment(self.crawl, scorer, wave_rows=wave_rows)
 
     def labels(self):
         return [fit for _, fit in rows_of(self.master.read(), "row_id", "fit")]
@@ -59,11 +62,11 @@ def test_models_are_tried_in_order_and_every_call_is_logged_once(spark, tmp_path
     assert [f"{website[-1]} {model}" for _, website, model in logged] == rig.model.requests()
 
 
-@pytest.mark.parametrize("sites_per_lane", [1, 100])
-def test_a_quota_error_ends_the_run_and_the_next_run_continues(spark, tmp_path, sites_per_lane):
+@pytest.mark.parametrize("wave_rows", [1, 100])
+def test_a_quota_error_ends_the_run_and_the_next_run_continues(spark, tmp_path, wave_rows):
     rig = Rig(spark, tmp_path, "axbacx")
     failures = {"b m1": "busy", "b m2": "Daily QUOTA used up"}
-    handled = rig.enrichment(failures, sites_per_lane=sites_per_lane).run(rig.master, stop_at_quota=True)
+    handled = rig.enrichment(failures, wave_rows=wave_rows).run(rig.master, stop_at_quota=True)
     assert statuses(handled) == ["ok", "fetch_failed", "quota_stop", *["not_reached"] * 3]
     assert rig.labels() == ["Fit Alto", "Erro", None, None, None, None]
     assert rig.model.requests() == ["a m1", "b m1", "b m2"]
@@ -78,13 +81,13 @@ def test_an_interrupted_resume_loses_nothing_and_scores_nothing_twice(spark, tmp
         {"result_id": 2, "row_id": 1, "saved_at": at(days=99_999), "fit": "Erro"},
     ]
     saved = table_frame(spark, "saved_results", saved)
-    interrupted = rig.enrichment(sites_per_lane=1)
+    interrupted = rig.enrichment(wave_rows=1)
     score = interrupted.scorer.score
 
-    def stop_before_last_site(requests):
+    def stop_before_last_site(requests, stop_at_quota):
         if requests.first().website == "http://d":
             raise KeyboardInterrupt
-        return score(requests)
+        return score(requests, stop_at_quota)
 
     monkeypatch.setattr(interrupted.scorer, "score", stop_before_last_site)
     with pytest.raises(KeyboardInterrupt):
@@ -95,6 +98,47 @@ def test_an_interrupted_resume_loses_nothing_and_scores_nothing_twice(spark, tmp
     assert rig.model.requests() == ["b m1", "c m1", "d m1"]
 
 
+def test_answers_survive_a_lost_worker_but_not_a_reset(spark, tmp_path):
+    sites = [f"s{n}" for n in range(25)]
+    rig = Rig(spark, tmp_path, sites)
+    crashing = rig.enrichment({"s19 m1": FakeModel.CRASH})
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        crashing.run(rig.master)
+    assert crashing.scorer.log.read().count() == 19
+    rig.enrichment().run(rig.master)
+    assert rig.labels() == ["Fit Alto"] * 25
+    assert rig.model.requests() == [f"{site} m1" for site in sites[:20] + sites[19:]]
+    maintenance.reset(rig.master, str(tmp_path / "backup"))
+    rig.enrichment().run(rig.master)
+    assert len(rig.model.requests()) == 26 + 25
+
+
+def test_all_lanes_stop_at_a_quota_error_and_no_answer_is_paid_for_twice(spark, tmp_path):
+    sites = [f"s{n}" for n in range(200)]
+    rig = Rig(spark, tmp_path, sites)
+    rig.enrichment({"s3 m1": "429"}, lanes=4, pause_seconds=0.1).run(rig.master, stop_at_quota=True)
+    assert rig.labels() == ["Fit Alto"] * 3 + [None] * 197
+    assert len(rig.model.requests()) < 100
+    rig.enrichment(lanes=4).run(rig.master, stop_at_quota=True)
+    assert rig.labels() == ["Fit Alto"] * 200
+    assert sorted(rig.model.requests()) == sorted(f"{site} m1" for site in [*sites, "s3"])
+
+
+def test_a_quota_error_defers_only_its_own_site_unless_the_run_is_to_stop(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "abc")
+    assert statuses(rig.enrichment({"b m1": "429"}).run(rig.master)) == ["ok", "deferred", "ok"]
+
+
+def test_the_number_of_jobs_does_not_depend_on_the_number_of_sites(spark, tmp_path):
+    def jobs(count):
+        rig = Rig(spark, tmp_path / str(count), [f"s{n}" for n in range(count)])
+        with settings(spark, LIKE_A_CLUSTER):
+            return count_jobs(spark, lambda: rig.enrichment().run(rig.master))
+
+    # Adaptive execution adds or saves a job or two with the timing and the sizes of stages.
+    assert jobs(1000) == pytest.approx(jobs(10), abs=3)
+
+
 def test_lanes_share_one_rate_limit(spark, tmp_path):
     rig = Rig(spark, tmp_path, "abcdef")
     rig.enrichment(pause_seconds=0.4, lanes=2).run(rig.master)
@@ -105,13 +149,15 @@ def test_lanes_share_one_rate_limit(spark, tmp_path):
 
 def test_nothing_that_a_scorer_returns_fails_the_run(spark, tmp_path):
     answers = {"a": "Fit Alto \ud83d", "b": {"not": "text"}, "c": (None, 7)}
+    answers |= {"d": ("Fit Alto", "STOP", "n/a", 1 << 31)}
     models = frame(spark, "model_name string, fallback_rank int", [("m", 1)])
     scorer = LiveScorer(lambda _, prompt: answers[prompt], models, str(tmp_path), pause_seconds=0)
-    requests = frame(spark, "position int, website string, prompt string", zip(range(3), "abc", "abc"))
+    requests = frame(spark, "position int, website string, prompt string", zip(range(4), "abcd", "abcd"))
     assert rows_of(scorer.score(requests), "website", "justificativa") == [
         ("a", "Fit Alto ?"),
         ("b", "Erro na análise: unreadable dict"),
         ("c", "Erro na análise: 7"),
+        ("d", "Fit Alto"),
     ]
 
 

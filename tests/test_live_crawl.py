@@ -6,9 +6,11 @@ import urllib.response
 from email import message_from_string
 from urllib.error import URLError
 
+import pandas as pd
 import pytest
 
 from rosterloom.plans.crawling import LiveCrawl
+from rosterloom.sources import web as web_source
 from rosterloom.sources.append_log import AppendLog
 from rosterloom.sources.web import Fetcher, HttpTransport, Response
 from tests.fakes import FakeWeb
@@ -32,7 +34,7 @@ def test_a_crawl_requests_each_needed_page_once_and_logs_failures(spark, tmp_pat
     fetch_log = AppendLog(spark, str(tmp_path / "log"), "page_fetches")
     websites = ["http://A/", "http://b/", "http://b/#again", "http://long/", "slow http"]
     sites = frame(spark, "website string", zip(websites))
-    texts = rows_of(LiveCrawl(fetch_log, Fetcher(web), exact_rounds=9).site_texts(sites))
+    texts = rows_of(LiveCrawl(fetch_log, Fetcher(web)).site_texts(sites))
 
     assert [sub_pages for _, _, sub_pages in texts] == [2, 1, 1, 0, 0]
     assert "Link: http://A/one\nação ação" in texts[0][1] and texts[4][1] is None
@@ -47,6 +49,23 @@ def test_a_crawl_requests_each_needed_page_once_and_logs_failures(spark, tmp_pat
     ]
 
 
+def test_late_rounds_ask_for_no_more_than_is_missing_and_a_rerun_only_for_failures(spark, tmp_path):
+    pages = {f"http://a/{name}": "text " * 50 for name in ("one", "two", "unneeded")}
+    pages["http://a/"] = "x" * 1000 + links("one", "dead", "gone", "two", "unneeded")
+    web = FakeWeb(tmp_path / "journal", pages)
+    crawl = LiveCrawl(AppendLog(spark, str(tmp_path / "log"), "page_fetches"), Fetcher(web))
+    sites = frame(spark, "website string", [("http://a/",)])
+    first, second = ([url[9:] for (url,) in rows_of(crawl.fetch(sites), "url")] for _ in range(2))
+    assert (first, second) == (["", "dead", "gone", "one", "two"], ["dead", "gone"])
+
+
+def test_a_task_hands_on_its_pages_by_their_size_and_cuts_none(monkeypatch):
+    monkeypatch.setattr(web_source, "FLUSH_BYTES", 1000)
+    urls = pd.DataFrame({"url": ["400", "5000", "300", "300", "400", "1"], "host": "h", "lane": 0})
+    chunks = web_source._fetch_partition(lambda url: Response(200, None, bytes(int(url))), 4, [urls])
+    assert [list(map(len, chunk.body)) for chunk in chunks] == [[400, 5000], [300, 300, 400], [1]]
+
+
 @pytest.fixture
 def served(monkeypatch):
     """Answers HTTP requests from memory, and lists their addresses and timeouts."""
@@ -77,11 +96,9 @@ def test_transport_follows_redirects_and_does_not_retry(served):
     assert served == [("/old", 10), ("/a%20b", 10), ("/%C3%A9", 10)]
 
 
-def test_transport_refuses_loops_huge_bodies_and_local_files(served, tmp_path):
+def test_transport_refuses_loops_and_local_files(served, tmp_path):
     (tmp_path / "private").write_text("not for a crawler")
     with pytest.raises(URLError, match="unknown url type"):
         HttpTransport()((tmp_path / "private").as_uri())
     with pytest.raises(URLError, match="loop"):
         HttpTransport()("http://a.example/loop")
-    with pytest.raises(OSError, match="exceeds"):
-        HttpTransport(max_body_bytes=3)("http://a.example/old")

@@ -7,16 +7,27 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rosterloom.operators import link_rules, misspellings, pages
+from rosterloom.operators import link_rules, misspellings, pages, selections
 from rosterloom.operators.selections import Selection, listing
 from rosterloom.primitives import components
-from rosterloom.primitives.keyed import lookup, top_per_key
+from rosterloom.primitives.keyed import lookup, prefilter, top_per_key
 from rosterloom.primitives.ordering import latest_of, scan_earlier, total_of
-from rosterloom.queries import crawl, roster, web
+from rosterloom.queries import crawl, explore, roster, web
 from rosterloom.sources.dataset import Dataset
 from tests.brute_force import common
+from tests.datasets import at, write_dataset
 from tests.expected import as_tuples, assert_same_rows, expected_rows
-from tests.helpers import LIKE_A_CLUSTER, frame, plan_of, rows_of, settings, table_frame
+from tests.helpers import (
+    LIKE_A_CLUSTER,
+    count_jobs,
+    exchanged_types,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    table_frame,
+    written_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -115,6 +126,55 @@ def test_the_crawl_is_the_same_when_nothing_is_small_enough_to_send_around(spark
         assert_same_rows(as_tuples(query(spark, odd_dir).toArrow()), expected_rows(query, odd_dir))
 
 
+@pytest.mark.parametrize("query", [crawl.crawl_sites, web.stale_reports, web.changed_pages])
+def test_no_step_shuffles_a_page_body(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(pages, "MAX_BROADCAST_URLS", 0)
+    with written_tables() as written:
+        steps = [query(spark, odd_dir), *itertools.chain(*written.values())]
+    carried = [columns for step in steps for columns in exchanged_types(step)]
+    assert carried and not any("html" in columns for columns in carried)
+
+
+def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark):
+    passed = prefilter(spark.range(50_000), spark.range(4000), "id", max_cells=1000)
+    assert passed.filter("id < 4000").count() == 4000 and passed.count() < 4500
+
+
+def test_a_repetitive_name_has_each_form_once(spark):
+    name = frame(spark, "university string, name string, id int", [("u", "-" * 90, 1)])
+    assert misspellings._signatures(misspellings._deletion_forms(name)).count() == 3
+
+
+def test_long_names_that_share_a_third_are_not_all_compared(spark):
+    endings = ("".join(random.Random(n).choices("abcdefgh", k=50)) for n in range(40))
+    names = [("u", "professor " * 5 + ending, n) for n, ending in enumerate(endings)]
+    names = frame(spark, "university string, name string, id int", names)
+    assert misspellings._candidate_pairs(names).isEmpty()
+
+
+def test_a_long_chain_of_pages_takes_few_jobs(spark, tmp_path):
+    chain = [
+        {"fetch_id": n, "url": f"http://a/{n}", "fetched_at": at(), "html": f"<a href={n + 1}><a href=0>"}
+        for n in range(45)
+    ]
+    data_dir = write_dataset(tmp_path, page_fetches=chain, roster=[{"row_id": 1, "website": "http://a/0"}])
+    depths = []
+    assert count_jobs(spark, lambda: depths.extend(rows_of(web.crawl_depth(spark, data_dir), "depth"))) < 100
+    assert depths == [(n,) for n in range(45)]
+
+
+def test_the_worklist_shuffles_its_rows_once(spark, data_dir):
+    with written_tables() as written:
+        steps = [roster.pending_worklist(spark, data_dir), *itertools.chain(*written.values())]
+    assert sum(len(list(exchanged_types(step))) for step in steps) == 1
+
+
+def test_a_long_list_of_selections_is_handled_in_parts(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(selections, "SELECTIONS_PER_SCAN", 4)
+    query = explore.explore_metrics
+    assert_same_rows(as_tuples(query(spark, odd_dir).toArrow()), expected_rows(query, odd_dir))
+
+
 @pytest.mark.parametrize("query", [web.host_health, web.approx_fetch_latency, web.approx_crawl_coverage])
 def test_log_statistics_do_not_read_page_bodies(spark, data_dir, query):
     assert "html" not in plan_of(query(spark, data_dir))
