@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterloom.plans.enrichment import Enrichment
 from rosterloom.queries.workspace import Workspace
 from rosterloom.schemas import FIELDS, RESULT_FIELDS
+from rosterloom.sources.keyed_table import BucketedTable
 from rosterloom.streaming import log_monitors, master_updates
 from rosterloom.streaming.options import StreamOptions
 
@@ -53,7 +54,7 @@ def stream_fit_metrics(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_page_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep one current page per address from the stream of fetches."""
     work = Workspace(spark, data_dir, work_dir)
-    store = work.keyed_table("pages", "url")
+    store = BucketedTable(spark, work.path("pages"), ["url"])
     fetches = work.data.stream("page_fetches")
     log_monitors.maintain_page_store(fetches, store, _options(work)).awaitTermination()
     return store.read().select("url", "fetch_id", "fetched_at", "ok", "html", "last_ok_at")

@@ -16,6 +16,7 @@ _SNAPSHOT, _FOLDED, _CHANGES = "snapshot", "folded", "changes"
 _VERSION = re.compile(rf"(\d+)-({_SNAPSHOT}|{_FOLDED}|{_CHANGES})")
 # The share of a snapshot's rows that must have changed before it is worth rewriting.
 _REWRITE_SHARE = 0.25
+_BUCKETS = 1 << 14
 
 
 class KeyedTable:
@@ -127,10 +128,33 @@ class KeyedTable:
     def _publish(self, rows: DataFrame, kind: str) -> None:
         last = max((int(_VERSION.match(name)[1]) for name in self._all_versions()), default=0)
         name = f"{last + 1:010d}-{kind}"
-        rows.write.parquet(f"{self.path}/{name}")
+        self._laid_out(rows).write.parquet(f"{self.path}/{name}")
         self._marker(name).touch()
         self._written.add(name)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table stored in order of ``bucket``, a hash of the key, so that few keys read little."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path, ["bucket", *keys])
+        self._bucket = F.pmod(F.hash(*keys), F.lit(_BUCKETS))
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the buckets of these rows' keys. Parquet's indexes skip the others."""
+        buckets = rows.agg(F.array_join(F.collect_set(self._bucket.cast("string")), ", ")).first()[0]
+        return self.read().filter(f"bucket IN ({buckets or 'NULL'})")
+
+    def upsert(self, rows: DataFrame) -> None:
+        super().upsert(rows.withColumn("bucket", self._bucket))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        bucketed = rows.withColumn("bucket", self._bucket)
+        return bucketed.repartition("bucket").sortWithinPartitions("bucket")
+
 
 class Master(KeyedTable):
     """The roster that the jobs maintain, keyed by ``row_id``.

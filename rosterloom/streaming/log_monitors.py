@@ -1,7 +1,7 @@
 """Streams over the logs of page fetches and model calls.
 
 Log rows can come weeks late and twice. By default nothing is dropped for being late, so the ids
-seen stay in Spark's state store, which the library's session keeps on disk in RocksDB. Where a bound
+seen stay in Spark's state store, which is kept on disk in RocksDB in any session. Where a bound
 on lateness is known, ``max_delay`` (such as ``"60 days"``) lets Spark forget older state.
 """
 
@@ -12,23 +12,28 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterloom.functions.logs import fetch_failed, is_answer, is_other_error, is_quota_error, utc_hour
 from rosterloom.functions.urls import page_url
 from rosterloom.operators.pages import FETCH_ORDER, fetch_bodies
-from rosterloom.primitives.keyed import last_per_key
+from rosterloom.primitives.keyed import last_per_key, union_all
 from rosterloom.primitives.scratch import materialize
-from rosterloom.sources.keyed_table import KeyedTable
+from rosterloom.sources.keyed_table import BucketedTable, KeyedTable
 from rosterloom.streaming.options import StreamOptions
 
 TRACE_SCHEMA = "call_id bigint, fetch_id bigint, website string, delay_ms bigint"
 
 
-def maintain_page_store(fetches: DataFrame, store: KeyedTable, options: StreamOptions) -> StreamingQuery:
-    """Keep each address's latest fetch, and the time of its last success, in a table keyed by url."""
+def maintain_page_store(fetches: DataFrame, store: BucketedTable, options: StreamOptions) -> StreamingQuery:
+    """Keep each address's latest fetch, and the time of its last success, in a table keyed by url.
+
+    A batch reads only its own buckets of the store, and no stored body: a good page that is still the
+    latest is also the last success, so its row does not change.
+    """
 
     def upsert(batch: DataFrame, _: int) -> None:
         pages = _one_page_per_url(batch)
         if store.exists():
             pages = materialize(pages)
-            stored = store.read().join(pages.select("url"), "url", "left_semi")
-            pages = _one_page_per_url(pages.unionByName(stored))
+            stored = store.read_buckets_of(pages).drop("bucket", "html").join(pages, "url", "left_semi")
+            merged = _one_page_per_url(union_all([pages, stored.withColumn("stands", F.col("ok"))]))
+            pages = merged.filter("stands IS NOT TRUE").drop("stands")
         store.upsert(pages)
 
     entries = fetch_bodies(fetches).withColumn("last_ok_at", F.when(F.col("ok"), F.col("fetched_at")))
@@ -63,27 +68,35 @@ def monitor_quota(
 
 
 def trace_answers(
-    fetches: DataFrame, calls: DataFrame, path: str, options: StreamOptions, max_delay: str | None = None
+    fetches: DataFrame,
+    calls: DataFrame,
+    path: str,
+    options: StreamOptions,
+    max_delay: str | None = None,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Append each pair of an answer and a good fetch of its page in the hour before to ``path``.
 
     The join key is the address and the clock hour, so a popular address spreads over many tasks
-    and a call meets only the fetches of two hours.
+    and a call meets only the fetches of two hours. Streams cannot split a hot key as they run, so
+    the fetches of one address and hour are also dealt to ``salts`` tasks. Keep that number the same
+    for as long as a checkpoint is used.
     """
     fetched_at, called_at, hour = F.col("fetched_at"), F.col("called_at"), F.expr("INTERVAL 1 HOUR")
     good = fetches.filter(~fetch_failed()).select("fetch_id", "fetched_at", "url")
     answers = calls.filter(is_answer()).select("call_id", "called_at", "website")
     hours_in_reach = F.explode(F.array(utc_hour(called_at - hour), utc_hour(called_at)))
     answers = _once(answers, "call_id", "called_at", max_delay).withColumn("hour", hours_in_reach)
-    pairs = answers.join(
+    pairs = answers.withColumn("salt", F.explode(F.lit(list(range(salts))))).join(
         _once(good, "fetch_id", "fetched_at", max_delay),
         (page_url("website") == F.col("url"))
         & (utc_hour(fetched_at) == F.col("hour"))
+        & (F.pmod(F.hash("fetch_id"), F.lit(salts)) == F.col("salt"))
         & called_at.between(fetched_at, fetched_at + hour),
     )
     delay_ms = F.floor((F.unix_micros(called_at) - F.unix_micros(fetched_at)) / 1000)
     traces = pairs.select("call_id", "fetch_id", "website", delay_ms.alias("delay_ms"))
-    return options.writer(traces).start(path, format="parquet")
+    return options.to_parquet(traces, path)
 
 
 def _once(log: DataFrame, id_column: str, time_column: str, max_delay: str | None) -> DataFrame:

@@ -9,8 +9,7 @@ from rosterloom.operators.batches import file_kind, new_records
 from rosterloom.operators.consolidation import FILE_ORDER, with_new_row_ids
 from rosterloom.operators.csv_text import parse_files
 from rosterloom.operators.facets import fit_counts, university_name
-from rosterloom.operators.outcomes import has_result
-from rosterloom.operators.results import RESULT_ORDER
+from rosterloom.operators.results import RESULT_ORDER, updated_rows
 from rosterloom.plans.enrichment import Enrichment
 from rosterloom.plans.maintenance import merge_results
 from rosterloom.primitives.keyed import first_per_key, lookup, union_all
@@ -55,13 +54,22 @@ def publish_fit_counts(
 ) -> StreamingQuery:
     """Merge each batch of results into ``master`` and publish its counts per institution.
 
-    The counts are taken afresh from two narrow columns and not adjusted by differences, so that a
-    replayed batch cannot count twice.
+    The first batch after a start counts the whole master, so a replayed batch cannot count twice.
+    Later batches only adjust the institutions of the rows that they change.
     """
+    is_counted = False
 
     def publish(batch: DataFrame, _: int) -> None:
-        merge_results(master, batch)
-        counts.replace(master.read().groupBy(university_name()).agg(*fit_counts()))
+        nonlocal is_counted
+        if is_counted:
+            rows = master.read()
+            changed = materialize(updated_rows(rows.withColumn("old_fit", F.col("fit")), batch))
+            master.upsert(changed.drop("old_fit"))
+            counts.upsert(_adjusted_counts(counts.read(), changed))
+        else:
+            merge_results(master, batch)
+            counts.replace(_counts_per_university(master.read()))
+            is_counted = True
 
     master.require()
     return options.for_each_batch(results, publish)
@@ -85,11 +93,27 @@ def enrich_rows(
             # What an interrupted attempt at this batch has saved is not paid for again.
             saved = results.read().filter(F.col("batch_id") == batch_id)
             pending = pending.join(saved, "row_id", "left_anti")
-        save(enrichment.handle(materialize(pending), save).filter(has_result()))
+        handled = enrichment.handle(materialize(pending), save)
+        if not results.exists():
+            save(handled.limit(0))
 
     return options.for_each_batch(with_managed_columns(rows).filter(is_pending()), enrich)
 
 
+def _counts_per_university(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(university_name()).agg(*fit_counts())
+
+
+def _adjusted_counts(counts: DataFrame, changed: DataFrame) -> DataFrame:
+    """The counts of the changed rows' institutions, with each ``fit`` in place of its ``old_fit``."""
+    measures = counts.drop("university").columns
+    gained = _counts_per_university(changed)
+    lost = _counts_per_university(changed.withColumn("fit", F.col("old_fit")))
+    lost = lost.withColumns({name: -F.col(name) for name in measures})
+    parts = union_all([counts.join(gained, "university", "left_semi"), gained, lost])
+    return parts.groupBy("university").agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def _winning_records(records: DataFrame, master: DataFrame) -> DataFrame:
     """The records to store, with the ``row_id`` and any result of the row that they take over."""
     result_columns = (*RESULT_FIELDS, *RESULT_ORDER)

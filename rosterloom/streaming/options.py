@@ -6,6 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterloom.primitives.scratch import scratch_scope
+from rosterloom.primitives.settings import session_settings
+
+# State that is kept for weeks does not fit on the heap, where Spark holds it by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -14,12 +25,9 @@ class StreamOptions:
     checkpoint: str
     interval: str | None = None
 
-    def writer(self, stream: DataFrame, output_mode: str = "append") -> DataStreamWriter:
-        writer = stream.writeStream.outputMode(output_mode)
-        writer = writer.option("checkpointLocation", self.checkpoint)
-        if self.interval:
-            return writer.trigger(processingTime=self.interval)
-        return writer.trigger(availableNow=True)
+    def to_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
+        """Start appending the stream to a Parquet table."""
+        return self._start(stream, stream.writeStream.format("parquet").option("path", path))
 
     def for_each_batch(
         self,
@@ -27,4 +35,15 @@ class StreamOptions:
         handle: Callable[[DataFrame, int], None],
         output_mode: str = "append",
     ) -> StreamingQuery:
-        return self.writer(stream, output_mode).foreachBatch(handle).start()
+        """Start handling batches. The scratch tables that a batch makes are removed when it ends."""
+
+        def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                handle(batch, batch_id)
+
+        return self._start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(handle_tidily))
+
+    def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with session_settings(stream.sparkSession, _STATE_ON_DISK):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
