@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +19,7 @@ from rosterloom.operators import facets, selections
 from rosterloom.operators.backlog import PAUSE_SECONDS
 from rosterloom.operators.crawl import crawlable_sites
 from rosterloom.operators.scoring import Scorer
-from rosterloom.plans import batch_files, maintenance
+from rosterloom.plans import batch_files, maintenance, repairing
 from rosterloom.plans.crawling import LiveCrawl
 from rosterloom.plans.enrichment import Enrichment
 from rosterloom.primitives.outputs import write_output
@@ -30,6 +32,7 @@ from rosterloom.sources.dataset import Dataset
 from rosterloom.sources.keyed_table import Master
 from rosterloom.sources.master_csv import read_master_csv, write_master_csv
 from rosterloom.sources.model_service import LiveScorer
+from rosterloom.sources.web import Fetcher, HttpTransport
 from rosterloom.streaming.master_updates import ingest_files
 from rosterloom.streaming.options import StreamOptions
 
@@ -40,6 +43,12 @@ _SHARED_OPTIONS = {
     "batches": {"required": True, "help": "folder of CSV batch files"},
     "data": {"required": True, "help": "dataset folder with the logs and settings tables"},
     "csv": {"required": True, "help": "folder for the master as CSV, replaced if it exists"},
+    "header": {
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("NAME", "VALUE"),
+        "help": "a header for web requests, such as User-Agent; may be repeated",
+    },
     "reports": {"default": "reports", "help": "folder for reports (default: %(default)s)"},
     "rows": {"type": int, "default": 20, "help": "rows to print (default: %(default)s)"},
 }
@@ -108,7 +117,7 @@ def export(spark: SparkSession, options: Namespace) -> None:
 def fetch(spark: SparkSession, options: Namespace) -> None:
     """Fetch every website's home page and chosen links from the web into a fetch log."""
     sites = crawlable_sites(Master(spark, options.master).read())
-    fetched = _live_crawl(spark, options).fetch(sites)
+    fetched = _live_crawl(spark, options, refresh=True).fetch(sites)
     fetched.groupBy("http_status").count().orderBy("http_status").show()
 
 
@@ -116,7 +125,7 @@ def enrich(spark: SparkSession, options: Namespace) -> None:
     """Crawl and score the pending rows. Run it again to continue after a stop."""
     work, master = Workspace(spark, options.data), Master(spark, options.master)
     crawl = _live_crawl(spark, options) if options.fetch_log else work.crawl()
-    enrichment = Enrichment(crawl, _scorer(work, options), work.main_profile())
+    enrichment = Enrichment(crawl, _scorer(work, options), work.main_profile(), options.wave_rows)
     if options.recover:
         maintenance.merge_results(master, work.data.table("saved_results"))
     if options.batches:
@@ -140,6 +149,14 @@ def reopen(spark: SparkSession, options: Namespace) -> None:
         maintenance.reopen_hand_labelled(master)
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Correct websites, fill blank fields and recover paid answers from a dataset's logs."""
+    master, table = Master(spark, options.master), Dataset(spark, options.data).table
+    repairing.repair_websites(master, table("page_fetches"), options.reports)
+    repairing.fill_gaps(master, table("page_fetches"), options.reports)
+    repairing.recover_answers(master, table("model_calls"), table("saved_results"), options.reset_at)
+
+
 def filters(spark: SparkSession, options: Namespace) -> None:
     """Print the labels, areas and institutions that the master can be filtered by."""
     master = Master(spark, options.master).read()
@@ -154,6 +171,11 @@ def explore(spark: SparkSession, options: Namespace) -> None:
     chosen = [selections.Selection(0, fits, options.area, options.university, options.professor)]
     selections.metrics(master, chosen).drop("selection_id").show()
     selections.listing(master, chosen).drop("selection_id").orderBy("row_id").show(options.rows, 40)
+    if options.names:
+        names = selections.name_options(master, chosen).orderBy("option_no")
+        # As JSON, so that padding and line breaks in a name can be seen and typed again.
+        for (name,) in names.select("professor").take(options.rows):
+            print(json.dumps(name, ensure_ascii=False))
     if options.professor:
         selections.detail(master, chosen).drop("selection_id").show(truncate=False, vertical=True)
 
@@ -177,9 +199,10 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show(options.rows, 60)
 
 
-def _live_crawl(spark: SparkSession, options: Namespace) -> LiveCrawl:
+def _live_crawl(spark: SparkSession, options: Namespace, refresh: bool = False) -> LiveCrawl:
     blocked = Dataset(spark, options.data).table("blocked_domains")
-    return LiveCrawl(AppendLog(spark, options.fetch_log, "page_fetches"), blocked_domains=blocked)
+    fetcher = Fetcher(HttpTransport(dict(options.header or ())))
+    return LiveCrawl(AppendLog(spark, options.fetch_log, "page_fetches"), fetcher, blocked, refresh=refresh)
 
 
 def _scorer(work: Workspace, options: Namespace) -> Scorer:
@@ -190,8 +213,7 @@ def _scorer(work: Workspace, options: Namespace) -> Scorer:
     except (ImportError, AttributeError, ValueError) as error:
         raise RosterError(f"Cannot load the scorer {options.scorer}: {error}") from error
     models = work.data.table("scoring_models")
-    pacing = options.pause, options.lanes, options.sites_per_lane
-    return LiveScorer(complete, models, options.call_log, *pacing)
+    return LiveScorer(complete, models, options.call_log, options.pause, options.lanes)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -222,12 +244,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--from-csv", help="a master CSV file, or a folder of them")
     source.add_argument("--from-data", help="a dataset folder")
     command(export, "master", "csv")
-    fetching = command(fetch, "master", "data")
+    fetching = command(fetch, "master", "data", "header")
     fetching.add_argument("--fetch-log", required=True, help="folder that the fetches are appended to")
-    _add_enrich_options(command(enrich, "master", "data", "reports"))
+    _add_enrich_options(command(enrich, "master", "data", "reports", "header"))
     command(reset, "master").add_argument("--backup", required=True, help="folder for the backup")
     reopening = command(reopen, "master", "reports")
     reopening.add_argument("--changed-in", help="dataset whose logs show which pages have changed")
+    mending = command(repair, "master", "data", "reports")
+    mending.add_argument("--reset-at", type=datetime.fromisoformat, help="ignore answers up to this time")
     command(filters, "master", "rows")
     _add_explore_options(command(explore, "master", "rows"))
     predicting = command(predict, "master", "data", "reports", "rows")
@@ -247,7 +271,7 @@ def _add_enrich_options(parser: argparse.ArgumentParser) -> None:
     add("--call-log", default="model_calls", help="folder that live calls are appended to")
     add("--pause", type=float, default=PAUSE_SECONDS, help="seconds per site over all lanes")
     add("--lanes", type=int, default=1, help="tasks that call the model at once")
-    add("--sites-per-lane", type=int, default=1, help="sites that a lane scores between saves")
+    add("--wave-rows", type=int, help="rows to crawl and score before the master is first saved")
     add("--continue-after-quota", action="store_true", help="defer only the site that it hits")
 
 
@@ -257,6 +281,7 @@ def _add_explore_options(parser: argparse.ArgumentParser) -> None:
     add("--unlabelled", action="store_true", help="select rows without a label")
     add("--area", action="append", help="text that the area must contain; may be repeated")
     add("--university", action="append", help="an institution to select; may be repeated")
+    add("--names", action="store_true", help="list the names to choose from, exactly as spelled")
     add("--professor", help="the name whose full report to print")
 
 

@@ -19,6 +19,7 @@ from rosterloom.queries import (
 from rosterloom.queries.catalog import QUERIES
 from rosterloom.schemas import TABLE_SCHEMAS
 from tests.brute_force import files as slow_files
+from tests.brute_force import repairs as slow_repairs
 from tests.brute_force import scoring as slow_scoring
 from tests.brute_force import web as slow_web
 
@@ -63,7 +64,7 @@ SQL = {
 BRUTE_FORCE = {
     query: getattr(module, name)
     for name, query in QUERIES.items()
-    for module in (slow_files, slow_scoring, slow_web)
+    for module in (slow_files, slow_repairs, slow_scoring, slow_web)
     if hasattr(module, name)
 }
 
