@@ -1,5 +1,6 @@
 """Every query against its SQL, its brute-force version or its error bounds, on three datasets."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from rosterloom.queries.catalog import QUERIES
 from tests import bounds
 from tests.expected import BRUTE_FORCE, SQL, as_tuples, assert_same_rows, run_sql
-from tests.helpers import LIKE_A_CLUSTER, plan_of
+from tests.helpers import LIKE_A_CLUSTER, plan_of, written_tables
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +26,11 @@ def runs(request, datasets):
 
     def run(name, dataset):
         result = QUERIES[name](*datasets[dataset])
-        return result.toArrow(), plan_of(result)
+        steps = [*written.pop(threading.get_ident(), ()), result]
+        return result.toArrow(), "\n".join(map(plan_of, steps))
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
-    with ThreadPoolExecutor(4) as pool:
+    with written_tables() as written, ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
