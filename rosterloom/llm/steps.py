@@ -22,8 +22,9 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a transformation ``store`` its result and remove the tables that it stored on the way."""
 
     @wraps(step)
-    def run(rows: DataFrame, *args, **options) -> DataFrame:
-        with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
-            return materialize_steps(rows.sparkSession, lambda: step(rows, *args, **options))
+    def run(*args, **options) -> DataFrame:
+        spark = next(arg.sparkSession for arg in (*args, *options.values()) if isinstance(arg, DataFrame))
+        with session_settings(spark, _DROP_SHUFFLE_FILES):
+            return materialize_steps(spark, lambda: step(*args, **options))
 
     return run

@@ -61,6 +61,28 @@ def text_statistics(text):
     return len(tokens), sum(map(len, tokens)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def template_lines(texts, min_documents):
+    """For each text, the numbers of the lines whose template enough texts have."""
+    lines = {
+        (doc_id, line_no): tuple(words(line))
+        for doc_id, text in enumerate(texts)
+        for line_no, line in enumerate(text.split("\n"))
+        if words(line)
+    }
+
+    def template(tokens):
+        leaf = {other for other in lines.values() if (len(other), other[:2]) == (len(tokens), tokens[:2])}
+        supports = [sum(other[at] == token for other in leaf) for at, token in enumerate(tokens)]
+        level = sorted(supports)[-math.ceil(0.6 * len(tokens))]
+        return tuple(token if 2 * support > level else None for token, support in zip(tokens, supports))
+
+    places = defaultdict(list)
+    for place, tokens in lines.items():
+        places[template(tokens)].append(place)
+    dropped = sorted(place for same in places.values() if len(dict(same)) >= min_documents for place in same)
+    return [[line_no for owner, line_no in dropped if owner == doc_id] for doc_id in range(len(texts))]
+
+
 def without_repeated_bytes(texts, width):
     """For each text its length, the removed runs and the bytes that are left."""
     texts = [(text or "").encode() for text in texts]

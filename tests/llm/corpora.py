@@ -7,7 +7,7 @@ import pyarrow as pa
 
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 # Names that the operators use for columns of their own.
-CLASHING = "row count size start end id seed kept fingerprint anchor lines words block group trains".split()
+CLASHING = "row count size start end id seed kept fingerprint anchor lines words block trains".split()
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two words\x1cstay ÀÉ İ K", "😀\x00 x\n\n", "a a a a"]
 
 

@@ -32,7 +32,8 @@ def test_edits_lower_the_score_but_key_phrases_and_order_are_mandatory(spark):
 
 
 def test_all_places_of_licence_names_on_odd_rows(spark):
-    texts = ["CC-BY cc_by " * 3000, f"{prose(1, 100_000)} MIT\nLicense", "mİt license apache licenses cc byé"]
+    texts = ["CC-BY cc_by " * 3000, f"{prose(1, 100_000)} MIT\nLicense"]
+    texts += ["mİt license apache licenses cc byé"]
     texts += tangled(2, 30, ["cc ", "BY-", "mit ", "license.", "gnu general ", "public ", "apache\n"], 60)
     texts += ODD_TEXTS
     found = in_order(scan_licences(untidy_table(spark, texts)), "n_words", "matches")

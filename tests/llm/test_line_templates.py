@@ -1,7 +1,8 @@
 """Which lines share a template, and which templates are dropped."""
 
 from rosterloom.llm.line_templates import TemplateRules, drop_template_lines
-from tests.llm.corpora import ODD_TEXTS, in_order, prose, table, untidy_table
+from tests.llm import brute_force
+from tests.llm.corpora import ODD_TEXTS, in_order, prose, table, tangled, untidy_table
 
 
 def test_variable_fields_are_generalised_and_other_lines_stay(spark):
@@ -29,6 +30,12 @@ def test_variable_fields_are_generalised_and_other_lines_stay(spark):
     assert in_order(result, "text", "dropped_lines", "templates", "n_lines") == expected
 
 
+def test_tangled_lines_equal_brute_force(spark):
+    texts = tangled(3, 60, ["a ", "a ", "a ", "b ", "c ", "d\n"], 50)
+    result = drop_template_lines(table(spark, texts), TemplateRules(min_documents=3))
+    assert in_order(result, "dropped_lines") == list(zip(brute_force.template_lines(texts, 3)))
+
+
 def test_only_documents_count_towards_recurrence_and_the_first_may_be_spared(spark):
     texts = ["twice here\n" * 5 + "all three", "twice here\nall three", "all three\nall three"]
     result = drop_template_lines(table(spark, texts), TemplateRules(min_documents=3, keep_first=True))
