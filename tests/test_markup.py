@@ -104,7 +104,7 @@ def test_endless_broken_markup_takes_linear_time(piece):
         ("ação 研", "utf-8-sig", "text/html; charset=latin-1", "bom"),
         ("ação 研", "utf-16", "text/html; charset=utf-8", "bom"),
         ("ação 研", "utf-32", None, "bom"),
-        *(("<p>ação 研", f"utf-{bits}-{order}", None, "bytes") for bits in (16, 32) for order in ("le", "be")),
+        *(("<p>ação 研", f"utf-{wide}", None, "bytes") for wide in ("16-le", "16-be", "32-le", "32-be")),
         ("<p>plain", "utf-16-le", "text/html; charset=utf-8", "bytes"),
         ("“JOSÉ” e ação", "cp1252", None, "fallback"),
         ("plain", "utf-16-le", "text/html; charset=UTF-16LE", "header"),

@@ -10,7 +10,7 @@ from tests.datasets import at, write_dataset
 from tests.helpers import rows_of
 
 PAGES = {
-    "https://u.example/ana": '<a href="MAILTO:Ana@u.example?cc=x@y.example">mail</a><a href=cy>Cy, "C" Jr</a>',
+    "https://u.example/ana": '<a href="MAILTO:Ana@u.example?cc=x@y.example"></a><a href=cy>Cy, "C" Jr</a>',
     "https://u.example/cy": '<h1>CY,  "C" Jr</h1> works here',
 }
 
