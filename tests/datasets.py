@@ -65,6 +65,13 @@ _NOISE = [
     *("<script>if (a<b) x='</p>'</script>", "<!-- <a href=/lab>Lab</a> -->", "a < b &lt;c&gt;"),
     *("<p>one  two\tthree\N{LINE SEPARATOR}four<br/>", "<a name=x>no href</a>", "<b> </b><i>\t</i>"),
 ]
+_STAFF_PAGES = [
+    ("http://d.example/", "<a href=js#cv>José  Sá</a><a href=js>JOSÉ SÁ</a><a href=al>Ana Lim</a>"),
+    ("http://d.example/all", "<a href=js>José Sá Jr</a><a href=js>José</a><a href=bo>Bo Ek</a>"),
+    ("http://d.example/js", "<h1>Jose\N{COMBINING ACUTE ACCENT}\xa0Sá</h1>Jr <a href=js>José Sá Jr</a>"),
+    ("http://d.example/al", "Ana Lima"),
+    ("http://d.example/bo", "Bo Ek"),
+]
 _HOME_LENGTHS = [0, 300, 600, 1000, 5000, 5001, 16000]
 _SUB_PAGE_LENGTHS = [200, 201, 900, 13000]
 _FETCH_ENDINGS = [(200, None)] * 14 + [(None, None), (600, None), (200, ""), (403, None), (599, None)]
@@ -197,7 +204,7 @@ class _OddTables:
                     "html": bodies[url],
                 }
             )
-        return entries
+        return entries + [{"url": url, "fetched_at": at(), "html": html} for url, html in _STAFF_PAGES]
 
     def redirects(self):
         hops = [(self.homes[n], f"r{n}") for n in range(12)] + [(f"r{n}", f"r{n + 1}") for n in range(35)]
