@@ -7,24 +7,27 @@ plan is made from word counts alone; text moves only when the blocks are asked f
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.llm.arrays import chain_hashes
+from rosterloom.llm.arrays import bounds_of, chain_hashes, locate
 from rosterloom.llm.corpus import WORD, once, texts_of, words_of
 from rosterloom.llm.steps import store
 from rosterloom.primitives.keyed import lookup
 from rosterloom.primitives.ordering import number_rows, scan_earlier, total_of
 
 _WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
-# Sources draw together in pages of this many, each page for its own share of every shard.
-_SOURCES_PER_PAGE = 4096
+# Shards are drawn in stretches of up to this many. Each stretch has an even share of every source's
+# slots, so stretches are drawn independently and their size is bounded.
+SHARDS_PER_STRETCH = 64
 _SLOTS_PER_TASK = 1 << 20
 _FEISTEL_ROUNDS = 6
+_SLOT = "shard long, position long, source string, source_rank long, epoch long, block long, n_words long"
 
 
 @dataclass(frozen=True)
@@ -157,58 +160,74 @@ def _slots(sources: DataFrame, rules: MixRules) -> DataFrame:
         "bigint(round(target)) AS words",
         f"(source_size + {width - 1}) div {width} AS blocks",
         f"words div source_size * blocks + (words % source_size + {width - 1}) div {width} AS quota",
-        f"source_rank div {_SOURCES_PER_PAGE} AS page",
     )
     total = quotas.agg(F.sum("quota")).first()[0] or 0
-    shards = max(math.ceil(total / rules.shard_blocks), 1)
-    schema = "shard long, source_rank long, first long, last long"
-    draws = quotas.groupBy("page").applyInArrow(lambda page: _draw_shards(shards, rules.seed, page), schema)
-    slots = (
-        lookup(draws, quotas, "source_rank")
-        .repartition(total // _SLOTS_PER_TASK + 1, "shard", "source_rank")
-        .withColumn("slot", F.explode(F.sequence("first", "last")))
+    stretches = max(math.ceil(total / (SHARDS_PER_STRETCH * rules.shard_blocks)), 1)
+    shards = math.ceil(total / (stretches * rules.shard_blocks))
+    shares = (
+        quotas.filter("quota > 0")
+        .withColumn("parts", F.least("quota", F.lit(stretches)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .selectExpr(
             "*",
-            "slot div blocks AS epoch",
-            "slot % blocks AS index",
-            f"least({width}, least(source_size, words - epoch * source_size) - index * {width}) AS n_words",
-            f"source_size div {width} AS full_blocks",
+            f"(part * {stretches} + pmod(xxhash64(source), {stretches})) div parts AS stretch",
+            "quota * part div parts AS first_slot",
+            "quota * (part + 1) div parts - first_slot AS owed",
+            f"xxhash64(source, {rules.seed}) AS key",
         )
+        .repartition(total // _SLOTS_PER_TASK + 1, "stretch")
     )
-    key = F.xxhash64("source", "epoch", F.lit(rules.seed))
-    block = F.arrow_udf(permute, "long")("index", "full_blocks", key)
-    order = [F.xxhash64("source_rank", "slot", F.lit(rules.seed)), "source_rank", "slot"]
-    position = F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1
-    return slots.withColumn("block", block).select(
-        "shard", position.alias("position"), "source", "source_rank", "epoch", "block", "n_words"
+    return shares.groupBy("stretch").applyInArrow(lambda rows: _fill_stretch(rows, shards, rules), _SLOT)
+
+
+def _fill_stretch(shares: pa.Table, shards: int, rules: MixRules) -> pa.Table:
+    """Give each slot of some shards a source, and that source's next block in permuted order."""
+    shares, stretch = shares.sort_by("source_rank"), shares["stretch"][0].as_py()
+    owed = shares["owed"].to_numpy()
+    draws = list(_draw_shards(owed, shards, np.random.default_rng([rules.seed, stretch])))
+    shard, position = locate(bounds_of(list(map(len, draws))))
+    sources, turns = np.concatenate(draws), np.empty(len(shard), np.int64)
+    turns[np.argsort(sources, kind="stable")] = locate(bounds_of(owed))[1]
+
+    slots = shares.take(sources)
+    first_slot, blocks, size, words, key = (
+        slots[name].to_numpy() for name in ("first_slot", "blocks", "source_size", "words", "key")
+    )
+    epoch, index = np.divmod(first_slot + turns, blocks)
+    words_left = np.minimum(size, words - epoch * size) - index * rules.block_words
+    return pa.table(
+        {
+            "shard": stretch * shards + shard,
+            "position": position,
+            "source": slots["source"],
+            "source_rank": slots["source_rank"],
+            "epoch": epoch,
+            "block": permute(index, size // rules.block_words, key ^ epoch),
+            "n_words": np.minimum(words_left, rules.block_words),
+        }
     )
 
 
-def _draw_shards(shards: int, seed: int, page: pa.Table) -> pa.Table:
-    """For each shard, the ``first`` to ``last`` slots of each source that it takes.
+def _draw_shards(owed: np.ndarray, shards: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """For each shard, the source of every slot.
 
-    A shard draws in proportion to the slots that the sources still owe, and draws again for any that
-    it got beyond those. The counts vary between shards, and the totals are exact.
+    A shard draws its counts from a multinomial over the slots that the sources still owe, and draws
+    again for any that it got beyond those. The counts vary between shards, and the totals are exact.
     """
-    page = page.sort_by("source_rank")
-    ranks, quotas = page["source_rank"].to_numpy(), page["quota"].to_numpy()
-    random = np.random.default_rng([seed, page["page"][0].as_py()])
-    owed, draws = quotas.copy(), []
-    for shard in range(shards):
-        firsts, for_later = quotas - owed, owed.sum() * (shards - shard - 1) // (shards - shard)
-        while missing := owed.sum() - for_later:
-            owed -= np.minimum(random.multinomial(missing, owed / owed.sum()), owed)
-        columns = np.stack([np.full(len(ranks), shard), ranks, firsts, quotas - owed - 1])
-        draws.append(columns[:, quotas - owed > firsts])
-    return pa.table(list(np.hstack(draws)), ["shard", "source_rank", "first", "last"])
-
-
-def permute(indexes: pa.Array, sizes: pa.Array, keys: pa.Array) -> pa.Array:
+    for shards_left in range(shards, 0, -1):
+        left, for_later = owed.copy(), owed.sum() * (shards_left - 1) // shards_left
+        while missing := left.sum() - for_later:
+            left -= np.minimum(random.multinomial(missing, left / left.sum()), left)
+        yield random.permutation(np.repeat(np.arange(len(owed)), owed - left))
+        owed = left
+
+
+def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Each index's image in the permutation of ``range(size)`` that its key selects; others stay.
 
     A Feistel network permutes the next power of four, and is applied until the value is in range.
     """
-    values, sizes, keys = (column.to_numpy().astype(np.uint64) for column in (indexes, sizes, keys))
+    values, sizes, keys = (column.astype(np.uint64) for column in (indexes, sizes, keys))
     half_bits = (np.frexp(sizes)[1].astype(np.uint64) + 1) // 2
     walking = np.flatnonzero(values < sizes)
     while len(walking):
@@ -219,4 +238,4 @@ def permute(indexes: pa.Array, sizes: pa.Array, keys: pa.Array) -> pa.Array:
             left, right = right, left ^ chain_hashes(chain_hashes(right, key), key) >> (64 - bits)
         values[walking] = left << bits | right
         walking = walking[values[walking] >= sizes[walking]]
-    return pa.array(values.astype(np.int64))
+    return values.astype(np.int64)

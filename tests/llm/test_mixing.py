@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-import pyarrow as pa
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,14 +27,14 @@ def numbered(sizes):
 @given(st.integers(0, 3000), st.integers(-(1 << 63), (1 << 63) - 1))
 def test_indexes_are_permuted_within_their_range(size, key):
     indexes = list(range(size + 1))
-    images = permute(pa.array(indexes), pa.repeat(size, size + 1), pa.repeat(key, size + 1)).to_pylist()
+    images = permute(np.array(indexes), np.full(size + 1, size), np.full(size + 1, key)).tolist()
     assert sorted(images) == indexes and images[-1] == size
     assert size < 50 or images != indexes
 
 
-@pytest.mark.parametrize("page", [2, mixing._SOURCES_PER_PAGE])
-def test_blocks_deliver_each_target_with_the_excess_reshared(spark, monkeypatch, page):
-    monkeypatch.setattr(mixing, "_SOURCES_PER_PAGE", page)
+@pytest.mark.parametrize("stretch", [3, mixing.SHARDS_PER_STRETCH])
+def test_blocks_deliver_each_target_with_the_excess_reshared(spark, monkeypatch, stretch):
+    monkeypatch.setattr(mixing, "SHARDS_PER_STRETCH", stretch)
     rows = numbered([("Z", 100)] + [("a", 45)] * 100 + [("é", 1000), (None, 2399), (None, 1)])
     mix = mix_sources(table(spark, rows), cycling_weights(3, 1, 2), RULES)
     usage, blocks = by_id(mix.usage()), mix.blocks().collect()
