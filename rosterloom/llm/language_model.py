@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.llm.arrays import bounds_of, locate, segment_sums
 from rosterloom.llm.corpus import texts_of
-from rosterloom.llm.ngram_counts import Block, corpus_counts, token_blocks, unpack
+from rosterloom.llm.ngram_counts import Block, answered_counts, corpus_counts, token_blocks
 from rosterloom.llm.steps import store
 from rosterloom.primitives.keyed import union_all
 
@@ -80,9 +80,7 @@ def fit_language_model(docs: DataFrame, trains: Column, order: int = 3) -> Inter
     )
     documents, tokens, all_tokens = (size or 0 for size in sizes.first())
     shards = max(all_tokens // _TOKENS_PER_SHARD, docs.sparkSession.sparkContext.defaultParallelism)
-    by_order = [
-        store(corpus_counts(blocks, n, shards)).withColumn("order", F.lit(n)) for n in range(1, order + 1)
-    ]
+    by_order = [corpus_counts(blocks, n, shards).withColumn("order", F.lit(n)) for n in range(1, order + 1)]
     totals = Totals(documents, tokens, by_order[0].agg(F.sum("types")).first()[0] or 0)
     counts = union_all(by_order)
     return InterpolatedModel(blocks, counts, totals, _learn_weights(blocks, counts, totals, order))
@@ -101,10 +99,9 @@ def _learn_weights(blocks: DataFrame, counts: DataFrame, totals: Totals, order:
 
 def _token_counts(block: Block, answers: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the training count of every token's n-gram, and that n-gram's number in the block."""
-    answers = answers.sort_by("shard")
     orders = answers["order"].to_numpy()
     for order, grams in zip(np.unique(orders), block.ngrams()):
-        counts = np.concatenate([unpack(part.as_py()) for part in answers["counts"].filter(orders == order)])
+        counts = answered_counts(answers.filter(orders == order))
         kinds = np.unique(grams, return_inverse=True)[1]
         yield counts[kinds].astype(np.int64), kinds
 

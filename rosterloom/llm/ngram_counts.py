@@ -3,8 +3,12 @@
 Documents are tokenised once into blocks of bounded size. A block sums its own n-grams and sends
 them to shards by hash, one packed array per shard. Each shard adds up what the blocks sent and
 answers each with the totals, in the order asked. However frequent an n-gram is, a block sends it once.
+
+With very many shards those arrays would shrink to single n-grams. A block therefore addresses at most
+``FAN_OUT`` of them, and in a larger corpus these are relays, which combine many blocks and ask on.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
@@ -15,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterloom.llm.arrays import (
     BLOCK_BYTES,
@@ -26,13 +31,17 @@ from rosterloom.llm.arrays import (
     split_words,
     text_blocks,
 )
+from rosterloom.llm.steps import store, stored_step
 
+FAN_OUT = 1024
 # Stand-ins for the hashes of a document's start and end, which no word spells.
 _START, _END = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 _BLOCK = (
     "block long, doc_ids array<long>, trains array<boolean>, lengths array<long>, "
     "vocabulary binary, codes binary"
 )
+_QUESTION = "asker long, shard long, grams binary, counts binary"
+_ANSWER = "asker long, shard long, counts binary, types long"
 
 
 class Block(NamedTuple):
@@ -67,14 +76,20 @@ def token_blocks(texts: DataFrame, block_bytes: int = 4 * BLOCK_BYTES) -> DataFr
     return texts.mapInArrow(partial(_tokenise, block_bytes), _BLOCK)
 
 
+@stored_step
 def corpus_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """For each ``block`` and ``shard``, the training ``counts`` of its distinct n-grams in hash order.
 
     Summed over the rows, ``types`` is the number of distinct n-grams in the training documents.
     """
-    ask = partial(_block_counts, order, shards)
-    asked = blocks.mapInArrow(ask, "block long, shard long, grams binary, counts binary")
-    return asked.groupBy("shard").applyInArrow(_add_up, "block long, shard long, counts binary, types long")
+    reached = min(shards, FAN_OUT)
+    questions = blocks.mapInArrow(partial(_block_questions, order, reached), _QUESTION)
+    return _answers(questions, reached, math.ceil(shards / reached)).withColumnRenamed("asker", "block")
+
+
+def answered_counts(answers: pa.Table) -> np.ndarray:
+    """The counts in all the answers to one block or relay, in hash order."""
+    return np.concatenate([unpack(part.as_py()) for part in answers.sort_by("shard")["counts"]])
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -105,29 +120,62 @@ def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _block_counts(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answers(questions: DataFrame, shards: int, relays_per_shard: int) -> DataFrame:
+    """Answer questions to ``shards`` ranges of hashes, each with enough for so many tasks."""
+    if relays_per_shard == 1:
+        return questions.groupBy("shard").applyInArrow(_add_up, _ANSWER)
+    relay = F.col("shard") * relays_per_shard + F.pmod(F.xxhash64("asker"), F.lit(relays_per_shard))
+    relays = store(questions.withColumn("relay", relay)).groupBy("relay")
+    parts = min(relays_per_shard, FAN_OUT)
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        return pa.table(_questions(asked["relay"][0], *_combined(asked)[:2], shards * parts))
+
+    onward = store(relays.applyInArrow(ask_on, _QUESTION))
+    answers = store(_answers(onward, shards * parts, math.ceil(relays_per_shard / parts)))
+    return relays.cogroup(answers.groupBy("asker")).applyInArrow(_pass_back, _ANSWER)
+
+
+def _block_questions(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in each_row(batches):
         block = Block.from_row(row.to_pylist()[0])
         grams, kinds = np.unique(next(islice(block.ngrams(), order - 1, None)), return_inverse=True)
         counts = np.bincount(kinds[np.repeat(block.trains, block.lengths)], minlength=len(grams))
-        owners = ((grams >> 32) * shards >> 32).astype(np.int64)
-        firsts = np.flatnonzero(run_starts(owners))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(row["block"][0], len(firsts)),
-                "shard": owners[firsts],
-                "grams": list(map(pack, np.split(grams, firsts[1:]))),
-                "counts": list(map(pack, np.split(counts, firsts[1:]))),
-            }
-        )
+        yield _questions(row["block"][0], grams, counts, shards)
 
 
-def _add_up(asked: pa.Table) -> pa.Table:
+def _questions(asker: pa.Scalar, grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Cut sorted n-grams and their counts into one row per range of hashes."""
+    owners = ((grams >> 32) * shards >> 32).astype(np.int64)
+    firsts = np.flatnonzero(run_starts(owners))
+    return pa.record_batch(
+        {
+            "asker": pa.repeat(asker, len(firsts)),
+            "shard": owners[firsts],
+            "grams": list(map(pack, np.split(grams, firsts[1:]))),
+            "counts": list(map(pack, np.split(counts, firsts[1:]))),
+        }
+    )
+
+
+def _combined(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct n-grams of some questions, their summed counts, and which each question holds."""
     grams, counts = ([unpack(part.as_py()) for part in asked[name]] for name in ("grams", "counts"))
-    kinds = np.unique(np.concatenate(grams), return_inverse=True)[1]
-    totals = np.bincount(kinds, np.concatenate(counts)).astype(np.int64)
-    answers = np.split(totals[kinds], bounds_of(list(map(len, grams)))[1:-1])
-    types = np.zeros(len(asked), np.int64)
-    types[0] = np.count_nonzero(totals)
-    columns = [asked["block"], asked["shard"], list(map(pack, answers)), types]
-    return pa.table(columns, ["block", "shard", "counts", "types"])
+    distinct, kinds = np.unique(np.concatenate(grams, dtype=np.uint64), return_inverse=True)
+    sums = np.bincount(kinds, np.concatenate(counts)).astype(np.int64)
+    return distinct, sums, np.split(kinds, bounds_of(list(map(len, grams)))[1:-1])
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    _, totals, wanted = _combined(asked)
+    return _replies(asked, [totals[kinds] for kinds in wanted], np.count_nonzero(totals))
+
+
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    totals, types = answered_counts(answers), answers["types"].to_numpy().sum()
+    return _replies(asked, [totals[kinds] for kinds in _combined(asked)[2]], types)
+
+
+def _replies(asked: pa.Table, counts: list[np.ndarray], types: int) -> pa.Table:
+    columns = [asked["asker"], asked["shard"], list(map(pack, counts)), [int(types)] + [0] * (len(asked) - 1)]
+    return pa.table(columns, ["asker", "shard", "counts", "types"])

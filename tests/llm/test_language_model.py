@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rosterloom.llm import language_model, ngram_counts
 from rosterloom.llm.language_model import fit_language_model
 from rosterloom.llm.ngram_counts import pack, unpack
 from tests.llm import brute_force
@@ -44,7 +45,10 @@ def events(text, grams, contexts, types):
         yield bucket, np.array([1 / (types + 1), *(grams[g] / max(contexts[g[:-1]], 1) for g in orders)])
 
 
-def test_scores_equal_a_dictionary_model_on_odd_rows(spark):
+@pytest.mark.parametrize("fan_out", [3, ngram_counts.FAN_OUT])
+def test_scores_equal_a_dictionary_model_on_odd_rows_with_or_without_relays(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", fan_out)
+    monkeypatch.setattr(language_model, "_TOKENS_PER_SHARD", 1500)
     texts = [*markov_texts(60), prose(1, 20_000), "W1 w2 </s> <s>", "W1 w2 </s> <s>", *ODD_TEXTS]
     trains = [doc_id % 4 != 0 for doc_id in range(len(texts))]
     model = fit_language_model(untidy_table(spark, texts), F.when(F.col("doc_id") % 4 != 0, True))
