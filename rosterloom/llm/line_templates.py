@@ -28,6 +28,9 @@ class TemplateRules:
     leading_tokens: int = 2
     # A line keeps at least this share of its fields; the others may become wildcards.
     similarity: float = 0.6
+    # Cut into this many equal parts, a template has one without a variable word. That is so whenever it
+    # has fewer variable words than parts, and it spares ordinary prose the comparison field by field.
+    parts: int = 8
     min_documents: int = 10
     # Spare the first document of each template, so that a much-copied text is not lost altogether.
     keep_first: bool = False
@@ -68,10 +71,9 @@ def _recurring_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     picked = F.transform("wanted", lambda line: line.withField("line", F.col("lines")[line["line_no"]]))
     lines = _with_lines(texts.join(wanted, "doc_id")).select("doc_id", F.inline(picked))
     lines = store(lines.withColumn("line", _masked(F.col("line"))).withColumn("shape", _digest("line")))
-    templates = _templates(lines.select("shape", "leaf", "line").distinct(), rules.similarity)
+    templates = _templates(_shapes_with_a_recurring_part(lines, rules), rules.similarity)
     templates = store(templates.withColumn("key", _digest("template")))
-    uses = lookup(lines.select("doc_id", "line_no", "shape"), templates.select("shape", "key"), "shape")
-    uses = store(uses.drop("shape"))
+    uses = lookup(lines, templates, "shape", "inner").select("doc_id", "line_no", "key")
     recurring = (
         uses.groupBy("key")
         .agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_doc"))
@@ -96,6 +98,20 @@ def _lines_of_busy_leaves(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     return lookup(lines, busy, "leaf", "left_semi").groupBy("doc_id").agg(wanted)
 
 
+def _shapes_with_a_recurring_part(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The distinct masked lines that share one of their parts with enough lines of their leaf."""
+
+    def part(number: Column) -> Column:
+        first, end = ((F.size("tokens") * edge / rules.parts).cast("int") for edge in (number, number + 1))
+        return F.xxhash64("leaf", number, F.slice("tokens", first + 1, end - first))
+
+    parts = F.explode(F.transform(F.lit(list(range(rules.parts))), part)).alias("part")
+    parts = lines.withColumn("tokens", once(F.split("line", " "))).select("shape", parts)
+    recurring = parts.groupBy("part").count().filter(F.col("count") >= rules.min_documents)
+    shapes = lookup(parts, recurring, "part", "left_semi").select("shape").distinct()
+    return lookup(lines, shapes, "shape", "left_semi").select("shape", "leaf", "line").distinct()
+
+
 def _templates(shapes: DataFrame, similarity: float) -> DataFrame:
     """The ``template`` of each distinct masked line.
 
