@@ -38,7 +38,16 @@ def valid_text() -> Column:
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``dropped``, with their columns unchanged."""
     rows = distinct_documents(docs).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(dropped.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    return join_findings(rows, dropped.select("doc_id"), "left_anti").select("row.*")
+
+
+def join_findings(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts by ``doc_id`` to what was found in them, with the same plan at every size.
+
+    Findings grow with the corpus. Their files compress so well that the planner would otherwise
+    broadcast them at many times the size that it takes them for.
+    """
+    return texts.join(findings.hint("merge"), "doc_id", how)
 
 
 def words_of(text: Column | str, pattern: str = WORD) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.llm.corpus import once, texts_of, words_of
+from rosterloom.llm.corpus import join_findings, once, texts_of, words_of
 from rosterloom.llm.steps import store, stored_step
 from rosterloom.primitives.keyed import lookup
 
@@ -56,7 +56,7 @@ def drop_template_lines(
             F.sort_array(F.collect_set("template")).alias("templates"),
         )
     )
-    marked = _with_lines(texts.join(dropped, "doc_id", "left")).withColumns(
+    marked = _with_lines(join_findings(texts, dropped, "left")).withColumns(
         {name: F.coalesce(name, F.array()) for name in ("dropped_lines", "templates")}
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped_lines")
@@ -69,7 +69,7 @@ def _recurring_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """``doc_id``, ``line_no`` and ``template`` of the lines to drop."""
     wanted = _lines_of_busy_leaves(texts, rules)
     picked = F.transform("wanted", lambda line: line.withField("line", F.col("lines")[line["line_no"]]))
-    lines = _with_lines(texts.join(wanted, "doc_id")).select("doc_id", F.inline(picked))
+    lines = _with_lines(join_findings(texts, wanted)).select("doc_id", F.inline(picked))
     lines = store(lines.withColumn("line", _masked(F.col("line"))).withColumn("shape", _digest("line")))
     templates = _templates(_shapes_with_a_recurring_part(lines, rules), rules.similarity)
     templates = store(templates.withColumn("key", _digest("template")))

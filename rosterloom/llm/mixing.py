@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.llm.arrays import bounds_of, chain_hashes, locate
-from rosterloom.llm.corpus import WORD, once, texts_of, words_of
+from rosterloom.llm.corpus import WORD, join_findings, once, texts_of, words_of
 from rosterloom.llm.steps import store
 from rosterloom.primitives.keyed import lookup
 from rosterloom.primitives.ordering import number_rows, scan_earlier, total_of
@@ -71,7 +71,7 @@ class Mix:
             words = F.slice("words", (piece["first"] + 1).cast("int"), piece["length"].cast("int"))
             return piece.withField("text", F.array_join(words, ""))
 
-        documents = self.packed.join(self.texts.select("doc_id", "text"), "doc_id")
+        documents = join_findings(self.texts.select("doc_id", "text"), self.packed)
         documents = documents.withColumn("words", once(words_of("text", _WORD_AND_SPACE)))
         pieces = documents.select("doc_id", "source_rank", F.inline(F.transform(self._pieces(), with_text)))
         parts = F.sort_array(F.collect_list(F.struct("at", "length", "doc_id", "text"))).alias("parts")

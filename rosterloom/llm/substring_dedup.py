@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterloom.llm.arrays import bounds_of, chain_hashes, locate, slide, split_words, text_blocks
-from rosterloom.llm.corpus import texts_of
+from rosterloom.llm.corpus import join_findings, texts_of
 from rosterloom.llm.pieces import PIECE_KEY, cut_pieces, neighbours
 from rosterloom.llm.spans import merge_spans
 from rosterloom.llm.steps import store, stored_step
@@ -50,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     claims = _with_source_digests(_path_spans(texts, min_words), texts)
     span = ", ".join(f"{name}: long" for name in _SPAN_FIELDS)
     schema = f"doc_id long, n_words long, n_removed long, spans array<struct<{span}>>, text string"
-    return texts.join(claims, "doc_id", "left").mapInArrow(_remove_verified, schema)
+    return join_findings(texts, claims, "left").mapInArrow(_remove_verified, schema)
 
 
 @stored_step
@@ -62,7 +62,7 @@ def _path_spans(texts: DataFrame, k: int) -> DataFrame:
     )
     listed = F.collect_list(F.struct("first.start", "first.windows", *PIECE_KEY, "last_doc"))
     wanted = pieces.groupBy("first.doc_id").agg(F.sort_array(listed).alias("pieces"))
-    uses = store(texts.join(wanted, "doc_id").mapInArrow(partial(_edge_uses, k), _EDGE_USE))
+    uses = store(join_findings(texts, wanted).mapInArrow(partial(_edge_uses, k), _EDGE_USE))
 
     entries = lookup(uses.select(*PIECE_KEY, "offset", "kmer"), _compacted_paths(uses), _EDGE_KEY, "inner")
     start = F.col("start") + F.col("offset")
@@ -125,7 +125,7 @@ def _with_source_digests(spans: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.array("source_start", "source_end")).alias("wanted"))
     )
     schema = "source_doc long, source_start long, source_end long, digest binary"
-    digests = wanted.join(texts, "doc_id").mapInArrow(_digest_sources, schema)
+    digests = join_findings(texts, wanted).mapInArrow(_digest_sources, schema)
     claims = F.sort_array(F.collect_list(F.struct(*_SPAN_FIELDS, "digest"))).alias("claims")
     return lookup(spans, digests, source, "inner").groupBy("doc_id").agg(claims)
 
