@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.llm.corpus import join_findings, once, texts_of, words_of
-from rosterloom.llm.steps import store, stored_step
+from rosterloom.llm.steps import store
 from rosterloom.primitives.keyed import lookup
 
 WILDCARD = "<*>"
@@ -64,7 +64,6 @@ def drop_template_lines(
     return marked.withColumns({"text": text, "n_lines": F.size("lines").cast("long")}).drop("lines")
 
 
-@stored_step
 def _recurring_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """``doc_id``, ``line_no`` and ``template`` of the lines to drop."""
     wanted = _lines_of_busy_leaves(texts, rules)
@@ -72,13 +71,12 @@ def _recurring_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     lines = _with_lines(join_findings(texts, wanted)).select("doc_id", F.inline(picked))
     lines = store(lines.withColumn("line", _masked(F.col("line"))).withColumn("shape", _digest("line")))
     templates = _templates(_shapes_with_a_recurring_part(lines, rules), rules.similarity)
-    templates = store(templates.withColumn("key", _digest("template")))
-    uses = lookup(lines, templates, "shape", "inner").select("doc_id", "line_no", "key")
+    uses = lookup(lines, templates, "shape", "inner")
+    uses = store(uses.select("doc_id", "line_no", "template", _digest("template").alias("key")))
     recurring = (
         uses.groupBy("key")
         .agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_doc"))
         .filter(F.col("documents") >= rules.min_documents)
-        .join(templates.select("key", "template").distinct(), "key")
     )
     dropped = lookup(uses, recurring, "key", "inner")
     if rules.keep_first:
@@ -86,7 +84,6 @@ def _recurring_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     return dropped.select("doc_id", "line_no", "template")
 
 
-@stored_step
 def _lines_of_busy_leaves(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """Per document, its lines in leaves that are large enough to hold a recurring template."""
     tokens = F.posexplode(F.transform(F.split("text", "\n"), lambda line: words_of(line)))
@@ -120,7 +117,7 @@ def _templates(shapes: DataFrame, similarity: float) -> DataFrame:
     half that support are variable, so a line that resembles no other is its own template.
     """
     fields = shapes.select("shape", "leaf", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    fields = store(fields.withColumn("field", F.xxhash64("leaf", "place", "token")).drop("leaf"))
+    fields = fields.withColumn("field", F.xxhash64("leaf", "place", "token"))
     shared = fields.groupBy("field").agg(F.count("*").alias("support")).filter("support > 1")
     lines = (
         lookup(fields, shared, "field")

@@ -22,8 +22,8 @@ from rosterloom.llm.arrays import (
 )
 from rosterloom.llm.corpus import texts_of
 from rosterloom.llm.robust_distance import chi_square_quantile, robust_distances
-from rosterloom.llm.steps import store, stored_step
-from rosterloom.primitives.keyed import lookup
+from rosterloom.llm.steps import store
+from rosterloom.primitives.keyed import lookup, union_all
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -75,7 +75,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(_measure_blocks, f"doc_id long, lang string, source string, {counts}")
 
 
-@stored_step
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept`` and the robust ``distance``.
 
@@ -91,7 +90,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     points = _grouped_vectors(statistics.filter(~F.col("base_failed")), rules.min_group)
     distances = robust_distances(points, len(FEATURES), rules.support)
     is_typical = F.col("squared_distance") <= chi_square_quantile(rules.confidence, len(FEATURES))
-    return statistics.join(distances, "doc_id", "left").select(
+    return union_all([distances, statistics.filter("base_failed")]).select(
         "doc_id",
         *STATISTICS,
         "base_failed",
@@ -103,10 +102,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 def _grouped_vectors(statistics: DataFrame, min_group: int) -> DataFrame:
     vector = F.array(*(F.expr(feature) / scale for feature, scale in FEATURES))
     group = F.to_json(F.struct("lang", "source"))
-    points = statistics.select("doc_id", group.alias("group"), vector.alias("vector"))
+    points = statistics.withColumns({"group": group, "vector": vector})
     sized = lookup(points, points.groupBy("group").count(), "group", "inner")
     pooled = F.when(F.col("count") >= min_group, F.col("group")).otherwise("small groups")
-    return store(sized.select("doc_id", pooled.alias("group"), "vector"))
+    return store(sized.withColumn("group", pooled).drop("count"))
 
 
 def _measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.llm.corpus import texts_of
-from rosterloom.llm.steps import store, stored_step
+from rosterloom.llm.steps import store
 from rosterloom.llm.vantage_tree import close_pairs, spanning_links
 from rosterloom.primitives.components import connected_components
 from rosterloom.primitives.keyed import lookup
@@ -32,7 +32,6 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return texts.mapInArrow(partial(_fingerprint_batches, shingle_words), "doc_id long, fingerprint long")
 
 
-@stored_step
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -44,7 +43,9 @@ def near_duplicate_groups(
     """
     prints = store(fingerprints(docs, shingle_words))
     points = _representatives(prints)
-    parents = connected_components(spanning_links(points, max_distance)).withColumnRenamed("node", "id")
+    # With all links of a point in one task, the forests of overlapping shards merge in the first step.
+    links = spanning_links(points, max_distance).repartition("node")
+    parents = connected_components(links).withColumnRenamed("node", "id")
     components = points.join(parents, "id", "left").select(
         "fingerprint", F.coalesce("parent", "id").alias("component_id")
     )
