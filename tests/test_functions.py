@@ -91,8 +91,9 @@ def test_links_resolve_as_in_the_standard_library(spark):
     hrefs = [start + path + end for path in paths for start in ("", "/") for end in ("", "/", "?y/../z#s")]
     hrefs += ["", "?y", "#s", "//g", "//g/x;p?q", "g:h", "mailto:a@b;c", "https://x/a b%20", "1a:b"]
     hrefs += [" \x01g\th\r\n ", "http://[bad/", "http://[::1]/x", "é/\N{LINE SEPARATOR}#\x85"]
-    schema = "url string, links array<struct<href: string, anchor: string>>"
-    pages = frame(spark, schema, [(base, [(href, "") for href in hrefs]) for base in bases])
+    schema = "url string, links array<struct<href: string, anchor: string, at: int, size: int>>"
+    pages = frame(spark, schema, [(base, [{"href": href} for href in hrefs]) for base in bases])
+    pages = pages.selectExpr("*", "binary('') AS shared_text")
     resolved = rows_of(resolved_links(pages), "url", "href", "target", "netloc", "path")
     assert len(resolved) == len(bases) * len(hrefs)
     for base, href, *parts in resolved:
