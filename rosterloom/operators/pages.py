@@ -1,8 +1,8 @@
 """From the fetch log to current pages, their text and their links.
 
 The log is by far the largest table. A job that needs every current page shuffles the bodies once,
-reduced to one per address in each input partition. A job that needs some pages shuffles no body: it
-chooses the fetches from narrow columns and parses them where they are scanned.
+reduced to one per address in each input partition. A job that needs some pages chooses the fetches from
+narrow columns and parses them where they are scanned.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from rosterloom.functions.urls import (
     without_dot_segments,
 )
 from rosterloom.primitives.keyed import evaluated_once, last_per_key, lookup, prefilter
+from rosterloom.primitives.settings import estimated_bytes
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -30,6 +31,8 @@ LINK_COLUMNS = ("links", "shared_text")
 # The filter of wanted pages that every executor gets has a cell of 8 bytes for at most this many.
 # More pages share cells, which lets some unwanted ones through to the parser.
 MAX_BROADCAST_URLS = 4_000_000
+# By default Spark does not split a scan any finer than this.
+MIN_BYTES_PER_TASK = 4 << 20
 
 
 def fetch_bodies(fetches: DataFrame) -> DataFrame:
@@ -78,10 +81,14 @@ def roughly_matching(fetches: DataFrame, wanted: DataFrame, key: str) -> DataFra
 def look_up_pages(rows: DataFrame, fetches: DataFrame, with_links: bool = False) -> DataFrame:
     """Add to each row the latest fetch of its ``url``, parsed if it is ``ok``, which is null without one.
 
-    A page is parsed once, however many rows want it.
+    A page is parsed once, however many rows want it. A log of a few megabytes is scanned by too few
+    tasks for the costly reading of links, so its wanted pages are dealt out first.
     """
     found = lookup(rows, latest_outcomes(fetches), "url")
     bodies = roughly_matching(fetches.select("fetch_id", "html"), found.filter("ok"), "fetch_id")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if with_links and estimated_bytes(fetches) < cores * MIN_BYTES_PER_TASK:
+        bodies = bodies.repartition(cores, "fetch_id")
     pages = parse_pages(bodies, with_links).withColumnRenamed("fetch_id", "_page").dropDuplicates(["_page"])
     wanting = found.withColumn("_page", F.when(F.col("ok"), F.col("fetch_id")))
     return lookup(wanting, pages, "_page").drop("_page")

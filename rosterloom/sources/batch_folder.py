@@ -12,6 +12,7 @@ from rosterloom.errors import RosterError
 from rosterloom.operators.batches import NAME_PATTERNS
 from rosterloom.primitives.filesystem import SharedPath, TaskFolder
 from rosterloom.primitives.keyed import union_all
+from rosterloom.primitives.settings import estimated_bytes
 from rosterloom.sources.dataset import file_stream_reader
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -95,8 +96,7 @@ def _listing(scan: DataFrame) -> tuple[DataFrame, int]:
     encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     uris = DataFrame(spark._jsparkSession.createDataset(wrapped, encoder).toDF(), spark)
     name = F.url_decode(F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B")))
-    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return uris.select(name.alias("file_name")), size + len(paths) * _OPENING_BYTES
+    return uris.select(name.alias("file_name")), estimated_bytes(scan) + len(paths) * _OPENING_BYTES
 
 
 def _read_in_tasks(files: DataFrame, location: str) -> DataFrame:

@@ -127,14 +127,21 @@ def test_the_crawl_is_the_same_when_nothing_is_small_enough_to_send_around(spark
 
 
 @pytest.mark.parametrize("query", [crawl.crawl_sites, web.stale_reports, web.changed_pages])
-def test_no_step_shuffles_a_page_body(spark, odd_dir, monkeypatch, query):
+def test_no_step_shuffles_a_page_body_of_a_large_log(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(pages, "MAX_BROADCAST_URLS", 0)
+    monkeypatch.setattr(pages, "MIN_BYTES_PER_TASK", 0)
     with written_tables() as written:
         steps = [query(spark, odd_dir), *itertools.chain(*written.values())]
     carried = [columns for step in steps for columns in exchanged_types(step)]
     assert carried and not any("html" in columns for columns in carried)
 
 
+def test_a_small_log_has_its_wanted_bodies_dealt_out_once(spark, odd_dir):
+    with written_tables() as written:
+        steps = [crawl.crawl_sites(spark, odd_dir), *itertools.chain(*written.values())]
+    assert sum("html" in columns for step in steps for columns in exchanged_types(step)) == 1
+
+
 def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark):
     passed = prefilter(spark.range(50_000), spark.range(4000), "id", max_cells=1000)
     assert passed.filter("id < 4000").count() == 4000 and passed.count() < 4500
