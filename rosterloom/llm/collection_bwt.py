@@ -1,12 +1,14 @@
 """The Burrows-Wheeler transform (BWT) and common prefixes of string collections, column by column.
 
 The construction is that of Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for
-Next-Generation Sequencing Datasets" (2012). The strings are aligned at their ends. Each round
-inserts one more symbol of every string, and so one more suffix, into the transform and into the
-array of longest common prefixes (LCP). Suffixes are never compared or sorted.
+Next-Generation Sequencing Datasets" (2012). The strings are read column by column from the right.
+Each round inserts one more symbol of every string, and so one more suffix, into the transform and
+into the array of longest common prefixes (LCP). Suffixes are never compared or sorted. The strings
+are aligned at their starts, so short ones join late and the arrays stay small for longer.
 
 Each collection is one row of a table. A pass reads the partial transforms in sequence from files in
-the shared folder, advances each by some rounds and writes them in sequence to the next files.
+the shared folder, advances each by some rounds and writes them in sequence to the next files,
+together with the columns that are still to be inserted.
 """
 
 from collections.abc import Iterator
@@ -41,65 +43,76 @@ def repeated_substrings(strings: DataFrame, length: int) -> DataFrame:
         F.col("members.id").alias("ids"),
         F.col("members.text").alias("texts"),
         F.sequence(F.lit(0).cast("long"), F.size("members") - 1).alias("rows"),
-        *(F.lit(b"").alias(name) for name in ("bwt", "lcp")),
+        F.rpad(F.lit(b""), F.size("members"), b"\0").alias("bwt"),
+        F.rpad(F.lit(b""), F.size("members") * np.dtype(_PREFIX_TYPE).itemsize, b"\0").alias("lcp"),
     )
-    for done in range(0, longest, ROUNDS_PER_PASS):
-        state = store(state.mapInArrow(partial(_run_pass, done, ROUNDS_PER_PASS), state.schema.toNullable()))
+    for first in reversed(range(0, longest, ROUNDS_PER_PASS)):
+        advanced = state.mapInArrow(partial(_run_pass, first), state.schema.toNullable())
+        state = store(advanced.withColumn("texts", F.expr(f"transform(texts, text -> left(text, {first}))")))
     read = partial(_read_repeats, length)
     return state.select("ids", "bwt", "lcp").mapInArrow(read, "id long, start long, end long")
 
 
-def _run_pass(done: int, rounds: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take each collection from its suffixes of up to ``done`` symbols to those ``rounds`` longer.
+def _run_pass(first: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Insert the columns of each collection's ``texts``, from the last down to column ``first``.
 
-    ``rows`` says where each unfinished string's longest suffix stands among the sorted suffixes.
+    ``rows`` says where each string's longest suffix so far stands among the sorted suffixes. The
+    transform has the end symbol there, until the string's next symbol takes its place.
     """
     for state in each_row(batches):
         data, bounds = split_bytes(state["texts"].flatten())
-        rows = state["rows"].flatten().to_numpy().copy()
-        bwt, lcp = _arrays(state) if done else (_column(data, bounds, 0), np.zeros(len(rows), _PREFIX_TYPE))
-        sizes = np.diff(bounds)
-        for length in range(done + 1, min(done + rounds, sizes.max()) + 1):
-            unfinished = np.flatnonzero(sizes >= length)
-            bwt, lcp = _insert_column(bwt, lcp, rows, unfinished, _column(data, bounds, length))
+        rows, sizes = state["rows"].flatten().to_numpy().copy(), np.diff(bounds)
+        bwt, lcp = _arrays(state)
+        entry_type = np.min_scalar_type((len(bwt) + len(data)) << 8)
+        occurrences = np.argsort(bwt, kind="stable")[len(rows) :]
+        entries = _pack(bwt[occurrences], occurrences, entry_type)
+        for column in reversed(range(first, sizes.max())):
+            strings = np.flatnonzero(sizes > column)
+            added = _pack(data[bounds[strings] + column] + 1, rows[strings], entry_type)
+            order = np.argsort(added)
+            entries, lcp, rows[strings[order]] = _insert_column(entries, lcp, added[order])
+        symbols, occurrences = _unpack(entries)
+        bwt = np.full(len(lcp), _END, np.uint8)
+        bwt[occurrences] = symbols
         columns = {"rows": [rows], "bwt": [bwt.tobytes()], "lcp": [lcp.tobytes()]}
         yield pa.record_batch({"ids": state["ids"], "texts": state["texts"], **columns})
 
 
-def _column(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """For each string, the symbol in front of its suffix of ``length`` symbols."""
-    positions = bounds[1:] - length - 1
-    return np.where(positions >= bounds[:-1], data.take(positions, mode="clip") + 1, _END)
+def _pack(symbols: np.ndarray, rows: np.ndarray, entry_type: np.dtype) -> np.ndarray:
+    """Entries of the transform, with the symbol in the top byte. Kept sorted, they give its ranks."""
+    return symbols.astype(entry_type) << 8 * (entry_type.itemsize - 1) | rows.astype(entry_type)
+
+
+def _unpack(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    row_bits = 8 * (entries.itemsize - 1)
+    return entries >> row_bits, (entries & (1 << row_bits) - 1).astype(np.intp)
 
 
 def _insert_column(
-    bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray, strings: np.ndarray, column: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """One round: lengthen the suffixes of the unfinished ``strings`` by a symbol, and move ``rows``.
+    entries: np.ndarray, lcp: np.ndarray, added: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One round: the entries and common prefixes with the sorted ``added``, and their suffixes' rows.
 
-    The k-th occurrence of a symbol in the transform begins the k-th suffix that starts with it. That
-    suffix shares with its predecessor this symbol, and all that the rows between the two occurrences
-    share.
+    After the empty suffixes, the k-th entry begins the k-th suffix. If the entry before it has the
+    same symbol, the two suffixes share that symbol, and all that the rows between the entries share.
     """
-    strings = strings[np.argsort(rows[strings])]
-    is_longest = np.zeros(len(bwt), bool)
-    is_longest[rows[strings]] = True
-    occurrences = np.argsort(bwt, kind="stable")[len(rows) - len(strings) :]
-    ranks = np.flatnonzero(is_longest[occurrences])
-    strings = strings[np.searchsorted(rows[strings], occurrences[ranks])]
-    rows[strings] = len(rows) + ranks
-
-    is_old = np.ones(len(bwt) + len(strings), bool)
-    is_old[rows[strings]] = False
-    new_bwt, new_lcp = np.empty(len(is_old), bwt.dtype), np.empty(len(is_old), lcp.dtype)
-    new_bwt[is_old], new_lcp[is_old] = bwt, lcp
-    new_bwt[rows[strings]] = column[strings]
-
-    changed = np.concatenate([ranks, ranks[ranks + 1 < len(occurrences)] + 1])
-    new_lcp[len(rows) + changed] = 0
-    changed = changed[(changed > 0) & (bwt[occurrences[changed - 1]] == bwt[occurrences[changed]])]
-    new_lcp[len(rows) + changed] = 1 + _range_minima(lcp, occurrences[changed - 1] + 1, occurrences[changed])
-    return new_bwt, new_lcp
+    empty = len(lcp) - len(entries)
+    gaps = np.searchsorted(entries, added)
+    ranks = gaps + np.arange(len(added))
+    is_old = np.ones(len(lcp) + len(added), bool)
+    is_old[empty + ranks] = False
+    merged, new_lcp = np.empty(len(is_old) - empty, entries.dtype), np.zeros(len(is_old), lcp.dtype)
+    merged[is_old[empty:]], merged[ranks], new_lcp[is_old] = entries, added, lcp
+
+    changed = np.concatenate([ranks[ranks > 0], ranks[ranks + 1 < len(merged)] + 1])
+    (before, above), (symbols, below) = _unpack(merged[changed - 1]), _unpack(merged[changed])
+    alike = np.flatnonzero(before == symbols)
+    new_lcp[empty + changed[alike]] = 1 + _range_minima(lcp, above[alike] + 1, below[alike])
+
+    stretches = np.diff(np.concatenate([[0], empty + gaps, [len(lcp)]]))
+    shifts = np.repeat(np.arange(len(stretches), dtype=merged.dtype), stretches)
+    merged += shifts.take(_unpack(merged)[1])
+    return merged, new_lcp, empty + ranks
 
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:

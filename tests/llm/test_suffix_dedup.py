@@ -4,7 +4,7 @@ from os.path import commonprefix
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from rosterloom.llm import collection_bwt
@@ -15,12 +15,14 @@ from tests.llm.corpora import ODD_TEXTS, in_order, prose, table, tangled, untidy
 
 @settings(deadline=None)
 @given(st.lists(st.text("ab\0é", min_size=1, max_size=8).map(str.encode), min_size=1, max_size=6))
+@example([text.encode() for text in tangled(1, 20, "abé", 30) if text])
 def test_passes_of_rounds_build_the_transform_and_prefixes_of_the_sorted_suffixes(strings):
-    numbers = list(range(len(strings)))
-    state = [pa.record_batch({"ids": [numbers], "texts": [strings], "rows": [numbers]})]
-    for done in range(0, 16, 5):
-        state = list(collection_bwt._run_pass(done, 5, state))
-    bwt, lcp = collection_bwt._arrays(state[0])
+    numbers, ends = list(range(len(strings))), bytes(len(strings))
+    state = pa.record_batch({"ids": [numbers], "rows": [numbers], "bwt": [ends], "lcp": [2 * ends]})
+    for first in reversed(range(0, max(map(len, strings)), 5)):
+        columns = state.to_pydict() | {"texts": [[text[: first + 5] for text in strings]]}
+        (state,) = collection_bwt._run_pass(first, [pa.record_batch(columns)])
+    bwt, lcp = collection_bwt._arrays(state)
     suffixes = sorted((text[at:], n, at) for n, text in enumerate(strings) for at in range(len(text) + 1))
     assert bwt.tolist() == [strings[n][at - 1] + 1 if at else 0 for _, n, at in suffixes]
     assert lcp[1:].tolist() == [len(commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
