@@ -19,7 +19,9 @@ from rosterloom.primitives.scratch import materialize_with
 
 log = logging.getLogger(__name__)
 
-_MAX_ITERATIONS = 25
+_CLASSIFIER_ITERATIONS = 25
+# The regression converges slowly once there are thousands of sites.
+_REGRESSION_ITERATIONS = 100
 # Ridge penalties on the summed loss. Spark ML takes them per training site and, in a regression,
 # divides them by the labels' standard deviation.
 _CLASSIFIER_PENALTY = 1.0
@@ -40,7 +42,7 @@ def train_high_fit(sites: DataFrame, model_path: str) -> Trained:
         sites,
         "is_high",
         lambda count, _: LogisticRegression(
-            regParam=_CLASSIFIER_PENALTY / count, standardization=False, maxIter=_MAX_ITERATIONS
+            regParam=_CLASSIFIER_PENALTY / count, standardization=False, maxIter=_CLASSIFIER_ITERATIONS
         ),
         model_path,
     )
@@ -64,7 +66,7 @@ def train_report_score(sites: DataFrame, model_path: str) -> Trained:
             regParam=_REGRESSION_PENALTY * spread / count,
             standardization=False,
             solver="l-bfgs",
-            maxIter=_MAX_ITERATIONS,
+            maxIter=_REGRESSION_ITERATIONS,
         ),
         model_path,
     )
