@@ -5,13 +5,22 @@ then by their leading tokens. Within a leaf, the fields on which lines disagree
 
 Drain merges lines one after another. Here a field is judged by how many lines of the leaf share its
 token, so the templates do not depend on the order of the lines and no leaf has to fit in one task.
+Small leaves are gathered, which spares shuffling a row per word; large ones are counted across tasks.
+Both ways compare every line and give the same templates.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterloom.llm.arrays import run_starts
 from rosterloom.llm.corpus import join_findings, once, texts_of, words_of
 from rosterloom.llm.steps import store
 from rosterloom.primitives.keyed import lookup
@@ -19,6 +28,8 @@ from rosterloom.primitives.keyed import lookup
 WILDCARD = "<*>"
 # Tokens that are variable wherever they stand: numbers, dates and ids, e-mail and web addresses.
 _VARIABLE = r"\d|.@.|://"
+# The most fields, over all its lines, of a leaf that is gathered in one task.
+GATHERED_FIELDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -28,9 +39,6 @@ class TemplateRules:
     leading_tokens: int = 2
     # A line keeps at least this share of its fields; the others may become wildcards.
     similarity: float = 0.6
-    # Cut into this many equal parts, a template has one without a variable word. That is so whenever it
-    # has fewer variable words than parts, and it spares ordinary prose the comparison field by field.
-    parts: int = 8
     min_documents: int = 10
     # Spare the first document of each template, so that a much-copied text is not lost altogether.
     keep_first: bool = False
@@ -69,10 +77,11 @@ def _recurring_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     wanted = _lines_of_busy_leaves(texts, rules)
     picked = F.transform("wanted", lambda line: line.withField("line", F.col("lines")[line["line_no"]]))
     lines = _with_lines(join_findings(texts, wanted)).select("doc_id", F.inline(picked))
-    lines = store(lines.withColumn("line", _masked(F.col("line"))).withColumn("shape", _digest("line")))
-    templates = _templates(_shapes_with_a_recurring_part(lines, rules), rules.similarity)
-    uses = lookup(lines, templates, "shape", "inner")
-    uses = store(uses.select("doc_id", "line_no", "template", _digest("template").alias("key")))
+    lines = store(lines.withColumn("line", _masked(F.col("line"))))
+    is_small = F.col("leaf_fields") <= GATHERED_FIELDS
+    uses = _uses_in_small_leaves(lines.filter(is_small), rules)
+    uses = uses.union(_uses_in_large_leaves(lines.filter(~is_small), rules))
+    uses = store(uses.withColumn("key", _digest("template")))
     recurring = (
         uses.groupBy("key")
         .agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_doc"))
@@ -89,24 +98,58 @@ def _lines_of_busy_leaves(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     tokens = F.posexplode(F.transform(F.split("text", "\n"), lambda line: words_of(line)))
     leaf = F.xxhash64(F.size("tokens"), F.transform(F.slice("tokens", 1, rules.leading_tokens), _mask))
     lines = texts.select("doc_id", tokens.alias("line_no", "tokens")).filter(F.size("tokens") > 0)
-    lines = store(lines.select("doc_id", "line_no", leaf.alias("leaf")))
-    busy = lines.groupBy("leaf").count().filter(F.col("count") >= rules.min_documents)
-    wanted = F.collect_list(F.struct("line_no", "leaf")).alias("wanted")
-    return lookup(lines, busy, "leaf", "left_semi").groupBy("doc_id").agg(wanted)
-
-
-def _shapes_with_a_recurring_part(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The distinct masked lines that share one of their parts with enough lines of their leaf."""
-
-    def part(number: Column) -> Column:
-        first, end = ((F.size("tokens") * edge / rules.parts).cast("int") for edge in (number, number + 1))
-        return F.xxhash64("leaf", number, F.slice("tokens", first + 1, end - first))
-
-    parts = F.explode(F.transform(F.lit(list(range(rules.parts))), part)).alias("part")
-    parts = lines.withColumn("tokens", once(F.split("line", " "))).select("shape", parts)
-    recurring = parts.groupBy("part").count().filter(F.col("count") >= rules.min_documents)
-    shapes = lookup(parts, recurring, "part", "left_semi").select("shape").distinct()
-    return lookup(lines, shapes, "shape", "left_semi").select("shape", "leaf", "line").distinct()
+    lines = store(lines.select("doc_id", "line_no", leaf.alias("leaf"), F.size("tokens").alias("fields")))
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("count"), F.sum("fields").alias("leaf_fields"))
+    busy = leaves.filter(F.col("count") >= rules.min_documents)
+    wanted = F.collect_list(F.struct("line_no", "leaf", "leaf_fields")).alias("wanted")
+    return lookup(lines, busy, "leaf", "inner").groupBy("doc_id").agg(wanted)
+
+
+def _uses_in_small_leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """``doc_id``, ``line_no`` and ``template`` of the lines whose template has enough lines to recur."""
+    members = F.collect_list(F.struct("doc_id", "line_no", "line")).alias("members")
+    leaves = lines.groupBy("leaf", "leaf_fields").agg(members)
+    return leaves.mapInArrow(partial(_match_leaves, rules), "doc_id long, line_no int, template string")
+
+
+def _match_leaves(rules: TemplateRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks = np.cumsum(batch["leaf_fields"].to_numpy()) // GATHERED_FIELDS
+        for first, end in pairwise([*np.flatnonzero(run_starts(blocks)), len(batch)]):
+            members = batch["members"][first:end]
+            doc_ids, line_nos, lines = members.flatten().flatten()
+            shapes = lines.dictionary_encode()
+            leaves = np.empty(len(shapes.dictionary), np.int64)
+            leaves[shapes.indices.to_numpy()] = members.value_parent_indices().to_numpy()
+            templates = _gathered_templates(shapes.dictionary, leaves, rules.similarity).take(shapes.indices)
+            # A template lies in one leaf, and has no more documents than lines.
+            codes = templates.dictionary_encode().indices.to_numpy()
+            uses = pa.record_batch({"doc_id": doc_ids, "line_no": line_nos, "template": templates})
+            yield uses.filter(np.bincount(codes)[codes] >= rules.min_documents)
+
+
+def _gathered_templates(shapes: pa.Array, leaves: np.ndarray, similarity: float) -> pa.Array:
+    """The rule of ``_templates``, for all the distinct lines of some ``leaves``."""
+    split = pc.split_pattern(shapes, " ")
+    tokens, bounds = split.flatten(), split.offsets.to_numpy().astype(np.int64)
+    owners = split.value_parent_indices().to_numpy().astype(np.int64)
+    # A place of a leaf is numbered by where it stands in the leaf's first line.
+    _, firsts, kinds = np.unique(leaves, return_index=True, return_inverse=True)
+    places = np.arange(len(tokens)) + (bounds[firsts[kinds]] - bounds[:-1])[owners]
+    fields = places << 32 | tokens.dictionary_encode().indices.to_numpy()
+    _, kinds, counts = np.unique(fields, return_inverse=True, return_counts=True)
+    supports = counts[kinds]
+    ranks = np.maximum(np.ceil(np.diff(bounds) * similarity), 1).astype(np.int64)
+    levels = np.sort(owners << 32 | supports)[bounds[1:] - ranks] & 0xFFFFFFFF
+    tokens = pc.if_else(2 * supports > levels[owners], tokens, WILDCARD)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, tokens), pa.scalar(" ", tokens.type))
+
+
+def _uses_in_large_leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """``doc_id``, ``line_no`` and ``template`` of every line, without gathering any leaf."""
+    lines = lines.withColumn("shape", _digest("line"))
+    templates = _templates(lines.select("shape", "leaf", "line").distinct(), rules.similarity)
+    return lookup(lines, templates, "shape", "inner").select("doc_id", "line_no", "template")
 
 
 def _templates(shapes: DataFrame, similarity: float) -> DataFrame:

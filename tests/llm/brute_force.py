@@ -70,13 +70,6 @@ def template_lines(texts, min_documents):
         if words(line)
     }
 
-    def parts(tokens):
-        size = len(tokens)
-        return [(size, tokens[:2], n, tokens[size * n // 8 : size * (n + 1) // 8]) for n in range(8)]
-
-    spread = Counter(part for tokens in lines.values() for part in parts(tokens))
-    lines = {at: line for at, line in lines.items() if max(map(spread.get, parts(line))) >= min_documents}
-
     def template(tokens):
         leaf = {other for other in lines.values() if (len(other), other[:2]) == (len(tokens), tokens[:2])}
         supports = [sum(other[at] == token for other in leaf) for at, token in enumerate(tokens)]

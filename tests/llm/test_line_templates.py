@@ -1,5 +1,8 @@
 """Which lines share a template, and which templates are dropped."""
 
+import pytest
+
+from rosterloom.llm import line_templates
 from rosterloom.llm.line_templates import TemplateRules, drop_template_lines
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, in_order, prose, table, tangled, untidy_table
@@ -36,6 +39,29 @@ def test_tangled_lines_equal_brute_force(spark):
     assert in_order(result, "dropped_lines") == list(zip(brute_force.template_lines(texts, 3)))
 
 
+def mail_merge(length, fill):
+    """A line of fixed words, but for one variable word in every eighth."""
+    fixed = prose(f"form {length}", length).split()
+    return " ".join(fill(at) if (at + 1) % (length // 8) == 0 else word for at, word in enumerate(fixed))
+
+
+def test_long_templates_with_a_variable_word_in_every_eighth(spark):
+    lengths = (24, 32, 80)
+    forms = [[mail_merge(size, lambda at: prose(f"{n} {at}", 1)) for size in lengths] for n in range(12)]
+    own = [f"{prose('form 24', 2)} {prose(n, 22)}" for n in range(12)]
+    result = drop_template_lines(table(spark, ("\n".join([*lines, line]) for lines, line in zip(forms, own))))
+    templates = sorted(mail_merge(size, lambda at: "<*>") for size in lengths)
+    assert in_order(result, "text", "templates") == [(line, templates) for line in own]
+
+
+@pytest.mark.parametrize("gathered_fields", [0, 40])
+def test_templates_do_not_depend_on_which_leaves_are_gathered(spark, monkeypatch, gathered_fields):
+    monkeypatch.setattr(line_templates, "GATHERED_FIELDS", gathered_fields)
+    texts = tangled(3, 60, ["a ", "a ", "a ", "b ", "c ", "d\n"], 50)
+    result = drop_template_lines(table(spark, texts), TemplateRules(min_documents=3))
+    assert in_order(result, "dropped_lines") == list(zip(brute_force.template_lines(texts, 3)))
+
+
 def test_only_documents_count_towards_recurrence_and_the_first_may_be_spared(spark):
     texts = ["twice here\n" * 5 + "all three", "twice here\nall three", "all three\nall three"]
     result = drop_template_lines(table(spark, texts), TemplateRules(min_documents=3, keep_first=True))
