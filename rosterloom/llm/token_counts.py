@@ -6,6 +6,7 @@ says how many pieces it would have emitted by then. No character is read twice a
 """
 
 import json
+import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -13,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -22,18 +24,26 @@ from rosterloom.llm.corpus import texts_of
 
 # Marks the pieces that begin a word. No word contains it.
 WORD_START = " "
+# A vocabulary that has all of these can spell any character by its UTF-8 bytes.
+BYTE_PIECES = frozenset(f"<0x{byte:02X}>" for byte in range(256))
 _ROOT, _NO_LINK = 0, -1
+# The CJK ideographs, each of which is a word of its own to a WordPiece tokenizer.
+_IDEOGRAPH = re.compile("([\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0002fa1f])")
 
 # For every trie node: its children by character, its failure link and the pieces popped on that link.
-Automaton = tuple[list[dict[str, int]], list[int], list[int]]
+# Last, whether the vocabulary has the byte pieces.
+Automaton = tuple[list[dict[str, int]], list[int], list[int], bool]
 
 
 def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown`` for every document.
 
     Words are split at ASCII white space and not normalised. Each is cut greedily into the longest
-    ``pieces``, of which those that begin a word start with ``WORD_START``. A word that cannot be cut
-    this way is unknown and counts as one token. A word may have any length.
+    ``pieces``, of which those that begin a word start with ``WORD_START``. A word may have any length.
+
+    If ``pieces`` include the ``BYTE_PIECES``, a character at which no piece matches counts as its UTF-8
+    bytes, matching resumes after it, and nothing is unknown. Otherwise WordPiece's rules hold: each CJK
+    ideograph is split off first, and a part that cannot be cut is unknown and counts as one token.
 
     A null or empty text has no tokens, and copies are counted separately. Missing and repeated ids,
     further columns and empty tables follow ``corpus.py``. The automaton's size depends on the
@@ -49,7 +59,7 @@ def read_pieces(path: str) -> list[str]:
     file = Path(path)
     if file.suffix == ".model":
         model = sentencepiece.SentencePieceProcessor(model_file=str(file))
-        reserved = (model.is_control, model.is_unknown, model.is_byte)
+        reserved = (model.is_control, model.is_unknown)
         ordinary = (i for i in range(model.vocab_size()) if not any(test(i) for test in reserved))
         return [model.id_to_piece(i).replace("\N{LOWER ONE EIGHTH BLOCK}", WORD_START) for i in ordinary]
     content = file.read_text(encoding="utf-8")
@@ -64,7 +74,9 @@ def read_pieces(path: str) -> list[str]:
 
 def build_automaton(pieces: Iterable[str]) -> Automaton:
     """The trie of the pieces, with failure links and popped counts filled in breadth first."""
-    children, ends = _trie(pieces)
+    pieces = set(pieces)
+    has_bytes = BYTE_PIECES <= pieces
+    children, ends = _trie(pieces - BYTE_PIECES if has_bytes else pieces)
     links, popped = [_NO_LINK] * len(children), [0] * len(children)
     queue = deque([_ROOT])
     while queue:
@@ -79,15 +91,20 @@ def build_automaton(pieces: Iterable[str]) -> Automaton:
                 fallback, count = links[fallback], count + popped[fallback]
             if fallback != _NO_LINK:
                 links[node], popped[node] = children[fallback][character], count
-    return children, links, popped
+            elif has_bytes:
+                links[node], popped[node] = _ROOT, count + len(character.encode())
+    return children, links, popped, has_bytes
 
 
 def count_pieces(automaton: Automaton, word: str) -> int:
     """The number of pieces in one word, or 0 if it is unknown."""
-    children, links, popped = automaton
+    children, links, popped, has_bytes = automaton
     node, count = _ROOT, 0
     for character in WORD_START + word:
         while (child := children[node].get(character)) is None:
+            if node == _ROOT and has_bytes:
+                child, count = _ROOT, count + len(character.encode())
+                break
             node, count = links[node], count + popped[node]
             if node == _NO_LINK:
                 return 0
@@ -110,18 +127,29 @@ def _trie(pieces: Iterable[str]) -> tuple[list[dict[str, int]], set[int]]:
     return children, ends
 
 
+def _count_words(automaton: Automaton, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of tokens in each word, and how many of them are unknown."""
+    *_, has_bytes = automaton
+    count, texts = partial(count_pieces, automaton), words.to_numpy(zero_copy_only=False)
+    pieces = np.fromiter(map(count, texts), np.int32)
+    unknown = (pieces == 0).astype(np.int32)
+    if not has_bytes:
+        for at in np.flatnonzero(np.asarray(pc.match_substring_regex(words, _IDEOGRAPH.pattern))):
+            parts = [count(part) for part in _IDEOGRAPH.split(texts[at]) if part]
+            pieces[at], unknown[at] = sum(parts), parts.count(0)
+    return pieces + unknown, unknown
+
+
 def _count_blocks(automaton: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    count = partial(count_pieces, automaton.value)
     # The automaton reads each distinct word of a block once, so large blocks save work.
     for block in text_blocks(batches, 8 * BLOCK_BYTES):
         words = split_words(block["text"])
-        pieces = np.fromiter(map(count, words.vocabulary.to_numpy(zero_copy_only=False)), np.int32)
-        pieces = pieces[words.codes]
+        tokens, unknown = _count_words(automaton.value, words.vocabulary)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_words": np.diff(words.bounds),
-                "n_tokens": segment_sums(np.maximum(pieces, 1), words.bounds),
-                "n_unknown": segment_sums(pieces == 0, words.bounds),
+                "n_tokens": segment_sums(tokens[words.codes], words.bounds),
+                "n_unknown": segment_sums(unknown[words.codes], words.bounds),
             }
         )

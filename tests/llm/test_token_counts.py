@@ -1,11 +1,14 @@
 """The automaton counts what a greedy word-piece tokenizer emits."""
 
+import os
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rosterloom.llm.token_counts import build_automaton, count_pieces, count_tokens, read_pieces
+from rosterloom.llm.queries import VOCABULARY_FILE
+from rosterloom.llm.token_counts import BYTE_PIECES, build_automaton, count_pieces, count_tokens, read_pieces
 from tests.llm.brute_force import word_piece_counts, word_piece_model
 from tests.llm.corpora import ODD_TEXTS, in_order, table, untidy_table
 
@@ -18,6 +21,28 @@ def test_failure_links_give_the_greedy_count(pieces, word):
     assert count_pieces(build_automaton(pieces), word) == tokens - unknown
 
 
+@given(st.sets(st.from_regex(" ?[abé]{1,4}", fullmatch=True), max_size=40), st.text("abé研", min_size=1))
+def test_an_unmatched_character_counts_as_its_bytes_and_matching_resumes(pieces, word):
+    rest, expected = f" {word}", 0
+    while rest:
+        size = max((len(piece) for piece in pieces if rest.startswith(piece)), default=0)
+        rest, expected = rest[size or 1 :], expected + (1 if size else len(rest[0].encode()))
+    assert count_pieces(build_automaton(pieces | BYTE_PIECES), word) == expected
+
+
+def test_a_rare_character_adds_its_bytes_to_a_long_unspaced_passage(spark):
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    # The passage is made up for the test.
+    half = "中文" * 400
+    docs = table(spark, [half + half, f"{half}\U00020000{half}"])
+    assert in_order(count_tokens(docs, pieces), "n_tokens", "n_unknown") == [(1601, 0), (1605, 0)]
+
+
+def test_without_byte_pieces_an_unknown_ideograph_spoils_only_itself(spark):
+    result = count_tokens(table(spark, ["中文研中one究 one"]), [" 中", " 文", " one"])
+    assert in_order(result, "n_words", "n_tokens", "n_unknown") == [(2, 7, 2)]
+
+
 def test_odd_rows_and_very_long_words(spark):
     texts = ["abcdz abcd abcdx", "ab" * 600, "abc " * 300_000, *ODD_TEXTS]
     result = in_order(count_tokens(untidy_table(spark, texts), PIECES), "n_words", "n_tokens", "n_unknown")
