@@ -270,7 +270,7 @@ def _add_enrich_options(parser: argparse.ArgumentParser) -> None:
     add("--fetch-log", help="crawl the live web and log to this folder, not the stored crawl")
     add("--call-log", default="model_calls", help="folder that live calls are appended to")
     add("--pause", type=float, default=PAUSE_SECONDS, help="seconds per site over all lanes")
-    add("--lanes", type=int, default=1, help="tasks that call the model at once")
+    add("--lanes", type=int, help="tasks that call the model at once; by default up to one per core")
     add("--wave-rows", type=int, help="rows to crawl and score before the master is first saved")
     add("--continue-after-quota", action="store_true", help="defer only the site that it hits")
 

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from numbers import Integral
 from typing import NamedTuple
@@ -24,6 +24,8 @@ from rosterloom.sources.append_log import AppendLog
 
 # Subfolders of a journal that readers of the log pass over.
 _STAGING, _STOPS = "_staging", "_stops"
+# Lanes start one after another and end on a long pause, which only pays if each has some sites to score.
+_MIN_LANE_SITES = 16
 
 
 class Reply(NamedTuple):
@@ -46,6 +48,8 @@ class LiveScorer:
     site per ``pause_seconds`` at most. A lane commits a site's calls to the log before it goes on, so
     a lost task or job costs only the calls under way. A repeated task reads them back, and a later
     run finds the answers with ``paid_verdicts``. ``call_log`` must be a folder that executors share.
+
+    By default there are as many lanes as the session runs tasks at once, or fewer for a small wave.
     """
 
     def __init__(
@@ -54,21 +58,23 @@ class LiveScorer:
         models: DataFrame,
         call_log: str,
         pause_seconds: float = PAUSE_SECONDS,
-        lanes: int = 1,
+        lanes: int | None = None,
     ):
         if not callable(complete):
             raise RosterError("A scorer needs a function of a model name and a prompt.")
         ranked = sorted(models.select("fallback_rank", "model_name").collect())
         self.log = AppendLog(models.sparkSession, call_log, "model_calls")
         self._models = models
-        self._service = _Service(complete, [name for _, name in ranked], pause_seconds, lanes)
+        self._service = _Service(complete, [name for _, name in ranked], pause_seconds)
+        self._lanes = lanes
         self._run_id = time.time_ns() // 1000
 
     def paid_verdicts(self, sites: DataFrame) -> DataFrame:
         return answered_verdicts(sites, self.log.read())
 
     def score(self, requests: DataFrame, stop_at_quota: bool = False) -> DataFrame:
-        lanes, schema = self._service.lanes, self.log.read().schema
+        lanes, schema = self._lanes or _default_lanes(requests), self.log.read().schema
+        service = replace(self._service, lanes=lanes)
         queue = number_rows(requests.select("position", "website", "prompt"), ["position"], "turn", start=0)
         queue = queue.repartitionById(lanes, (F.col("turn") % lanes).cast("int")).sortWithinPartitions("turn")
 
@@ -76,7 +82,7 @@ class LiveScorer:
             for name in (_STAGING, _STOPS):
                 SharedPath(queue.sparkSession, f"{journal}/{name}").make_folder()
             ids = self._run_id, first_id
-            lane = _Lane(self._service, journal, to_arrow_schema(schema), *ids, stop_at_quota)
+            lane = _Lane(service, journal, to_arrow_schema(schema), *ids, stop_at_quota)
             return queue.mapInArrow(lane.work, schema)
 
         return fallback_verdicts(self.log.append_journalled(call), self._models)
@@ -89,7 +95,7 @@ class _Service:
     complete: Complete
     models: Sequence[str]
     pause_seconds: float
-    lanes: int
+    lanes: int = 1
 
     def try_models(self, prompt: str) -> Iterator[dict]:
         """Call each model once until one replies or the quota runs out."""
@@ -156,6 +162,11 @@ class _Lane:
         return table
 
 
+def _default_lanes(requests: DataFrame) -> int:
+    parallelism = requests.sparkSession.sparkContext.defaultParallelism
+    return max(min(parallelism, requests.count() // _MIN_LANE_SITES), 1)
+
+
 def _is_out_of_quota(call: dict) -> bool:
     return any(marker in (call["error_text"] or "").lower() for marker in QUOTA_MARKERS)
 

@@ -2,6 +2,7 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from rosterloom.errors import MissingMasterError, RosterError
@@ -147,6 +148,15 @@ def test_lanes_share_one_rate_limit(spark, tmp_path):
     assert all(third - first >= 0.8 for first, third in zip(starts, starts[2:]))
 
 
+def test_by_default_a_large_wave_is_spread_over_the_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    models = frame(spark, "model_name string, fallback_rank int", [("m", 1)])
+    scorer = LiveScorer(lambda *_: str(TaskContext.get().partitionId()), models, str(tmp_path), 0)
+    scorer.score(spark.range(20 * cores).selectExpr("id AS position", "string(id) website", "'' prompt"))
+    lanes = rows_of(scorer.log.read().groupBy("response").count())
+    assert dict(lanes) == {str(lane): 20 for lane in range(cores)}
+
+
 def test_nothing_that_a_scorer_returns_fails_the_run(spark, tmp_path):
     answers = {"a": "Fit Alto \ud83d", "b": {"not": "text"}, "c": (None, 7)}
     answers |= {"d": ("Fit Alto", "STOP", "n/a", 1 << 31)}
