@@ -8,6 +8,7 @@ import codecs
 import re
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StringType, StructField, StructType
@@ -64,9 +65,28 @@ def decode_body(body: bytes, content_type: str | None = None) -> tuple[str, str,
     return *_decode_western(body), "fallback"
 
 
+def decoded_page(body: str, content_type: str) -> Column:
+    """``decode_body`` as a struct of ``html``, ``charset`` and ``evidence``; null without a body.
+
+    Valid UTF-8, marked or not, is settled in the JVM. Only other bodies are sent to Python, because
+    Spark's ``decode`` knows few character sets and fails the job on a malformed byte.
+    """
+    data = F.col(body)
+    is_marked = F.startswith(data, F.lit(codecs.BOM_UTF8))
+    may_be_other = F.contains(data, F.lit(b"\x00")) | F.contains(data, F.lit(b"\x1b"))
+    is_utf8 = F.is_valid_utf8(data.cast("string")) & (is_marked | ~may_be_other)
+    unmarked = F.when(is_marked, F.substr(data, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(data)
+    as_utf8 = F.struct(
+        unmarked.cast("string").alias("html"),
+        F.lit("utf-8").alias("charset"),
+        F.when(is_marked, "bom").otherwise("bytes").alias("evidence"),
+    )
+    # Spark evaluates a UDF for all rows whichever branch it stands in, so its input is blanked.
+    return F.when(is_utf8, as_utf8).otherwise(_decoded_in_python(F.when(~is_utf8, data), content_type))
+
+
 @F.arrow_udf(_DECODED)
-def decoded_page(body: pa.Array, content_type: pa.Array) -> pa.Array:
-    """``decode_body`` as a struct of ``html``, ``charset`` and ``evidence``; null without a body."""
+def _decoded_in_python(body: pa.Array, content_type: pa.Array) -> pa.Array:
     pages = zip(body.to_pylist(), content_type.to_pylist())
     decoded = [None if data is None else decode_body(data, header) for data, header in pages]
     return pa.array(decoded, to_arrow_type(_DECODED))

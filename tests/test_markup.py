@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rosterloom.functions import charsets
 from rosterloom.functions.charsets import decode_body
 from rosterloom.functions.markup import normalize_white_space, read_page
 from rosterloom.operators.pages import decode_pages, parse_pages
@@ -138,6 +139,21 @@ def test_decoding_and_parsing_a_table(spark):
     assert rows_of(pages, "n", "charset", "text") == [(1, "cp1252", "Olá"), (2, None, "")]
 
 
+def test_valid_utf8_is_decoded_without_python_and_all_bodies_by_the_same_rules(spark, monkeypatch):
+    # The bodies, the corrupt ones among them, are made up for the test.
+    plain = [text.encode() for text in ("", "ação 研😀", "\ufeff", "\ufeff\ufeffé\0", "\uffff")]
+    others = [b"\xef\xbb\xbfa\xff", b"\xed\xa0\x80", b"\xc0\x80", b"\xf4\x90\x80\x80", b"a\xc3", b"a\0"]
+    others += ["<p>研".encode(charset) for charset in ("utf-16", "utf-32", "utf-16-le", "iso2022_jp")]
+    header, bodies = "text/html; charset=iso-2022-jp", list(enumerate(plain + others))
+    pages = frame(spark, "n int, body binary, content_type string", [(*body, header) for body in bodies])
+    assert rows_of(decode_pages(pages)) == [(n, *decode_body(body, header)) for n, body in bodies]
+
+    sent, helper = [], charsets._decoded_in_python
+    monkeypatch.setattr(charsets, "_decoded_in_python", lambda *args: sent.append(args[0]) or helper(*args))
+    decode_pages(pages)
+    assert rows_of(pages.filter(sent[0].isNotNull()), "n") == [(n,) for n, _ in bodies[len(plain) :]]
+
+
 def test_a_stored_page_with_invalid_bytes_still_parses(spark):
     pages = frame(spark, "body binary", [(b"<p>a\xffb",)]).selectExpr("CAST(body AS string) AS html")
     assert rows_of(parse_pages(pages), "text") == [("a\N{REPLACEMENT CHARACTER}b",)]
