@@ -2,10 +2,14 @@
 
 A word speaks for a tag by how much heavier it is on that tag's sites than on all train sites, which is
 Rocchio's classifier with centred class means. The model is a table with one hashed vector per tag. It
-keeps all evidence, and blocks of sites are multiplied with blocks of tags, so no task grows with either.
+keeps all evidence. A task holds one block of tags, of bounded size, while sites stream past it. Every site
+meets the most common tags, and then only those blocks of rarer ones that could change its suggestions.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +19,10 @@ from pyspark.sql import functions as F
 from rosterloom.functions.text import words
 from rosterloom.learning.examples import split_by
 from rosterloom.learning.predictors import Trained, reported
-from rosterloom.learning.vectors import HASHED_FEATURES, dot_products, word_weights
+from rosterloom.learning.vectors import HASHED_FEATURES, word_weights
+from rosterloom.learning.word_index import WordIndex
 from rosterloom.primitives.keyed import lookup, top_per_key, union_all
+from rosterloom.primitives.ordering import scan_earlier, total_of
 from rosterloom.primitives.outputs import write_table
 from rosterloom.primitives.scratch import materialize, materialize_with
 from rosterloom.primitives.settings import shuffle_partitions
@@ -24,9 +30,14 @@ from rosterloom.primitives.settings import shuffle_partitions
 SUGGESTIONS = 3
 # Added to a tag's number of sites, so that a tag seen once or twice has less say.
 _PRIOR_SITES = 3
-_SITES_PER_BLOCK, _TAGS_PER_BLOCK = 1024, 256
+# Every site is scored against this many of the most common tags.
+_LEADING_TAGS = 128
+# What a task holds: about this many weights, of at most this many tags, and this many scores at a time.
+_WEIGHTS_PER_BLOCK, _TAGS_PER_BLOCK, _SCORES_PER_STEP = 1 << 21, 1 << 13, 1 << 18
+_SITES_PER_TASK, _SITES_PER_STEP = 1 << 18, 1 << 10
 # A site with more tags than this has them dealt to several tasks.
 _TAGS_PER_PART = 64
+_WORDS_PER_PIECE = 8192
 
 
 @dataclass(frozen=True)
@@ -46,20 +57,61 @@ class TagModel:
 
     def suggest(self, sites: DataFrame) -> DataFrame:
         """Replace each site's ``text`` by its best tags, one ``tag`` and ``place`` per row."""
-        site_blocks = sites.count() // _SITES_PER_BLOCK + 1
-        tag_blocks = self.vectors.count() // _TAGS_PER_BLOCK + 1
         present = sites.select("site", F.array_distinct(F.transform(words("text"), _feature)).alias("words"))
-        present = present.withColumn("weights", F.array_repeat(F.lit(1.0), F.size("words")))
-        blocks = (
-            union_all([present, self.vectors])
-            .withColumn("site_block", _own_or_every_block("site", site_blocks))
-            .withColumn("tag_block", _own_or_every_block("tag", tag_blocks))
-            .groupBy("site_block", "tag_block")
-        )
-        scores = blocks.applyInArrow(_best_in_block, "site bigint, tag string, sites bigint, score double")
-        best = top_per_key(scores, ["site"], [F.desc("score"), F.desc("sites"), "tag"], SUGGESTIONS)
+        present, site_count = materialize_with(present, F.count("*"))
+        tags = self._tag_blocks()
+        leading, rare = tags.filter("leading"), tags.filter("NOT leading")
+        best = _best(self._scores(present.withColumn("to_beat", F.lit(-math.inf)), site_count, leading))
+        if not rare.isEmpty():
+            best = materialize(best)
+            present = present.join(best.groupBy("site").agg(F.min("score").alias("to_beat")), "site")
+            best = _best(union_all([best, self._scores(present, site_count, rare)]))
         return sites.drop("text").join(best.drop("sites", "score"), "site")
 
+    def _tag_blocks(self) -> DataFrame:
+        """Each ``tag`` with its ``block``, most common first, and whether it is a ``leading`` one.
+
+        By the Cauchy-Schwarz inequality, k words score at most sqrt(k) times the tag's ``ceiling``.
+        """
+        squares = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
+        tags = self.vectors.dropna(subset="tag").select(
+            "tag",
+            (-F.col("sites")).alias("rarity"),
+            F.greatest(F.size("words"), F.lit(_WEIGHTS_PER_BLOCK // _TAGS_PER_BLOCK)).alias("load"),
+            # The last factor allows for rounding.
+            (F.sqrt(F.zeroifnull(squares) / (F.col("sites") + _PRIOR_SITES)) * (1 + 1e-9)).alias("ceiling"),
+        )
+        earlier = {"tags_before": total_of(F.lit(1)), "load_before": total_of(F.col("load"))}
+        return scan_earlier(materialize(tags), [], ["rarity", "tag"], **earlier).select(
+            "tag",
+            "ceiling",
+            (F.col("tags_before") < _LEADING_TAGS).alias("leading"),
+            F.floor(F.col("load_before") / _WEIGHTS_PER_BLOCK).alias("block"),
+        )
+
+    def _scores(self, sites: DataFrame, site_count: int, tags: DataFrame) -> DataFrame:
+        """Each site's best tags from every block of ``tags`` that could exceed its score ``to_beat``."""
+        # One row per block.
+        highest = dict(tags.groupBy("block").max("ceiling").collect())
+        blocks = range(min(highest, default=0), max(highest, default=0) + 1)
+        cores = sites.sparkSession.sparkContext.defaultParallelism
+        lanes = max(math.ceil(cores / len(blocks)), math.ceil(site_count / _SITES_PER_TASK))
+        ceilings = F.posexplode(F.lit([highest.get(block, 0.0) for block in blocks]))
+        streamed = (
+            sites.select("*", ceilings.alias("block", "ceiling"))
+            .filter(F.sqrt(F.greatest(F.size("words"), F.lit(0))) * F.col("ceiling") > F.col("to_beat"))
+            .select("site", "words", "block", F.pmod(F.hash("site"), F.lit(lanes)).alias("lane"))
+        )
+        everyone = self.vectors.filter(F.col("tag").isNull()).withColumn("block", _each_below(len(blocks)))
+        held = self.vectors.join(tags.select("tag", (F.col("block") - blocks.start).alias("block")), "tag")
+        held = union_all([held, everyone]).withColumn("lane", _each_below(lanes))
+        return (
+            union_all([streamed, held])
+            .repartitionById(len(blocks) * lanes, (F.col("block") * lanes + F.col("lane")).cast("int"))
+            .sortWithinPartitions(F.asc_nulls_first("site"))
+            .mapInArrow(_best_in_block, "site bigint, tag string, sites bigint, score double")
+        )
+
 
 def train_tags(sites: DataFrame, tags: DataFrame, model_path: str) -> Trained:
     """Learn from the train sites' tags, save the model, and suggest tags for every site."""
@@ -91,11 +143,14 @@ def _fit(sites: DataFrame, tags: DataFrame, site_count: int, model_path: str) ->
         .select("tag", F.inline("entries"))
         .groupBy("tag", "word")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("tag")
+        # Collected entries are heap objects until they are packed, so few are collected at a time.
+        .groupBy("tag", F.floor(F.col("word") / _WORDS_PER_PIECE))
         .agg(F.collect_list(F.struct("word", "weight")).alias("entries"))
+        .groupBy("tag")
+        .agg(F.expr("collect_list(struct(entries.word AS words, entries.weight AS weights)) AS pieces"))
     )
     model = lookup(tags.groupBy("tag").count(), sums, "tag").selectExpr(
-        "tag", "count AS sites", "entries.word AS words", "entries.weight AS weights"
+        "tag", "count AS sites", "flatten(pieces.words) AS words", "flatten(pieces.weights) AS weights"
     )
     return TagModel(write_table(model, f"{model_path}/vectors"))
 
@@ -104,24 +159,47 @@ def _feature(word: Column) -> Column:
     return F.pmod(F.hash(word), F.lit(HASHED_FEATURES))
 
 
-def _own_or_every_block(key: str, blocks: int) -> Column:
-    own = F.when(F.col(key).isNotNull(), F.array(F.pmod(F.hash(key), F.lit(blocks))))
-    return F.explode(own.otherwise(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-
-def _best_in_block(block: pa.Table) -> pa.Table:
-    """Each site's best tags of one block. Ties go to the more common tag."""
-    is_site, is_tag = (np.asarray(block[name].is_valid()) for name in ("site", "tag"))
-    sites, everyone = block.filter(is_site), block.filter(~is_site & ~is_tag)
-    tags = block.filter(is_tag).sort_by([("sites", "descending"), ("tag", "ascending")])
-    usual = dot_products(sites, everyone).sum(axis=1) / max(everyone["sites"].to_numpy().sum(), 1)
-    sizes = tags["sites"].to_numpy()
-    scores = (dot_products(sites, tags) - np.outer(usual, sizes)) / np.sqrt(sizes + _PRIOR_SITES)
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :SUGGESTIONS]
-    chosen = tags.select(["tag", "sites"]).take(best.ravel())
-    columns = [sites["site"].to_numpy().repeat(best.shape[1]), *chosen.columns]
-    columns.append(np.take_along_axis(scores, best, axis=1).ravel())
-    return pa.table(columns, ["site", "tag", "sites", "score"])
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _best(scores: DataFrame) -> DataFrame:
+    return top_per_key(scores, ["site"], [F.desc("score"), F.desc("sites"), "tag"], SUGGESTIONS)
+
+
+def _best_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each site's best tags of one block, whose vectors arrive first. Ties go to the more common tag."""
+    held = []
+    for first in batches:
+        held.append(first.slice(0, first["site"].null_count))
+        if len(held[-1]) < len(first):
+            break
+    else:
+        return
+    tags, index, site_count = _indexed(pa.Table.from_batches(held))
+    held.clear()
+    sizes, count = tags["sites"].to_numpy(), min(SUGGESTIONS, len(tags))
+    step = min(_SITES_PER_STEP, _SCORES_PER_STEP // (len(tags) + 1))
+    for batch in chain([first], batches):
+        for start in range(batch["site"].null_count, len(batch), step):
+            sites = batch.slice(start, step)
+            sums, everyone = np.hsplit(index.sums(sites["words"]), [len(tags)])
+            usual = everyone.sum(axis=1) / max(site_count, 1)
+            scores = (sums - np.outer(usual, sizes)) / np.sqrt(sizes + _PRIOR_SITES)
+            rows = np.arange(len(sites))
+            for _ in range(count):
+                best = scores.argmax(axis=1)
+                columns = [sites["site"], *tags.take(best).columns, scores[rows, best]]
+                yield from pa.table(columns, ["site", "tag", "sites", "score"]).to_batches()
+                scores[rows, best] = -np.inf
+
+
+def _indexed(vectors: pa.Table) -> tuple[pa.Table, WordIndex, int]:
+    """The tags, most common first; their index, with the null tag last; and that tag's number of sites."""
+    everyone = vectors.filter(vectors["tag"].is_null())
+    tags = vectors.filter(vectors["tag"].is_valid()).sort_by([("sites", "descending"), ("tag", "ascending")])
+    index = WordIndex(pa.concat_tables([tags, everyone]))
+    return tags.select(["tag", "sites"]), index, everyone["sites"].to_numpy().sum()
 
 
 def _hit_counts(known: DataFrame, suggestions: DataFrame, common_tags: list[str]) -> dict[str, int]:

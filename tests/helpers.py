@@ -1,6 +1,7 @@
 """Small tables for tests, and ways to look at results and plans."""
 
 import threading
+import time
 from collections import defaultdict
 from contextlib import contextmanager
 from unittest import mock
@@ -96,3 +97,21 @@ def count_jobs(spark, work):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def shuffled_bytes(spark, work):
+    """The bytes that ``work`` writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        # The status store takes in a finished task only with the next update after a pause.
+        time.sleep(0.2)
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    with settings(spark, LIKE_A_CLUSTER):
+        work()
+    return total() - before

@@ -1,6 +1,7 @@
 """Saved models, label leaks and the neighbour search. Accuracy is checked in ``test_queries``."""
 
 import logging
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from rosterloom.sources.dataset import Dataset
 from tests import bounds
 from tests.datasets import at, write_dataset
 from tests.expected import assert_same_rows
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, shuffled_bytes
 
 
 @pytest.fixture
@@ -97,3 +98,46 @@ def test_sites_that_share_no_telling_word(spark, tmp_path, name):
         ],
     )
     getattr(bounds, name)(rows_of(QUERIES[name](spark, data_dir)), data_dir)
+
+
+def test_tag_vectors_are_not_copied_for_every_thousand_sites(spark):
+    vectors = spark.range(5).selectExpr(
+        "nullif(string(id), '0') AS tag", "9 - id AS sites", "sequence(0, 20000) AS words"
+    )
+    model = tagging.TagModel(vectors.selectExpr("*", "transform(words, w -> double(w * sites)) AS weights"))
+
+    def shuffled(count):
+        sites = spark.range(count).selectExpr("id AS site", "'word' AS text")
+        return shuffled_bytes(spark, lambda: model.suggest(sites).count())
+
+    assert shuffled(20_000) < 2 * shuffled(100)
+
+
+def test_tags_scored_in_blocks_are_the_best_of_all_tags(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tagging, "_LEADING_TAGS", 4)
+    monkeypatch.setattr(tagging, "_TAGS_PER_BLOCK", 16)
+    chance = random.Random(0)
+    texts = [
+        [f"t{n % 2}"] * (n % 3) + [f"w{chance.randrange(400)}" for _ in range(n % 7)] for n in range(300)
+    ]
+    pairs = {(str(n), f"common{n % 2}{k}") for n in range(300) for k in range(3)}
+    pairs |= {(str(n), f"rare{chance.randrange(60)}") for n in range(0, 300, 3)}
+    sites = [(str(n), n, " ".join(text)) for n, text in enumerate(texts)]
+    sites = frame(spark, "website string, site bigint, text string", sites)
+    trained = tagging.train_tags(sites, frame(spark, "website string, tag string", pairs), str(tmp_path))
+
+    vocabulary = frame(spark, "word string", zip({word for text in texts for word in text}))
+    features = dict(rows_of(vocabulary, "word", tagging._feature(F.col("word"))))
+    saved = tagging.TagModel.load(spark, str(tmp_path)).vectors.collect()
+    vectors = {row.tag: (row.sites, dict(zip(row.words or (), row.weights or ()))) for row in saved}
+    total, everyone = vectors.pop(None)
+    expected = []
+    for n, text in enumerate(texts):
+        present = {features[word] for word in text}
+        usual = sum(everyone.get(word, 0) for word in present) / total
+        ranked = sorted(
+            ((usual * size - sum(weights.get(word, 0) for word in present)) / (size + 3) ** 0.5, -size, tag)
+            for tag, (size, weights) in vectors.items()
+        )
+        expected += [(str(n), place, tag) for place, (_, _, tag) in enumerate(ranked[:3], 1)]
+    assert rows_of(trained.predictions, "website", "place", "tag") == sorted(expected)
