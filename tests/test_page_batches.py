@@ -11,6 +11,7 @@ from tests.helpers import rows_of
 
 PARSING_QUERIES = [
     "discover_professors",
+    "crawl_frontier",
 ]
 
 
