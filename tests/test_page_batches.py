@@ -12,6 +12,7 @@ from tests.helpers import rows_of
 PARSING_QUERIES = [
     "discover_professors",
     "crawl_frontier",
+    "page_authority",
 ]
 
 
