@@ -13,6 +13,7 @@ PARSING_QUERIES = [
     "discover_professors",
     "crawl_frontier",
     "page_authority",
+    "predict_report_score",
 ]
 
 
