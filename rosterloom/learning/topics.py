@@ -1,8 +1,10 @@
 """Research topics: spherical k-means over home page vectors, named by their heaviest words.
 
-The centres are a table with one row per word, so no word is left out and nothing is collected.
+The centres are a table with one row per word, so no word is left out and nothing is collected. The
+vectors stay partitioned by site, and an iteration shuffles only their entries for rare words.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +15,51 @@ from rosterloom.primitives.scratch import materialize, materialize_with
 TOP_WORDS = 5
 # Iteration ends when the summed cosine between sites and their centres grows by less than this share.
 _TOLERANCE = 0.01
+# The centres of this many of the most common words are sent to every executor. The others are joined.
+_COMMON_WORDS = 1 << 16
+_SITES_PER_PARTITION = 25_000
 
 
 def cluster_topics(sites: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
     """Each website's ``topic`` and that topic's ``top_words``. Sites with zero vectors get none."""
     sites, count = materialize_with(sites.withColumn("draw", F.xxhash64("text", F.lit(seed))), F.count("*"))
-    vectors = materialize(word_weights(sites, count).join(sites.select("site", "draw"), "site"))
-    members = _k_means(vectors, topics)
-    totals = vectors.join(members, "site").groupBy("topic", "word").agg(F.sum("weight").alias("sum"))
+    vectors = _vectors_by_site(sites, count).persist(StorageLevel.DISK_ONLY)
+    try:
+        members = _k_means(vectors, topics)
+        names = materialize(_topic_names(_with_topics(vectors, members)))
+    finally:
+        vectors.unpersist()
+    # One row per topic.
+    named = members.join(F.broadcast(names), "topic")
+    return sites.join(named, "site").select("website", "topic", "top_words")
+
+
+def _vectors_by_site(sites: DataFrame, count: int) -> DataFrame:
+    """The ``word_weights``, partitioned by site, with the site's ``draw`` and if the word is ``common``."""
+    weights = materialize(word_weights(sites, count))
+    common = weights.groupBy("word").count().orderBy(F.desc("count"), "word").limit(_COMMON_WORDS)
+    partitions = max(sites.sparkSession.sparkContext.defaultParallelism, count // _SITES_PER_PARTITION)
+    return (
+        weights.repartition(partitions, "site")
+        .join(sites.select("site", "draw").hint("shuffle_hash"), "site")
+        .join(F.broadcast(materialize(common)), "word", "left")
+        .select("site", "word", "weight", "draw", F.col("count").isNotNull().alias("common"))
+    )
+
+
+def _with_topics(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """Add each site's ``topic``. A hash join spares the vectors a sort."""
+    return vectors.join(members.hint("shuffle_hash"), "site")
+
+
+def _topic_names(assigned: DataFrame) -> DataFrame:
+    totals = assigned.groupBy("topic", "word").agg(F.sum("weight").alias("sum"))
     heaviest = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    names = (
+    return (
         top_per_key(totals, ["topic"], [F.desc("sum"), "word"], TOP_WORDS)
         .groupBy("topic")
         .agg(F.array_join(heaviest, " ").alias("top_words"))
     )
-    # One row per topic.
-    named = members.join(F.broadcast(names), "topic")
-    return sites.join(named, "site").select("website", "topic", "top_words")
 
 
 def _k_means(vectors: DataFrame, topics: int) -> DataFrame:
@@ -43,14 +73,14 @@ def _k_means(vectors: DataFrame, topics: int) -> DataFrame:
         if members is not None and sum(lengths) <= (1 + _TOLERANCE) * cohesion:
             return members
         members, cohesion = materialize(_nearest(vectors, centres, lengths)), sum(lengths)
-        assigned = vectors.join(members, "site")
+        assigned = _with_topics(vectors, members)
 
 
 def _summed_vectors(assigned: DataFrame, topics: int) -> tuple[DataFrame, list[float]]:
     """Per word its ``sums`` over each topic's sites, and the length of each topic's summed vector."""
     sums = ", ".join(f"sum(IF(topic = {topic}, weight, 0))" for topic in range(topics))
     lengths = ", ".join(f"sqrt(zeroifnull(sum(pow(sums[{topic}], 2))))" for topic in range(topics))
-    centres = assigned.groupBy("word").agg(F.expr(f"array({sums})").alias("sums"))
+    centres = assigned.groupBy("word", "common").agg(F.expr(f"array({sums})").alias("sums"))
     return materialize_with(centres, F.expr(f"array({lengths})"))
 
 
@@ -59,7 +89,11 @@ def _nearest(vectors: DataFrame, centres: DataFrame, lengths: list[float]) -> Da
     # Whole numbers add up exactly in any order, so equal texts get equal topics.
     scales = [1e12 / length if length else 0.0 for length in lengths]
     cosines = ", ".join(f"sum(bigint(weight * sums[{n}] * scales[{n}]))" for n in range(len(scales)))
-    scored = lookup(vectors, centres, "word").withColumn("scales", F.lit(scales))
+    is_common = F.col("common")
+    sent, joined = (centres.filter(part).drop("common") for part in (is_common, ~is_common))
+    common = vectors.filter(is_common).join(F.broadcast(sent), "word", "left")
+    rare = lookup(vectors.filter(~is_common), joined, "word")
+    scored = common.unionByName(rare).withColumn("scales", F.lit(scales))
     scored = scored.groupBy("site", "draw").agg(F.expr(f"array({cosines})").alias("cosines"))
     closest = F.array_position("cosines", F.array_max("cosines")) - 1
     return scored.select("site", F.coalesce(closest, F.pmod("draw", len(scales))).cast("int").alias("topic"))

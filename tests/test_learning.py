@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterloom.learning import examples, neighbours, predictors, tagging
+from rosterloom.learning.topics import cluster_topics
 from rosterloom.operators.crawl import StoredCrawl
 from rosterloom.primitives.scratch import materialize
 from rosterloom.queries.catalog import QUERIES
@@ -141,3 +142,23 @@ def test_tags_scored_in_blocks_are_the_best_of_all_tags(spark, tmp_path, monkeyp
         )
         expected += [(str(n), place, tag) for place, (_, _, tag) in enumerate(ranked[:3], 1)]
     assert rows_of(trained.predictions, "website", "place", "tag") == sorted(expected)
+
+
+def wordy_sites(spark, count, length, vocabulary):
+    """Sites of random words, a tenth of them sources."""
+    chance = random.Random(0)
+    texts = (" ".join(f"w{word}" for word in chance.sample(range(vocabulary), length)) for _ in range(count))
+    rows = [(str(n), n, n % 10 == 0, text) for n, text in enumerate(texts)]
+    return frame(spark, "website string, site bigint, is_source boolean, text string", rows)
+
+
+def test_finding_topics_does_not_shuffle_the_vectors_in_every_iteration(spark):
+    sites = wordy_sites(spark, 2000, 100, 300)
+    assert shuffled_bytes(spark, lambda: cluster_topics(sites).count()) < 75 * 2000 * 100
+
+
+def test_topics_are_the_same_when_most_words_are_too_rare_to_send_around(spark, monkeypatch):
+    sites = wordy_sites(spark, 60, 10, 100)
+    expected = rows_of(cluster_topics(sites, topics=3))
+    monkeypatch.setattr("rosterloom.learning.topics._COMMON_WORDS", 10)
+    assert rows_of(cluster_topics(sites, topics=3)) == expected
