@@ -14,6 +14,7 @@ PARSING_QUERIES = [
     "crawl_frontier",
     "page_authority",
     "predict_report_score",
+    "build_prompts",
 ]
 
 
