@@ -15,6 +15,7 @@ PARSING_QUERIES = [
     "page_authority",
     "predict_report_score",
     "build_prompts",
+    "enrich_master",
 ]
 
 
