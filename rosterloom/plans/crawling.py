@@ -5,15 +5,22 @@ from dataclasses import dataclass, field, replace
 from itertools import count
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterloom.functions.labels import is_pending
 from rosterloom.functions.urls import page_url
 from rosterloom.operators.crawl import StoredCrawl, crawlable_sites, diagnose_extraction
 from rosterloom.operators.link_rules import CrawlRules
-from rosterloom.operators.pages import latest_outcomes
+from rosterloom.operators.pages import (
+    fetch_bodies,
+    latest_outcomes,
+    look_up_pages,
+    parse_pages,
+    roughly_matching,
+)
 from rosterloom.operators.scoring import Profile, prompts_per_profile
+from rosterloom.primitives.keyed import lookup
 from rosterloom.primitives.outputs import write_output
 from rosterloom.primitives.scratch import materialize, materialize_with, scratch_scope
 from rosterloom.sources.append_log import AppendLog
@@ -95,32 +102,42 @@ class LiveCrawl:
         return StoredCrawl(self.fetch_log.read(), self.blocked_domains, self.rules)
 
     def _fetch_in_rounds(self, sites: DataFrame) -> None:
-        self._request(sites.select(page_url("website").alias("url")))
-        homes = self.stored()
-        queue = homes.link_queue(homes.parsed_homes(sites))
+        """The log is searched before the rounds. After that the queue itself notes each page as it comes."""
+        self._request_homes(sites.select(page_url("website").alias("url")))
+        stored = self.stored()
+        queue = stored.link_queue(stored.parsed_homes(sites)).drop("target", "anchor")
+        fetcher = self.fetcher.prepared_for(queue)
+        # Null marks a link whose page has yet to be requested.
+        kept = F.when(self._is_settled(), self._is_kept()).alias("kept")
+        queue = look_up_pages(queue, stored.fetches).select(*queue.columns, kept)
         due = F.row_number().over(Window.partitionBy("website").orderBy("link_no")) <= F.col("link_budget")
         for round_no in count(1):
             queue, links = materialize_with(queue.withColumn("due", due), F.count_if("due"))
             if not links:
                 return
             log.info("Fetch round %d follows %d links", round_no, links)
-            self._request(queue.filter("due"))
-            queue = self._still_queued(queue)
+            urls = queue.filter("due AND kept IS NULL").select("url")
+            queue = self._still_queued(queue, self.fetch_log.append(fetcher.fetch(urls)))
 
-    def _still_queued(self, queue: DataFrame) -> DataFrame:
+    def _still_queued(self, queue: DataFrame, fetched: DataFrame) -> DataFrame:
         """The links not yet due, for sites whose budget the due ones did not fill."""
-        probed = self.stored().probe(queue.filter("due"))
-        kept = probed.filter(F.col("outcome") == "kept").groupBy("website").count()
+        pages = parse_pages(fetch_bodies(fetched)).select("url", self._is_kept().alias("_kept"))
+        filled = F.count_if(F.col("due") & F.col("kept")).over(Window.partitionBy("website"))
         return (
-            queue.filter(~F.col("due"))
-            .join(kept, "website", "left")
-            .withColumn("link_budget", F.col("link_budget") - F.zeroifnull("count"))
-            .filter(F.col("link_budget") > 0)
-            .drop("count")
+            lookup(queue, pages, "url")
+            .withColumn("kept", F.coalesce("kept", "_kept"))
+            .withColumn("link_budget", F.col("link_budget") - filled)
+            .filter("NOT due AND link_budget > 0")
+            .drop("_kept")
         )
 
-    def _request(self, wanted: DataFrame) -> None:
-        is_settled = (F.col("fetch_id") > self.run_start) | (F.col("ok") & F.lit(not self.refresh))
-        settled = latest_outcomes(self.fetch_log.read()).filter(is_settled)
-        urls = wanted.select("url").distinct().join(settled, "url", "left_anti")
+    def _request_homes(self, wanted: DataFrame) -> None:
+        logged = latest_outcomes(roughly_matching(self.fetch_log.read(), wanted, "url"))
+        urls = wanted.distinct().join(logged.filter(self._is_settled()), "url", "left_anti")
         self.fetch_log.append(self.fetcher.fetch(urls))
+
+    def _is_settled(self) -> Column:
+        return (F.col("fetch_id") > self.run_start) | (F.col("ok") & F.lit(not self.refresh))
+
+    def _is_kept(self) -> Column:
+        return F.col("ok") & self.rules.is_substantial(F.col("text_chars"))

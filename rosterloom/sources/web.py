@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.operators.pages import FETCH_ORDER, decode_pages, roughly_matching
 from rosterloom.primitives.keyed import last_per_key
+from rosterloom.primitives.scratch import materialize
 
 _RESPONSES = (
     "url string, host string, fetched_at timestamp, http_status int, content_type string, "
@@ -93,6 +94,10 @@ class Fetcher:
     threads: int = 16
     connections_per_host: int = 8
 
+    def prepared_for(self, urls: DataFrame) -> "Fetcher":
+        """A fetcher for several requests, all among these addresses. The web needs no preparing."""
+        return self
+
     def fetch(self, urls: DataFrame) -> DataFrame:
         """A fetch log entry, without its id, for each distinct ``url``.
 
@@ -116,6 +121,11 @@ class RecordedFetcher:
 
     fetches: DataFrame
 
+    def prepared_for(self, urls: DataFrame) -> "RecordedFetcher":
+        """A fetcher for several requests, all among these addresses, that share one scan of the log."""
+        wanted = roughly_matching(self.fetches, urls, "url")
+        return RecordedFetcher(materialize(last_per_key(wanted, ["url"], FETCH_ORDER)))
+
     def fetch(self, urls: DataFrame) -> DataFrame:
         """As ``Fetcher.fetch``. An address that the log lacks gives a failure."""
         recorded = last_per_key(roughly_matching(self.fetches, urls, "url"), ["url"], FETCH_ORDER)

@@ -12,9 +12,11 @@ import pytest
 from rosterloom.plans.crawling import LiveCrawl
 from rosterloom.sources import web as web_source
 from rosterloom.sources.append_log import AppendLog
-from rosterloom.sources.web import Fetcher, HttpTransport, Response
+from rosterloom.sources.dataset import Dataset
+from rosterloom.sources.web import Fetcher, HttpTransport, RecordedFetcher, Response
+from tests.datasets import at, write_dataset
 from tests.fakes import FakeWeb
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, written_tables
 
 
 def links(*hrefs):
@@ -59,6 +61,23 @@ def test_late_rounds_ask_for_no_more_than_is_missing_and_a_rerun_only_for_failur
     assert (first, second) == (["", "dead", "gone", "one", "two"], ["dead", "gone"])
 
 
+def test_a_replay_scans_the_recorded_pages_twice_however_many_rounds_it_takes(spark, tmp_path):
+    pages = {f"http://a/{name}": "text " * 50 for name in ("one", "two", "unneeded")}
+    pages["http://a/"] = "x" * 1000 + links("one", "dead", "gone", "two", "unneeded")
+    pages["http://a/b"] = links("two")
+    fetches = [
+        {"fetch_id": n, "url": url, "fetched_at": at(), "html": html}
+        for n, (url, html) in enumerate(pages.items())
+    ]
+    recorded = Dataset(spark, write_dataset(tmp_path, page_fetches=fetches)).table("page_fetches")
+    crawl = LiveCrawl(AppendLog(spark, str(tmp_path / "log"), "page_fetches"), RecordedFetcher(recorded))
+    with written_tables() as written:
+        requested = crawl.fetch(frame(spark, "website string", [("http://a/",), ("http://a/b",)]))
+    assert [url[9:] for (url,) in rows_of(requested, "url")] == ["", "b", "dead", "gone", "one", "two"]
+    steps = [step for steps in written.values() for step in steps]
+    assert sum(recorded.inputFiles()[0] in step.inputFiles() for step in steps) == 2
+
+
 def test_a_task_hands_on_its_pages_by_their_size_and_cuts_none(monkeypatch):
     monkeypatch.setattr(web_source, "FLUSH_BYTES", 1000)
     urls = pd.DataFrame({"url": ["400", "5000", "300", "300", "400", "1"], "host": "h", "lane": 0})
