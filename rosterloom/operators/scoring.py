@@ -10,10 +10,12 @@ from rosterloom.functions.labels import ERROR_LABEL, NO_CONTENT_LABEL, grade_of
 from rosterloom.functions.logs import is_answer, is_other_error, is_quota_error
 from rosterloom.functions.text import or_empty
 from rosterloom.operators.call_log import CALL_ORDER
-from rosterloom.primitives.keyed import last_per_key
+from rosterloom.primitives.keyed import last_per_key, prefilter
 
 MIN_CONTENT_CHARS = 50
 PROMPT_CONTENT_CHARS = 8_000
+# The filter of wanted websites that every executor gets has a cell of 8 bytes for at most this many.
+MAX_BROADCAST_SITES = 1_000_000
 
 # The reports stored for rows that got no grade. The last two are followed by the cause.
 FETCH_FAILED_REPORT = "Erro ao acessar site"
@@ -62,10 +64,15 @@ class RecordedScorer:
         return None
 
     def score(self, requests: DataFrame, stop_at_quota: bool = False) -> DataFrame:
-        verdicts = fallback_verdicts(self.calls, self.models)
+        verdicts = fallback_verdicts(roughly_about(self.calls, requests), self.models)
         return verdicts.join(requests.select("website"), "website", "left_semi")
 
 
+def roughly_about(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """All rows of the websites in ``sites`` and of a few others, filtered as they are scanned."""
+    return prefilter(rows, sites, "website", MAX_BROADCAST_SITES)
+
+
 def has_enough_content() -> Column:
     """Whether a site's text is worth a model call; null for a site without text."""
     return F.length("content") >= MIN_CONTENT_CHARS

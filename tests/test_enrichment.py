@@ -1,5 +1,7 @@
 """Enrichment with a live scorer: fallback, pacing, quota stops and restarts. Sites are made up."""
 
+import random
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
@@ -7,14 +9,14 @@ from pyspark.errors import PySparkException
 
 from rosterloom.errors import MissingMasterError, RosterError
 from rosterloom.operators.crawl import StoredCrawl
-from rosterloom.operators.scoring import Profile, prompts_per_profile
+from rosterloom.operators.scoring import Profile, RecordedScorer, prompts_per_profile
 from rosterloom.plans import maintenance
 from rosterloom.plans.enrichment import Enrichment
 from rosterloom.sources.keyed_table import Master
 from rosterloom.sources.model_service import LiveScorer
 from tests.datasets import at
 from tests.fakes import FakeModel
-from tests.helpers import LIKE_A_CLUSTER, count_jobs, frame, rows_of, settings, table_frame
+from tests.helpers import LIKE_A_CLUSTER, count_jobs, frame, rows_of, settings, shuffled_bytes, table_frame
 
 
 class Rig:
@@ -140,6 +142,21 @@ def test_the_number_of_jobs_does_not_depend_on_the_number_of_sites(spark, tmp_pa
     assert jobs(1000) == pytest.approx(jobs(10), abs=3)
 
 
+def test_a_wave_shuffles_only_its_own_part_of_the_logs(spark, tmp_path):
+    chance = random.Random(0)
+    urls = ["http://a", "http://b", *(f"http://{chance.randbytes(100).hex()}" for _ in range(5000))]
+    page = {"fetched_at": at(), "html": "words " * 20}
+    pages = [page | {"fetch_id": n, "url": url} for n, url in enumerate(urls)]
+    answer = {"model_name": "m", "called_at": at(), "response": "Fit Alto"}
+    calls = [answer | {"call_id": n, "website": url} for n, url in enumerate(urls)]
+    models = frame(spark, "model_name string, fallback_rank int", [("m", 1)])
+    scorer = RecordedScorer(table_frame(spark, "model_calls", calls), models)
+    enrichment = Enrichment(StoredCrawl(table_frame(spark, "page_fetches", pages)), scorer, wave_rows=2)
+    rig = Rig(spark, tmp_path, "axba")
+    assert shuffled_bytes(spark, lambda: enrichment.run(rig.master)) < sum(map(len, urls)) / 4
+    assert rig.labels() == ["Fit Alto", "Erro", "Fit Alto", "Fit Alto"]
+
+
 def test_lanes_share_one_rate_limit(spark, tmp_path):
     rig = Rig(spark, tmp_path, "abcdef")
     rig.enrichment(pause_seconds=0.4, lanes=2).run(rig.master)
