@@ -162,3 +162,8 @@ def test_topics_are_the_same_when_most_words_are_too_rare_to_send_around(spark,
     expected = rows_of(cluster_topics(sites, topics=3))
     monkeypatch.setattr("rosterloom.learning.topics._COMMON_WORDS", 10)
     assert rows_of(cluster_topics(sites, topics=3)) == expected
+
+
+def test_the_search_shuffles_compact_vectors(spark):
+    sites = wordy_sites(spark, 1000, 200, 2000)
+    assert shuffled_bytes(spark, lambda: neighbours.nearest_sites(sites).count()) < 80 * 1000 * 200
