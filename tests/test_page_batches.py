@@ -16,6 +16,7 @@ PARSING_QUERIES = [
     "predict_report_score",
     "build_prompts",
     "enrich_master",
+    "resolve_links",
 ]
 
 
