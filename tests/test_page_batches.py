@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.operators import pages
 from rosterloom.queries.catalog import QUERIES
+from rosterloom.sources.dataset import Dataset
 from tests.datasets import at, write_dataset
 from tests.helpers import rows_of
 
@@ -17,6 +18,7 @@ PARSING_QUERIES = [
     "build_prompts",
     "enrich_master",
     "resolve_links",
+    "stream_enrich_rows",
 ]
 
 
@@ -59,6 +61,14 @@ def test_pages_reach_python_in_small_batches(session, long_pages, monkeypatch, n
     QUERIES[name](session, long_pages).collect()
 
 
+def test_batches_stay_small_for_rows_of_another_session(session, long_pages, monkeypatch):
+    monkeypatch.setattr(pages, "visible_text", refusing_large_batches(pages.visible_text))
+    fetches = Dataset(session, long_pages).table("page_fetches")
+    rows = Dataset(session.newSession(), long_pages).table("roster").selectExpr("row_id", "website AS url")
+    found = pages.look_up_pages(rows, fetches)
+    assert rows_of(found, "row_id", "text_chars") == [(n, 100_008) for n in range(50)]
+
+
 def test_a_page_larger_than_a_batch_is_read_whole(session):
     large = session.range(0, 3, 1, 1).selectExpr("id", "repeat('x', IF(id = 1, 3000000, 5)) AS html")
     assert rows_of(pages.parse_pages(large), "id", "text_chars") == [(0, 5), (1, 3_000_000), (2, 5)]
